@@ -1,9 +1,9 @@
 """Ordered scans and as-of joins in which no task receives a hot key whole.
 
 A window partitioned by customer or person sends all rows of a house account or a shared kiosk to
-one task. Here such a key is cut into consecutive chunks. Every chunk is scanned on its own, and the
-totals of the chunks before it are folded in afterwards. The cuts come from a sample, but they only
-decide where rows are processed: any cuts give the same, exact result.
+one task. Here the rows of such a key are range-partitioned into consecutive chunks. Every chunk is
+scanned on its own, and the totals of the chunks before it are folded in afterwards. Hot keys are
+found from a sample, which only decides where rows are processed: the result is always exact.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -22,11 +22,10 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # Numbers the chunks of a hot key in ascending order; null for a key that is scanned in one piece.
 CHUNK = "_chunk"
 
-# Bounds both broadcasts below: the cuts, and the chunk totals, of which there are at most twice as
-# many. More data gives longer chunks, not more of them.
-_MAX_CUTS = 16_383
+# Only the heaviest keys are cut, which bounds both broadcasts below: the hot keys, and the chunk
+# totals (hot keys plus shuffle partitions). Any other key holds under a ten-thousandth of the rows.
+_MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_AT_THRESHOLD = 32
-_SEED = 7
 
 
 @dataclass(frozen=True)
@@ -68,25 +67,32 @@ def with_preceding(
     is costly to compute, pass as ``shaped_like`` a cheaper frame with about the same distribution
     of ``keys`` and ``order_by``. Rows that tie on both stay in one chunk, so remove copies first.
     """
-    cuts = _hot_key_cuts(rows if shaped_like is None else shaped_like, keys, order_by)
-    if cuts is None:
+    hot = _hot_keys(rows if shaped_like is None else shaped_like, keys)
+    if hot is None:
         scanned = _summarize(rows, summaries, _preceding(keys, order_by, descending))
         return scanned.withColumn(CHUNK, F.lit(None).cast("int"))
 
-    chunked = _assign_chunks(rows, cuts, keys, order_by)
+    # Written down, so that both readers and every retried task see the same chunks.
+    chunks = materialize(
+        join_groups(rows, F.broadcast(hot), keys, "left_semi")
+        .repartitionByRange(*keys, *order_by)
+        .withColumn(CHUNK, F.spark_partition_id()),
+        "chunks",
+    )
     carried = {name: f"_before_{name}" for name in summaries}
-    totals = (
-        chunked.where(F.col("_cuts").isNotNull())
-        .groupBy(*keys, CHUNK)
-        .agg(*[s.aggregate(s.value).alias(carried[name]) for name, s in summaries.items()])
+    totals = chunks.groupBy(*keys, CHUNK).agg(
+        *[s.aggregate(s.value).alias(carried[name]) for name, s in summaries.items()]
     )
     before_chunk = _summarize(
         totals,
         {carried[name]: replace(s, value=F.col(carried[name])) for name, s in summaries.items()},
         _preceding(keys, [CHUNK], descending),
     )
+    others = join_groups(rows, F.broadcast(hot), keys, "left_anti")
     within_chunk = _summarize(
-        chunked.drop("_cuts"), summaries, _preceding([*keys, CHUNK], order_by, descending)
+        others.unionByName(chunks, allowMissingColumns=True),
+        summaries,
+        _preceding([*keys, CHUNK], order_by, descending),
     )
     return (
         join_groups(within_chunk, F.broadcast(before_chunk), [*keys, CHUNK], "left")
@@ -153,39 +159,20 @@ def _summarize(rows: DataFrame, summaries: Mapping[str, Running], frame: WindowS
     return rows.withColumns({name: s.aggregate(s.value).over(frame) for name, s in summaries.items()})
 
 
-def _hot_key_cuts(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
-) -> DataFrame | None:
-    """Per hot key, the sorted positions ``_cuts`` at which to cut it; None if no key is hot."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that need cutting, or None if there are none."""
+    spark = rows.sparkSession
+    threshold = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     rate = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
-    positions = rows.select(*keys, F.struct(*order_by).alias("_position")).sample(rate, _SEED)
-    hot = positions.groupBy(*keys).count().where(F.col("count") >= threshold * rate)
-    (hot_positions,) = hot.agg(F.sum("count")).first()
-    if not hot_positions:
-        return None
-    cuts = (
-        join_groups(positions, hot, keys, "left_semi")
-        # Aiming below the bound keeps the limit from leaving a stretch of some key uncut.
-        .sample(min(1.0, 0.9 * _MAX_CUTS / hot_positions), _SEED)
-        .limit(_MAX_CUTS)
+    key_columns = rows.select(*keys)
+    hot = (
+        key_columns.sample(rate, seed=0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
-    )
-    # Written down, so that every reader and every retried task sees the same cuts.
-    return materialize(cuts, "cuts")
-
-
-def _assign_chunks(
-    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
-    """Set ``CHUNK`` to the number of the key's cuts at or before the row, by binary search."""
-    chunk = F.col(CHUNK)
-    chunked = join_groups(rows, F.broadcast(cuts), keys, "left").withColumns(
-        {"_position": F.struct(*order_by), CHUNK: F.when(F.col("_cuts").isNotNull(), 0)}
+        .count()
+        .where(F.col("count") >= threshold * rate)
+        .orderBy(F.desc("count"))
+        .limit(_MAX_HOT_KEYS)
+        .select(*keys)
+        .toArrow()
     )
-    for bit in reversed(range(_MAX_CUTS.bit_length())):
-        further = chunk + 2**bit
-        passed = F.try_element_at("_cuts", further) <= F.col("_position")
-        chunked = chunked.withColumn(CHUNK, F.when(passed, further).otherwise(chunk))
-    return chunked.drop("_position")
+    return spark.createDataFrame(hot, key_columns.schema) if hot.num_rows else None
