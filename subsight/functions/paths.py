@@ -12,8 +12,9 @@ NONE_AS_TEXT = "None"
 
 
 def touches_of(path: Column) -> Column:
-    """The touches of a path as an array, empty ones included."""
-    return F.split(path, SEPARATOR)
+    """The touches of a path as an array, empty ones included. A null path is one null touch."""
+    # Splitting compiles a pattern for every row, which the many one-touch paths can do without.
+    return F.when(path.contains(SEPARATOR), F.split(path, SEPARATOR)).otherwise(F.array(path))
 
 
 def channel_touches(path: Column) -> Column:

@@ -4,12 +4,14 @@ import logging
 from collections.abc import Callable, Mapping
 from datetime import date
 from functools import cached_property, reduce
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subsight.operators.attribution import last_touch
+from subsight.operators.attribution.identity import links_of_buyers
 from subsight.operators.orders import flags, products, transitions
 from subsight.sources.files import read_note, write_note
 from subsight.sources.scratch import materialize
@@ -27,6 +29,15 @@ MART_TABLES = (
 )
 
 
+class CreditInputs(NamedTuple):
+    """The arguments that the last-touch operators start with."""
+
+    decisions: DataFrame
+    identity: DataFrame
+    touches: DataFrame
+    sources: DataFrame
+
+
 class TransitionMarts:
     """The marts of one run. Each is written under ``output`` when first used, and then read back.
 
@@ -78,33 +89,38 @@ class TransitionMarts:
             "order_transitions", lambda: transitions.order_transitions(flagged, self.tagged_actions)
         )
 
-    @cached_property
-    def product_actions(self) -> DataFrame:
-        """One row per upsell, downgrade and cross-sell."""
-        return last_touch.product_actions(self.order_transitions, self.shop["shop_orders"])
-
     @cached_property
     def last_non_direct_by_order(self) -> DataFrame:
         """The mart of the touch credited with each order."""
-        decisions = self.order_transitions
+        inputs = self.order_credit_inputs()
         return self._mart(
-            "last_non_direct_by_order",
-            lambda: last_touch.last_non_direct_by_order(decisions, *self.touch_tables),
+            "last_non_direct_by_order", lambda: last_touch.last_non_direct_by_order(*inputs)
         )
 
     @cached_property
     def last_non_direct_by_action(self) -> DataFrame:
-        """The mart of the touch credited with each product action."""
-        decisions = self.product_actions
+        """The mart of the touch credited with each single upsell, downgrade and cross-sell."""
+        inputs = self.action_credit_inputs()
         return self._mart(
-            "last_non_direct_by_action",
-            lambda: last_touch.last_non_direct_by_action(decisions, *self.touch_tables),
+            "last_non_direct_by_action", lambda: last_touch.last_non_direct_by_action(*inputs)
+        )
+
+    def order_credit_inputs(self) -> CreditInputs:
+        """What the last-touch operators need to credit whole orders."""
+        return CreditInputs(
+            self.order_transitions,
+            self.shop["identity_map"],
+            self.shop["web_touches"],
+            self.shop["attribution_sources"],
         )
 
-    @property
-    def touch_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The identity map, the touch log and the known sources."""
-        return self.shop["identity_map"], self.shop["web_touches"], self.shop["attribution_sources"]
+    def action_credit_inputs(self) -> CreditInputs:
+        """What they need to credit single moves, which is done only for customers who ordered."""
+        by_order = self.order_credit_inputs()
+        return by_order._replace(
+            decisions=transitions.unpivot_transitions(by_order.decisions),
+            identity=links_of_buyers(by_order.identity, self.shop["shop_orders"]),
+        )
 
     def _mart(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         spark, location = self.shop.spark, f"{self._output}/{name}"

@@ -15,8 +15,8 @@ from subsight.functions.logic import all_present
 ORDER_SIGNALS = ("one_time_order", "subscription_order")
 EDIT_SIGNALS = ("added", "removed", "quantity_changed", "skipped")
 
-# Each signal is counted over the last month, the last quarter and all time.
-_MONTHS_BACK = (-1, -3, Window.unboundedPreceding)
+# Each signal is counted twice: from the month before, and from the beginning.
+_HORIZONS = {"last_month": -1, "ever": Window.unboundedPreceding}
 
 
 def activity(rows: DataFrame, moment: Column | str, signal: Column) -> DataFrame:
@@ -54,7 +54,7 @@ def with_features(
     counts = {
         f"{signal}_{horizon}": F.sum(signal).over(by_month.rangeBetween(start, -1))
         for signal in signals
-        for horizon, start in enumerate(_MONTHS_BACK)
+        for horizon, start in _HORIZONS.items()
     }
     features = [F.log1p(F.coalesce(value, F.lit(0))) for value in (*own, *counts)]
     return (

@@ -9,9 +9,11 @@ This module is shipped to the workers by value, so it must not import the rest o
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # State numbers. Channels follow; the lost state needs no row or column.
 START = 0
@@ -26,27 +28,28 @@ VISIT_FIELDS = ("from_start", "from_itself", "to_conversion", "to_channels", "ov
 def solve_chains(chains: pa.Array) -> pa.Array:
     """Turn each chain's list of edges into its list of channels with their ``VISIT_FIELDS``.
 
-    An edge is (from_channel, to_channel, probability); a null stands for the start in the first
-    place and for conversion in the second.
+    An edge is (from_channel, to_channel, weight, is_lost). A null stands for the start in the first
+    place and for the end of the journey in the second.
     """
-    origin, target, probability = chains.flatten().flatten()
-    names = pa.concat_arrays([origin, target]).dictionary_encode()
-    codes = names.indices.fill_null(-1).to_numpy().reshape(2, -1)
-    states = np.where(codes < 0, [[START], [CONVERSION]], codes + FIRST_CHANNEL)
-    probability = probability.to_numpy()
+    origin, target, weight, is_lost = chains.flatten().flatten()
+    # Numbering channels by name makes the rounding independent of the order the edges came in.
+    names = target.unique().drop_null().sort()
+    states = np.array([_numbered(origin, names, START), _numbered(target, names, CONVERSION)])
+    weight = weight.to_numpy()
+    onward = np.where(is_lost, 0, weight)
 
     channels, figures = [], []
-    ends = np.cumsum(chains.value_lengths().to_numpy())
-    for first, end in zip([0, *ends], ends, strict=False):
+    for first, end in pairwise([0, *np.cumsum(chains.value_lengths().to_numpy())]):
         present = np.union1d(states[:, first:end], [START, CONVERSION])
         rows, columns = np.searchsorted(present, states[:, first:end])
+        leaving = np.bincount(rows, weight[first:end])
         system = np.identity(len(present))
-        system[rows, columns] -= probability[first:end]
+        np.subtract.at(system, (rows, columns), onward[first:end] / leaving[rows])
         channels.append(present[FIRST_CHANNEL:] - FIRST_CHANNEL)
         figures.append(_read_visits(np.linalg.inv(system)))
 
     solved = pa.StructArray.from_arrays(
-        [names.dictionary.take(np.concatenate(channels)), *np.concatenate(figures, axis=1)],
+        [names.take(np.concatenate(channels)), *np.concatenate(figures, axis=1)],
         ["channel", *VISIT_FIELDS],
     )
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, channels)]), solved)
@@ -80,6 +83,10 @@ def fill_tiles(entries: pa.Array, on_diagonal: pa.Array, sizes: pa.Array) -> pa.
     return _pack(tiles)
 
 
+def _numbered(channels: pa.Array, names: pa.Array, null_state: int) -> np.ndarray:
+    return pc.add(pc.index_in(channels, names), FIRST_CHANNEL).fill_null(null_state).to_numpy()
+
+
 def _read_visits(visits: np.ndarray) -> np.ndarray:
     among_channels = visits[FIRST_CHANNEL:, FIRST_CHANNEL:]
     return np.array(

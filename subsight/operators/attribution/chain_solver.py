@@ -1,9 +1,9 @@
 """Exact expected visits in one Markov chain per group.
 
 Almost every chain has at most a few hundred channels, and is solved inside one task from its summed
-edges. A chain with more than ``spark.subsight.tileStates`` states never meets in one task: its
-matrix is cut into square tiles of that size and inverted by block Gauss-Jordan elimination, one
-Spark job per tile on the diagonal. I - Q is an M-matrix, so elimination needs no pivoting.
+edges. A chain with more than ``spark.subsight.statesPerTask`` states never meets in one task: its
+matrix is cut into square tiles and inverted by block Gauss-Jordan elimination, one distributed step
+per tile on the diagonal. I - Q is an M-matrix, so elimination needs no pivoting.
 """
 
 from collections.abc import Sequence
@@ -17,8 +17,8 @@ from subsight.operators.attribution.chain_math import CONVERSION, FIRST_CHANNEL,
 from subsight.operators.core.joins import join_groups
 from subsight.sources.scratch import materialize
 
-TILE_SETTING = "spark.subsight.tileStates"
-DEFAULT_TILE_STATES = 512
+STATES_SETTING = "spark.subsight.statesPerTask"
+DEFAULT_STATES_PER_TASK = 1024
 
 cloudpickle.register_pickle_by_value(chain_math)
 
@@ -28,31 +28,38 @@ def expected_visits(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``edges`` is read more than once, so it should come from a stored step table.
     """
-    size = int(edges.sparkSession.conf.get(TILE_SETTING, str(DEFAULT_TILE_STATES)))
-    edges = edges.where(F.col("to_kind") != "lost")
-    wide = (
+    limit = int(edges.sparkSession.conf.get(STATES_SETTING, str(DEFAULT_STATES_PER_TASK)))
+    (channels_overall,) = edges.agg(F.approx_count_distinct("to_channel")).first()
+    if channels_overall + FIRST_CHANNEL <= limit:
+        return _solve_in_tasks(edges, by)
+
+    # An elimination step holds four tiles at a time, as much as the largest chain solved whole.
+    size = limit // 2
+    wide = materialize(
         edges.groupBy(*by)
         .agg((F.count_distinct("to_channel") + FIRST_CHANNEL).alias("states"))
-        .where(F.col("states") > size)
-        .select(*by, F.ceil(F.col("states") / size).alias("tiles"))
+        .where(F.col("states") > limit)
+        .select(*by, F.ceil(F.col("states") / size).alias("tiles")),
+        "wide-chains",
     )
+    narrow = _solve_in_tasks(join_groups(edges, wide, by, "left_anti"), by)
     (most_tiles,) = wide.agg(F.max("tiles")).first()
     if most_tiles is None:
-        return _solve_in_tasks(edges, by)
-    wide = materialize(wide, "wide-chains")
-    return _solve_in_tasks(join_groups(edges, wide, by, "left_anti"), by).unionByName(
-        _solve_in_tiles(join_groups(edges, wide, by, "left_semi"), wide, by, size, most_tiles)
-    )
+        return narrow
+    wide_edges = join_groups(edges.where(~_is_lost()), wide, by, "left_semi")
+    return narrow.unionByName(_solve_in_tiles(wide_edges, wide, by, size, most_tiles))
+
+
+def _is_lost() -> Column:
+    return F.col("to_kind") == "lost"
 
 
 def _solve_in_tasks(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     figures = ", ".join(f"{name}: double" for name in VISIT_FIELDS)
     solve = F.arrow_udf(chain_math.solve_chains, f"array<struct<channel: string, {figures}>>")
-    return (
-        edges.groupBy(*by)
-        .agg(F.collect_list(F.struct("from_channel", "to_channel", "probability")).alias("chain"))
-        .select(*by, F.inline(solve("chain")))
-    )
+    edge = F.struct("from_channel", "to_channel", "weight", _is_lost().alias("is_lost"))
+    chains = edges.groupBy(*by).agg(F.collect_list(edge).alias("chain"))
+    return chains.select(*by, F.inline(solve("chain")))
 
 
 def _solve_in_tiles(

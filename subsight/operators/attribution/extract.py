@@ -18,6 +18,15 @@ DAILY_GROUP = ("order_date", "region", "mta_order_type")
 PATH_ROW = (*DAILY_GROUP, "key_path", "channel_path")
 
 
+def distinct_order_paths(order_paths: DataFrame) -> DataFrame:
+    """Each order's paths of the attributed types, once, however often they were loaded."""
+    return (
+        order_paths.where(F.col("mta_order_type").isin(*ORDER_TYPES))
+        .select("order_id", "mta_order_type", *_both_paths())
+        .dropDuplicates()
+    )
+
+
 def converting_paths(orders: DataFrame, order_paths: DataFrame) -> DataFrame:
     """Distinct converting orders per day, region, order type and path.
 
@@ -31,9 +40,7 @@ def converting_paths(orders: DataFrame, order_paths: DataFrame) -> DataFrame:
         F.col("unified_region").alias("region"),
     )
     return (
-        order_paths.where(F.col("mta_order_type").isin(*ORDER_TYPES))
-        .select("order_id", "mta_order_type", *_both_paths())
-        .dropDuplicates()
+        distinct_order_paths(order_paths)
         .join(attributed, "order_id")
         .groupBy(*PATH_ROW)
         .agg(F.count("*").alias("converted"))

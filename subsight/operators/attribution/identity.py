@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from subsight.functions.logic import all_present
 from subsight.operators.core.components import component_roots
 from subsight.operators.core.joins import join_groups
+from subsight.operators.orders.sequence import dated_orders
 from subsight.sources.scratch import materialize
 
 
@@ -15,6 +16,12 @@ def identity_links(identity: DataFrame) -> DataFrame:
     return identity.where(all_present(*ends)).select(*ends).distinct()
 
 
+def links_of_buyers(identity: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows of the identity map whose customer has an order history."""
+    buyers = dated_orders(orders).select("customer_id").distinct()
+    return join_groups(identity, buyers, ["customer_id"])
+
+
 def identity_clusters(identity: DataFrame) -> DataFrame:
     """Per customer, the cluster of all customers connected to them through shared persons.
 

@@ -4,20 +4,17 @@ A checkout is a person's earliest event with a given order id. Every other disti
 and belongs to the person's next checkout. Touches that no checkout follows form the open journey.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subsight.functions import paths
 from subsight.functions.dates import month_of
-from subsight.functions.logic import all_present
+from subsight.functions.logic import all_present, is_true
 from subsight.operators.attribution.steps import total_steps
-from subsight.operators.core.joins import join_groups
-from subsight.operators.core.scan import CHUNK, Running, running_min, with_preceding
-from subsight.sources.scratch import materialize
+from subsight.operators.core.scan import CHUNK, Running, running_min, running_sum, with_preceding
 
-_JOURNEY = ("person_id", "order_id", "conversion_ts")
 # A touch has no order id, so it sorts ahead of a checkout made at the same instant.
 _EVENT_POSITION = ("event_ts", "checkout_order_id", "source")
 
@@ -28,18 +25,19 @@ def collect_paths(touches: DataFrame) -> DataFrame:
     A path is a single value, so it must fit in one row. For a hot person it is sorted and joined in
     chunks, and only the finished pieces meet. ``monthly_journey_steps`` has no such limit.
     """
-    touch = F.when(F.col("source").isNotNull(), F.struct("event_ts", "source"))
+    journey = ("person_id", "order_id", "conversion_ts")
+    touch = F.when(F.col("source").isNotNull(), F.struct("touch_ts", "source"))
     pieces = (
-        _assign_journeys(touches)
-        .groupBy(*_JOURNEY, CHUNK)
+        _assign_journeys(_distinct_events(touches), _EVENT_POSITION, {}, touches)
+        .groupBy(*journey, CHUNK)
         .agg(
             _joined_in_order(touch, "source").alias("piece"),
-            F.count("source").alias("touch_count"),
-            F.min(touch["event_ts"]).alias("first_touch_ts"),
-            F.max(touch["event_ts"]).alias("last_touch_ts"),
+            F.count("touch_ts").alias("touch_count"),
+            F.min("touch_ts").alias("first_touch_ts"),
+            F.max("touch_ts").alias("last_touch_ts"),
         )
     )
-    return pieces.groupBy(*_JOURNEY).agg(
+    return pieces.groupBy(*journey).agg(
         _joined_in_order(F.struct(CHUNK, "piece"), "piece").alias("key_path"),
         F.sum("touch_count").alias("touch_count"),
         F.min("first_touch_ts").alias("first_touch_ts"),
@@ -64,78 +62,106 @@ def collect_open_paths(touches: DataFrame) -> DataFrame:
 def monthly_journey_steps(touches: DataFrame) -> DataFrame:
     """The step table of all journeys, by the ``month`` in which they converted or were last seen.
 
-    No path is ever assembled. Each touch only looks up the channel after it, so a journey can have
-    any length.
+    No path is ever assembled, so a journey can have any length: it is judged from its hops, of which
+    it has at most one per pair of channels.
     """
-    channels = paths.channel_touches(F.col("source"))
-    first_channel = F.get(channels, 0)
-    is_stop = first_channel.isNotNull() | F.col("checkout_order_id").isNotNull()
-    stop = F.struct(*_EVENT_POSITION, first_channel.alias("channel"))
-    hops = materialize(
-        _assign_journeys(touches, {"next_stop": running_min(F.when(is_stop, stop))})
-        .groupBy(*_JOURNEY, "source", F.col("next_stop.channel").alias("next_channel"))
-        .agg(
-            F.count("source").alias("times"),
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-        ),
-        "hops",
+    channel, times = F.col("channel"), F.col("times")
+    # The first hop in this order is the one by which the journey enters its first channel.
+    entry_first = Window.partitionBy("person_id", "order_id").orderBy(
+        _is_channel().desc(), F.desc("later_events")
     )
-    journeys = materialize(_summarize_journeys(hops), "journeys")
-
-    # A source that itself contains the separator stands for several touches, as it would in a path.
-    steps = F.arrays_zip(
-        channels.alias("from_channel"),
-        F.array_append(F.slice(channels, 2, F.size(channels)), F.col("next_channel")).alias(
-            "to_channel"
-        ),
+    journey = entry_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    touch_count = F.sum(times).over(journey)
+    is_missing = (
+        F.bool_or(channel.contains(paths.MISSING)).over(journey)
+        | (touch_count == 0)
+        | ((touch_count == 1) & (channel == paths.NONE_AS_TEXT))
     )
-    from_channels = hops.where(F.size(channels) > 0)
-    onward = join_groups(from_channels, journeys.where("is_modeled"), _JOURNEY).select(
-        "month", "order_id", "length", "times", F.inline(steps)
+    length = F.sum(F.when(_is_channel(), times)).over(journey)
+    judged = _hops(touches).withColumns(
+        {
+            "month": month_of(F.max("last_ts").over(journey)),
+            "length": length,
+            "bypass": F.when(is_missing, paths.MISSING).when(length.isNull(), paths.DIRECT),
+            "is_entry": F.row_number().over(entry_first) == 1,
+        }
     )
-    entries = journeys.select(
-        "month", "order_id", F.lit(1).alias("times"), F.col("entry").alias("to_channel")
+
+    def step(origin: Column, target: Column, count: Column) -> Column:
+        converts = F.col("order_id").isNotNull()
+        return F.struct(
+            origin.alias("from_channel"),
+            target.alias("to_channel"),
+            F.when(converts, count).otherwise(0).alias("converted"),
+            F.when(converts, 0).otherwise(count).alias("non_converted"),
+        )
+
+    steps = F.array(
+        F.when(F.col("is_entry"), step(F.lit(None), F.coalesce("bypass", channel), F.lit(1))),
+        F.when(F.isnull("bypass") & _is_channel(), step(channel, F.col("next_channel"), times)),
     )
-    exits = journeys.where(~F.col("is_modeled")).select(
-        "month",
-        "order_id",
-        F.lit(1).alias("length"),
-        F.lit(1).alias("times"),
-        F.col("entry").alias("from_channel"),
+    walked = judged.select("month", "length", F.inline(steps)).where(all_present("converted"))
+    return total_steps(walked, ["month"])
+
+
+def _hops(touches: DataFrame) -> DataFrame:
+    """Per journey, how many ``times`` each ``channel`` had each ``next_channel`` other than Direct."""
+    position = (*_EVENT_POSITION, "part")
+    # A source that itself contains the separator stands for several touches, as it would in a path.
+    events = _distinct_events(touches).select(
+        "*", F.posexplode(paths.touches_of(F.col("source"))).alias("part", "channel")
     )
-    converts = F.col("order_id").isNotNull()
-    walked = (
-        onward.unionByName(entries, allowMissingColumns=True)
-        .unionByName(exits, allowMissingColumns=True)
-        .withColumn("converted", F.when(converts, F.col("times")).otherwise(0))
-        .withColumn("non_converted", F.col("times") - F.col("converted"))
+    is_stop = _is_channel() | F.col("checkout_order_id").isNotNull()
+    ahead = {
+        "next_stop": running_min(F.when(is_stop, F.struct(*position, "channel"))),
+        "later_events": running_sum(F.lit(1)),
+    }
+    return (
+        _assign_journeys(events, position, ahead, touches)
+        .groupBy("person_id", "order_id", "channel", F.col("next_stop.channel").alias("next_channel"))
+        .agg(
+            F.count("channel").alias("times"),
+            F.max("later_events").alias("later_events"),
+            F.max("event_ts").alias("last_ts"),
+        )
     )
-    return total_steps(walked, ["month"])
 
 
-def _assign_journeys(touches: DataFrame, ahead: Mapping[str, Running] | None = None) -> DataFrame:
-    """Distinct touches and checkouts, each with its journey and summaries of the events ``ahead``."""
-    is_touch = F.col("checkout_order_id").isNull()
-    logged = touches.where(all_present("person_id", "event_occurred_ts")).select(
-        "person_id",
-        F.col("event_occurred_ts").alias("event_ts"),
-        F.col("order_id").alias("checkout_order_id"),
-        F.when(F.isnull("order_id"), paths.label_blank(F.col("attribution_source_sk"))).alias(
-            "source"
-        ),
+def _is_channel() -> Column:
+    return is_true(F.col("channel") != paths.DIRECT)
+
+
+def _usable(touches: DataFrame) -> DataFrame:
+    return touches.where(all_present("person_id", "event_occurred_ts"))
+
+
+def _distinct_events(touches: DataFrame) -> DataFrame:
+    """Touches, which have a ``source`` and a ``touch_ts``, and checkouts, which have an order id."""
+    is_touch = F.col("order_id").isNull()
+    return (
+        _usable(touches)
+        .groupBy(
+            "person_id",
+            F.col("order_id").alias("checkout_order_id"),
+            F.when(is_touch, paths.label_blank(F.col("attribution_source_sk"))).alias("source"),
+            F.when(is_touch, F.col("event_occurred_ts")).alias("touch_ts"),
+        )
+        .agg(F.min("event_occurred_ts").alias("event_ts"))
     )
-    events = logged.groupBy(
-        "person_id", "checkout_order_id", "source", F.when(is_touch, F.col("event_ts")).alias("at")
-    ).agg(F.min("event_ts").alias("event_ts"))
-    checkout = F.when(~is_touch, F.struct("event_ts", "checkout_order_id"))
+
+
+def _assign_journeys(
+    events: DataFrame, position: Sequence[str], ahead: Mapping[str, Running], touches: DataFrame
+) -> DataFrame:
+    """Give each of the events made from ``touches`` its journey, and summaries of those ``ahead``."""
+    checkout = F.when(all_present("checkout_order_id"), F.struct("event_ts", "checkout_order_id"))
     scanned = with_preceding(
         events,
         ["person_id"],
-        _EVENT_POSITION,
-        {"next_checkout": running_min(checkout), **(ahead or {})},
+        position,
+        {"next_checkout": running_min(checkout), **ahead},
         descending=True,
-        shaped_like=logged,
+        shaped_like=_usable(touches),
     )
     journey_end = F.coalesce(checkout, "next_checkout")
     return scanned.withColumns(
@@ -143,35 +169,8 @@ def _assign_journeys(touches: DataFrame, ahead: Mapping[str, Running] | None = N
     )
 
 
-def _summarize_journeys(hops: DataFrame) -> DataFrame:
-    """Per journey: its month, its number of channel touches, and the channel it enters by."""
-    source, times = F.col("source"), F.col("times")
-    channels = paths.channel_touches(source)
-    first_channel = F.get(channels, 0)
-    totals = hops.groupBy(*_JOURNEY).agg(
-        month_of(F.max("last_ts")).alias("month"),
-        F.sum(times * F.array_size(channels)).alias("length"),
-        F.sum(times).alias("touches"),
-        F.bool_or(source.contains(paths.MISSING)).alias("has_untracked"),
-        F.bool_or(source == paths.NONE_AS_TEXT).alias("has_none"),
-        F.min_by(first_channel, F.when(first_channel.isNotNull(), F.struct("first_ts", source))).alias(
-            "first_channel"
-        ),
-    )
-    is_absent = (F.col("touches") == 0) | ((F.col("touches") == 1) & F.col("has_none"))
-    bypass = F.when(is_absent | F.col("has_untracked"), paths.MISSING).when(
-        F.col("length") == 0, paths.DIRECT
-    )
-    return totals.select(
-        *_JOURNEY,
-        "month",
-        "length",
-        bypass.isNull().alias("is_modeled"),
-        F.coalesce(bypass, "first_channel").alias("entry"),
-    )
-
-
 def _joined_in_order(item: Column, text_field: str) -> Column:
     """Aggregate structs into a path of their ``text_field``, in struct order; null if empty."""
-    path = F.array_join(F.sort_array(F.collect_list(item))[text_field], paths.SEPARATOR)
-    return F.nullif(path, F.lit(""))
+    items = F.collect_list(item)
+    path = F.array_join(F.sort_array(items)[text_field], paths.SEPARATOR)
+    return F.when(F.count(item[text_field]) > 0, path)

@@ -14,10 +14,7 @@ from subsight.functions.dates import midnight
 from subsight.functions.logic import is_true, nulls_last
 from subsight.functions.paths import DIRECT
 from subsight.operators.attribution.windows import ORDER, TOUCH, VENUE, meet
-from subsight.operators.core.joins import join_groups
 from subsight.operators.core.scan import asof_join, running_min
-from subsight.operators.orders.sequence import dated_orders
-from subsight.operators.orders.transitions import unpivot_transitions
 
 ACTION = (*ORDER, "product_action")
 
@@ -72,16 +69,10 @@ def order_windows(transitions: DataFrame) -> DataFrame:
     )
 
 
-def product_actions(transitions: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per upsell, downgrade or cross-sell of a customer who has an order history."""
-    customers = dated_orders(orders).select("customer_id").distinct()
-    return join_groups(unpivot_transitions(transitions), customers, ["customer_id"])
-
-
 def last_non_direct_by_action(
     actions: DataFrame, identity: DataFrame, touches: DataFrame, sources: DataFrame
 ) -> DataFrame:
-    """Credit each of the ``product_actions`` to the best touch up to its own decision time."""
+    """Credit each row of ``unpivot_transitions`` to the best touch up to its own decision time."""
     marked = mark_marketing(touches, sources)
     return _winners(actions, ACTION, "action_ts", identity, marked).drop("is_marketing")
 

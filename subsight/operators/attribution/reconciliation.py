@@ -1,12 +1,12 @@
 """Checks that attribution accounts for the orders it should."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subsight.functions.dates import month_of
-from subsight.functions.logic import percent
+from subsight.functions.logic import is_true, percent
 from subsight.operators.attribution.credit import MARKOV
-from subsight.operators.attribution.extract import ORDER_TYPES, SALES_CHANNEL
+from subsight.operators.attribution.extract import ORDER_TYPES, SALES_CHANNEL, distinct_order_paths
 
 # The region whose totals are reviewed.
 REVIEW_REGION = "NA"
@@ -21,15 +21,10 @@ _WARNING_MARK = " :warning:"
 
 def monthly_order_counts(orders: DataFrame, region: str = REVIEW_REGION) -> DataFrame:
     """Orders per month and campaign tag, the yardstick for credit. An order can have both tags."""
-    tags = [F.when(F.col(tag), order_type) for order_type, tag in ORDER_TYPES.items()]
     return (
-        orders.where((F.col("unified_region") == region) & (F.col("sales_channel") == SALES_CHANNEL))
-        .select(
-            month_of("order_created_ts").alias("month"),
-            F.explode(F.array(*tags)).alias("mta_order_type"),
-        )
-        .dropna()
-        .groupBy("month", "mta_order_type")
+        _orders_by_type(orders, region)
+        .where(F.col("is_tagged") & F.col("order_created_ts").isNotNull())
+        .groupBy(month_of("order_created_ts").alias("month"), "mta_order_type")
         .agg(F.count("*").alias("raw_orders"))
     )
 
@@ -51,6 +46,41 @@ def reconcile_attribution(
     )
 
 
+def reconciliation_gap_causes(
+    orders: DataFrame, order_paths: DataFrame, region: str = REVIEW_REGION
+) -> DataFrame:
+    """Split each month's reconciliation ``diff`` by ``cause``; the parts add up to it exactly.
+
+    The causes are a tagged order with ``no_path``, a path of an order with ``no_tag``, every
+    ``extra_path`` of an order, and an order whose day and time put it in an ``other_month`` or none.
+    """
+    order_and_type = ["order_id", "mta_order_type"]
+    path_counts = distinct_order_paths(order_paths).groupBy(*order_and_type).count()
+    has_path, is_tagged = F.col("count").isNotNull(), is_true("is_tagged")
+    credited_in, counted_in = month_of("order_created_date"), month_of("order_created_ts")
+
+    def part(applies: Column, cause: str, month: Column, diff: Column | int) -> Column:
+        fields = month.alias("month"), F.lit(cause).alias("cause"), F.lit(diff).alias("diff")
+        return F.when(applies, F.struct(*fields))
+
+    parts = F.array(
+        part(is_tagged & ~has_path, "no_path", counted_in, -1),
+        part(has_path & ~is_tagged, "no_tag", credited_in, 1),
+        part(has_path, "extra_path", credited_in, F.col("count") - 1),
+        part(has_path & is_tagged, "other_month", credited_in, 1),
+        part(has_path & is_tagged, "other_month", counted_in, -1),
+    )
+    return (
+        _orders_by_type(orders, region)
+        .join(path_counts, order_and_type, "left")
+        .select("mta_order_type", F.inline(parts))
+        .where(F.col("month").isNotNull())
+        .groupBy("month", "mta_order_type", "cause")
+        .agg(F.sum("diff").alias("diff"))
+        .where(F.col("diff") != 0)
+    )
+
+
 def discrepancy_report(reconciled: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Add to a reconciliation ``is_flagged``, the ``overall_status`` and a ``report_line``."""
     line = F.format_string(
@@ -102,3 +132,10 @@ def late_path_audit(
             F.max(missed_date).alias("backfill_to"),
         )
     )
+
+
+def _orders_by_type(orders: DataFrame, region: str) -> DataFrame:
+    """The reviewed orders, once per order type, with whether each ``is_tagged`` as that type."""
+    tags = F.map_from_arrays(F.lit(list(ORDER_TYPES)), F.array(*ORDER_TYPES.values()))
+    reviewed = (F.col("unified_region") == region) & (F.col("sales_channel") == SALES_CHANNEL)
+    return orders.where(reviewed).select("*", F.explode(tags).alias("mta_order_type", "is_tagged"))

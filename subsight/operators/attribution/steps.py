@@ -6,8 +6,8 @@ the start of a journey and a null ``to_channel`` its end, so no channel name is
 * ``converted``, ``non_converted``: how often journeys of that outcome took the step.
 * ``linear_credit``: the linear rule's credit for the touches that the step leaves from.
 
-An untracked or Direct-only journey appears as a single touch named MISSING or Direct, names that no
-modeled journey contains. The table's size depends on the number of channels, not of journeys.
+An untracked or Direct-only journey is a single step from the start to MISSING or Direct, names that
+no modeled journey contains. The table's size depends on the number of channels, not of journeys.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subsight.functions import paths
-from subsight.functions.logic import sums
+from subsight.functions.logic import is_true, sums
 
 # The column that names a channel in the results.
 CHANNEL = "unified_attribution_key"
@@ -26,21 +26,23 @@ BYPASS_CHANNELS = (paths.MISSING, paths.DIRECT)
 
 def journey_steps(counts: DataFrame, by: Sequence[str], path: str = "key_path") -> DataFrame:
     """The step table of paths that come with ``converted`` and ``non_converted`` counts."""
-    channels = F.col("channels")
-    touches = (
-        F.when(paths.is_missing(F.col(path)), F.lit([paths.MISSING]))
-        .when(F.size(channels) == 0, F.lit([paths.DIRECT]))
-        .otherwise(channels)
-    )
+    channels, start = F.col("channels"), F.lit(None).cast("string")
+
+    def bypass(label: str) -> Column:
+        return F.array(F.struct(start.alias("from_channel"), F.lit(label).alias("to_channel")))
+
     # Zipping pads the shorter array with a null, which supplies the step out of the last touch.
-    steps = F.arrays_zip(
-        F.array_prepend("touches", F.lit(None).cast("string")).alias("from_channel"),
-        F.col("touches").alias("to_channel"),
+    pairs = F.arrays_zip(
+        F.array_prepend(channels, start).alias("from_channel"), channels.alias("to_channel")
+    )
+    steps = (
+        F.when(paths.is_missing(F.col(path)), bypass(paths.MISSING))
+        .when(F.col("length") == 0, bypass(paths.DIRECT))
+        .otherwise(pairs)
     )
     walked = (
         counts.withColumn("channels", paths.channel_touches(F.col(path)))
-        .withColumn("touches", touches)
-        .withColumn("length", F.size("touches"))
+        .withColumn("length", F.size(channels))
         .select(*by, "converted", "non_converted", "length", F.inline(steps))
     )
     return total_steps(walked, by)
@@ -55,5 +57,5 @@ def total_steps(walked: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def is_bypass() -> Column:
-    """Whether a step belongs to an untracked or Direct-only journey."""
-    return F.coalesce(*STEP).isin(*BYPASS_CHANNELS)
+    """Whether a step stands for an untracked or Direct-only journey."""
+    return is_true(F.col("to_channel").isin(*BYPASS_CHANNELS))

@@ -39,11 +39,11 @@ def meet(decisions: DataFrame, decided_at: str, identity: DataFrame, touches: Da
     person, or the person's touches to the customer. A kiosk shared by many customers therefore
     keeps one copy of its touches, and a house account with many persons one copy of its decisions.
     Repeated touches, and touches outside the span of all their windows, are dropped on the way.
+    ``decisions`` and ``touches`` are each read twice.
     """
     windows = decisions.withColumn("window_end", F.col(decided_at)).where(
         F.col("customer_id").isNotNull() & (F.col("prior_order_created_ts") < F.col("window_end"))
     )
-    windows = materialize(windows, "windows")
     touches = touches.where(all_present("person_id", "event_occurred_ts"))
     routes = materialize(_routes(windows, identity_links(identity), touches), "routes")
 

@@ -64,8 +64,8 @@ def with_preceding(
     """Add ``CHUNK`` and, per summary, its value over the key's earlier rows (null if it has none).
 
     Looking for hot keys takes one pass over the key columns, made when this is called. If ``rows``
-    is costly to compute, pass as ``shaped_like`` a cheaper frame with about the same distribution
-    of ``keys`` and ``order_by``. Rows that tie on both stay in one chunk, so remove copies first.
+    is costly to compute, pass as ``shaped_like`` a cheaper frame with about as many rows per
+    key. Rows that tie on ``keys`` and ``order_by`` stay in one chunk, so remove copies first.
     """
     hot = _hot_keys(rows if shaped_like is None else shaped_like, keys)
     if hot is None:

@@ -17,6 +17,7 @@ from subsight.operators.orders.sequence import (
     ORDER_POSITION,
     PRIOR_ORDER,
     dated_orders,
+    of_prior_order,
     order_sequence,
 )
 from subsight.operators.orders.transitions import (
@@ -141,21 +142,8 @@ def portfolio_as_of(portfolios: DataFrame, tagged: DataFrame, strict: bool = Fal
     """
     edit = ("customer_id", "order_id", "action_created_ts", "order_type", *_VERBS)
     edits = tagged.where("is_order_pending").withColumnRenamed("order_id_adjusted", "order_id")
-    anchor = F.col("prior_order_created_ts")
-    anchored = asof_join(
-        edits.select(*edit).distinct(),
-        portfolios.select("customer_id", "order_created_ts").distinct(),
-        ["customer_id"],
-        "action_created_ts",
-        "order_created_ts",
-        {"prior_order_created_ts": running_max(F.col("order_created_ts"))},
-        inclusive=False,
-    )
-    if not strict:
-        newest = anchored.groupBy("customer_id").agg(F.max(anchor).alias("newest_anchor"))
-        anchored = join_groups(anchored, newest, ["customer_id"]).where(
-            anchor.isNull() | (anchor == F.col("newest_anchor"))
-        )
+    anchor = _anchor_each_edit if strict else _anchor_newest_edits
+    anchored = anchor(edits.select(*edit).distinct(), portfolios)
     holdings = portfolios.select(
         "customer_id",
         F.col("order_id").alias("prior_order_id"),
@@ -218,5 +206,40 @@ def cross_sell_alerts(tagged: DataFrame, debuts: DataFrame) -> DataFrame:
     )
 
 
+def _anchor_each_edit(edits: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add ``prior_order_created_ts``, the customer's last order time before the edit."""
+    return (
+        asof_join(
+            edits,
+            orders,
+            ["customer_id"],
+            "action_created_ts",
+            "order_created_ts",
+            {"last_order": of_prior_order()},
+            inclusive=False,
+        )
+        .withColumn("prior_order_created_ts", F.col("last_order.order_created_ts"))
+        .drop("last_order")
+    )
+
+
+def _anchor_newest_edits(edits: DataFrame, orders: DataFrame) -> DataFrame:
+    """``_anchor_each_edit`` without superseded edits. One time per customer needs no ordered scan."""
+    edited_at = F.col("action_created_ts")
+    newest = edits.groupBy("customer_id").agg(F.max(edited_at).alias("newest_edit_ts"))
+    ordered = (
+        join_groups(orders, newest, ["customer_id"])
+        .where(F.col("order_created_ts") < F.col("newest_edit_ts"))
+        .groupBy("customer_id")
+        .agg(F.min("order_created_ts").alias("first_ts"), F.max("order_created_ts").alias("last_ts"))
+    )
+    after_first, after_last = edited_at > F.col("first_ts"), edited_at > F.col("last_ts")
+    return (
+        join_groups(edits, ordered, ["customer_id"], "left")
+        .where(~is_true(after_first & ~after_last))
+        .select(*edits.columns, F.when(after_last, F.col("last_ts")).alias("prior_order_created_ts"))
+    )
+
+
 def _has(family: str) -> Column:
     return any_of(F.col(f"has_{family}_{mode.name}") for mode in MODES)

@@ -82,12 +82,13 @@ def in_every_mode(kind: str, targets: Sequence[str], sources: Sequence[str]) ->
 
 
 # Moves between product classes, judged against the previous order.
-BASKET_MOVES = (
-    *in_every_mode("flavor_upsell", targets=["flavor"], sources=["original"]),
-    *in_every_mode("flavor_downgrade", targets=["original"], sources=["flavor"]),
+UPSELLS = in_every_mode("flavor_upsell", targets=["flavor"], sources=["original"])
+DOWNGRADES = in_every_mode("flavor_downgrade", targets=["original"], sources=["flavor"])
+CROSS_SELLS = (
     *in_every_mode("a_crossell", targets=["original", "flavor"], sources=["b"]),
     *in_every_mode("b_crossell", targets=["b"], sources=["original", "flavor"]),
 )
+BASKET_MOVES = (*UPSELLS, *DOWNGRADES, *CROSS_SELLS)
 
 # Moves between product families, judged against everything bought so far.
 PORTFOLIO_MOVES = (

@@ -17,7 +17,7 @@ from subsight.operators.retention.islands import (
     island_months,
     without_flickers,
 )
-from subsight.operators.retention.metrics import churn_rate, subscriber_metrics
+from subsight.operators.retention.metrics import COUNTS, churn_rate, subscriber_metrics
 from subsight.operators.retention.subscriptions import (
     ACQUIRED,
     CHURNED,
@@ -128,14 +128,13 @@ def grain_gap_causes(history: DataFrame, islands: DataFrame, as_of: date) -> Dat
 
 def restatement_drift(history: DataFrame, earlier_pull: date) -> DataFrame:
     """How the months already closed on ``earlier_pull`` have moved through rows loaded since."""
-    measures = ("opening", "new_subscribers", "returning_subscribers", "churned", "active")
     closed_through = earlier_pull.replace(day=1) - timedelta(days=1)
 
     def report(rows: DataFrame) -> DataFrame:
         return subscriber_metrics(island_months(active_islands(rows), closed_through))
 
     earlier = report(history.where(F.col("loaded_date") <= earlier_pull))
-    return compare_reports(report(history), earlier, _MONTH_AND_REGION, measures).select(
+    return compare_reports(report(history), earlier, _MONTH_AND_REGION, COUNTS).select(
         *_MONTH_AND_REGION,
         "measure",
         F.col("baseline").alias("earlier_value"),

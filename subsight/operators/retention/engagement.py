@@ -12,6 +12,26 @@ from subsight.operators.orders.sequence import ORDER_POSITION, dated_orders
 WINBACK_GAP_DAYS = 180
 
 
+def qualified_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The dated orders that have at least one line of a core product."""
+    qualified = lines.where("is_qualified_product").select("order_id").distinct()
+    return dated_orders(orders).join(qualified, "order_id")
+
+
+def winback_orders(orders: DataFrame, lines: DataFrame, gap_days: int = WINBACK_GAP_DAYS) -> DataFrame:
+    """The orders that came ``gap_days`` or more after the customer's previous qualified order."""
+    return (
+        engagement_periods(orders, lines, gap_days)
+        .where("is_winback")
+        .select(
+            F.col("first_order_id").alias("order_id"),
+            "customer_id",
+            F.col("start_date").alias("order_date"),
+            "gap_days",
+        )
+    )
+
+
 def engagement_periods(
     orders: DataFrame, lines: DataFrame, gap_days: int = WINBACK_GAP_DAYS
 ) -> DataFrame:
@@ -19,10 +39,8 @@ def engagement_periods(
 
     Orders are first reduced to one row per customer and day, which bounds the window.
     """
-    qualified = lines.where("is_qualified_product").select("order_id").distinct()
     days = (
-        dated_orders(orders)
-        .join(qualified, "order_id")
+        qualified_orders(orders, lines)
         .groupBy("customer_id", F.to_date("order_created_ts").alias("day"))
         .agg(
             F.min_by("order_id", F.struct(*ORDER_POSITION)).alias("first_order_id"),

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from subsight.functions.dates import month_of
 from subsight.functions.logic import sums
+from subsight.operators.quality import compare_reports
 
+COUNTS = ("opening", "new_subscribers", "returning_subscribers", "churned", "active")
 FLOWS = ("new_subscribers", "returning_subscribers", "churned", "net_change")
 _MONTHS_IN = {"quarter": 3, "year": 12}
 
@@ -46,6 +48,28 @@ def tenure_band_churn(months: DataFrame, by: Sequence[str] = ("region",)) -> Dat
     return subscriber_metrics(months, cut).select("month", *cut, "opening", "churned", "churn_rate")
 
 
+def starter_churn(months: DataFrame, by: Sequence[str] = ("region",)) -> DataFrame:
+    """The share of new and of returning subscribers who leave within the month they started in.
+
+    They are in no month's opening stock, so no tenure band's churn rate shows them.
+    """
+    kind = F.when(F.col("is_new"), "new").otherwise("returning").alias("island_kind")
+    return (
+        months.where(~F.col("is_opening"))
+        .groupBy("month", *by, kind)
+        .agg(F.count("*").alias("started"), F.count_if("is_churned").alias("churned"))
+        .withColumn("churn_rate", F.col("churned") / F.col("started"))
+    )
+
+
+def year_over_year(metrics: DataFrame, as_of: date, by: Sequence[str] = ("region",)) -> DataFrame:
+    """Each monthly stock and flow beside that of the same month a year before, zero if it had none."""
+    year_before = metrics.withColumn("month", F.add_months("month", 12)).where(F.col("month") <= as_of)
+    return compare_reports(metrics, year_before, ["month", *by], COUNTS).withColumnsRenamed(
+        {"baseline": "prior_year_value", "gap": "change", "gap_pct": "change_pct"}
+    )
+
+
 def period_rollup(metrics: DataFrame, as_of: date, by: Sequence[str] = ("region",)) -> DataFrame:
     """Monthly metrics rolled up to quarters, years and all time.
 

@@ -4,7 +4,10 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from subsight.jobs.transition_marts import TransitionMarts
+from subsight.operators.orders.flags import FLAGS_SINCE
 from subsight.sources.scratch import scratch_folder
+from subsight.sources.shop import Shop
 
 # The current reporting date: the as-of date of reports and the run date of jobs.
 REPORT_DATE = date(2025, 6, 30)
@@ -13,3 +16,11 @@ REPORT_DATE = date(2025, 6, 30)
 def output_or_scratch(spark: SparkSession, output: str | None = None) -> str:
     """``output``, or else a fresh scratch location."""
     return output or scratch_folder(spark, "output")
+
+
+def open_marts(
+    spark: SparkSession, data_dir: str, output: str | None = None, since: date = FLAGS_SINCE
+) -> TransitionMarts:
+    """A fresh run of the transition marts, which builds only the tables that are asked for."""
+    shop = Shop.from_folder(spark, data_dir)
+    return TransitionMarts(shop, output_or_scratch(spark, output), since)

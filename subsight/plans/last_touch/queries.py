@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subsight.jobs.transition_marts import TransitionMarts, mart_summary
 from subsight.operators.attribution import identity, last_touch, touch_reports, windows
-from subsight.plans.defaults import output_or_scratch
-from subsight.plans.transitions.queries import open_marts
+from subsight.plans.defaults import open_marts, output_or_scratch
 from subsight.sources.shop import Shop
 
 
@@ -42,49 +41,42 @@ def transition_marts_rebuild(
 
 def dedupe_daily_touches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The touches that led up to each order's decision, the latest per source and day."""
-    marts = open_marts(spark, data_dir)
-    return windows.dedupe_daily_touches(
-        marts.order_transitions, marts.shop["identity_map"], marts.shop["web_touches"]
-    )
+    transitions, links, touches, _ = open_marts(spark, data_dir).order_credit_inputs()
+    return windows.dedupe_daily_touches(transitions, links, touches)
 
 
 def last_touch_any_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order credited to its plain last touch, Direct and unknown sources included."""
-    marts = open_marts(spark, data_dir)
-    return last_touch.last_touch_any_source(
-        marts.order_transitions, marts.shop["identity_map"], marts.shop["web_touches"]
-    )
+    transitions, links, touches, _ = open_marts(spark, data_dir).order_credit_inputs()
+    return last_touch.last_touch_any_source(transitions, links, touches)
 
 
 def last_non_direct_with_lookback(
     spark: SparkSession, data_dir: str, *, lookback_days: int = 30
 ) -> DataFrame:
     """Each move's credit when old touches can no longer win, beside its credit without a limit."""
-    marts = open_marts(spark, data_dir)
-    return last_touch.last_non_direct_with_lookback(
-        marts.product_actions, *marts.touch_tables, lookback=timedelta(days=lookback_days)
-    )
+    inputs = open_marts(spark, data_dir).action_credit_inputs()
+    return last_touch.last_non_direct_with_lookback(*inputs, timedelta(days=lookback_days))
 
 
 def source_credit_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which channels drive each kind of move per month, and how old their touches are."""
-    marts = open_marts(spark, data_dir)
-    return touch_reports.source_credit_by_action(
-        _credited_actions(marts), marts.shop["attribution_sources"]
-    )
+    inputs = open_marts(spark, data_dir).action_credit_inputs()
+    credited = last_touch.last_non_direct_by_action(*inputs)
+    return touch_reports.source_credit_by_action(credited, inputs.sources)
 
 
 def approx_touch_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the time from the credited touch to the decision, to help pick a lookback."""
-    return touch_reports.approx_touch_age_quantiles(_credited_actions(open_marts(spark, data_dir)))
+    inputs = open_marts(spark, data_dir).action_credit_inputs()
+    return touch_reports.approx_touch_age_quantiles(last_touch.last_non_direct_by_action(*inputs))
 
 
 def attribution_coverage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every flagged order, whether it reached a marketing source or where it dropped out."""
     marts = open_marts(spark, data_dir)
-    return touch_reports.attribution_coverage_funnel(
-        marts.order_flags, marts.order_transitions, *marts.touch_tables
-    )
+    inputs = marts.order_credit_inputs()
+    return touch_reports.attribution_coverage_funnel(marts.order_flags, *inputs)
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +88,3 @@ def approx_source_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of persons each channel reached, per month and overall."""
     shop = Shop.from_folder(spark, data_dir)
     return touch_reports.approx_source_reach(shop["web_touches"], shop["attribution_sources"])
-
-
-def _credited_actions(marts: TransitionMarts) -> DataFrame:
-    return last_touch.last_non_direct_by_action(marts.product_actions, *marts.touch_tables)

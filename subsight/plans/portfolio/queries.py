@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from subsight.operators.orders import flags, portfolio, products, reports, sequence
-from subsight.plans.transitions.queries import open_marts
+from subsight.plans.defaults import open_marts
 from subsight.sources.scratch import materialize
 from subsight.sources.shop import Shop
 

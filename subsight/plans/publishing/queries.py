@@ -125,6 +125,14 @@ def reconcile_attribution(
     return reconciliation.reconcile_attribution(credit, order_counts, region)
 
 
+def reconciliation_gap_causes(
+    spark: SparkSession, data_dir: str, *, region: str = reconciliation.REVIEW_REGION
+) -> DataFrame:
+    """Why monthly credit and raw order counts differ: missing paths, tags, doubles or dates."""
+    shop = Shop.from_folder(spark, data_dir)
+    return reconciliation.reconciliation_gap_causes(shop["shop_orders"], shop["order_paths"], region)
+
+
 def discrepancy_report(
     spark: SparkSession, data_dir: str, *, region: str = reconciliation.REVIEW_REGION
 ) -> DataFrame:

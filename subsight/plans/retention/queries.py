@@ -40,6 +40,18 @@ def tenure_band_churn(spark: SparkSession, data_dir: str, *, as_of: date = REPOR
     return metrics.tenure_band_churn(_months(_history(spark, data_dir), as_of))
 
 
+def starter_churn(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
+    """How many new and returning subscribers leave within the month they started in."""
+    return metrics.starter_churn(_months(_history(spark, data_dir), as_of))
+
+
+def subscriber_year_over_year(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Each month's subscriber stock and flows against the same month a year before."""
+    return metrics.year_over_year(_metrics(_history(spark, data_dir), as_of), as_of)
+
+
 def subscriber_period_rollup(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE
 ) -> DataFrame:
@@ -69,6 +81,14 @@ def engagement_periods(
     return engagement.engagement_periods(shop["shop_orders"], shop["order_lines"], gap_days)
 
 
+def winback_orders(
+    spark: SparkSession, data_dir: str, *, gap_days: int = engagement.WINBACK_GAP_DAYS
+) -> DataFrame:
+    """The orders that ended a long silence, whatever their upstream campaign tag says."""
+    shop = Shop.from_folder(spark, data_dir)
+    return engagement.winback_orders(shop["shop_orders"], shop["order_lines"], gap_days)
+
+
 def returning_vs_winback(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE
 ) -> DataFrame:

@@ -6,17 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subsight.jobs.transition_marts import TransitionMarts
 from subsight.operators.orders import flags, products, reports, sequence, transitions
-from subsight.plans.defaults import output_or_scratch
+from subsight.plans.defaults import open_marts
+from subsight.sources.scratch import materialize
 from subsight.sources.shop import Shop
 
 
-def open_marts(
-    spark: SparkSession, data_dir: str, output: str | None = None, since: date = flags.FLAGS_SINCE
-) -> TransitionMarts:
-    """A fresh run of the transition marts, which builds only the tables that are asked for."""
-    return TransitionMarts(Shop.from_folder(spark, data_dir), output_or_scratch(spark, output), since)
-
-
 def product_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which variants were sold as full-size original, full-size flavored or full-size family B."""
     return products.product_classes(Shop.from_folder(spark, data_dir)["order_lines"])
@@ -70,8 +64,12 @@ def order_transitions(
 def order_transitions_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transitions dated only by real additions, with pending orders judged by their own prior."""
     marts = open_marts(spark, data_dir)
-    priors = transitions.priors_from_orders(marts.shop["shop_orders"], marts.order_baskets)
-    return transitions.order_transitions_strict(_flags(marts), marts.tagged_actions, priors)
+    orders, baskets = marts.shop["shop_orders"], materialize(marts.order_baskets, "baskets")
+    return transitions.order_transitions_strict(
+        flags.order_flags(orders, baskets),
+        marts.tagged_actions,
+        transitions.priors_from_orders(orders, baskets),
+    )
 
 
 def unpivot_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
