@@ -18,12 +18,10 @@ DAILY_GROUP = ("order_date", "region", "mta_order_type")
 PATH_ROW = (*DAILY_GROUP, "key_path", "channel_path")
 
 
-def distinct_order_paths(order_paths: DataFrame) -> DataFrame:
-    """Each order's paths of the attributed types, once, however often they were loaded."""
-    return (
-        order_paths.where(F.col("mta_order_type").isin(*ORDER_TYPES))
-        .select("order_id", "mta_order_type", *_both_paths())
-        .dropDuplicates()
+def attributed_paths(order_paths: DataFrame) -> DataFrame:
+    """The path rows of the attributed order types. One that was loaded again is an exact repeat."""
+    return order_paths.where(F.col("mta_order_type").isin(*ORDER_TYPES)).select(
+        "order_id", "mta_order_type", *_both_paths()
     )
 
 
@@ -40,8 +38,9 @@ def converting_paths(orders: DataFrame, order_paths: DataFrame) -> DataFrame:
         F.col("unified_region").alias("region"),
     )
     return (
-        distinct_order_paths(order_paths)
+        attributed_paths(order_paths)
         .join(attributed, "order_id")
+        .dropDuplicates()
         .groupBy(*PATH_ROW)
         .agg(F.count("*").alias("converted"))
     )

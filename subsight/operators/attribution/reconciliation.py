@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from subsight.functions.dates import month_of
 from subsight.functions.logic import is_true, percent
 from subsight.operators.attribution.credit import MARKOV
-from subsight.operators.attribution.extract import ORDER_TYPES, SALES_CHANNEL, distinct_order_paths
+from subsight.operators.attribution.extract import ORDER_TYPES, SALES_CHANNEL, attributed_paths
 
 # The region whose totals are reviewed.
 REVIEW_REGION = "NA"
@@ -55,7 +55,7 @@ def reconciliation_gap_causes(
     ``extra_path`` of an order, and an order whose day and time put it in an ``other_month`` or none.
     """
     order_and_type = ["order_id", "mta_order_type"]
-    path_counts = distinct_order_paths(order_paths).groupBy(*order_and_type).count()
+    path_counts = attributed_paths(order_paths).distinct().groupBy(*order_and_type).count()
     has_path, is_tagged = F.col("count").isNotNull(), is_true("is_tagged")
     credited_in, counted_in = month_of("order_created_date"), month_of("order_created_ts")
 

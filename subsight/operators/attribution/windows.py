@@ -8,7 +8,7 @@ key's decisions to all of its touches.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subsight.functions.dates import week_of
@@ -65,8 +65,9 @@ def dedupe_daily_touches(
 ) -> DataFrame:
     """Per order, source and event date, the latest touch in the window of the order's transition.
 
-    Touches are first reduced to the time span of each source and date. Windows are matched with the
-    spans they overlap, week by week, and an as-of join then finds the last touch within each match.
+    Touches are first reduced to one span per source and date, and windows are matched with the spans
+    of their weeks. A span that ends inside a window supplies its own last touch. Only one that the
+    window's end cuts through needs an as-of join against the touches themselves.
     """
     meeting = meet(
         transitions.select(*ORDER, "prior_order_created_ts", "max_action_timestamp"),
@@ -77,29 +78,31 @@ def dedupe_daily_touches(
     events = materialize(meeting.touches, "touches")
     source_day = ("attribution_source_sk", "event_occurred_date")
     start, end = F.col("prior_order_created_ts"), F.col("window_end")
+    touched_at = F.col("touch.event_occurred_ts")
+    # Flipping the bits of the id makes the smallest person the greatest among simultaneous touches.
+    recency = F.struct("event_occurred_ts", F.bitwise_not("person_id").alias("tie"), "person_id")
 
     spans = events.groupBy(*VENUE, week_of("event_occurred_ts").alias("week"), *source_day).agg(
-        F.min("event_occurred_ts").alias("first_ts"), F.max("event_occurred_ts").alias("last_ts")
+        F.min("event_occurred_ts").alias("first_ts"), F.max(recency).alias("touch")
     )
-    weeks = F.sequence(week_of(start), week_of(end), F.expr("interval 7 days"))
-    overlaps = (
-        meeting.windows.withColumn("week", F.explode(weeks))
-        .join(spans, [*VENUE, "week"])
-        .where((F.col("last_ts") > start) & (F.col("first_ts") <= end))
-        .select(*VENUE, *source_day, *ORDER, start, end)
+
+    def spans_in(week: Column) -> DataFrame:
+        return meeting.windows.withColumn("week", week).join(spans, [*VENUE, "week"])
+
+    every_week = F.explode(F.sequence(week_of(start), week_of(end), F.expr("interval 7 days")))
+    whole = spans_in(every_week).where(touched_at <= end)
+    cut = spans_in(week_of(end)).where((F.col("first_ts") <= end) & (end < touched_at)).drop("touch")
+    before_cut = asof_join(
+        cut,
+        events,
+        [*VENUE, *source_day],
+        "window_end",
+        "event_occurred_ts",
+        {"touch": running_max(recency)},
     )
-    # Flipping the bits of the id makes the smallest person the greatest among simultaneous touches.
-    recency = F.struct("event_occurred_ts", F.bitwise_not("person_id").alias("tie"), "person_id")
     return (
-        asof_join(
-            overlaps,
-            events,
-            [*VENUE, *source_day],
-            "window_end",
-            "event_occurred_ts",
-            {"touch": running_max(recency)},
-        )
-        .where(F.col("touch.event_occurred_ts") > start)
+        whole.unionByName(before_cut)
+        .where(touched_at > start)
         .groupBy(*ORDER, *source_day)
         .agg(F.max("touch").alias("touch"))
         .select(*ORDER, *source_day, "touch.event_occurred_ts", "touch.person_id")

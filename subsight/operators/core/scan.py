@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from subsight.operators.core.joins import join_groups
 from subsight.sources.scratch import materialize
 
-# A key with about this many rows or more is cut into chunks.
+# A key is cut into chunks if it has about this many rows, and more than an average shuffle partition.
 HOT_KEY_SETTING = "spark.subsight.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
@@ -163,16 +163,19 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that need cutting, or None if there are none."""
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rate = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
     key_columns = rows.select(*keys)
-    hot = (
+    # The size of the whole sample comes first, then the heaviest keys.
+    counted = (
         key_columns.sample(rate, seed=0)
-        .groupBy(*keys)
-        .count()
-        .where(F.col("count") >= threshold * rate)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
-        .select(*keys)
+        .groupingSets([[], list(keys)], *keys)
+        .agg(F.count("*").alias("_rows"), F.grouping_id().alias("_is_total"))
+        .where(F.col("_rows") >= threshold * rate)
+        .orderBy(F.desc("_is_total"), F.desc("_rows"))
+        .limit(1 + _MAX_HOT_KEYS)
         .toArrow()
     )
-    return spark.createDataFrame(hot, key_columns.schema) if hot.num_rows else None
+    sizes = counted["_rows"].to_pylist()
+    hot = sum(size * partitions > sizes[0] for size in sizes[1:])
+    return spark.createDataFrame(counted.slice(1, hot).select(keys), key_columns.schema) if hot else None

@@ -11,6 +11,12 @@ from subsight.sources.shop import Shop
 
 # The current reporting date: the as-of date of reports and the run date of jobs.
 REPORT_DATE = date(2025, 6, 30)
+# The day of the pull that restatements are measured against.
+PREVIOUS_PULL = date(2025, 6, 15)
+# The start of the quarter on which models are judged.
+HELD_OUT_FROM = date(2025, 4, 1)
+# The first and last day of a backfill.
+DEFAULT_BACKFILL = (date(2025, 3, 1), date(2025, 4, 1))
 
 
 def output_or_scratch(spark: SparkSession, output: str | None = None) -> str:

@@ -12,12 +12,9 @@ from subsight.models.cross_sell import score_cross_sell
 from subsight.models.logistic import one_case
 from subsight.models.path_conversion import score_paths
 from subsight.operators.attribution.extract import model_paths
-from subsight.plans.defaults import REPORT_DATE, output_or_scratch
+from subsight.plans.defaults import HELD_OUT_FROM, REPORT_DATE, output_or_scratch
 from subsight.sources.shop import Shop
 
-# The start of the quarter that ends on the reporting date.
-HELD_OUT_FROM = date(2025, 4, 1)
-
 
 def churn_propensity(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORT_DATE

@@ -17,7 +17,7 @@ from subsight.jobs.attribution import (
 from subsight.operators.attribution import reconciliation
 from subsight.operators.attribution.credit import MARKOV
 from subsight.operators.core.merge import slice_changes, upsert_outcomes
-from subsight.plans.defaults import REPORT_DATE, output_or_scratch
+from subsight.plans.defaults import DEFAULT_BACKFILL, REPORT_DATE, output_or_scratch
 from subsight.sources.scratch import materialize
 from subsight.sources.shop import Shop
 
@@ -41,10 +41,15 @@ def attribution_backfill(
     output: str | None = None,
     environment: str = "dev",
     run_date: date = REPORT_DATE,
-    start: date = date(2025, 3, 1),
-    end: date | None = date(2025, 4, 1),
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
-    """The weekly run over an explicit range of days. An ``end`` of None is the run date."""
+    """The weekly run over the days from ``start`` to ``end``, which defaults to the run date.
+
+    Given neither, it covers ``DEFAULT_BACKFILL``.
+    """
+    if start is None and end is None:
+        start, end = DEFAULT_BACKFILL
     return _job(spark, data_dir, output, environment).run(RunWindow.of(run_date, start, end))
 
 

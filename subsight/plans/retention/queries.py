@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subsight.jobs.retention_marts import rebuild_island_months, rebuild_islands
 from subsight.operators.retention import audits, cohorts, engagement, islands, metrics, subscriptions
-from subsight.plans.defaults import REPORT_DATE, output_or_scratch
+from subsight.plans.defaults import PREVIOUS_PULL, REPORT_DATE, output_or_scratch
 from subsight.sources.shop import Shop
 
 
@@ -146,7 +146,7 @@ def grain_gap_causes(spark: SparkSession, data_dir: str, *, as_of: date = REPORT
 
 
 def restatement_drift(
-    spark: SparkSession, data_dir: str, *, earlier_pull: date = date(2025, 6, 15)
+    spark: SparkSession, data_dir: str, *, earlier_pull: date = PREVIOUS_PULL
 ) -> DataFrame:
     """How closed months of the subscriber report have moved since an earlier pull."""
     return audits.restatement_drift(_history(spark, data_dir), earlier_pull)
