@@ -49,7 +49,7 @@ class RunWindow:
 
     @classmethod
     def of(cls, run_date: date, start: date | None = None, end: date | None = None) -> Self:
-        """The weekly window that ends on ``run_date``, with either end overridden for a backfill."""
+        """The weekly window that ends on ``run_date``; a backfill overrides either end."""
         weekly_start = run_date - timedelta(days=reconciliation.LOOKBACK_DAYS)
         return cls(run_date, start or weekly_start, end or run_date)
 
@@ -124,10 +124,11 @@ class AttributionJob:
 
     def read_export(self, run_date: date) -> DataFrame:
         """The rows of the CSV export of ``run_date``."""
-        return read_csv(self.shop.spark, self._export_location(run_date), schema_ddl("credit_target"))
+        location = self._export_location(run_date)
+        return read_csv(self.shop.spark, location, schema_ddl("credit_target"))
 
     def read_review(self, run_date: date) -> DataFrame:
-        """The monthly reconciliation written by the run of ``run_date``, with its overall status."""
+        """The monthly reconciliation of the run of ``run_date``, with its overall status."""
         return self.shop.spark.read.parquet(self._review_location(run_date))
 
     def replace_slices(self, batch: DataFrame) -> DataFrame:
@@ -153,9 +154,9 @@ class AttributionJob:
         review = rebuild_table(
             reconciliation.discrepancy_report(reconciled), self._review_location(window.run_date)
         )
-        flagged = [row.report_line for row in review.where("is_flagged").collect()]
+        flagged = "\n".join(row.report_line for row in review.where("is_flagged").collect())
         if flagged:
-            log.warning("credit differs from orders on %s:\n%s", window.run_date, "\n".join(flagged))
+            log.warning("credit differs from orders on %s:\n%s", window.run_date, flagged)
 
     def _export_location(self, run_date: date) -> str:
         return f"{self._root}/exports/daily_attribution_{run_date}.csv"

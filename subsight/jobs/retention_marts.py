@@ -17,6 +17,6 @@ def rebuild_islands(shop: Shop, output: str) -> DataFrame:
 def rebuild_island_months(
     shop: Shop, output: str, as_of: date, validated_from: date = VALIDATED_FROM
 ) -> DataFrame:
-    """Replace the islands, then ``<output>/island_months`` from them, and return it as read back."""
+    """Replace the islands, then ``<output>/island_months``, and return that as read back."""
     months = island_months(rebuild_islands(shop, output), as_of, validated_from)
     return rebuild_table(months, f"{output}/island_months")

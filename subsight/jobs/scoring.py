@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 def publish_scores(
     scored: DataFrame, location: str, probability: str, positives: Column, negatives: Column
 ) -> DataFrame:
-    """Replace ``<location>/scores`` and ``<location>/quality``, and return the scores as read back."""
+    """Replace ``<location>/scores`` and ``<location>/quality``; returns the scores as read back."""
     scores = rebuild_table(scored, f"{location}/scores")
     report = quality_report(scores, probability, positives, negatives)
     quality = rebuild_table(report, f"{location}/quality")

@@ -20,7 +20,9 @@ from subsight.sources.scratch import materialize
 STATUS_SIGNALS = ("ACTIVE", "PAUSED", "CANCELLED", "PAYMENT_FAILED")
 
 
-def score_churn(history: DataFrame, orders: DataFrame, actions: DataFrame, month: date) -> DataFrame:
+def score_churn(
+    history: DataFrame, orders: DataFrame, actions: DataFrame, month: date
+) -> DataFrame:
     """Train on the opening subscribers of all earlier months, and score those of ``month``.
 
     Only what was known when each month began is used. That rules out an island's region, which its

@@ -30,13 +30,14 @@ def score_cross_sell(
 ) -> DataFrame:
     """Score the customers who hold only A on ``cut``, which must be the first day of a month.
 
-    The model learns from the same question asked at the start of each of the preceding quarters, all
-    of whose answers are known by the cut. ``bought_b`` is returned for judging the scores.
+    The model learns from the same question asked at the start of each of the preceding quarters,
+    all of whose answers are known by the cut. ``bought_b`` is returned for judging the scores.
     """
     if cut.day != 1:
         raise ValueError(f"the cut must be the first day of a month, not {cut}")
     month, first_a, first_b = F.col("month"), F.to_date("first_a_ts"), F.to_date("first_b_ts")
-    asked_on = [F.add_months(F.lit(cut), -_HORIZON_MONTHS * n) for n in range(training_quarters + 1)]
+    quarters_back = range(training_quarters + 1)
+    asked_on = [F.add_months(F.lit(cut), -_HORIZON_MONTHS * back) for back in quarters_back]
     cases = (
         family_debuts(orders, lines)
         .withColumn("month", F.explode(F.array(*asked_on)))
@@ -63,7 +64,9 @@ def score_cross_sell(
     )
 
 
-def _additions_of_b(orders: DataFrame, lines: DataFrame, actions: DataFrame, cut: date) -> DataFrame:
+def _additions_of_b(
+    orders: DataFrame, lines: DataFrame, actions: DataFrame, cut: date
+) -> DataFrame:
     """Edits that add a variant which had been sold as family B before the cut."""
     earlier = orders.where(F.col("order_created_ts") < midnight(cut))
     variants = (

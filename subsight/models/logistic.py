@@ -41,7 +41,8 @@ class LogisticModel:
 def fit_logistic(cases: DataFrame, positives: Column, negatives: Column) -> LogisticModel:
     """Fit on rows that have ``features`` and stand for so many cases of each outcome.
 
-    Without cases of both outcomes there is nothing to learn, and the model is the smoothed base rate.
+    Without cases of both outcomes there is nothing to learn, and the model is the smoothed base
+    rate.
     """
     outcomes = F.create_map(F.lit(1.0), positives, F.lit(0.0), negatives)
     weighted = cases.select("features", F.explode(outcomes).alias("label", "weight"))
@@ -76,10 +77,10 @@ def quality_report(
     )
     hits, misses = F.col("hits"), F.col("misses")
     outscored = F.sum(misses).over(Window.orderBy("score")) - misses / 2
-    cases = F.sum(hits + misses)
+    cases, pairs = F.sum(hits + misses), F.sum(hits).cast("double") * F.sum(misses)
     return levels.withColumn("outscored", outscored).agg(
         F.coalesce(cases, F.lit(0)).alias("cases"),
         F.try_divide(F.sum(hits), cases).alias("observed_rate"),
         F.try_divide(F.sum(F.col("score") * (hits + misses)), cases).alias("mean_probability"),
-        F.try_divide(F.sum(hits * F.col("outscored")), F.sum(hits) * 1.0 * F.sum(misses)).alias("auc"),
+        F.try_divide(F.sum(hits * F.col("outscored")), pairs).alias("auc"),
     )

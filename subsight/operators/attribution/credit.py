@@ -45,7 +45,7 @@ def markov_credit(heuristics: DataFrame, effects: DataFrame, by: Sequence[str])
 
 
 def bypass_credit(steps: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A MISSING and a Direct row per group, even at zero, for conversions that no model explains."""
+    """A MISSING and a Direct row per group, even at zero, for conversions no model explains."""
     rows = []
     for label in BYPASS_CHANNELS:
         conversions = _total(F.when(F.col("to_channel") == label, F.col("converted")))

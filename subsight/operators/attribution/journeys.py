@@ -1,7 +1,8 @@
 """Journeys built from the raw web event log.
 
-A checkout is a person's earliest event with a given order id. Every other distinct event is a touch,
-and belongs to the person's next checkout. Touches that no checkout follows form the open journey.
+A checkout is a person's earliest event with a given order id. Every other distinct event is a
+touch, and belongs to the person's next checkout. Touches that no checkout follows form the open
+journey.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +14,7 @@ from subsight.functions import paths
 from subsight.functions.dates import month_of
 from subsight.functions.logic import all_present, is_true
 from subsight.operators.attribution.steps import total_steps
-from subsight.operators.core.scan import CHUNK, Running, running_min, running_sum, with_preceding
+from subsight.operators.core.scan import CHUNK, Running, Timeline, running_min, running_sum
 
 # A touch has no order id, so it sorts ahead of a checkout made at the same instant.
 _EVENT_POSITION = ("event_ts", "checkout_order_id", "source")
@@ -62,8 +63,8 @@ def collect_open_paths(touches: DataFrame) -> DataFrame:
 def monthly_journey_steps(touches: DataFrame) -> DataFrame:
     """The step table of all journeys, by the ``month`` in which they converted or were last seen.
 
-    No path is ever assembled, so a journey can have any length: it is judged from its hops, of which
-    it has at most one per pair of channels.
+    No path is ever assembled, so a journey can have any length: it is judged from its hops, of
+    which it has at most one per pair of channels.
     """
     channel, times = F.col("channel"), F.col("times")
     # The first hop in this order is the one by which the journey enters its first channel.
@@ -105,7 +106,7 @@ def monthly_journey_steps(touches: DataFrame) -> DataFrame:
 
 
 def _hops(touches: DataFrame) -> DataFrame:
-    """Per journey, how many ``times`` each ``channel`` had each ``next_channel`` other than Direct."""
+    """Per journey, how many ``times`` a ``channel`` led to a ``next_channel``, skipping Direct."""
     position = (*_EVENT_POSITION, "part")
     # A source that itself contains the separator stands for several touches, as it would in a path.
     events = _distinct_events(touches).select(
@@ -118,7 +119,8 @@ def _hops(touches: DataFrame) -> DataFrame:
     }
     return (
         _assign_journeys(events, position, ahead, touches)
-        .groupBy("person_id", "order_id", "channel", F.col("next_stop.channel").alias("next_channel"))
+        .withColumn("next_channel", F.col("next_stop.channel"))
+        .groupBy("person_id", "order_id", "channel", "next_channel")
         .agg(
             F.count("channel").alias("times"),
             F.max("later_events").alias("later_events"),
@@ -136,7 +138,7 @@ def _usable(touches: DataFrame) -> DataFrame:
 
 
 def _distinct_events(touches: DataFrame) -> DataFrame:
-    """Touches, which have a ``source`` and a ``touch_ts``, and checkouts, which have an order id."""
+    """Touches, with a ``source`` and a ``touch_ts``, and checkouts, with an order id."""
     is_touch = F.col("order_id").isNull()
     return (
         _usable(touches)
@@ -153,16 +155,10 @@ def _distinct_events(touches: DataFrame) -> DataFrame:
 def _assign_journeys(
     events: DataFrame, position: Sequence[str], ahead: Mapping[str, Running], touches: DataFrame
 ) -> DataFrame:
-    """Give each of the events made from ``touches`` its journey, and summaries of those ``ahead``."""
+    """Give each event made from ``touches`` its journey, and summaries of those ``ahead``."""
     checkout = F.when(all_present("checkout_order_id"), F.struct("event_ts", "checkout_order_id"))
-    scanned = with_preceding(
-        events,
-        ["person_id"],
-        position,
-        {"next_checkout": running_min(checkout), **ahead},
-        descending=True,
-        shaped_like=_usable(touches),
-    )
+    timeline = Timeline.of(events, ["person_id"], position, shaped_like=_usable(touches))
+    scanned = timeline.scan({"next_checkout": running_min(checkout), **ahead}, backward=True)
     journey_end = F.coalesce(checkout, "next_checkout")
     return scanned.withColumns(
         {"order_id": journey_end["checkout_order_id"], "conversion_ts": journey_end["event_ts"]}

@@ -15,6 +15,7 @@ from subsight.functions.logic import is_true, nulls_last
 from subsight.functions.paths import DIRECT
 from subsight.operators.attribution.windows import ORDER, TOUCH, VENUE, meet
 from subsight.operators.core.scan import asof_join, running_min
+from subsight.operators.orders.sequence import PRIOR_ORDER
 
 ACTION = (*ORDER, "product_action")
 
@@ -64,9 +65,7 @@ def last_touch_any_source(
 
 def order_windows(transitions: DataFrame) -> DataFrame:
     """Transitions without their flags, for callers that only want the credited touch."""
-    return transitions.select(
-        *ORDER, "is_order_pending", "prior_order_id", "prior_order_created_ts", "max_action_timestamp"
-    )
+    return transitions.select(*ORDER, "is_order_pending", *PRIOR_ORDER, "max_action_timestamp")
 
 
 def last_non_direct_by_action(
@@ -84,7 +83,7 @@ def last_non_direct_with_lookback(
     sources: DataFrame,
     lookback: timedelta,
 ) -> DataFrame:
-    """Credit each action to the best touch at most ``lookback`` old, beside the unlimited result."""
+    """Credit each action to the best touch at most ``lookback`` old, beside the unlimited one."""
     both = (
         _nearest_touches(actions, "action_ts", identity, mark_marketing(touches, sources))
         .groupBy(*ACTION)

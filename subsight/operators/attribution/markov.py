@@ -1,8 +1,8 @@
 """First-order Markov models of customer journeys.
 
-The model follows Anderl, Becker, von Wangenheim and Schumann, "Mapping the customer journey" (2016):
-a channel matters by the share of conversions that would be lost if journeys ended on reaching it.
-All probabilities are solved exactly rather than simulated.
+The model follows Anderl, Becker, von Wangenheim and Schumann, "Mapping the customer journey"
+(2016): a channel matters by the share of conversions that would be lost if journeys ended on
+reaching it. All probabilities are solved exactly rather than simulated.
 """
 
 from collections.abc import Sequence
@@ -61,7 +61,7 @@ def removal_effects(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def channel_conversion_chance(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per channel: the chance of reaching it, of converting from it, and the touches still ahead."""
+    """Per channel: the chance of reaching it, of converting from it, and the touches ahead."""
     return expected_visits(edges, by).select(
         *by,
         F.col("channel").alias(CHANNEL),
@@ -72,7 +72,7 @@ def channel_conversion_chance(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _reach() -> Column:
-    """Visits from the start are the chance of a first visit times the visits that follow from it."""
+    """Visits from the start are the chance of a first visit times the visits from there on."""
     return F.col("from_start") / F.col("from_itself")
 
 

@@ -32,7 +32,7 @@ def monthly_order_counts(orders: DataFrame, region: str = REVIEW_REGION) -> Data
 def reconcile_attribution(
     daily_credit: DataFrame, order_counts: DataFrame, region: str = REVIEW_REGION
 ) -> DataFrame:
-    """Monthly Markov credit against raw orders. A month that one side lacks counts as zero there."""
+    """Monthly Markov credit against raw orders. A month that one side lacks is zero there."""
     credited = (
         daily_credit.where(F.col("region") == region)
         .groupBy(month_of("order_date").alias("month"), "mta_order_type")
@@ -52,7 +52,8 @@ def reconciliation_gap_causes(
     """Split each month's reconciliation ``diff`` by ``cause``; the parts add up to it exactly.
 
     The causes are a tagged order with ``no_path``, a path of an order with ``no_tag``, every
-    ``extra_path`` of an order, and an order whose day and time put it in an ``other_month`` or none.
+    ``extra_path`` of an order, and an order whose day and time put it in an ``other_month`` or
+    none.
     """
     order_and_type = ["order_id", "mta_order_type"]
     path_counts = attributed_paths(order_paths).distinct().groupBy(*order_and_type).count()
@@ -91,13 +92,14 @@ def discrepancy_report(reconciled: DataFrame, tolerance: float = 1e-6) -> DataFr
         "raw_orders",
         F.bround("diff").cast("bigint"),
     )
+    mark = F.when(F.col("is_flagged"), _WARNING_MARK).otherwise("")
     status = F.when(F.bool_or("is_flagged"), "warning").otherwise("ok")
     # A reconciliation has one row per month and order type, few enough to gather for the status.
     return (
         reconciled.withColumn("is_flagged", F.abs("diff") > tolerance)
         .agg(F.collect_list(F.struct("*")).alias("rows"), status.alias("overall_status"))
         .select(F.inline(F.sort_array("rows")), "overall_status")
-        .withColumn("report_line", F.concat_ws("", line, F.when(F.col("is_flagged"), _WARNING_MARK)))
+        .withColumn("report_line", F.concat(line, mark))
     )
 
 
@@ -107,7 +109,7 @@ def late_path_audit(
     orders: DataFrame,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Per feed and month, the path rows that arrived after the last weekly run covering their date."""
+    """Per feed and month, the path rows that came after the last run covering their date."""
     converting = order_paths.join(orders, "order_id").select(
         F.lit("order_paths").alias("table_name"),
         F.col("order_created_date").alias("path_date"),

@@ -1,7 +1,8 @@
 """Journeys reduced to their steps, which is all that the four attribution models need.
 
 A step table has one row per group, ``from_channel`` and ``to_channel``. A null ``from_channel`` is
-the start of a journey and a null ``to_channel`` its end, so no channel name is reserved. Its counts:
+the start of a journey and a null ``to_channel`` its end, so no channel name is reserved. Its
+counts:
 
 * ``converted``, ``non_converted``: how often journeys of that outcome took the step.
 * ``linear_credit``: the linear rule's credit for the touches that the step leaves from.

@@ -87,13 +87,14 @@ def attribution_coverage_funnel(
     placed = order_windows(transitions.where(~F.col("is_order_pending")))
     credited = credit_orders(placed, identity, mark_marketing(touches, sources))
     linked = identity_links(identity).select("customer_id", F.lit(True).alias("linked")).distinct()
+    edited = placed.select("order_id", F.lit(True).alias("edited"), "max_action_timestamp")
     traced = (
         flags.where(any_of(F.col(move.flag) for move in BASKET_MOVES))
-        .join(placed.select("order_id", "is_order_pending", "max_action_timestamp"), "order_id", "left")
+        .join(edited, "order_id", "left")
         .join(credited.select("order_id", "is_marketing"), "order_id", "left")
     )
     outcome = (
-        F.when(F.isnull("is_order_pending"), "no_action")
+        F.when(F.isnull("edited"), "no_action")
         .when(F.isnull("max_action_timestamp"), "no_action_time")
         .when(F.isnull("linked"), "no_person")
         .when(F.isnull("is_marketing"), "no_touch")

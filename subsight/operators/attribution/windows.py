@@ -1,9 +1,9 @@
 """The web touches that fall between a customer's previous order and their decision.
 
-A decision's window is ``prior_order_created_ts < event_occurred_ts <= window_end``. Decisions belong
-to customers and touches to persons, linked many to many, and either side can be hot: a house account
-has a great many decisions and a shared kiosk a great many touches. So nothing here joins all of one
-key's decisions to all of its touches.
+A decision's window is ``prior_order_created_ts < event_occurred_ts <= window_end``. Decisions
+belong to customers and touches to persons, linked many to many, and either side can be hot: a house
+account has a great many decisions and a shared kiosk a great many touches. So nothing here joins
+all of one key's decisions to all of its touches.
 """
 
 from dataclasses import dataclass
@@ -65,9 +65,9 @@ def dedupe_daily_touches(
 ) -> DataFrame:
     """Per order, source and event date, the latest touch in the window of the order's transition.
 
-    Touches are first reduced to one span per source and date, and windows are matched with the spans
-    of their weeks. A span that ends inside a window supplies its own last touch. Only one that the
-    window's end cuts through needs an as-of join against the touches themselves.
+    Touches are first reduced to one span per source and date, and windows are matched with the
+    spans of their weeks. A span that ends inside a window supplies its own last touch. Only one
+    that the window's end cuts through needs an as-of join against the touches themselves.
     """
     meeting = meet(
         transitions.select(*ORDER, "prior_order_created_ts", "max_action_timestamp"),
@@ -91,9 +91,9 @@ def dedupe_daily_touches(
 
     every_week = F.explode(F.sequence(week_of(start), week_of(end), F.expr("interval 7 days")))
     whole = spans_in(every_week).where(touched_at <= end)
-    cut = spans_in(week_of(end)).where((F.col("first_ts") <= end) & (end < touched_at)).drop("touch")
+    cut = spans_in(week_of(end)).where((F.col("first_ts") <= end) & (end < touched_at))
     before_cut = asof_join(
-        cut,
+        cut.drop("touch"),
         events,
         [*VENUE, *source_day],
         "window_end",

@@ -69,7 +69,7 @@ def slice_changes(
 
 
 def _presence(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
-    """One row per key of the two sides, with a boolean per side that says whether it has the key."""
+    """One row per key of the two sides, with a boolean per side for whether it has the key."""
     first, second = (rows.select(*keys, F.lit(name).alias("side")) for name, rows in sides.items())
     return (
         first.unionByName(second)

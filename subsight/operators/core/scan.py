@@ -8,14 +8,15 @@ found from a sample, which only decides where rows are processed: the result is
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subsight.operators.core.joins import join_groups
 from subsight.sources.scratch import materialize
 
-# A key is cut into chunks if it has about this many rows, and more than an average shuffle partition.
+# A key is hot if it has about this many rows or more, and more than an average shuffle partition.
 HOT_KEY_SETTING = "spark.subsight.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
@@ -52,55 +53,72 @@ def running_sum(value: Column) -> Running:
     return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b))
 
 
-def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    summaries: Mapping[str, Running],
-    *,
-    descending: bool = False,
-    shaped_like: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``CHUNK`` and, per summary, its value over the key's earlier rows (null if it has none).
-
-    Looking for hot keys takes one pass over the key columns, made when this is called. If ``rows``
-    is costly to compute, pass as ``shaped_like`` a cheaper frame with about as many rows per
-    key. Rows that tie on ``keys`` and ``order_by`` stay in one chunk, so remove copies first.
-    """
-    hot = _hot_keys(rows if shaped_like is None else shaped_like, keys)
-    if hot is None:
-        scanned = _summarize(rows, summaries, _preceding(keys, order_by, descending))
-        return scanned.withColumn(CHUNK, F.lit(None).cast("int"))
-
-    # Written down, so that both readers and every retried task see the same chunks.
-    chunks = materialize(
-        join_groups(rows, F.broadcast(hot), keys, "left_semi")
-        .repartitionByRange(*keys, *order_by)
-        .withColumn(CHUNK, F.spark_partition_id()),
-        "chunks",
-    )
-    carried = {name: f"_before_{name}" for name in summaries}
-    totals = chunks.groupBy(*keys, CHUNK).agg(
-        *[s.aggregate(s.value).alias(carried[name]) for name, s in summaries.items()]
-    )
-    before_chunk = _summarize(
-        totals,
-        {carried[name]: replace(s, value=F.col(carried[name])) for name, s in summaries.items()},
-        _preceding(keys, [CHUNK], descending),
-    )
-    others = join_groups(rows, F.broadcast(hot), keys, "left_anti")
-    within_chunk = _summarize(
-        others.unionByName(chunks, allowMissingColumns=True),
-        summaries,
-        _preceding([*keys, CHUNK], order_by, descending),
-    )
-    return (
-        join_groups(within_chunk, F.broadcast(before_chunk), [*keys, CHUNK], "left")
-        .withColumns(
-            {name: s.combine(F.col(carried[name]), F.col(name)) for name, s in summaries.items()}
+@dataclass(frozen=True)
+class Timeline:
+    """Rows that have an order within each key, with ``CHUNK`` set on those of hot keys."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order_by: Sequence[str]
+    has_hot_keys: bool
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order_by: Sequence[str],
+        shaped_like: DataFrame | None = None,
+    ) -> Self:
+        """Find the hot keys of ``rows``, in one pass over the key columns, and cut them.
+
+        If ``rows`` is costly to compute, ``shaped_like`` can be a cheaper frame with about as many
+        rows per key. Rows that tie on ``order_by`` stay in one chunk, so remove copies first.
+        """
+        uncut = rows.withColumn(CHUNK, F.lit(None).cast("int"))
+        hot = _hot_keys(rows if shaped_like is None else shaped_like, keys)
+        if hot is None:
+            return cls(uncut, keys, order_by, has_hot_keys=False)
+        # Written down, so that every reader and every retried task sees the same chunks.
+        chunks = materialize(
+            join_groups(rows, F.broadcast(hot), keys, "left_semi")
+            .repartitionByRange(*keys, *order_by)
+            .withColumn(CHUNK, F.spark_partition_id()),
+            "chunks",
+        )
+        others = join_groups(uncut, F.broadcast(hot), keys, "left_anti")
+        return cls(others.unionByName(chunks), keys, order_by, has_hot_keys=True)
+
+    def look_up(self, table: DataFrame, on: str) -> Self:
+        """Add the columns of a table that has at most one row per value of ``on``."""
+        return replace(self, rows=self.rows.join(table, on, "left"))
+
+    def scan(self, summaries: Mapping[str, Running], backward: bool = False) -> DataFrame:
+        """The rows, with each summary over the key's earlier rows, or later ones if ``backward``.
+
+        A summary is null where there are no such rows.
+        """
+        chunk = [*self.keys, CHUNK]
+        if not self.has_hot_keys:
+            return _summarize(self.rows, self.keys, self.order_by, summaries, backward)
+
+        carried = {f"_carried_{name}": summary for name, summary in summaries.items()}
+        totals = (
+            self.rows.where(F.col(CHUNK).isNotNull())
+            .groupBy(*chunk)
+            .agg(*[s.aggregate(s.value).alias(name) for name, s in carried.items()])
+        )
+        from_other_chunks = _summarize(totals, self.keys, [CHUNK], _of_columns(carried), backward)
+        within_chunk = _summarize(self.rows, chunk, self.order_by, summaries, backward)
+        combined = {
+            name: summary.combine(F.col(f"_carried_{name}"), F.col(name))
+            for name, summary in summaries.items()
+        }
+        return (
+            join_groups(within_chunk, F.broadcast(from_other_chunks), chunk, "left")
+            .withColumns(combined)
+            .drop(*carried)
         )
-        .drop(*carried.values())
-    )
 
 
 def asof_join(
@@ -127,36 +145,46 @@ def asof_join(
         *keys,
         F.col(left_time).alias("_time"),
         F.lit(1 if inclusive != forward else -1).alias("_side"),
-        F.xxhash64(*payload).alias("_tie"),
         F.struct(*payload).alias("_left"),
     )
     events = right.where(F.col(right_time).isNotNull()).select(
         *keys,
         F.col(right_time).alias("_time"),
         F.lit(0).alias("_side"),
-        *[s.value.alias(name) for name, s in summaries.items()],
+        *[summary.value.alias(name) for name, summary in summaries.items()],
     )
-    events = events.withColumn("_tie", F.xxhash64(*summaries))
-    scanned = with_preceding(
-        materialize(probes.unionByName(events, allowMissingColumns=True), "timeline"),
-        keys,
-        ["_time", "_side", "_tie"],
-        {name: replace(s, value=F.col(name)) for name, s in summaries.items()},
-        descending=forward,
+    # The tie-breaker changes no result; it lets a burst of rows at one instant be cut into chunks.
+    stacked = probes.unionByName(events, allowMissingColumns=True).withColumn(
+        "_tie", F.hash("_left", *summaries)
     )
-    return scanned.where(F.col("_side") != 0).select(
-        *[name if name in keys else f"_left.{name}" for name in left.columns],
-        *[F.when(F.col("_time").isNotNull(), F.col(name)).alias(name) for name in summaries],
+    timeline = Timeline.of(materialize(stacked, "timeline"), keys, ["_time", "_side", "_tie"])
+    return (
+        timeline.scan(_of_columns(summaries), backward=forward)
+        .where(F.col("_side") != 0)
+        .select(
+            *[name if name in keys else f"_left.{name}" for name in left.columns],
+            *[F.when(F.col("_time").isNotNull(), F.col(name)).alias(name) for name in summaries],
+        )
     )
 
 
-def _preceding(keys: Sequence[str], order_by: Sequence[str], descending: bool) -> WindowSpec:
-    order = [F.desc(name) if descending else F.asc(name) for name in order_by]
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _of_columns(summaries: Mapping[str, Running]) -> dict[str, Running]:
+    """The same summaries, over values that are already stored under the summaries' names."""
+    return {name: replace(summary, value=F.col(name)) for name, summary in summaries.items()}
 
 
-def _summarize(rows: DataFrame, summaries: Mapping[str, Running], frame: WindowSpec) -> DataFrame:
-    return rows.withColumns({name: s.aggregate(s.value).over(frame) for name, s in summaries.items()})
+def _summarize(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    summaries: Mapping[str, Running],
+    backward: bool,
+) -> DataFrame:
+    order = map(F.desc if backward else F.asc, order_by)
+    seen = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {name: summary.aggregate(summary.value).over(seen) for name, summary in summaries.items()}
+    )
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -177,5 +205,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .toArrow()
     )
     sizes = counted["_rows"].to_pylist()
-    hot = sum(size * partitions > sizes[0] for size in sizes[1:])
-    return spark.createDataFrame(counted.slice(1, hot).select(keys), key_columns.schema) if hot else None
+    hot_count = sum(size * partitions > sizes[0] for size in sizes[1:])
+    if not hot_count:
+        return None
+    return spark.createDataFrame(counted.slice(1, hot_count).select(keys), key_columns.schema)

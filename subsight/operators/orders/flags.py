@@ -15,7 +15,7 @@ FLAGS_SINCE = date(2024, 8, 1)
 
 
 def basket_pairs(orders: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Each sequenced order with its ``current_`` and ``prior_`` basket, null where there is none."""
+    """Each sequenced order with its ``current_`` and ``prior_`` basket, null where absent."""
     slots = baskets.drop("order_id").columns
     return order_sequence(orders, baskets, {"prior_basket": of_prior_order(*slots)}).select(
         "order_id",

@@ -224,20 +224,21 @@ def _anchor_each_edit(edits: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _anchor_newest_edits(edits: DataFrame, orders: DataFrame) -> DataFrame:
-    """``_anchor_each_edit`` without superseded edits. One time per customer needs no ordered scan."""
-    edited_at = F.col("action_created_ts")
+    """``_anchor_each_edit`` without superseded edits. One time per customer needs no scan."""
+    edited_at, ordered_at = F.col("action_created_ts"), F.col("order_created_ts")
     newest = edits.groupBy("customer_id").agg(F.max(edited_at).alias("newest_edit_ts"))
     ordered = (
         join_groups(orders, newest, ["customer_id"])
-        .where(F.col("order_created_ts") < F.col("newest_edit_ts"))
+        .where(ordered_at < F.col("newest_edit_ts"))
         .groupBy("customer_id")
-        .agg(F.min("order_created_ts").alias("first_ts"), F.max("order_created_ts").alias("last_ts"))
+        .agg(F.min(ordered_at).alias("first_ts"), F.max(ordered_at).alias("last_ts"))
     )
     after_first, after_last = edited_at > F.col("first_ts"), edited_at > F.col("last_ts")
     return (
         join_groups(edits, ordered, ["customer_id"], "left")
         .where(~is_true(after_first & ~after_last))
-        .select(*edits.columns, F.when(after_last, F.col("last_ts")).alias("prior_order_created_ts"))
+        .withColumn("prior_order_created_ts", F.when(after_last, F.col("last_ts")))
+        .drop("first_ts", "last_ts")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subsight.functions.logic import all_present
-from subsight.operators.core.scan import Running, running_max, running_sum, with_preceding
+from subsight.operators.core.scan import CHUNK, Running, Timeline, running_max, running_sum
 
 # Orders placed at the same instant follow their ids.
 ORDER_POSITION = ("order_created_ts", "order_id")
@@ -37,12 +37,12 @@ def order_sequence(
     ``history`` adds summaries of the customer's earlier orders, computed in the same pass.
     """
     history = history or {}
-    dated = dated_orders(orders)
-    rows = dated if contents is None else dated.join(contents, "order_id", "left")
+    timeline = Timeline.of(dated_orders(orders), ["customer_id"], ORDER_POSITION)
+    if contents is not None:
+        timeline = timeline.look_up(contents, "order_id")
     summaries = {"earlier_orders": running_sum(F.lit(1)), "prior": of_prior_order(), **history}
-    scanned = with_preceding(rows, ["customer_id"], ORDER_POSITION, summaries, shaped_like=dated)
-    return scanned.select(
-        *rows.columns,
+    return timeline.scan(summaries).select(
+        *timeline.rows.drop(CHUNK).columns,
         (F.coalesce("earlier_orders", F.lit(0)) + 1).cast("int").alias("order_rank"),
         F.col("prior.order_id").alias("prior_order_id"),
         F.col("prior.order_created_ts").alias("prior_order_created_ts"),

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subsight.functions.logic import percent, sums
@@ -44,6 +44,10 @@ def compare_reports(
     )
 
 
+def _is_empty_text(name: str, kind: str) -> Column:
+    return F.col(name) == "" if kind == "string" else F.lit(False)
+
+
 def _profile(table: str, rows: DataFrame) -> DataFrame:
     per_column = [
         F.struct(
@@ -51,7 +55,7 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(name)).alias("null_count"),
-            F.count_if(F.col(name) == "" if kind == "string" else F.lit(False)).alias("empty_count"),
+            F.count_if(_is_empty_text(name, kind)).alias("empty_count"),
         )
         for name, kind in rows.dtypes
     ]

@@ -67,7 +67,8 @@ def island_anomalies(history: DataFrame, islands: DataFrame) -> DataFrame:
     """Per start month: repeated and inverted windows, and the share of same-day islands."""
     month = month_of("start_date").alias("month")
     distinct_windows = F.count_distinct(F.struct("customer_id", "start_date", "end_date"))
-    windows = active_windows(history).groupBy(month).agg(
+    by_month = active_windows(history).groupBy(month)
+    windows = by_month.agg(
         F.count("*").alias("window_rows"),
         (F.count("*") - distinct_windows).alias("duplicate_rows"),
         F.count_if(F.col("end_date") < F.col("start_date")).alias("inverted_rows"),
@@ -83,7 +84,7 @@ def island_anomalies(history: DataFrame, islands: DataFrame) -> DataFrame:
 
 
 def compare_grain_reports(flow_changes: DataFrame, metrics: DataFrame) -> DataFrame:
-    """The subscription-grain report against the customer-grain one, per month, region and measure."""
+    """Counts of subscriptions against counts of customers, per month, region and measure."""
     subscriptions = flow_changes.where(F.col("grain") == "month").withColumnRenamed(
         "period_start", "month"
     )
@@ -98,9 +99,9 @@ def compare_grain_reports(flow_changes: DataFrame, metrics: DataFrame) -> DataFr
 def grain_gap_causes(history: DataFrame, islands: DataFrame, as_of: date) -> DataFrame:
     """Sort subscription starts and ends by what they meant for the customer.
 
-    The ``cause`` is ``customer_flow`` if the customer joined or left with it, ``swap`` if another of
-    their subscriptions went the other way that day, ``concurrent`` if they simply held several, and
-    ``no_customer`` if the subscription has none.
+    The ``cause`` is ``customer_flow`` if the customer joined or left with it, ``swap`` if another
+    of their subscriptions went the other way that day, ``concurrent`` if they simply held several,
+    and ``no_customer`` if the subscription has none.
     """
     owners = history.groupBy("subscription_id").agg(F.min("customer_id").alias("customer_id"))
     customer_flow = ("customer_id", "flow_date", "flow")

@@ -14,8 +14,8 @@ from subsight.operators.retention.subscriptions import ACQUIRED, boundary_events
 def cohort_retention(islands: DataFrame, as_of: date) -> DataFrame:
     """Per monthly cohort of new subscribers, how many are active at each later month end.
 
-    ``active_customers`` includes those who left and came back; ``never_churned`` does not. A cohort's
-    region is that of its members' first islands.
+    ``active_customers`` includes those who left and came back; ``never_churned`` does not. A
+    cohort's region is that of its members' first islands.
     """
     cohort = ("cohort_month", "region")
     # A customer has at most one island per calendar day, so this window stays small.

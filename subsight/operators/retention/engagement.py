@@ -18,7 +18,9 @@ def qualified_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return dated_orders(orders).join(qualified, "order_id")
 
 
-def winback_orders(orders: DataFrame, lines: DataFrame, gap_days: int = WINBACK_GAP_DAYS) -> DataFrame:
+def winback_orders(
+    orders: DataFrame, lines: DataFrame, gap_days: int = WINBACK_GAP_DAYS
+) -> DataFrame:
     """The orders that came ``gap_days`` or more after the customer's previous qualified order."""
     return (
         engagement_periods(orders, lines, gap_days)

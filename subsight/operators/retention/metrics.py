@@ -63,8 +63,9 @@ def starter_churn(months: DataFrame, by: Sequence[str] = ("region",)) -> DataFra
 
 
 def year_over_year(metrics: DataFrame, as_of: date, by: Sequence[str] = ("region",)) -> DataFrame:
-    """Each monthly stock and flow beside that of the same month a year before, zero if it had none."""
-    year_before = metrics.withColumn("month", F.add_months("month", 12)).where(F.col("month") <= as_of)
+    """Each monthly stock and flow beside that of a year before, which is zero if absent."""
+    year_later = F.add_months("month", 12)
+    year_before = metrics.where(year_later <= as_of).withColumn("month", year_later)
     return compare_reports(metrics, year_before, ["month", *by], COUNTS).withColumnsRenamed(
         {"baseline": "prior_year_value", "gap": "change", "gap_pct": "change_pct"}
     )

@@ -16,7 +16,7 @@ CHURNED = "churned"
 
 
 def boundary_events(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The start and, unless it is open, the end of each stretch, as a ``flow`` on a ``flow_date``."""
+    """Each stretch's start and, unless it is open, its end, as a ``flow`` on a ``flow_date``."""
     return (
         stretches.withColumnsRenamed({"start_date": ACQUIRED, "end_date": CHURNED})
         .unpivot(list(keys), [ACQUIRED, CHURNED], "flow", "flow_date")
@@ -62,7 +62,9 @@ def subscription_flow_changes(daily_flows: DataFrame) -> DataFrame:
     return (
         daily_flows.select("*", F.explode(periods).alias("grain", "period_start"))
         .groupBy("grain", "period_start", "region")
-        .agg(*sums(ACQUIRED, CHURNED, "net_change"), F.max_by("active", "flow_date").alias("active"))
+        .agg(
+            *sums(ACQUIRED, CHURNED, "net_change"), F.max_by("active", "flow_date").alias("active")
+        )
         .withColumns({f"{m}_change": F.col(m) - previous(m) for m in (ACQUIRED, CHURNED, "active")})
         .withColumn("active_change_pct", percent(F.col("active_change"), previous("active")))
     )
@@ -94,13 +96,10 @@ def weekly_active_subscriptions(history: DataFrame, as_of: date) -> DataFrame:
             ]
         )
     )
+    levels = [cumulative(name, ["region"], "week_start").alias(name) for name in holders.values()]
     return (
         fill_calendar(changes, ["region"], "week_start", "week", week_of(F.lit(as_of)))
-        .select(
-            "week_start",
-            "region",
-            *[cumulative(count, ["region"], "week_start").alias(count) for count in holders.values()],
-        )
+        .select("week_start", "region", *levels)
         .where(F.col("active_subscriptions") > 0)
     )
 

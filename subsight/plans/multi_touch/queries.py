@@ -84,10 +84,11 @@ def removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_conversion_chance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per region over all history, how likely a winback journey is to reach and pass each channel."""
+    """Per region, how likely a winback journey is to reach each channel and to convert from it."""
     winbacks = _counts(spark, data_dir).where(F.col("mta_order_type") == extract.WINBACK)
     steps = materialize(journey_steps(winbacks, ["region"]), "steps")
-    return markov.channel_conversion_chance(markov.markov_transitions(steps, ["region"]), ["region"])
+    edges = markov.markov_transitions(steps, ["region"])
+    return markov.channel_conversion_chance(edges, ["region"])
 
 
 def daily_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

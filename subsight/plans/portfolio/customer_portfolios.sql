@@ -1,8 +1,10 @@
 WITH contents AS (
     SELECT
         s.* EXCLUDE (subscription_id, order_rank),
-        bool_or(is_a AND is_qualified_product AND line_item_purchase_type = 'OTP') IS TRUE AS has_a_otp,
-        bool_or(is_a AND is_qualified_product AND line_item_purchase_type = 'Subscription') IS TRUE AS has_a_sub,
+        bool_or(is_a AND is_qualified_product AND line_item_purchase_type = 'OTP')
+            IS TRUE AS has_a_otp,
+        bool_or(is_a AND is_qualified_product AND line_item_purchase_type = 'Subscription')
+            IS TRUE AS has_a_sub,
         bool_or(is_b AND line_item_purchase_type = 'OTP') IS TRUE AS has_b_otp,
         bool_or(is_b AND line_item_purchase_type = 'Subscription') IS TRUE AS has_b_sub
     FROM ($order_sequence) s LEFT JOIN order_lines l ON l.order_id = s.order_id

@@ -43,7 +43,7 @@ def cross_sell_propensity(
 def path_conversion_model(
     spark: SparkSession, data_dir: str, *, output: str | None = None, cut: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """The chance that each winback path seen from ``cut`` on converts, learned from earlier ones."""
+    """The chance that each winback path seen from ``cut`` on converts, judging by earlier ones."""
     scored = score_paths(model_paths(extract_path_counts(Shop.from_folder(spark, data_dir))), cut)
     location = f"{output_or_scratch(spark, output)}/path_conversion_model"
     return publish_scores(

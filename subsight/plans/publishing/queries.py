@@ -135,14 +135,16 @@ def reconciliation_gap_causes(
 ) -> DataFrame:
     """Why monthly credit and raw order counts differ: missing paths, tags, doubles or dates."""
     shop = Shop.from_folder(spark, data_dir)
-    return reconciliation.reconciliation_gap_causes(shop["shop_orders"], shop["order_paths"], region)
+    orders, paths = shop["shop_orders"], shop["order_paths"]
+    return reconciliation.reconciliation_gap_causes(orders, paths, region)
 
 
 def discrepancy_report(
     spark: SparkSession, data_dir: str, *, region: str = reconciliation.REVIEW_REGION
 ) -> DataFrame:
     """The reconciliation as a review message: a line per month and type, and an overall status."""
-    report = reconciliation.discrepancy_report(reconcile_attribution(spark, data_dir, region=region))
+    reconciled = reconcile_attribution(spark, data_dir, region=region)
+    report = reconciliation.discrepancy_report(reconciled)
     return report.select("month", "mta_order_type", "is_flagged", "overall_status", "report_line")
 
 

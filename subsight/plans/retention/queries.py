@@ -5,7 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from subsight.jobs.retention_marts import rebuild_island_months, rebuild_islands
-from subsight.operators.retention import audits, cohorts, engagement, islands, metrics, subscriptions
+from subsight.operators.retention import (
+    audits,
+    cohorts,
+    engagement,
+    islands,
+    metrics,
+    subscriptions,
+)
 from subsight.plans.defaults import PREVIOUS_PULL, REPORT_DATE, output_or_scratch
 from subsight.sources.shop import Shop
 
@@ -35,7 +42,9 @@ def subscriber_monthly_metrics(
     return metrics.subscriber_metrics(island_months(spark, data_dir, output=output, as_of=as_of))
 
 
-def tenure_band_churn(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
+def tenure_band_churn(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Monthly churn by region and by how long subscribers had been active."""
     return metrics.tenure_band_churn(_months(_history(spark, data_dir), as_of))
 

@@ -2,7 +2,10 @@ WITH counts AS (
     SELECT month, region, measure, amount FROM ($subscriber_monthly_metrics)
     UNPIVOT (amount FOR measure IN (opening, new_subscribers, returning_subscribers, churned, active))
 ),
-shifted AS (SELECT * REPLACE ((month + INTERVAL 1 YEAR)::DATE AS month) FROM counts WHERE month <= '2024-06-01')
+shifted AS (
+    SELECT * REPLACE ((month + INTERVAL 1 YEAR)::DATE AS month)
+    FROM counts WHERE month <= '2024-06-01'
+)
 SELECT
     coalesce(c.month, s.month) AS month,
     coalesce(c.region, s.region) AS region,

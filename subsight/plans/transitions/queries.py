@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subsight.jobs.transition_marts import TransitionMarts
 from subsight.operators.orders import flags, products, reports, sequence, transitions
+from subsight.operators.orders.flags import FLAGS_SINCE
 from subsight.plans.defaults import open_marts
 from subsight.sources.scratch import materialize
 from subsight.sources.shop import Shop
@@ -32,7 +33,7 @@ def tag_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_flags(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, since: date = flags.FLAGS_SINCE
+    spark: SparkSession, data_dir: str, *, output: str | None = None, since: date = FLAGS_SINCE
 ) -> DataFrame:
     """Rebuild the table that flags each order as an upsell, downgrade or cross-sell."""
     return open_marts(spark, data_dir, output, since).order_flags
@@ -55,7 +56,7 @@ def pending_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_transitions(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, since: date = flags.FLAGS_SINCE
+    spark: SparkSession, data_dir: str, *, output: str | None = None, since: date = FLAGS_SINCE
 ) -> DataFrame:
     """Rebuild the table of moves and decision times for placed and pending orders."""
     return open_marts(spark, data_dir, output, since).order_transitions

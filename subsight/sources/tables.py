@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from subsight.sources.files import read_note, write_note
+from subsight.sources.schemas import SchemaError
 
 # Given a table's stored rows and a batch, returns the rows to store instead.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -72,6 +73,8 @@ class PartitionedTable:
         if not self.exists():
             raise FileNotFoundError(f"no table has been written to {self.location}")
         schema = StructType.fromJson(json.loads(read_note(self._spark, self._schema_note)))
+        if schema.names[-1] != self._partition_name:
+            raise SchemaError(f"{self.location} is partitioned by {schema.names[-1]}")
         return self._spark.read.schema(schema).parquet(self._data)
 
     def _write_partitions(self, rows: DataFrame) -> None:

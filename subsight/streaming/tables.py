@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subsight.functions.dates import month_of
+from subsight.functions.dates import month_of, week_of
 from subsight.functions.logic import all_present
 from subsight.operators.attribution import extract, last_touch
 from subsight.operators.attribution.windows import ORDER, TOUCH
@@ -19,8 +19,11 @@ from subsight.sources.tables import PartitionedTable
 from subsight.streaming.live_table import LiveTable, appended_table, merged_table
 
 
-def live_daily_touches(touches: DataFrame, location: str) -> LiveTable:
-    """Each person's latest touch and number of events per source and day."""
+def live_daily_touches(touches: DataFrame, location: str, grain: str = "month") -> LiveTable:
+    """Each person's latest touch and number of events per source and day.
+
+    A batch rewrites the partitions it has events in, so give a busy site a ``grain`` of ``"day"``.
+    """
     keys = ("person_id", "attribution_source_sk", "event_occurred_date")
     latest = (
         touches.where(all_present("person_id", "event_occurred_ts"))
@@ -30,9 +33,8 @@ def live_daily_touches(touches: DataFrame, location: str) -> LiveTable:
             F.count("*").alias("delivered_rows"),
         )
     )
-    table = PartitionedTable(
-        touches.sparkSession, location, "event_month", month_of("event_occurred_date")
-    )
+    period = {"day": F.to_date, "week": week_of, "month": month_of}[grain]("event_occurred_date")
+    table = PartitionedTable(touches.sparkSession, location, f"event_{grain}", period)
     return merged_table(latest, table, partial(upsert, keys=keys))
 
 
@@ -64,19 +66,14 @@ def live_credited_touches(
 
     Orders are filed by the month of their decision, so fresh touches rewrite only recent months.
     """
-    windows = last_touch.order_windows(transitions)
-    decision_months = materialize(
-        windows.where(all_present("max_action_timestamp"))
-        .groupBy(*ORDER)
-        .agg(F.max("max_action_timestamp").alias("decided_at")),
-        "decision-months",
-    )
+    decided = last_touch.order_windows(transitions).where(all_present("max_action_timestamp"))
+    filed = decided.groupBy(*ORDER).agg(F.max("max_action_timestamp").alias("decided_at"))
+    windows = materialize(join_groups(decided, filed, ORDER), "windows")
 
     def batch_winners(batch: DataFrame) -> DataFrame:
-        winners = last_touch.credit_orders(
-            windows, identity, last_touch.mark_marketing(batch, sources)
-        )
-        return join_groups(winners.select(*ORDER, *TOUCH, "is_marketing"), decision_months, ORDER)
+        marked = last_touch.mark_marketing(batch, sources)
+        winners = last_touch.credit_orders(windows, identity, marked)
+        return winners.select(*ORDER, *TOUCH, "is_marketing", "decided_at")
 
     def keep_better(stored: DataFrame, batch: DataFrame) -> DataFrame:
         best = F.min_by(F.struct(*stored.columns), last_touch.touch_rank()).alias("best")
@@ -92,8 +89,9 @@ def live_credited_touches(
 def live_islands(history: DataFrame, location: str, buckets: int = 16) -> LiveTable:
     """Each customer's islands. A late window can extend, precede or join the stored ones.
 
-    The table is its own state: the islands of the customers in a batch are merged again with the new
-    windows, and replace them. ``buckets`` must stay the same for the life of the table.
+    The table is its own state: the islands of the customers in a batch are merged again with the
+    new windows, and replace them. A batch rewrites those of the ``buckets`` that its customers are
+    in.
     """
 
     def merge_again(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -102,5 +100,5 @@ def live_islands(history: DataFrame, location: str, buckets: int = 16) -> LiveTa
         return others.unionByName(merge_into_islands(affected.unionByName(batch)))
 
     bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
-    table = PartitionedTable(history.sparkSession, location, "customer_bucket", bucket)
+    table = PartitionedTable(history.sparkSession, location, f"bucket_of_{buckets}", bucket)
     return merged_table(history, table, merge_again, prepare=active_islands)

@@ -1,7 +1,7 @@
 """A small shop, made up for the tests, in which every awkward case is common.
 
-Values come from tiny domains, so times tie and rows repeat. Any optional column can be null, ids can
-lack a match, and one customer and one person hold about a third of the rows.
+Values come from tiny domains, so times tie and rows repeat. Any optional column can be null, ids
+can lack a match, and one customer and one person hold about a third of the rows.
 """
 
 import random
@@ -18,13 +18,15 @@ KNOWN_SOURCES = {
     "START": None,
     "NULL": "Other",
     'quote " comma , slash \\': "Other",
-    "réveil": "Email",
-    "réveil": "Email",
-    "～": "Other",
+    "r\u00e9veil": "Email",
+    "re\u0301veil": "Email",
+    "\uff5e": "Other",
     "\U0001f33f": "Other",
 }
+USUAL_SOURCES = (*KNOWN_SOURCES, *["Direct"] * 5)
 ODD_SOURCES = ("", "direct", "MISSING", "None", "Search > Direct", "spend>50")
 REGIONS = ("NA", "NA", "NA", "EU", "")
+MONTHS = (date(2023, 12, 1), date(2024, 8, 1), *[date(2025, month, 1) for month in (3, 4, 6, 7)])
 ORDERS = range(1, 601)
 
 
@@ -62,8 +64,7 @@ class _Maker(random.Random):
         return 1 if self.random() < 1 / 3 else self.randint(1, count)
 
     def day(self):
-        month = self.choice([date(2023, 12, 1), date(2024, 8, 1), *[date(2025, m, 1) for m in (3, 4, 6, 7)]])
-        return month + timedelta(days=self.choice([-20, -6, -1, 0, 0, 1, 14]))
+        return self.choice(MONTHS) + timedelta(days=self.choice([-20, -6, -1, 0, 0, 1, 14]))
 
     def moment(self):
         return datetime.combine(self.day(), datetime.min.time()) + self.choice(
@@ -120,7 +121,7 @@ class _Maker(random.Random):
         return {"customer_id": self.skewed(65), "person_id": self.skewed(80)}
 
     def source(self):
-        return self.choice(ODD_SOURCES if self.random() < 0.15 else [*KNOWN_SOURCES, *["Direct"] * 5])
+        return self.choice(ODD_SOURCES if self.random() < 0.15 else USUAL_SOURCES)
 
     def touch(self):
         moment = self.moment()

@@ -9,6 +9,9 @@ from subsight.session import get_session
 from subsight.sources.shop import Shop
 from tests.awkward_shop import write_awkward_shop
 
+# Short jobs finish before the optimizing compiler would pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,8 +19,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Short jobs finish before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

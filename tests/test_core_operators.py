@@ -14,11 +14,11 @@ from subsight.operators.core.joins import join_groups
 from subsight.operators.core.merge import replace_slices, upsert
 from subsight.operators.core.scan import (
     CHUNK,
+    Timeline,
     asof_join,
     running_max,
     running_min,
     running_sum,
-    with_preceding,
 )
 from subsight.sources.schemas import SchemaError
 from tests.helpers import CUT_SMALL_KEYS, frame, plan_of, values
@@ -49,20 +49,15 @@ def random_rows(seed, count):
     ]
 
 
-@pytest.mark.parametrize("descending", [False, True])
+@pytest.mark.parametrize("backward", [False, True])
 @pytest.mark.parametrize("cut", [False, True])
-def test_scan_sees_exactly_the_preceding_rows(spark, configure, cut, descending):
+def test_scan_sees_exactly_the_preceding_rows(spark, configure, cut, backward):
     configure(CUT_SMALL_KEYS if cut else {})
     rows = random_rows(1, 400)
-    scanned = with_preceding(
-        frame(spark, "id int, key int, time int, amount int", rows),
-        ["key"],
-        ["time", "id"],
-        summaries(),
-        descending=descending,
-    )
+    unordered = frame(spark, "id int, key int, time int, amount int", rows)
+    scanned = Timeline.of(unordered, ["key"], ["time", "id"]).scan(summaries(), backward)
 
-    rows.sort(key=lambda row: (-1 if row[2] is None else row[2], row[0]), reverse=descending)
+    rows.sort(key=lambda row: (-1 if row[2] is None else row[2], row[0]), reverse=backward)
     wanted = [
         (row[0], *summarize(other[3] for other in rows[:place] if other[1] == row[1]))
         for place, row in enumerate(rows)
@@ -75,7 +70,7 @@ def test_scan_spreads_a_key_that_holds_a_third_of_the_rows(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     key = F.when(F.col("id") < 100_000, -1).otherwise(F.col("id"))
     rows = spark.range(300_000).withColumn("key", key)
-    scanned = with_preceding(rows, ["key"], ["id"], {"before": running_sum(F.lit(1))})
+    scanned = Timeline.of(rows, ["key"], ["id"]).scan({"before": running_sum(F.lit(1))})
 
     (largest,) = scanned.groupBy("key", CHUNK).count().agg(F.max("count")).first()
     assert largest < 25_000
@@ -133,6 +128,7 @@ def test_joining_rows_to_their_own_aggregate_lets_spark_split_the_hot_key(spark,
     assert "skew=true" in plan_of(total)
 
 
+INTERVAL = "key int, start_date date, end_date date"
 WINDOWS = st.lists(
     st.tuples(st.integers(0, 3), st.integers(0, 30), st.none() | st.integers(0, 5)), max_size=40
 )
@@ -150,19 +146,19 @@ def test_merged_intervals_cover_the_same_points_in_the_fewest_pieces(spark, wind
         return set(range(2 * start.toordinal(), 2 * last + 1))
 
     rows = [(k, day(s), day(None if length is None else s + length)) for k, s, length in windows]
-    merged = merge_intervals(frame(spark, "key int, start_date date, end_date date", rows), ["key"])
+    merged = merge_intervals(frame(spark, INTERVAL, rows), ["key"])
     stretches = sorted(merged.collect())
 
     for key in range(4):
         covered = set().union(*[points(start, end) for k, start, end in rows if k == key])
         pieces = [points(s.start_date, s.end_date) for s in stretches if s.key == key]
         assert set().union(*pieces) == covered
-        assert [min(piece) for piece in pieces] == sorted(p for p in covered if p - 1 not in covered)
+        assert list(map(min, pieces)) == sorted(p for p in covered if p - 1 not in covered)
         assert [s.stretch for s in stretches if s.key == key] == list(range(1, len(pieces) + 1))
 
 
 def test_a_far_end_date_is_not_taken_for_an_open_one(spark):
-    rows = frame(spark, "key int, start_date date, end_date date", [(1, "2024-01-01", "9999-12-31")])
+    rows = frame(spark, INTERVAL, [(1, "2024-01-01", "9999-12-31")])
     assert values(merge_intervals(rows, ["key"]), "end_date") == [("9999-12-31",)]
 
 
@@ -223,7 +219,8 @@ def test_upsert_adds_new_columns_and_keeps_those_the_batch_lacks(spark):
 
 
 @pytest.mark.parametrize(
-    ("columns", "complaint"), [("key int, old string", "old is string"), ("old int", "key is missing")]
+    ("columns", "complaint"),
+    [("key int, old string", "old is string"), ("old int", "key is missing")],
 )
 def test_upsert_refuses_a_changed_type_or_a_missing_key(spark, columns, complaint):
     with pytest.raises(SchemaError, match=complaint):

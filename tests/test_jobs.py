@@ -63,14 +63,14 @@ class TestAttributionJob:
         assert "GreaterThanOrEqual(last_touch_date,2025-05-26)" in plan
         assert "ReadSchema: struct<person_id:bigint,order_id:bigint>" in plan
 
-    def test_a_run_reviews_exports_and_publishes_and_can_be_repeated(self, shop, awkward_dir, tmp_path):
+    def test_every_run_reviews_exports_and_publishes_the_same(self, shop, awkward_dir, tmp_path):
         job = AttributionJob(shop, str(tmp_path), "prod")
         exported = set()
         for _ in range(2):
             published = job.run(WEEK)
             assert_same_rows(published.toArrow(), expected(awkward_dir, "weekly_attribution_run"))
             assert exported.isdisjoint(data_files(tmp_path))
-            exported = data_files(tmp_path / "prod" / "exports" / "daily_attribution_2025-06-30.csv")
+            exported = data_files(tmp_path / "prod/exports/daily_attribution_2025-06-30.csv")
 
         assert exported and not (tmp_path / "dev").exists()
         fresh = published.where(F.col("last_updated") == RUN_DATE)
@@ -92,7 +92,7 @@ class TestAttributionJob:
             if staged.where(F.col("last_updated") == RUN_DATE).isEmpty():
                 return apply(table, staged)
             half = staged.where("mta_order_type = 'winback'").write.partitionBy("order_month")
-            half.option("partitionOverwriteMode", "dynamic").parquet(f"{table.location}/data", "overwrite")
+            half.save(f"{table.location}/data", mode="overwrite", partitionOverwriteMode="dynamic")
             raise InterruptedError
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -148,7 +148,9 @@ class TestEmptyShop:
     def test_reports_are_empty(self, run, name):
         assert run(name).isEmpty()
 
-    @pytest.mark.parametrize(("name", "rows"), [("source_contract_check", 62), ("transition_marts_rebuild", 4)])
+    @pytest.mark.parametrize(
+        ("name", "rows"), [("source_contract_check", 62), ("transition_marts_rebuild", 4)]
+    )
     def test_summaries_count_zero(self, run, name, rows):
         assert values(run(name), "row_count") == [(0,)] * rows
 

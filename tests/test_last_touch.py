@@ -72,7 +72,8 @@ def test_plain_last_touch_breaks_ties_by_source_then_person(spark, decision):
     tied = [("01-05 00:00", None), ("01-05 00:00", "b")]
     seen = touches(spark, tied).union(touches(spark, [("01-05 00:00", "B")], person=3))
     seen = seen.union(touches(spark, [("01-05 00:00", "B")], person=2))
-    credited = last_touch.last_touch_any_source(decision, links(spark, (7, 1), (7, 2), (7, 3)), seen)
+    identity = links(spark, (7, 1), (7, 2), (7, 3))
+    credited = last_touch.last_touch_any_source(decision, identity, seen)
     assert values(credited, "attribution_source_sk", "person_id") == [("B", 2)]
 
 
@@ -95,7 +96,9 @@ def test_daily_touches_keep_the_latest_inside_the_window(spark, decision):
     ],
 )
 def test_a_touch_exactly_at_the_lookback_still_counts(spark, decision, sources, lookback, wanted):
-    action = decision.selectExpr("*", "'upsell' as product_action", "max_action_timestamp as action_ts")
+    action = decision.selectExpr(
+        "*", "'upsell' as product_action", "max_action_timestamp as action_ts"
+    )
     credited = last_touch.last_non_direct_with_lookback(
         action, links(spark, (7, 1)), touches(spark, JOURNEY), sources, lookback
     )
@@ -107,7 +110,7 @@ def test_a_house_account_and_a_kiosk_are_never_multiplied_by_their_links(spark):
     minutes = [datetime(2024, 1, 1) + timedelta(minutes=n) for n in range(202)]
     decisions = [(0, n, False, 0, minutes[n - 1], minutes[n]) for n in others]
     decisions += [(n, 1000 + n, False, 0, minutes[0], minutes[-1]) for n in others]
-    seen = [{"person_id": person, "event_occurred_ts": minutes[n]} for n in others for person in (0, n)]
+    seen = [{"person_id": p, "event_occurred_ts": minutes[n]} for n in others for p in (0, n)]
     identity = links(spark, (0, 0), *[(0, n) for n in others], *[(n, 0) for n in others])
 
     meeting = windows.meet(
@@ -136,7 +139,8 @@ def test_estimated_reach_is_close_to_the_exact_count(spark, data_root):
     exact = run_sql(
         folder,
         """
-        SELECT marketing_channel, month, count(*) AS touch_rows, count(DISTINCT person_id) AS persons
+        SELECT marketing_channel, month, count(*) AS touch_rows,
+            count(DISTINCT person_id) AS persons
         FROM (SELECT *, date_trunc('month', event_occurred_date)::DATE AS month FROM web_touches)
         LEFT JOIN attribution_sources USING (attribution_source_sk)
         WHERE person_id IS NOT NULL AND event_occurred_date IS NOT NULL

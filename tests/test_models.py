@@ -77,7 +77,8 @@ def test_path_scores_rank_the_held_out_journeys(scored, data_root):
         WHERE mta_order_type = 'winback' AND region IS NOT NULL AND order_date >= '2025-04-01'
         GROUP BY model_path
     """
-    assert_same_rows(scores.drop("conversion_probability"), run_sql(data_root / "sf0.1", population))
+    held_out = run_sql(data_root / "sf0.1", population)
+    assert_same_rows(scores.drop("conversion_probability"), held_out)
     assert quality["auc"] >= 0.72
 
 
@@ -93,8 +94,8 @@ def test_churn_scores_ignore_everything_from_the_scored_month_on(sample):
         actions.where(F.col("action_created_ts") < month),
         month,
     )
-    columns = ("customer_id", "churn_probability")
-    assert values(blind, *columns) == values(score_churn(history, orders, actions, month), *columns)
+    sighted = score_churn(history, orders, actions, month)
+    assert values(blind.drop("churned")) == values(sighted.drop("churned"))
 
 
 def test_cross_sell_scores_ignore_everything_from_the_cut_on(sample):
@@ -109,15 +110,17 @@ def test_cross_sell_scores_ignore_everything_from_the_cut_on(sample):
         actions.where(F.col("action_created_ts") < cut),
         cut,
     )
-    columns = ("customer_id", "buy_probability")
-    assert values(blind, *columns) == values(score_cross_sell(orders, lines, actions, cut), *columns)
+    sighted = score_cross_sell(orders, lines, actions, cut)
+    assert values(blind.drop("bought_b")) == values(sighted.drop("bought_b"))
 
 
 def test_path_scores_cover_unseen_channels_and_ignore_held_out_outcomes(spark):
-    def scores(converted, non_converted):
+    columns = "order_date date, model_path string, converted int, non_converted int"
+
+    def scores(*outcomes):
         rows = [("2025-01-01", "Good", 90, 10), ("2025-01-01", "Bad", 10, 90)]
-        rows += [("2025-05-01", path, converted, non_converted) for path in ("Good", "Bad", "New", "")]
-        paths = frame(spark, "order_date date, model_path string, converted int, non_converted int", rows)
+        rows += [("2025-05-01", path, *outcomes) for path in ("Good", "Bad", "New", "")]
+        paths = frame(spark, columns, rows)
         winbacks = paths.selectExpr("*", "'NA' as region", "'winback' as mta_order_type")
         scored_paths = score_paths(winbacks, date(2025, 4, 1))
         return dict(values(scored_paths, "model_path", "conversion_probability"))
@@ -132,7 +135,7 @@ def test_with_only_one_outcome_the_model_is_the_smoothed_base_rate(spark):
         array_to_vector(F.array("id")).alias("features"), F.lit(False).alias("outcome")
     )
     model = fit_logistic(cases, *one_case("outcome"))
-    assert values(cases.select(model.probability().alias("p")).distinct()) == [(pytest.approx(0.1),)]
+    assert values(cases.select(model.probability().alias("p"))) == [(pytest.approx(0.1),)] * 8
 
 
 def test_quality_counts_every_case_and_ties_as_half(spark):

@@ -89,7 +89,13 @@ def test_paths_are_labelled_and_trimmed(spark):
 
 
 def test_a_hand_worked_group(spark):
-    counts = [("A > B", 2, 1), ("A", 1, 2), ("B > Direct > A > C", 1, 0), ("C", 0, 1), ("Direct", 5, 0)]
+    counts = [
+        ("A > B", 2, 1),
+        ("A", 1, 2),
+        ("B > Direct > A > C", 1, 0),
+        ("C", 0, 1),
+        ("Direct", 5, 0),
+    ]
     credit = credit_of(spark, [(None, *row) for row in counts])
     wanted = {
         "A": (56 / 29, 3, 1, 7 / 3, 3 / 4),
@@ -113,7 +119,7 @@ def test_a_group_that_never_converts_gets_zero_credit_and_no_effects(spark):
 @pytest.mark.parametrize("states_per_task", ["1024", "8"])
 def test_effects_equal_removing_each_channel_in_turn(spark, configure, states_per_task):
     configure({STATES_SETTING: states_per_task})
-    channels = {None: list("ABCDEFG"), "EU": ["START", "CONVERSION", "NULL", ""], "NA": list("ABCDEFGHIJKL")}
+    channels = {None: "ABCDEFG", "EU": ["START", "CONVERSION", "NULL", ""], "NA": "ABCDEFGHIJKL"}
     counts = random_counts(5, channels) + [("NA", " > ".join("AB" * 700), 1, 0), ("NA", "Z", 0, 3)]
     credit = credit_of(spark, counts)
 
@@ -150,8 +156,13 @@ def test_touches_belong_to_the_next_checkout(spark):
         ("01-04", "x", 5),
     ]
     rows = [
-        {"person_id": 1, "event_occurred_ts": f"2024-{day}", "attribution_source_sk": s, "order_id": o}
-        for day, s, o in events
+        {
+            "person_id": 1,
+            "event_occurred_ts": f"2024-{day}",
+            "attribution_source_sk": source,
+            "order_id": order_id,
+        }
+        for day, source, order_id in events
     ]
     collected = journeys.collect_paths(table(spark, "web_touches", rows))
     assert values(collected, "order_id", "key_path", "touch_count") == [
@@ -196,11 +207,12 @@ class TestReview:
 
     def test_differences_are_flagged_and_no_month_is_hidden(self, review):
         report = review({1: 12.0, 2: 1234.0, 4: 33.0}, {1: 16, 3: 2, 4: 32})
-        assert values(report, "report_line", "pct_diff", "overall_status") == [
-            ("  2024-01  winback   markov:       12  raw:       16  diff: -4 :warning:", -25, "warning"),
-            ("  2024-02  winback   markov:    1,234  raw:        0  diff: +1234 :warning:", None, "warning"),
-            ("  2024-03  winback   markov:        0  raw:        2  diff: -2 :warning:", -100, "warning"),
-            ("  2024-04  winback   markov:       33  raw:       32  diff: +1 :warning:", 3.12, "warning"),
+        assert values(report, "overall_status") == [("warning",)] * 4
+        assert values(report, "report_line", "pct_diff") == [
+            ("  2024-01  winback   markov:       12  raw:       16  diff: -4 :warning:", -25),
+            ("  2024-02  winback   markov:    1,234  raw:        0  diff: +1234 :warning:", None),
+            ("  2024-03  winback   markov:        0  raw:        2  diff: -2 :warning:", -100),
+            ("  2024-04  winback   markov:       33  raw:       32  diff: +1 :warning:", 3.12),
         ]
 
     def test_rounding_noise_is_not_a_difference(self, review):

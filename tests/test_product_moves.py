@@ -1,4 +1,4 @@
-"""Hand-worked cases of upsells, downgrades and cross-sells, under the default and the strict rules."""
+"""Hand-worked cases of upsells, downgrades and cross-sells, under default and strict rules."""
 
 from datetime import date
 
@@ -20,7 +20,7 @@ PENDING = 99
 
 
 class Customer:
-    """One customer's orders, numbered from 1, each given as its day and "<product> <mode>" lines."""
+    """One customer's orders, numbered from 1, each as its day and "<product> <mode>" lines."""
 
     def __init__(self, spark, *orders):
         self.spark = spark
@@ -96,7 +96,8 @@ def test_each_order_is_flagged_against_the_one_before(spark):
     ]
     customer = Customer(spark, *[(f"01-0{n}", *lines) for n, (lines, _) in enumerate(history, 1)])
     rows = customer.flags().orderBy("order_id").collect()
-    assert [{m.name for m in BASKET_MOVES if row[m.flag]} for row in rows] == [m for _, m in history]
+    raised = [{move.name for move in BASKET_MOVES if row[move.flag]} for row in rows]
+    assert raised == [moves for _, moves in history]
     assert rows[7].current_b_otp is None and rows[8].prior_b_otp is None
 
 
@@ -138,7 +139,7 @@ class TestDecisionTimes:
     @pytest.mark.parametrize(
         ("strict", "wanted"), [(False, (None, False, None)), (True, (2, True, "2024-04-02"))]
     )
-    def test_only_strict_rules_see_a_prior_order_that_nothing_followed(self, upsold, strict, wanted):
+    def test_a_prior_order_that_nothing_followed_needs_strict_rules(self, upsold, strict, wanted):
         timed = upsold.transitions(edit("04-02", "added", "b", PENDING, after=2), strict=strict)
         assert values(timed, "prior_order_id", "is_b_crossell_sub", "b_crossell_sub_ts") == [wanted]
 
@@ -159,7 +160,8 @@ class TestPortfolio:
     @pytest.mark.parametrize(("strict", "day"), [(False, "2024-02-01"), (True, "2024-01-10")])
     def test_any_other_edit_moves_it_to_the_order_unless_strict(self, cross_sold, strict, day):
         edits = edit("01-10", "added", "b", 2), edit("01-12", "removed", "original", 2)
-        assert values(cross_sold.cross_sells(*edits, strict=strict), "b_crossell_sub_ts") == [(day,)]
+        timed = cross_sold.cross_sells(*edits, strict=strict)
+        assert values(timed, "b_crossell_sub_ts") == [(day,)]
 
     def test_a_variant_that_is_also_given_away_counts_as_another_edit(self, spark):
         customer = Customer(spark, ("01-01", "original otp", "b gift"), ("02-01", "b sub"))
@@ -177,9 +179,8 @@ class TestPortfolio:
             for mode in ("OTP", "Sub")
         ]
         timed = holds_only_a.cross_sells(*edits)
-        assert values(timed, "b_crossell_otp_ts", "b_crossell_sub_ts", "unique_action_ts_count") == [
-            ("2024-03-01", "2024-03-04", 2)
-        ]
+        times = values(timed, "b_crossell_otp_ts", "b_crossell_sub_ts", "unique_action_ts_count")
+        assert times == [("2024-03-01", "2024-03-04", 2)]
 
     @pytest.mark.parametrize(("strict", "priors"), [(False, [(2,)]), (True, [(1,), (2,)])])
     def test_superseded_pending_edits_survive_only_if_strict(self, holds_only_a, strict, priors):

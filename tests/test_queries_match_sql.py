@@ -18,7 +18,7 @@ WITHOUT_SQL = {
 }
 QUERIES = {name: query for name, query in all_queries().items() if name not in WITHOUT_SQL}
 
-# The awkward shop is run with its hot keys cut into chunks, in a zone whose clocks change at midnight.
+# The awkward shop is run with its hot keys cut, in a zone whose clocks change at midnight.
 SETTINGS = {
     "sample": {},
     "awkward": {
@@ -46,7 +46,8 @@ def results(request, spark, folders):
         rows = QUERIES[name](session, folders[data])
         return rows.toArrow(), plan_of(rows)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {(case["data"], case["name"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

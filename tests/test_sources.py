@@ -32,7 +32,8 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 def test_every_missing_or_mistyped_column_is_named(spark):
     shop = Shop(spark, lambda _: frame(spark, "customer_id string", []))
-    with pytest.raises(SchemaError, match="identity_map.*customer_id is string.*person_id is missing"):
+    complaint = "identity_map.*customer_id is string.*person_id is missing"
+    with pytest.raises(SchemaError, match=complaint):
         shop["identity_map"]
 
 
@@ -63,7 +64,7 @@ def test_rebuilding_a_table_leaves_none_of_its_old_rows(spark, tmp_path):
 
 def test_csv_keeps_every_value(spark, tmp_path):
     texts = [None, "", " ", "NA", "NULL", '""', ' a, "b" \\ ', "\\", "#x", "a\nb", "a\r\nb", "c\r"]
-    texts += ["\t", "\\N", "é", "é", "\U0001f33f", "﻿", "\0", "x" * 5000]
+    texts += ["\t", "\\N", "\u00e9", "\u00e9", "\U0001f33f", "\ufeff", "\0", "x" * 5000]
     rows = frame(
         spark,
         "first string, day date, credit double, last string",
@@ -124,6 +125,11 @@ class TestPartitionedTable:
             (3, 3, None),
         ]
 
+    def test_a_table_cannot_be_opened_with_other_partitions(self, spark, stored, batch):
+        reopened = PartitionedTable(spark, stored.location, "parity", F.col("key") % 2)
+        with pytest.raises(SchemaError, match="partitioned by label"):
+            reopened.merge(batch(("a", 1, 9)), BY_KEY)
+
     def test_a_table_can_start_empty(self, spark, batch, tmp_path):
         table = PartitionedTable(spark, str(tmp_path), "label", F.col("part"))
         assert not table.exists()

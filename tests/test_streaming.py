@@ -51,7 +51,7 @@ def test_shuffled_input_with_a_restart_and_a_replayed_batch(shop, awkward_dir, t
     assert_same_rows(landing.open().catch_up().toArrow(), expected(awkward_dir, name))
 
 
-def test_a_failure_in_the_middle_of_a_merge_doubles_no_count(shop, awkward_dir, tmp_path, monkeypatch):
+def test_a_failure_inside_a_merge_doubles_no_count(shop, awkward_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
