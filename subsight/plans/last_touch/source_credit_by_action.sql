@@ -1,4 +1,7 @@
-SELECT *, action_count / sum(action_count) OVER (PARTITION BY month, product_action) AS share
+SELECT
+    * EXCLUDE mean_age_hours,
+    action_count / sum(action_count) OVER (PARTITION BY month, product_action) AS share,
+    mean_age_hours
 FROM (
     SELECT
         date_trunc('month', action_ts)::DATE AS month, product_action, marketing_channel,

@@ -10,9 +10,9 @@ set_aside AS (
 )
 SELECT grp.*, channel AS unified_attribution_key, * EXCLUDE (grp, channel)
 FROM (
-    SELECT *, coalesce(
+    SELECT coalesce(
         sum(first_touch_conversions) OVER same * removal_effect / sum(removal_effect) OVER same, 0
-    ) AS markov_conversions
+    ) AS markov_conversions, *
     FROM modeled
     WINDOW same AS (PARTITION BY grp)
     UNION ALL BY NAME

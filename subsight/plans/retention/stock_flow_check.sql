@@ -12,7 +12,7 @@ filled AS (
     GROUP BY ALL
 )
 SELECT
-    *,
+    month, region, opening, previous_active, net_change, active,
     opening - previous_active AS carry_gap,
     active - opening - net_change AS flow_gap,
     carry_gap = 0 AND flow_gap = 0 AS is_balanced

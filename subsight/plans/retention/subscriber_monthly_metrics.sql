@@ -1,7 +1,9 @@
 SELECT
-    *,
+    month, region, opening, new_subscribers, returning_subscribers, churned,
     new_subscribers + returning_subscribers - churned AS net_change,
-    churned / nullif(opening, 0) AS churn_rate
+    active,
+    churned / nullif(opening, 0) AS churn_rate,
+    is_validated_month
 FROM (
     SELECT
         month, region, is_validated_month,

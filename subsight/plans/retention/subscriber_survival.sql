@@ -14,7 +14,8 @@ risks AS (
     ))::BIGINT AS at_risk
     FROM exits
 )
-SELECT *, product(1 - churned / at_risk) OVER (
-    PARTITION BY region, island_kind ORDER BY duration_days
-) AS survival
+SELECT
+    region, island_kind, duration_days, at_risk, churned, censored,
+    product(1 - churned / at_risk) OVER curve AS survival
 FROM risks
+WINDOW curve AS (PARTITION BY region, island_kind ORDER BY duration_days)

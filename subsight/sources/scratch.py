@@ -25,14 +25,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read that back.
+def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read that back, in their session by default.
 
     The result survives the loss of any executor, its readers prune columns and push filters, and
     Spark sees its true size: a join broadcasts it only if it is under the broadcast threshold, and
     shuffles it otherwise.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     location = scratch_folder(spark, label)
     scoped = _scoped_tables.get()
     if scoped is not None:

@@ -49,8 +49,10 @@ def merged_table(
     """
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            table.merge(materialize(prepare(batch), "changes"), combine)
+        with scratch_scope(stream.sparkSession):
+            # The merge wants adaptive execution, which is off in a stateful batch's own session.
+            changes = materialize(prepare(batch), "changes", reader=stream.sparkSession)
+            table.merge(changes, combine)
 
     writer = (
         stream.writeStream.outputMode("update")

@@ -57,6 +57,8 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("data", SETTINGS)
 def test_query_matches_its_sql(results, folders, data, name):
     rows, plan = results[data, name].result()
+    wanted = expected(folders[data], name)
     assert rows.num_rows > 0
-    assert_same_rows(rows, expected(folders[data], name))
+    assert (rows.schema.names, rows.schema.types) == (wanted.schema.names, wanted.schema.types)
+    assert_same_rows(rows, wanted)
     assert not [operator for operator in UNSCALABLE if operator in plan]
