@@ -1,7 +1,7 @@
 """The chain of tables that leads from order lines to last-touch credit."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from subsight.operators.attribution import last_touch
 from subsight.operators.attribution.identity import links_of_buyers
-from subsight.operators.orders import flags, products, transitions
+from subsight.operators.orders import products
+from subsight.operators.orders.flags import FLAGS_SINCE, order_flags
+from subsight.operators.orders.transitions import order_transitions, unpivot_transitions
 from subsight.sources.files import read_note, write_note
 from subsight.sources.scratch import materialize
 from subsight.sources.shop import Shop
@@ -29,6 +31,30 @@ MART_TABLES = (
 )
 
 
+class ClassifiedShop:
+    """A shop's orders and edits seen by product class. The class map is computed only once."""
+
+    def __init__(self, shop: Shop):
+        self.shop = shop
+
+    def baskets(self) -> DataFrame:
+        """Each order's classes by mode."""
+        return products.order_baskets(self.shop["order_lines"], self._classes)
+
+    def tagged_actions(self) -> DataFrame:
+        """Subscription edits with their verb per class."""
+        return products.tag_actions(self.shop["subscription_actions"], self._classes)
+
+    def flags(self, since: date = FLAGS_SINCE) -> DataFrame:
+        """Each order's moves against the one before."""
+        return order_flags(self.shop["shop_orders"], self.baskets(), since)
+
+    @cached_property
+    def _classes(self) -> DataFrame:
+        # Stored, so that joins see how small it is.
+        return materialize(products.product_classes(self.shop["order_lines"]), "product-classes")
+
+
 class CreditInputs(NamedTuple):
     """The arguments that the last-touch operators start with."""
 
@@ -39,16 +65,17 @@ class CreditInputs(NamedTuple):
 
 
 class TransitionMarts:
-    """The marts of one run. Each is written under ``output`` when first used, and then read back.
+    """One run of the marts. Asking for a table writes it under ``output``, after those it needs.
 
     A finished table is stamped with ``run_id``. Starting again with the same id keeps the finished
     tables and writes the rest; a new id, the default, rebuilds them all.
     """
 
     def __init__(
-        self, shop: Shop, output: str, since: date = flags.FLAGS_SINCE, run_id: str | None = None
+        self, shop: Shop, output: str, since: date = FLAGS_SINCE, run_id: str | None = None
     ):
         self.shop = shop
+        self._classified = ClassifiedShop(shop)
         self._output = output
         self._since = since
         self._stamp = f"{run_id or uuid4().hex} since {since}"
@@ -56,59 +83,27 @@ class TransitionMarts:
     def rebuild(self, through: str = MART_TABLES[-1]) -> dict[str, DataFrame]:
         """Bring the marts up to this run, stopping after ``through``, and return them by name."""
         wanted = MART_TABLES[: MART_TABLES.index(through) + 1]
-        return {name: getattr(self, name) for name in wanted}
-
-    @cached_property
-    def product_classes(self) -> DataFrame:
-        """The class map, stored so that joins see how small it is."""
-        return materialize(products.product_classes(self.shop["order_lines"]), "product-classes")
-
-    @cached_property
-    def order_baskets(self) -> DataFrame:
-        """Each order's classes by mode."""
-        return products.order_baskets(self.shop["order_lines"], self.product_classes)
-
-    @cached_property
-    def tagged_actions(self) -> DataFrame:
-        """Subscription edits with their verb per class."""
-        return products.tag_actions(self.shop["subscription_actions"], self.product_classes)
-
-    @cached_property
-    def order_flags(self) -> DataFrame:
-        """The mart of upsell, downgrade and cross-sell flags."""
-        return self._mart(
-            "order_flags",
-            lambda: flags.order_flags(self.shop["shop_orders"], self.order_baskets, self._since),
-        )
+        return {name: self.table(name) for name in wanted}
 
-    @cached_property
-    def order_transitions(self) -> DataFrame:
-        """The mart of decision times for placed and pending orders."""
-        flagged = self.order_flags
-        return self._mart(
-            "order_transitions", lambda: transitions.order_transitions(flagged, self.tagged_actions)
-        )
-
-    @cached_property
-    def last_non_direct_by_order(self) -> DataFrame:
-        """The mart of the touch credited with each order."""
-        inputs = self.order_credit_inputs()
-        return self._mart(
-            "last_non_direct_by_order", lambda: last_touch.last_non_direct_by_order(*inputs)
-        )
-
-    @cached_property
-    def last_non_direct_by_action(self) -> DataFrame:
-        """The mart of the touch credited with each single upsell, downgrade and cross-sell."""
-        inputs = self.action_credit_inputs()
-        return self._mart(
-            "last_non_direct_by_action", lambda: last_touch.last_non_direct_by_action(*inputs)
-        )
+    def table(self, name: str) -> DataFrame:
+        """One of the ``MART_TABLES`` as read back, written first unless this run has done so."""
+        spark, location = self.shop.spark, f"{self._output}/{name}"
+        if read_note(spark, self._stamp_note(name)) == self._stamp:
+            return spark.read.parquet(location)
+        rows = self._compute(name)
+        # Until the write is through, neither this table nor any later one may pass for finished.
+        for stale in map(self._stamp_note, reversed(MART_TABLES[MART_TABLES.index(name) :])):
+            if read_note(spark, stale):
+                write_note(spark, stale, "")
+        written = rebuild_table(rows, location)
+        write_note(spark, self._stamp_note(name), self._stamp)
+        log.info("rebuilt %s", location)
+        return written
 
     def order_credit_inputs(self) -> CreditInputs:
         """What the last-touch operators need to credit whole orders."""
         return CreditInputs(
-            self.order_transitions,
+            self.table("order_transitions"),
             self.shop["identity_map"],
             self.shop["web_touches"],
             self.shop["attribution_sources"],
@@ -118,24 +113,22 @@ class TransitionMarts:
         """What they need to credit single moves, which is done only for customers who ordered."""
         by_order = self.order_credit_inputs()
         return by_order._replace(
-            decisions=transitions.unpivot_transitions(by_order.decisions),
+            decisions=unpivot_transitions(by_order.decisions),
             identity=links_of_buyers(by_order.identity, self.shop["shop_orders"]),
         )
 
-    def _mart(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        spark, location = self.shop.spark, f"{self._output}/{name}"
-        if read_note(spark, self._stamp_note(name)) == self._stamp:
-            log.info("%s is already complete for this run", name)
-            return spark.read.parquet(location)
-        rows = compute()
-        # Until the write is through, neither this table nor any later one may pass for finished.
-        for stale in map(self._stamp_note, reversed(MART_TABLES[MART_TABLES.index(name) :])):
-            if read_note(spark, stale):
-                write_note(spark, stale, "")
-        table = rebuild_table(rows, location)
-        write_note(spark, self._stamp_note(name), self._stamp)
-        log.info("rebuilt %s", location)
-        return table
+    def _compute(self, name: str) -> DataFrame:
+        match name:
+            case "order_flags":
+                return self._classified.flags(self._since)
+            case "order_transitions":
+                flags = self.table("order_flags")
+                return order_transitions(flags, self._classified.tagged_actions())
+            case "last_non_direct_by_order":
+                return last_touch.last_non_direct_by_order(*self.order_credit_inputs())
+            case "last_non_direct_by_action":
+                return last_touch.last_non_direct_by_action(*self.action_credit_inputs())
+        raise ValueError(f"the table must be one of {MART_TABLES}, not {name!r}")
 
     def _stamp_note(self, name: str) -> str:
         return f"{self._output}/{name}/_completed_run"

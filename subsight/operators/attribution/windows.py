@@ -60,6 +60,26 @@ def meet(decisions: DataFrame, decided_at: str, identity: DataFrame, touches: Da
     )
 
 
+def touches_in_window(transitions: DataFrame, identity: DataFrame, touches: DataFrame) -> DataFrame:
+    """Every distinct touch in the window of each order, for tracing how an order was credited.
+
+    Windows meet touches day by day, so a hot person's touches are spread over the calendar and a
+    window is compared only with those of its own days. The result itself can be far larger than the
+    touch log, as a shared kiosk's touches fall into many windows; attribution does not go through
+    it.
+    """
+    meeting = _meet_orders(transitions, identity, touches)
+    start, end = F.col("prior_order_created_ts"), F.col("window_end")
+    touched_at = F.col("event_occurred_ts")
+    return (
+        meeting.windows.withColumn("day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
+        .join(meeting.touches.withColumn("day", F.to_date(touched_at)), [*VENUE, "day"])
+        .where((touched_at > start) & (touched_at <= end))
+        .select(*ORDER, *TOUCH)
+        .distinct()
+    )
+
+
 def dedupe_daily_touches(
     transitions: DataFrame, identity: DataFrame, touches: DataFrame
 ) -> DataFrame:
@@ -69,12 +89,7 @@ def dedupe_daily_touches(
     spans of their weeks. A span that ends inside a window supplies its own last touch. Only one
     that the window's end cuts through needs an as-of join against the touches themselves.
     """
-    meeting = meet(
-        transitions.select(*ORDER, "prior_order_created_ts", "max_action_timestamp"),
-        "max_action_timestamp",
-        identity,
-        touches.select(*TOUCH),
-    )
+    meeting = _meet_orders(transitions, identity, touches)
     events = materialize(meeting.touches, "touches")
     source_day = ("attribution_source_sk", "event_occurred_date")
     start, end = F.col("prior_order_created_ts"), F.col("window_end")
@@ -109,6 +124,11 @@ def dedupe_daily_touches(
     )
 
 
+def _meet_orders(transitions: DataFrame, identity: DataFrame, touches: DataFrame) -> Meeting:
+    decisions = transitions.select(*ORDER, "prior_order_created_ts", "max_action_timestamp")
+    return meet(decisions, "max_action_timestamp", identity, touches.select(*TOUCH))
+
+
 def _routes(windows: DataFrame, links: DataFrame, touches: DataFrame) -> DataFrame:
     """Per link that has both decisions and touches: its venue, and the span of its windows."""
     per_customer = windows.groupBy("customer_id").agg(

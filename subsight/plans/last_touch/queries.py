@@ -15,14 +15,14 @@ def last_non_direct_by_order(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Rebuild the table that credits each order to its last known non-Direct touch."""
-    return open_marts(spark, data_dir, output).last_non_direct_by_order
+    return open_marts(spark, data_dir, output).table("last_non_direct_by_order")
 
 
 def last_non_direct_by_action(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Rebuild the table that credits each single move to the touch before its own decision."""
-    return open_marts(spark, data_dir, output).last_non_direct_by_action
+    return open_marts(spark, data_dir, output).table("last_non_direct_by_action")
 
 
 def transition_marts_rebuild(
@@ -43,7 +43,7 @@ def dedupe_daily_touches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The touches that led up to each order's decision, the latest per source and day."""
     marts = open_marts(spark, data_dir)
     return windows.dedupe_daily_touches(
-        marts.order_transitions, marts.shop["identity_map"], marts.shop["web_touches"]
+        marts.table("order_transitions"), marts.shop["identity_map"], marts.shop["web_touches"]
     )
 
 
@@ -51,7 +51,7 @@ def last_touch_any_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order credited to its plain last touch, Direct and unknown sources included."""
     marts = open_marts(spark, data_dir)
     return last_touch.last_touch_any_source(
-        marts.order_transitions, marts.shop["identity_map"], marts.shop["web_touches"]
+        marts.table("order_transitions"), marts.shop["identity_map"], marts.shop["web_touches"]
     )
 
 
@@ -80,7 +80,7 @@ def attribution_coverage_funnel(spark: SparkSession, data_dir: str) -> DataFrame
     """For every flagged order, whether it reached a marketing source or where it dropped out."""
     marts = open_marts(spark, data_dir)
     inputs = marts.order_credit_inputs()
-    return touch_reports.attribution_coverage_funnel(marts.order_flags, *inputs)
+    return touch_reports.attribution_coverage_funnel(marts.table("order_flags"), *inputs)
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subsight.operators.orders import flags, portfolio, products, reports, sequence
-from subsight.plans.defaults import open_marts
+from subsight.jobs.transition_marts import ClassifiedShop
+from subsight.operators.orders import portfolio, products, reports, sequence
 from subsight.sources.scratch import materialize
 from subsight.sources.shop import Shop
 
@@ -67,9 +67,8 @@ def portfolio_cross_sell_strict(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cross_sell_definition_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how far the previous-order and the portfolio definition of cross-sell agree."""
-    marts = open_marts(spark, data_dir)
-    by_previous_order = flags.order_flags(marts.shop["shop_orders"], marts.order_baskets)
-    return reports.cross_sell_definition_gap(by_previous_order, _portfolios(marts.shop))
+    shop = Shop.from_folder(spark, data_dir)
+    return reports.cross_sell_definition_gap(ClassifiedShop(shop).flags(), _portfolios(shop))
 
 
 def _portfolios(shop: Shop) -> DataFrame:

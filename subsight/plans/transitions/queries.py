@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subsight.jobs.transition_marts import TransitionMarts
+from subsight.jobs.transition_marts import ClassifiedShop
 from subsight.operators.orders import flags, products, reports, sequence, transitions
 from subsight.operators.orders.flags import FLAGS_SINCE
 from subsight.plans.defaults import open_marts
@@ -24,78 +24,78 @@ def order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order reduced to the classes it has, one-time and on subscription."""
-    return open_marts(spark, data_dir).order_baskets
+    return _classified(spark, data_dir).baskets()
 
 
 def tag_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscription edit, labelled with the class of product it touched."""
-    return open_marts(spark, data_dir).tagged_actions
+    return _classified(spark, data_dir).tagged_actions()
 
 
 def order_flags(
     spark: SparkSession, data_dir: str, *, output: str | None = None, since: date = FLAGS_SINCE
 ) -> DataFrame:
     """Rebuild the table that flags each order as an upsell, downgrade or cross-sell."""
-    return open_marts(spark, data_dir, output, since).order_flags
+    return open_marts(spark, data_dir, output, since).table("order_flags")
 
 
 def placed_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For placed orders, the edit that dates each upsell, downgrade and cross-sell."""
-    marts = open_marts(spark, data_dir)
-    return transitions.placed_transition_times(_flags(marts), marts.tagged_actions)
+    classified = _classified(spark, data_dir)
+    return transitions.placed_transition_times(classified.flags(), classified.tagged_actions())
 
 
 def pending_transition_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct edit of a pending order, with the moves it would make."""
-    return _pending_edits(open_marts(spark, data_dir)).distinct()
+    return _pending_edits(spark, data_dir).distinct()
 
 
 def pending_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsells, downgrades and cross-sells on orders not yet placed, with their times."""
-    return transitions.pending_transition_times(_pending_edits(open_marts(spark, data_dir)))
+    return transitions.pending_transition_times(_pending_edits(spark, data_dir))
 
 
 def order_transitions(
     spark: SparkSession, data_dir: str, *, output: str | None = None, since: date = FLAGS_SINCE
 ) -> DataFrame:
     """Rebuild the table of moves and decision times for placed and pending orders."""
-    return open_marts(spark, data_dir, output, since).order_transitions
+    return open_marts(spark, data_dir, output, since).table("order_transitions")
 
 
 def order_transitions_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transitions dated only by real additions, with pending orders judged by their own prior."""
-    marts = open_marts(spark, data_dir)
-    orders, baskets = marts.shop["shop_orders"], materialize(marts.order_baskets, "baskets")
+    classified = _classified(spark, data_dir)
+    orders, baskets = classified.shop["shop_orders"], materialize(classified.baskets(), "baskets")
     return transitions.order_transitions_strict(
         flags.order_flags(orders, baskets),
-        marts.tagged_actions,
+        classified.tagged_actions(),
         transitions.priors_from_orders(orders, baskets),
     )
 
 
 def unpivot_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per upsell, downgrade and cross-sell, with its decision time."""
-    return transitions.unpivot_transitions(open_marts(spark, data_dir).order_transitions)
+    return transitions.unpivot_transitions(open_marts(spark, data_dir).table("order_transitions"))
 
 
 def basket_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how customers moved between mixes of product classes."""
-    marts = open_marts(spark, data_dir)
-    pairs = flags.basket_pairs(marts.shop["shop_orders"], marts.order_baskets)
+    classified = _classified(spark, data_dir)
+    pairs = flags.basket_pairs(classified.shop["shop_orders"], classified.baskets())
     return reports.basket_migration_matrix(pairs)
 
 
 def monthly_transition_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsell, downgrade and cross-sell rates among repeat orders, by month and region."""
-    marts = open_marts(spark, data_dir)
-    return reports.monthly_transition_rates(_flags(marts), marts.shop["shop_orders"])
+    classified = _classified(spark, data_dir)
+    return reports.monthly_transition_rates(classified.flags(), classified.shop["shop_orders"])
 
 
-def _flags(marts: TransitionMarts) -> DataFrame:
-    """The flags without writing their table, for a query that reads them once."""
-    return flags.order_flags(marts.shop["shop_orders"], marts.order_baskets)
+def _classified(spark: SparkSession, data_dir: str) -> ClassifiedShop:
+    return ClassifiedShop(Shop.from_folder(spark, data_dir))
 
 
-def _pending_edits(marts: TransitionMarts) -> DataFrame:
-    priors = transitions.priors_from_flags(_flags(marts))
-    return transitions.pending_transition_flags(marts.tagged_actions, priors)
+def _pending_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    classified = _classified(spark, data_dir)
+    priors = transitions.priors_from_flags(classified.flags())
+    return transitions.pending_transition_flags(classified.tagged_actions(), priors)

@@ -25,7 +25,8 @@ def _daily_touches(_: Shop, touches: DataFrame, location: str) -> LiveTable:
 
 
 def _credited_touches(shop: Shop, touches: DataFrame, location: str) -> LiveTable:
-    transitions = TransitionMarts(shop, scratch_folder(shop.spark, "marts")).order_transitions
+    marts = TransitionMarts(shop, scratch_folder(shop.spark, "marts"))
+    transitions = marts.table("order_transitions")
     return tables.live_credited_touches(
         touches, transitions, shop["identity_map"], shop["attribution_sources"], location
     )

@@ -77,6 +77,17 @@ def test_plain_last_touch_breaks_ties_by_source_then_person(spark, decision):
     assert values(credited, "attribution_source_sk", "person_id") == [("B", 2)]
 
 
+def test_a_window_excludes_its_start_and_includes_its_end(spark, decision):
+    identity = links(spark, (7, 1), (7, 1))
+    inside = windows.touches_in_window(decision, identity, touches(spark, JOURNEY * 2))
+    assert values(inside, *CREDIT) == [
+        ("2024-01-03 09:00", "Email"),
+        ("2024-01-03 17:00", "Email"),
+        ("2024-01-08", "Unknown"),
+        ("2024-01-10 12:00", "Direct"),
+    ]
+
+
 def test_daily_touches_keep_the_latest_inside_the_window(spark, decision):
     journey = [*JOURNEY, ("01-10 11:00", "Social"), ("01-10 13:00", "Social")]
     daily = windows.dedupe_daily_touches(decision, links(spark, (7, 1)), touches(spark, journey))
