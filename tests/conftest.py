@@ -10,7 +10,10 @@ from subsight.sources.shop import Shop
 from tests.awkward_shop import write_awkward_shop
 
 # Short jobs finish before the optimizing compiler would pay off.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC"
+    " -Xms2g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+)
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +24,9 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
+            # In one JVM these let sessions, planning and tasks share compiled code.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.useIdInClassName": "false",
             "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
