@@ -13,6 +13,9 @@ from subsight.operators.orders.sequence import PRIOR_ORDER, of_prior_order, orde
 # The first day for which product moves are reported.
 FLAGS_SINCE = date(2024, 8, 1)
 
+IN_CURRENT_BASKET = "current_{product}_{mode}"
+IN_PRIOR_BASKET = "prior_{product}_{mode}"
+
 
 def basket_pairs(orders: DataFrame, baskets: DataFrame) -> DataFrame:
     """Each sequenced order with its ``current_`` and ``prior_`` basket, null where absent."""
@@ -31,7 +34,7 @@ def basket_pairs(orders: DataFrame, baskets: DataFrame) -> DataFrame:
 def flag_moves(pairs: DataFrame, moves: Sequence[Move] = BASKET_MOVES) -> DataFrame:
     """Add a flag per move to basket pairs. An absent basket gives false, never null."""
     return pairs.withColumns(
-        {move.flag: move.happens(move.bought("current"), move.in_mode("prior")) for move in moves}
+        {move.flag: move.made_by_order(IN_CURRENT_BASKET, IN_PRIOR_BASKET) for move in moves}
     )
 
 

@@ -43,7 +43,7 @@ def customer_portfolios(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
     return holdings.withColumns(
         {
-            move.flag: move.happens(move.bought("has"), lambda family: F.col(f"held_{family}"))
+            move.flag: move.made_by_order(has="has_{product}_{mode}", had="held_{product}")
             for move in PORTFOLIO_MOVES
         }
     )
@@ -160,10 +160,7 @@ def pending_cross_sell_flags(as_of: DataFrame) -> DataFrame:
     return as_of.where(any_of(F.col(verb) == ADDED for verb in _VERBS)).select(
         *PENDING_ORDER,
         "action_created_ts",
-        *[
-            move.happens(move.added(), lambda family: F.col(f"holds_{family}")).alias(move.flag)
-            for move in PORTFOLIO_MOVES
-        ],
+        *[move.made_by_edit(had="holds_{product}").alias(move.flag) for move in PORTFOLIO_MOVES],
     )
 
 
@@ -187,11 +184,8 @@ def cross_sell_alerts(tagged: DataFrame, debuts: DataFrame) -> DataFrame:
 
     Every edit is judged on its own against ``family_debuts``, so ``tagged`` may be a stream.
     """
-
-    def held(family: str) -> Column:
-        return is_true(F.col(f"first_{family}_ts") < F.col("action_created_ts"))
-
-    raised = [F.when(move.happens(move.added(), held), move.name) for move in PORTFOLIO_MOVES]
+    held = "(first_{product}_ts < action_created_ts) IS TRUE"
+    raised = [F.when(move.made_by_edit(held), move.name) for move in PORTFOLIO_MOVES]
     return (
         tagged.where(F.col("is_order_pending") & any_of(move.added() for move in PORTFOLIO_MOVES))
         .join(debuts, "customer_id")

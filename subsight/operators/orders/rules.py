@@ -2,17 +2,16 @@
 
 Every rule has the same shape: within one purchase mode, the customer gains a *target* product that
 they did not have while having a *source* product. The operators differ only in where they look for
-what was gained and what was had.
+what was gained and what was had. They say so with a *holding*: a SQL condition in which
+``{product}`` and ``{mode}`` are filled in, such as ``prior_{product}_{mode}``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from subsight.functions.logic import any_of, is_true
-
 # The verb of a subscription edit that puts a product into an order.
 ADDED = "added"
 
@@ -53,27 +52,33 @@ class Move:
         """The column that says when the customer decided on it."""
         return f"{self.name}_ts"
 
-    def happens(self, gained: Column, had: Callable[[str], Column]) -> Column:
-        """Whether a target was ``gained`` by a customer who ``had`` a source but no target."""
-        return is_true(gained & any_of(map(had, self.sources)) & ~any_of(map(had, self.targets)))
+    def made_by_order(self, has: str, had: str) -> Column:
+        """Whether an order ``has`` a target, for a customer who ``had`` a source but no target."""
+        return self._made(self._any(self.targets, has), had)
+
+    def made_by_edit(self, had: str) -> Column:
+        """Whether an edit adds a target, for a customer who ``had`` a source but no target."""
+        return self._made(self._adds_target("IS TRUE"), had)
+
+    def added(self) -> Column:
+        """Whether a tagged edit adds a target in the move's mode."""
+        return F.expr(self._adds_target("IS TRUE"))
 
-    def in_mode(self, prefix: str) -> Callable[[str], Column]:
-        """Looks a product up in the columns ``<prefix>_<product>_<mode>``."""
-        return lambda product: F.col(f"{prefix}_{product}_{self.mode.name}")
+    def maybe_added(self) -> Column:
+        """Like ``added``, but a null mode passes, as does the null verb of an unrelated edit."""
+        return F.expr(self._adds_target("IS NOT FALSE"))
 
-    def bought(self, prefix: str) -> Column:
-        """Whether the order in the ``prefix`` columns has a target in the move's mode."""
-        return any_of(map(self.in_mode(prefix), self.targets))
+    def _made(self, gained: str, had: str) -> Column:
+        had_source, had_target = self._any(self.sources, had), self._any(self.targets, had)
+        return F.expr(f"({gained} AND {had_source} AND NOT {had_target}) IS TRUE")
 
-    def added(self, unknown: bool = False) -> Column:
-        """Whether a tagged edit adds a target in the move's mode.
+    def _adds_target(self, test: str) -> str:
+        verb_is_added = self._any(self.targets, f"{{product}}_action = '{ADDED}'")
+        return f"(order_type = '{self.mode.on_actions}' AND {verb_is_added}) {test}"
 
-        ``unknown`` is how a null mode counts, and a null verb, which is what an edit of some other
-        product has.
-        """
-        verbs = (F.col(f"{product}_action") == ADDED for product in self.targets)
-        in_mode = F.coalesce(F.col("order_type") == self.mode.on_actions, F.lit(unknown))
-        return in_mode & any_of(F.coalesce(verb, F.lit(unknown)) for verb in verbs)
+    def _any(self, products: Sequence[str], holding: str) -> str:
+        conditions = (holding.format(product=name, mode=self.mode.name) for name in products)
+        return f"({' OR '.join(conditions)})"
 
 
 def in_every_mode(kind: str, targets: Sequence[str], sources: Sequence[str]) -> tuple[Move, ...]:

@@ -10,6 +10,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subsight.operators.orders.flags import IN_PRIOR_BASKET
 from subsight.operators.orders.rules import BASKET_MOVES, Move
 from subsight.operators.orders.sequence import ORDER_AND_PRIOR, PRIOR_ORDER
 
@@ -26,16 +27,17 @@ def placed_transition_times(
     even an edit of an unrelated product does. With ``strict``, only adding the target in the move's
     mode qualifies. An edit without a time counts as made when the order was placed.
     """
-    edited_at = F.col("action_created_ts")
+    edited_at, ordered_at = F.col("action_created_ts"), F.col("order_created_ts")
+    has_no_time = edited_at.isNull()
     evidence, times = [], []
     for move in moves:
-        qualifies = move.added(unknown=not strict)
+        qualifies = move.added() if strict else move.maybe_added()
         untimed = f"{move.name}_untimed"
         evidence += [
             F.max(F.when(qualifies, edited_at)).alias(move.time),
-            F.bool_or(qualifies & edited_at.isNull()).alias(untimed),
+            F.bool_or(qualifies & has_no_time).alias(untimed),
         ]
-        latest = F.greatest(move.time, F.when(F.col(untimed), F.col("order_created_ts")))
+        latest = F.greatest(move.time, F.when(F.col(untimed), ordered_at))
         times.append(F.when(F.col(move.flag), latest).alias(move.time))
     edits_per_order = (
         tagged.where(~F.col("is_order_pending") & F.col("order_id_adjusted").isNotNull())
@@ -77,7 +79,7 @@ def pending_transition_flags(
         prior_id.alias("prior_order_id"),
         "prior_order_created_ts",
         "action_created_ts",
-        *[move.happens(move.added(), move.in_mode("prior")).alias(move.flag) for move in moves],
+        *[move.made_by_edit(IN_PRIOR_BASKET).alias(move.flag) for move in moves],
     )
 
 
