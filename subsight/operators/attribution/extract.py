@@ -19,9 +19,11 @@ PATH_ROW = (*DAILY_GROUP, "key_path", "channel_path")
 
 
 def attributed_paths(order_paths: DataFrame) -> DataFrame:
-    """The path rows of the attributed order types. One that was loaded again is an exact repeat."""
-    return order_paths.where(F.col("mta_order_type").isin(*ORDER_TYPES)).select(
-        "order_id", "mta_order_type", *_both_paths()
+    """Each order's paths of the attributed types, once, however often they were loaded."""
+    return (
+        order_paths.where(F.col("mta_order_type").isin(*ORDER_TYPES))
+        .select("order_id", "mta_order_type", *_both_paths())
+        .dropDuplicates()
     )
 
 
@@ -40,7 +42,6 @@ def converting_paths(orders: DataFrame, order_paths: DataFrame) -> DataFrame:
     return (
         attributed_paths(order_paths)
         .join(attributed, "order_id")
-        .dropDuplicates()
         .groupBy(*PATH_ROW)
         .agg(F.count("*").alias("converted"))
     )
@@ -50,6 +51,8 @@ def person_regions(touches: DataFrame, orders: DataFrame) -> DataFrame:
     """The customers and regions of the orders that each person has checked out."""
     return (
         touches.where(F.col("order_id").isNotNull())
+        .select("person_id", "order_id")
+        .distinct()
         .join(orders, "order_id", "left")
         .select("person_id", "customer_id", F.col("unified_region").alias("region"))
         .distinct()
@@ -62,10 +65,11 @@ def non_converting_paths(open_paths: DataFrame, regions: DataFrame) -> DataFrame
     return (
         open_paths.where(all_present("person_id", "last_touch_date"))
         .select("person_id", F.col("last_touch_date").alias("order_date"), *_both_paths())
+        .distinct()
         .join(located, "person_id")
         .withColumn("mta_order_type", F.lit(WINBACK))
         .groupBy(*PATH_ROW)
-        .agg(F.count_distinct("person_id").alias("non_converted"))
+        .agg(F.count("*").alias("non_converted"))
     )
 
 

@@ -56,7 +56,7 @@ def reconciliation_gap_causes(
     none.
     """
     order_and_type = ["order_id", "mta_order_type"]
-    path_counts = attributed_paths(order_paths).distinct().groupBy(*order_and_type).count()
+    path_counts = attributed_paths(order_paths).groupBy(*order_and_type).count()
     has_path, is_tagged = F.col("count").isNotNull(), is_true("is_tagged")
     credited_in, counted_in = month_of("order_created_date"), month_of("order_created_ts")
 

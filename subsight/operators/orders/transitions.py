@@ -66,12 +66,13 @@ def pending_transition_flags(
     keep_unknown_prior: bool = False,
     moves: Sequence[Move] = BASKET_MOVES,
 ) -> DataFrame:
-    """Flag each edit of a pending order against the basket of the order it was scheduled after.
+    """Flag each distinct pending edit against the basket of the order it was scheduled after.
 
     If ``priors`` lacks that order, no flag is raised, and its id is null unless
     ``keep_unknown_prior``.
     """
-    edits = tagged.where("is_order_pending").withColumnRenamed("prior_order_id", "scheduled_after")
+    pending = tagged.where("is_order_pending").distinct()
+    edits = pending.withColumnRenamed("prior_order_id", "scheduled_after")
     prior_id = F.col("scheduled_after" if keep_unknown_prior else "prior_order_id")
     return edits.join(priors, F.col("scheduled_after") == F.col("prior_order_id"), "left").select(
         "customer_id",

@@ -14,7 +14,11 @@ from subsight.sources.tables import Combine, PartitionedTable
 def read_arrivals(
     spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the schema of ``table``."""
+    """The Parquet files that land in ``folder``, as a stream with the schema of ``table``.
+
+    Spark does not split a hot key in a stateful query, so ``files_per_batch`` is what bounds the
+    rows that one task can receive.
+    """
     reader = spark.readStream.schema(schema_ddl(table))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
