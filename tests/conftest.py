@@ -9,12 +9,6 @@ from subsight.session import get_session
 from subsight.sources.shop import Shop
 from tests.awkward_shop import write_awkward_shop
 
-# Short jobs finish before the optimizing compiler would pay off.
-JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC"
-    " -Xms2g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
-)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,7 +16,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # In one JVM these let sessions, planning and tasks share compiled code.
             "spark.sql.artifact.isolation.enabled": "false",
