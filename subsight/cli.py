@@ -20,7 +20,7 @@ from subsight.session import get_session
 from subsight.sources.shop import Shop
 from subsight.sources.tables import rebuild_table
 from subsight.streaming.feeds import FEEDS
-from subsight.streaming.live_table import read_arrivals
+from subsight.streaming.live_table import FILES_PER_BATCH, read_arrivals
 
 _OPTION_TYPES = {date: date.fromisoformat, int: int, str: str}
 
@@ -56,7 +56,7 @@ def _attribute(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Bring a live table up to date with the files that have arrived."""
     shop, feed = _shop(options), FEEDS[options.table]
-    arrivals = read_arrivals(shop.spark, feed.source, options.arrivals)
+    arrivals = read_arrivals(shop.spark, feed.source, options.arrivals, options.files_per_batch)
     table = feed.connect(shop, arrivals, f"{options.output}/{options.table}")
     if options.follow:
         table.follow(options.follow).awaitTermination()
@@ -115,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = job("stream", _stream)
     stream.add_argument("table", choices=FEEDS)
     stream.add_argument("--arrivals", required=True, help="folder in which Parquet files land")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--follow", metavar="INTERVAL", help='keep running, e.g. "1 minute"')
 
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)

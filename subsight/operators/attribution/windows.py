@@ -51,6 +51,7 @@ def meet(decisions: DataFrame, decided_at: str, identity: DataFrame, touches: Da
     person_venues = routes.groupBy("person_id", *VENUE).agg(
         F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end")
     )
+    # Both joins are plain shuffles, in which adaptive execution splits a hot customer or person.
     return Meeting(
         windows=windows.join(customer_venues, "customer_id"),
         touches=touches.join(person_venues, "person_id")

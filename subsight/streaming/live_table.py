@@ -10,9 +10,11 @@ from subsight.sources.schemas import schema_ddl
 from subsight.sources.scratch import materialize, scratch_scope
 from subsight.sources.tables import Combine, PartitionedTable
 
+FILES_PER_BATCH = 100
+
 
 def read_arrivals(
-    spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000
+    spark: SparkSession, table: str, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the schema of ``table``.
 

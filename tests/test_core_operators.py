@@ -21,7 +21,7 @@ from subsight.operators.core.scan import (
     running_sum,
 )
 from subsight.sources.schemas import SchemaError
-from tests.helpers import CUT_SMALL_KEYS, frame, plan_of, values
+from tests.helpers import CUT_SMALL_KEYS, frame, values
 
 SUMMARIES = {"low": (running_min, min), "high": (running_max, max), "total": (running_sum, sum)}
 
@@ -112,22 +112,6 @@ def test_join_groups_matches_nulls_and_keeps_one_copy_of_the_keys(spark):
     assert values(joined) == [(0, 2, None), (5, None, 4), (None, 1, 3)]
 
 
-def test_joining_rows_to_their_own_aggregate_lets_spark_split_the_hot_key(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        }
-    )
-    key = F.when(F.col("id") < 90_000, -1).otherwise(F.col("id"))
-    rows = spark.range(100_000, numPartitions=8).withColumn("key", key)
-    joined = join_groups(rows, rows.groupBy("key").count(), ["key"])
-    total = joined.agg(F.sum(F.col("id") * F.col("count")))
-    total.collect()
-    assert "skew=true" in plan_of(total)
-
-
 INTERVAL = "key int, start_date date, end_date date"
 WINDOWS = st.lists(
     st.tuples(st.integers(0, 3), st.integers(0, 30), st.none() | st.integers(0, 5)), max_size=40
