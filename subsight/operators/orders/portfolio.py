@@ -1,7 +1,7 @@
 """Cross-sells judged against everything a customer has bought so far, in either mode.
 
-``tagged`` always means subscription edits tagged by family. By default the rules are those of the
-published report; ``strict=True`` switches to the corrected ones described at each step.
+``tagged`` always means subscription edits tagged by family. ``strict=True`` switches to the
+stricter rules described at each step.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,7 @@ from subsight.operators.orders.transitions import (
     pending_transition_times,
 )
 
-# The published report dates this one pending move by its first edit, and the others by their last.
+# This one pending move is dated by its first edit, and the others by their last.
 DATED_BY_FIRST_EDIT = ("b_crossell_otp",)
 
 _VERBS = tuple(f"{family}_action" for family in FAMILIES)

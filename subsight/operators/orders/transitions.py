@@ -1,8 +1,7 @@
 """When customers decided on each upsell, downgrade and cross-sell, told by their edits.
 
-By default the rules are those of the published tables, which are generous about what dates a move.
-The strict alternatives are ``strict=True`` for placed orders and ``priors_from_orders`` for pending
-ones.
+The default rules are generous about what dates a move. The strict alternatives are ``strict=True``
+for placed orders and ``priors_from_orders`` for pending ones.
 """
 
 from collections.abc import Collection, Sequence

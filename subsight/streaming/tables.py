@@ -90,8 +90,7 @@ def live_islands(history: DataFrame, location: str, buckets: int = 16) -> LiveTa
     """Each customer's islands. A late window can extend, precede or join the stored ones.
 
     The table is its own state: the islands of the customers in a batch are merged again with the
-    new windows, and replace them. A batch rewrites those of the ``buckets`` that its customers are
-    in.
+    new windows, and replace them. A batch rewrites only the ``buckets`` of its customers.
     """
 
     def merge_again(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from subsight.sources.schemas import SCHEMAS
 from subsight.sources.tables import PartitionedTable
 from subsight.streaming.feeds import FEEDS
 from subsight.streaming.live_table import read_arrivals
+from subsight.streaming.tables import live_daily_touches
 from tests.helpers import arrow_table, assert_same_rows, expected, values
 
 
@@ -67,6 +68,29 @@ def test_a_failure_inside_a_merge_doubles_no_count(shop, awkward_dir, tmp_path,
     assert_same_rows(landing.open().catch_up().toArrow(), expected(awkward_dir, "daily_touches"))
 
 
+def test_a_late_touch_rewrites_only_its_own_day_and_keeps_the_newer_time(shop, tmp_path):
+    def touches(*times):
+        rows = [
+            {"person_id": 1, "event_occurred_ts": time, "event_occurred_date": time[:10]}
+            for time in times
+        ]
+        return arrow_table(SCHEMAS["web_touches"], rows)
+
+    landing = Landing(shop, "daily_touches", tmp_path)
+    stream = read_arrivals(shop.spark, "web_touches", f"{tmp_path}/arrivals")
+    by_day = live_daily_touches(stream, f"{tmp_path}/table", grain="day")
+    landing.deliver(touches("2024-01-01 12:00", "2024-01-02 12:00"))
+    by_day.catch_up()
+    other_day = set((tmp_path / "table/data/event_day=2024-01-02").iterdir())
+
+    landing.deliver(touches("2024-01-01 08:00"))
+    assert values(by_day.catch_up(), "event_occurred_ts", "delivered_rows") == [
+        ("2024-01-01 12:00", 2),
+        ("2024-01-02 12:00", 1),
+    ]
+    assert all(path.exists() for path in other_day)
+
+
 def test_a_late_window_joins_two_islands_and_renumbers_the_next(shop, tmp_path):
     def windows(*spans):
         rows = [
