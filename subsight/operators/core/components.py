@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subsight.operators.core.joins import join_groups
-from subsight.sources.scratch import materialize
+from subsight.sources.scratch import materialize, supersede
 
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -23,7 +23,8 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
         "links",
     )
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        links = supersede(links, _large_star(links), "links")
+        links = supersede(links, _small_star(links), "links")
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

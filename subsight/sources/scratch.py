@@ -1,23 +1,30 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder.
 
 Each application makes one uniquely named folder under ``spark.checkpoint.dir`` and removes that
-folder, and nothing else, when it ends.
+folder, and nothing else, when it ends. Tables that are no longer needed can be freed earlier.
 """
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subsight.session import overridden
 from subsight.sources.files import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, the shuffle files that led to it are of no further use.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[str, str] = {}
-_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+_locations: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_open_scopes: ContextVar[tuple[set[str], ...]] = ContextVar("open_scopes", default=())
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -34,25 +41,53 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     """
     spark = reader or rows.sparkSession
     location = scratch_folder(spark, label)
-    scoped = _scoped_tables.get()
-    if scoped is not None:
-        scoped.append(location)
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    for innermost in _open_scopes.get()[-1:]:
+        innermost.add(location)
+    with overridden(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(location)
+    table = spark.read.schema(rows.schema).parquet(location)
+    _locations[table] = location
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned. They cannot be read afterwards."""
+    for table in tables:
+        _remove(table.sparkSession, _locations.pop(table))
+
+
+def supersede(table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """Materialize ``rows``, then free the scratch table that they were computed from."""
+    successor = materialize(rows, label)
+    release(table)
+    return successor
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the tables materialized inside the block when it ends, for long-lived applications."""
-    made: list[str] = []
-    token = _scoped_tables.set(made)
+    """Free the tables materialized inside the block when it ends, except those given to ``keep``."""
+    made: set[str] = set()
+    token = _open_scopes.set((*_open_scopes.get(), made))
     try:
         yield
     finally:
-        _scoped_tables.reset(token)
+        _open_scopes.reset(token)
         for location in made:
-            file_system, path = resolve(spark, location)
-            file_system.delete(path, True)
+            _remove(spark, location)
+
+
+def keep(table: DataFrame) -> DataFrame:
+    """Let a table outlive the scope that made it. An enclosing scope takes it over."""
+    *outer, innermost = _open_scopes.get()
+    innermost.remove(_locations[table])
+    for enclosing in outer[-1:]:
+        enclosing.add(_locations[table])
+    return table
+
+
+def _remove(spark: SparkSession, location: str) -> None:
+    file_system, path = resolve(spark, location)
+    file_system.delete(path, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -62,8 +97,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return shared
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="subsight-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def _application_folder(spark: SparkSession) -> str:
