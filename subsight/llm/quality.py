@@ -25,10 +25,19 @@ _COUNTED_BYTES = {
     "n_symbols": b"#*$%&|<>",
     "n_upper": string.ascii_uppercase.encode(),
     "n_punctuation": string.punctuation.encode(),
-    "n_digits": string.digits.encode(),
 }
-STATISTICS = ("n_words", *_COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_words")
-
+STATISTICS = ("n_words", *_COUNTED_BYTES, "n_dup_lines", "n_repeat_words")
+
+# What the forest sees. These are ratios, so that a document is not odd merely for its length.
+_FEATURES = (
+    ("word_chars", "n_words"),
+    ("n_repeat_words", "n_words"),
+    ("n_symbols", "n_words"),
+    ("n_punctuation", "n_words"),
+    ("n_symbols", "word_chars"),
+    ("n_punctuation", "word_chars"),
+    ("n_upper", "word_chars"),
+)
 _REPEAT_WINDOW = 3
 # Thresholds are tried in steps of one over this.
 _THRESHOLD_STEPS = 10_000
@@ -97,9 +106,9 @@ def drop_junk(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityR
 def rule_statistics(text: Column | str) -> Column:
     """The struct ``statistics`` of a text.
 
-    ``word_chars`` counts the code points in words. ``n_lines`` counts lines with a word, and
-    ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words`` counts the words inside any run
-    of three that the text has twice or more.
+    ``word_chars`` counts the code points in words. ``n_dup_lines`` counts the lines with a word that
+    equal an earlier line. ``n_repeat_words`` counts the words inside any run of three that the text
+    has twice or more.
     """
 
     @F.arrow_udf(", ".join(f"{name} long" for name in STATISTICS))
@@ -162,21 +171,8 @@ def _score(forest: IsolationForest) -> Column:
 
 
 def _features(statistics: pa.StructArray) -> np.ndarray:
-    """The statistics as ratios, so that a document is not odd merely for its length."""
     count = {name: statistics.field(name).to_numpy() for name in STATISTICS}
-    words, characters, lines = (count[n].clip(min=1) for n in ("n_words", "word_chars", "n_lines"))
-    letters = count["word_chars"] - count["n_punctuation"] - count["n_digits"]
-    return np.column_stack(
-        [
-            count["word_chars"] / words,
-            count["n_symbols"] / words,
-            count["n_punctuation"] / words,
-            letters / characters,
-            count["n_upper"] / characters,
-            count["n_dup_lines"] / lines,
-            count["n_repeat_words"] / words,
-        ]
-    )
+    return np.column_stack([count[part] / count[whole].clip(min=1) for part, whole in _FEATURES])
 
 
 def _count(texts: list[bytes]) -> np.ndarray:
@@ -189,7 +185,6 @@ def _count(texts: list[bytes]) -> np.ndarray:
         [
             words.counts,
             *characters,
-            [len(own) for own in lines],
             [len(own) - len(set(own)) for own in lines],
             words.sum_per_text(_in_repeated_window(words)),
         ]

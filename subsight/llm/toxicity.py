@@ -34,7 +34,7 @@ class ToxicitySettings:
     The model is fitted on at most ``max_examples`` labelled documents, chosen by a seeded hash of
     their ids, and on at most ``max_markers`` terms. A marker is in two toxic examples or more, is
     ``min_lift`` times as frequent among them as among the others, and passes a chi-squared test;
-    the default is p < 0.001.
+    the default is p < 0.0001.
     """
 
     neighbors: int = 48
@@ -42,7 +42,7 @@ class ToxicitySettings:
     max_examples: int = 20_000
     max_markers: int = 4096
     min_lift: float = 4.0
-    min_chi_squared: float = 10.83
+    min_chi_squared: float = 15.14
     seed: int = 0
 
     def is_marker(self, toxic, clean, all_toxic: int, all_clean: int):

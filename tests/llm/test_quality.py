@@ -42,7 +42,7 @@ def test_held_out_junk_goes_and_clean_documents_stay(spark, data_root):
     verdicts = judge_quality(docs, labels.where("doc_id % 2 = 0")).where("NOT base_failed")
     held_out = verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(held_out.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
-    assert kept[1] >= 0.98
+    assert kept[1] >= 0.99
     assert kept[0] <= 0.05
 
 
