@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subsight.functions.dates import midnight
+from subsight.functions.dates import midnight, months_from
 from subsight.functions.logic import is_true
 from subsight.models.features import (
     EDIT_SIGNALS,
@@ -26,21 +26,22 @@ _ADDED_B = "added_b"
 
 
 def score_cross_sell(
-    orders: DataFrame, lines: DataFrame, actions: DataFrame, cut: date, training_quarters: int = 3
+    orders: DataFrame, lines: DataFrame, actions: DataFrame, cut: date
 ) -> DataFrame:
     """Score the customers who hold only A on ``cut``, which must be the first day of a month.
 
-    The model learns from the same question asked at the start of each of the preceding quarters,
-    all of whose answers are known by the cut. ``bought_b`` is returned for judging the scores.
+    The model learns from the same question asked at the start of every earlier quarter, all
+    of whose answers are known by the cut. ``bought_b`` is returned for judging the scores.
     """
     if cut.day != 1:
         raise ValueError(f"the cut must be the first day of a month, not {cut}")
     month, first_a, first_b = F.col("month"), F.to_date("first_a_ts"), F.to_date("first_b_ts")
-    quarters_back = range(training_quarters + 1)
-    asked_on = [F.add_months(F.lit(cut), -_HORIZON_MONTHS * back) for back in quarters_back]
+    months_back = F.sequence(F.lit(0), months_from(first_a, F.lit(cut)), F.lit(_HORIZON_MONTHS))
     cases = (
         family_debuts(orders, lines)
-        .withColumn("month", F.explode(F.array(*asked_on)))
+        .where(first_a < cut)
+        .withColumn("months_back", F.explode(months_back))
+        .withColumn("month", F.add_months(F.lit(cut), -F.col("months_back")))
         .where((first_a < month) & ~is_true(first_b < month))
         .select(
             "customer_id",

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,27 +12,25 @@ from subsight.models.logistic import fit_logistic
 from subsight.operators.attribution.extract import WINBACK
 from subsight.sources.scratch import materialize
 
-# Channels are hashed, so the model has a fixed size and an unseen channel simply has no weight.
-_HASH_BUCKETS = 2**14
-
 
 def score_paths(model_paths: DataFrame, cut: date) -> DataFrame:
     """Train on the winback journeys before ``cut``, and score every distinct later path.
 
     Journeys without a region are left out: only conversions can lack one, so they would bias the
-    model. The later paths come with their own counts, for judging the scores.
+    model. Every channel of the training paths has a weight of its own, and any other has none. The
+    later paths come with their own counts, for judging the scores.
     """
     counts = (
         model_paths.where((F.col("mta_order_type") == WINBACK) & F.col("region").isNotNull())
         .groupBy("model_path", (F.col("order_date") >= cut).alias("is_held_out"))
         .agg(*sums("converted", "non_converted"))
     )
-    hasher = HashingTF(
-        inputCol="touches", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True
-    )
-    described = hasher.transform(
-        materialize(counts, "path-cases").withColumn("touches", touches_of(F.col("model_path")))
-    )
+    cases = materialize(counts, "path-cases").withColumn("touches", touches_of(F.col("model_path")))
+    channels = cases.where(~F.col("is_held_out")).select(F.explode("touches")).distinct()
+    # The vocabulary is as long as the model's list of weights. Spark refuses an empty one.
+    vocabulary = sorted(channel for (channel,) in channels.collect()) or [""]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "touches", "features", binary=True)
+    described = encoder.transform(cases)
     model = fit_logistic(
         described.where(~F.col("is_held_out")), F.col("converted"), F.col("non_converted")
     )

@@ -130,6 +130,20 @@ def test_path_scores_cover_unseen_channels_and_ignore_held_out_outcomes(spark):
     assert scores(0, 50) == chance
 
 
+def test_no_two_channels_share_a_weight(spark):
+    good, bad = "Paid Social | salt meadow", "Podcast | quiet harbor"
+    unseen = [f"unseen {number}" for number in range(30_000)]
+    rows = [("2025-01-01", good, 90, 10), ("2025-01-01", bad, 10, 90)]
+    rows += [("2025-05-01", path, 1, 1) for path in (good, bad, *unseen)]
+    columns = "order_date date, model_path string, converted int, non_converted int"
+    paths = frame(spark, columns, rows)
+    winbacks = paths.selectExpr("*", "'NA' as region", "'winback' as mta_order_type")
+    scored_paths = score_paths(winbacks, date(2025, 4, 1))
+    chance = dict(values(scored_paths, "model_path", "conversion_probability"))
+    (neutral,) = {chance[name] for name in unseen}
+    assert chance[bad] < neutral < chance[good]
+
+
 def test_with_only_one_outcome_the_model_is_the_smoothed_base_rate(spark):
     cases = spark.range(8).select(
         array_to_vector(F.array("id")).alias("features"), F.lit(False).alias("outcome")
