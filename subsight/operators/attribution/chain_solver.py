@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from subsight.operators.attribution import chain_math
 from subsight.operators.attribution.chain_math import CONVERSION, FIRST_CHANNEL, START, VISIT_FIELDS
 from subsight.operators.core.joins import join_groups
-from subsight.sources.scratch import materialize
+from subsight.sources.scratch import keep, materialize, scratch_scope, supersede
 
 STATES_SETTING = "spark.subsight.statesPerTask"
 DEFAULT_STATES_PER_TASK = 1024
@@ -73,10 +73,11 @@ def _solve_in_tiles(
         .withColumn("state", F.row_number().over(in_name_order) - 1 + FIRST_CHANNEL),
         "states",
     )
-    tiles = _cut_into_tiles(edges, states, wide, by, size)
+    tiles = materialize(_cut_into_tiles(edges, states, wide, by, size), "tiles")
     for pivot in range(most_tiles):
-        tiles = _eliminate(materialize(tiles, "tiles"), by, pivot)
-    return _read_visits(materialize(tiles, "tiles"), states, by, size)
+        with scratch_scope(edges.sparkSession):
+            tiles = keep(supersede(tiles, _eliminate(tiles, by, pivot), "tiles"))
+    return _read_visits(tiles, states, by, size)
 
 
 def _cut_into_tiles(
@@ -138,7 +139,8 @@ def _read_visits(inverse: DataFrame, states: DataFrame, by: Sequence[str], size:
 
     # The start's row is filed under the state that it leads to, every other row under its own.
     at_start = origin == START
-    per_state = materialize(
+    per_state = supersede(
+        inverse,
         cells.groupBy(*by, F.when(at_start, target).otherwise(origin).alias("state")).agg(
             visits_where(at_start).alias("from_start"),
             visits_where(origin == target).alias("from_itself"),

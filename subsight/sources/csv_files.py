@@ -9,6 +9,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from subsight.sources.files import replacing
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -21,7 +23,8 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, location: str) -> None:
     """Replace the export at ``location``, a folder of CSV parts that each have a header."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(location)
+    with replacing(rows.sparkSession, location) as draft:
+        rows.write.options(**_DIALECT).csv(draft)
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:

@@ -1,8 +1,18 @@
-"""Small notes kept beside tables, on any file system that Spark can reach."""
+"""Folders and the small notes kept beside tables, on any file system that Spark can reach.
+
+Nothing that was published is ever deleted here. A folder that is replaced moves to a ``_replaced``
+folder, from where its owner can restore it or let it expire.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+REPLACED = "_replaced"
+
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves a location, and the location as a Hadoop path."""
@@ -30,3 +40,44 @@ def write_note(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder at the location."""
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path)
+
+
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The names of the folders in a folder; none if it does not exist."""
+    file_system, path = resolve(spark, location)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def swap_in(spark: SparkSession, finished: str, location: str, archive: str) -> None:
+    """Move a finished folder to ``location``, after moving any that is there into ``archive``."""
+    if exists(spark, location):
+        _move(spark, location, f"{archive}/{uuid4().hex}")
+    _move(spark, finished, location)
+
+
+@contextmanager
+def replacing(spark: SparkSession, location: str) -> Iterator[str]:
+    """Gives a new folder to write to, which replaces ``location`` if the block succeeds."""
+    file_system, path = resolve(spark, location)
+    parent, name = file_system.makeQualified(path).getParent().toString(), path.getName()
+    draft = f"{parent}/_draft-{name}-{uuid4().hex}"
+    try:
+        yield draft
+    except BaseException:
+        file_system.delete(resolve(spark, draft)[1], True)
+        raise
+    swap_in(spark, draft, location, f"{parent}/{REPLACED}/{name}")
+
+
+def _move(spark: SparkSession, origin: str, destination: str) -> None:
+    file_system, target = resolve(spark, destination)
+    file_system.mkdirs(file_system.makeQualified(target).getParent())
+    if not file_system.rename(resolve(spark, origin)[1], target):
+        raise OSError(f"{origin} could not be moved to {destination}")

@@ -32,17 +32,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, reader: SparkSession | None = None, scoped: bool = True
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that back, in their session by default.
 
     The result survives the loss of any executor, its readers prune columns and push filters, and
     Spark sees its true size: a join broadcasts it only if it is under the broadcast threshold, and
-    shuffles it otherwise.
+    shuffles it otherwise. A table that is not ``scoped`` outlives any ``scratch_scope``.
     """
     spark = reader or rows.sparkSession
     location = scratch_folder(spark, label)
-    for innermost in _open_scopes.get()[-1:]:
-        innermost.add(location)
+    if scoped and (scopes := _open_scopes.get()):
+        scopes[-1].add(location)
     with overridden(rows.sparkSession, _DROP_SHUFFLE_FILES):
         rows.write.parquet(location)
     table = spark.read.schema(rows.schema).parquet(location)
@@ -65,7 +67,7 @@ def supersede(table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the tables materialized inside the block when it ends, except those given to ``keep``."""
+    """Free the tables materialized in the block when it ends, except those given to ``keep``."""
     made: set[str] = set()
     token = _open_scopes.set((*_open_scopes.get(), made))
     try:
@@ -80,8 +82,8 @@ def keep(table: DataFrame) -> DataFrame:
     """Let a table outlive the scope that made it. An enclosing scope takes it over."""
     *outer, innermost = _open_scopes.get()
     innermost.remove(_locations[table])
-    for enclosing in outer[-1:]:
-        enclosing.add(_locations[table])
+    if outer:
+        outer[-1].add(_locations[table])
     return table
 
 

@@ -7,29 +7,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from subsight.sources.files import read_note, write_note
+from subsight.sources.files import REPLACED, read_note, replacing, subfolders, swap_in, write_note
 from subsight.sources.schemas import SchemaError
 
 # Given a table's stored rows and a batch, returns the rows to store instead.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_STAGED = "staged"
-_APPLIED = "applied"
-
 
 def rebuild_table(rows: DataFrame, location: str) -> DataFrame:
-    """Replace the table at ``location`` with ``rows`` and return it as read back."""
-    rows.write.mode("overwrite").parquet(location)
+    """Replace the table at ``location`` with ``rows`` and return it as read back.
+
+    The old table stays in place until the new one is complete.
+    """
+    with replacing(rows.sparkSession, location) as draft:
+        rows.write.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 class PartitionedTable:
     """A Parquet table with one writer, in which a merge rewrites only the partitions it touches.
 
-    Plain Parquet has no transactions: Spark drops a partition before it moves the new one in. So a
-    merge first stages the new partitions in ``<location>/staged`` and then copies them over
-    ``<location>/data``. If it is stopped while copying, the next use of the table finishes the
-    copy, and no row is lost or doubled.
+    Plain Parquet has no transactions. So a merge writes the new partitions to ``<location>/staged``
+    and then moves their folders into ``<location>/data``. If it is stopped while moving, the next
+    use of the table finishes the move, and no row is lost or doubled.
 
     ``partition_by`` computes a row's partition, stored under ``partition_name``. It must take few
     values, such as months, and agree on rows that a merge is to match.
@@ -42,7 +42,8 @@ class PartitionedTable:
         self._spark = spark
         self._data = f"{location}/data"
         self._staged = f"{location}/staged"
-        self._state_note = f"{location}/_state"
+        # Holds the new schema while staged partitions wait to be moved in.
+        self._pending_note = f"{location}/_pending.json"
         self._schema_note = f"{location}/_schema.json"
         self._partition_name = partition_name
         self._partition = F.coalesce(partition_by.cast("string"), F.lit("none"))
@@ -80,20 +81,20 @@ class PartitionedTable:
     def _write_partitions(self, rows: DataFrame) -> None:
         labelled = rows.withColumn(self._partition_name, self._partition)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        staged = rebuild_table(labelled.hint("rebalance", self._partition_name), self._staged)
-        write_note(self._spark, self._state_note, _STAGED)
-        self._apply(staged)
+        writer = labelled.hint("rebalance", self._partition_name).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static")
+        writer.partitionBy(self._partition_name).parquet(self._staged)
+        write_note(self._spark, self._pending_note, labelled.schema.json())
+        self._apply(labelled.schema.json())
 
     def _finish_stopped_merge(self) -> None:
-        if read_note(self._spark, self._state_note) == _STAGED:
-            self._apply(self._spark.read.parquet(self._staged))
-
-    def _apply(self, staged: DataFrame) -> None:
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self._partition_name)
-            .parquet(self._data)
-        )
-        write_note(self._spark, self._schema_note, staged.schema.json())
-        write_note(self._spark, self._state_note, _APPLIED)
+        if schema := read_note(self._spark, self._pending_note):
+            self._apply(schema)
+
+    def _apply(self, schema: str) -> None:
+        write_note(self._spark, f"{self._data}/_SUCCESS", "")
+        for name in subfolders(self._spark, self._staged):
+            archive = f"{self.location}/{REPLACED}/{name}"
+            swap_in(self._spark, f"{self._staged}/{name}", f"{self._data}/{name}", archive)
+        write_note(self._spark, self._schema_note, schema)
+        write_note(self._spark, self._pending_note, "")

@@ -4,10 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from subsight.session import get_session
 from subsight.sources.shop import Shop
 from tests.awkward_shop import write_awkward_shop
+from tests.helpers import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +49,20 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def writes(monkeypatch, configure):
+    """The location and the plan of every table that is written during one test."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, location):
+        written.append((location, plan_of(writer._df)))
+        write(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return written
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

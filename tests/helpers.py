@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from subsight.operators.core.scan import HOT_KEY_SETTING
 from subsight.plans.sql_checks import check_sql
@@ -99,6 +100,12 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows_in_a_task(rows):
+    """The size of the largest partition, and of all together."""
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    return tuple(sizes.agg(F.max("count"), F.sum("count")).first())
+
+
 def _close(left, right):
     if isinstance(left, float) and right is not None:
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)

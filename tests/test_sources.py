@@ -1,6 +1,5 @@
 """Reading input tables, and writing tables, exports and scratch results."""
 
-import shutil
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -10,10 +9,19 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from subsight.operators.core.components import component_roots
 from subsight.operators.core.merge import upsert
+from subsight.sources import files
 from subsight.sources.csv_files import read_csv, write_csv
 from subsight.sources.schemas import SCHEMAS, SchemaError
-from subsight.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
+from subsight.sources.scratch import (
+    CHECKPOINT_SETTING,
+    keep,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    supersede,
+)
 from subsight.sources.shop import Shop
 from subsight.sources.tables import PartitionedTable, rebuild_table
 from tests.helpers import frame, values
@@ -62,6 +70,22 @@ def test_rebuilding_a_table_leaves_none_of_its_old_rows(spark, tmp_path):
     assert values(rebuild_table(spark.range(7, 8), f"{tmp_path}/numbers")) == [(7,)]
 
 
+def test_a_failed_rebuild_leaves_the_old_table_and_nothing_else(spark, tmp_path):
+    rebuild_table(spark.range(3), f"{tmp_path}/numbers")
+    failing = spark.range(100, numPartitions=4).where("assert_true(id < 99) IS NULL")
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        rebuild_table(failing, f"{tmp_path}/numbers")
+    assert values(spark.read.parquet(f"{tmp_path}/numbers")) == [(0,), (1,), (2,)]
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers"]
+
+
+def test_a_replaced_table_is_set_aside_and_not_deleted(spark, tmp_path):
+    rebuild_table(spark.range(1), f"{tmp_path}/numbers")
+    rebuild_table(spark.range(7, 8), f"{tmp_path}/numbers")
+    (earlier,) = (tmp_path / "_replaced" / "numbers").iterdir()
+    assert values(spark.read.parquet(str(earlier))) == [(0,)]
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     texts = [None, "", " ", "NA", "NULL", '""', ' a, "b" \\ ', "\\", "#x", "a\nb", "a\r\nb", "c\r"]
     texts += ["\t", "\\N", "\u00e9", "\u00e9", "\U0001f33f", "\ufeff", "\0", "x" * 5000]
@@ -97,15 +121,20 @@ class TestPartitionedTable:
         assert values(stored.read(), "key", "amount") == [(1, 9), (2, 2), (3, 3), (4, 4), (5, 5)]
         assert untouched and set(tmp_path.glob("data/label=b/*")) == untouched
 
+    def test_a_merge_writes_once(self, stored, batch, writes):
+        stored.merge(batch(("a", 1, 9), ("b", 5, 5)), BY_KEY)
+        assert len(writes) == 1
+
     def test_a_stop_after_a_partition_was_dropped_loses_nothing(
         self, stored, batch, tmp_path, monkeypatch
     ):
-        def drop_partition_and_stop(*_):
-            shutil.rmtree(tmp_path / "data" / "label=a")
+        def drop_partition_and_stop(*arguments, move=files._move):
+            move(*arguments)
+            assert not (tmp_path / "data" / "label=a").exists()
             raise InterruptedError
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(PartitionedTable, "_apply", drop_partition_and_stop)
+            patch.setattr(files, "_move", drop_partition_and_stop)
             stored.merge(batch(("a", 1, 9)), BY_KEY)
         assert values(stored.read(), "key", "amount") == [(1, 9), (2, 2), (3, 3), (4, 4)]
 
@@ -139,10 +168,10 @@ class TestPartitionedTable:
         assert values(table.read()) == [("a", 1, 1)]
 
 
-def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
-    folder = folder_of(materialize(spark.range(3), "numbers"))
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert folder.is_relative_to(urlparse(shared).path)
+def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path, monkeypatch):
+    setting = {CHECKPOINT_SETTING: tmp_path.as_uri()}
+    monkeypatch.setattr(spark.conf, "get", lambda key, default: setting.get(key, default))
+    assert folder_of(materialize(spark.range(3), "numbers")).is_relative_to(tmp_path)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -156,3 +185,21 @@ def test_a_scope_frees_only_its_own_tables(spark):
     with scratch_scope(spark):
         inside = folder_of(materialize(spark.range(3), "freed"))
     assert outside.exists() and not inside.exists()
+
+
+def test_a_kept_table_passes_to_the_enclosing_scope(spark):
+    with scratch_scope(spark):
+        with scratch_scope(spark):
+            first = materialize(spark.range(3), "first")
+            superseded = folder_of(first)
+            kept = folder_of(keep(supersede(first, first.limit(2), "second")))
+            assert not superseded.exists()
+        assert kept.exists()
+    assert not kept.exists()
+
+
+def test_a_loop_keeps_only_its_last_table(spark, writes):
+    chain = spark.range(40).withColumn("next", F.col("id") + 1)
+    last = folder_of(component_roots(chain, "id", "next"))
+    folders = [Path(urlparse(location).path) for location, _ in writes]
+    assert len(folders) > 3 and [folder for folder in folders if folder.exists()] == [last]
