@@ -5,11 +5,15 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
+from subsight.functions.dates import Days
+from subsight.functions.paths import DIRECT, MISSING, Labels
 from subsight.jobs.attribution import ENVIRONMENTS, AttributionJob, RunWindow
+from subsight.jobs.campaigns import rebuild_campaign_credit
+from subsight.jobs.portfolio_marts import rebuild_portfolio_marts
 from subsight.jobs.retention_marts import rebuild_island_months
 from subsight.jobs.transition_marts import MART_TABLES, TransitionMarts, mart_summary
 from subsight.operators.orders.flags import FLAGS_SINCE
@@ -17,8 +21,10 @@ from subsight.operators.retention.islands import VALIDATED_FROM
 from subsight.operators.retention.metrics import subscriber_metrics
 from subsight.plans.catalog import all_queries
 from subsight.session import get_session
+from subsight.sources.schemas import SCHEMAS
 from subsight.sources.shop import Shop
 from subsight.sources.tables import rebuild_table
+from subsight.streaming.change_log import COMPACT_EVERY
 from subsight.streaming.feeds import FEEDS
 from subsight.streaming.live_table import FILES_PER_BATCH, read_arrivals
 
@@ -35,10 +41,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _marts(options: argparse.Namespace) -> None:
     """Rebuild the flag, transition and last-touch tables."""
-    marts = TransitionMarts(_shop(options), options.output, options.since, options.run_id)
+    marts = TransitionMarts(
+        _shop(options), options.output, options.since, options.run_id, options.direct_label
+    )
     mart_summary(marts.rebuild(options.through)).show(truncate=False)
 
 
+def _portfolio(options: argparse.Namespace) -> None:
+    """Rebuild the portfolio, cross-sell and cross-sell attribution tables."""
+    rebuild_portfolio_marts(_shop(options), options.output, options.direct_label)
+
+
 def _retention(options: argparse.Namespace) -> None:
     """Rebuild the island tables and the monthly subscriber report."""
     months = rebuild_island_months(
@@ -49,15 +62,21 @@ def _retention(options: argparse.Namespace) -> None:
 
 def _attribute(options: argparse.Namespace) -> None:
     """Recompute and publish multi-touch credit: the weekly window, or a backfill."""
-    job = AttributionJob(_shop(options), options.output, options.environment)
+    job = AttributionJob(_shop(options), options.output, options.environment, _labels(options))
     job.run(RunWindow.of(options.run_date, options.start, options.end))
 
 
+def _campaigns(options: argparse.Namespace) -> None:
+    """Rebuild the table of multi-touch credit per campaign."""
+    days = Days(options.start, options.end)
+    rebuild_campaign_credit(_shop(options), options.output, days, _labels(options))
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Bring a live table up to date with the files that have arrived."""
     shop, feed = _shop(options), FEEDS[options.table]
     arrivals = read_arrivals(shop.spark, feed.source, options.arrivals, options.files_per_batch)
-    table = feed.connect(shop, arrivals, f"{options.output}/{options.table}")
+    table = feed.connect(shop, arrivals, f"{options.output}/{options.table}", options.compact_every)
     if options.follow:
         table.follow(options.follow).awaitTermination()
     else:
@@ -75,9 +94,14 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _shop(options: argparse.Namespace) -> Shop:
-    if options.catalog:
-        return Shop.from_catalog(get_session(), options.catalog)
-    return Shop.from_folder(get_session(), options.data)
+    if options.data:
+        return Shop.from_folder(get_session(), options.data)
+    usual_names = {table: f"{options.catalog}.{table}" for table in SCHEMAS}
+    return Shop.from_tables(get_session(), usual_names | dict(options.renamed))
+
+
+def _labels(options: argparse.Namespace) -> Labels:
+    return Labels(options.missing_label, options.direct_label)
 
 
 def _keywords(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
@@ -94,6 +118,14 @@ def _parser() -> argparse.ArgumentParser:
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--data", help="folder that holds <table>.parquet")
         source.add_argument("--catalog", help="namespace that holds the input tables")
+        command.add_argument(
+            "--renamed",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("TABLE", "NAME"),
+            help="with --catalog: the full name of a table that is called otherwise there",
+        )
         command.add_argument("--output", required=True, help="folder to publish under")
         return command
 
@@ -102,6 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     marts.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
     marts.add_argument("--through", choices=MART_TABLES, default=MART_TABLES[-1])
 
+    portfolio = job("portfolio", _portfolio)
+
     retention = job("retention", _retention)
     retention.add_argument("--as-of", type=date.fromisoformat, required=True)
     retention.add_argument("--validated-from", type=date.fromisoformat, default=VALIDATED_FROM)
@@ -112,10 +146,20 @@ def _parser() -> argparse.ArgumentParser:
     attribute.add_argument("--end", type=date.fromisoformat, help="default: the run date")
     attribute.add_argument("--environment", choices=ENVIRONMENTS, default="dev")
 
+    campaigns = job("campaigns", _campaigns)
+    campaigns.add_argument("--start", type=date.fromisoformat, help="default: the first day")
+    campaigns.add_argument("--end", type=date.fromisoformat, help="default: the last day")
+
+    for command in (marts, portfolio, attribute, campaigns):
+        command.add_argument("--direct-label", default=DIRECT, help="source of unreferred visits")
+    for command in (attribute, campaigns):
+        command.add_argument("--missing-label", default=MISSING, help="source of untracked visits")
+
     stream = job("stream", _stream)
     stream.add_argument("table", choices=FEEDS)
     stream.add_argument("--arrivals", required=True, help="folder in which Parquet files land")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream.add_argument("--compact-every", type=int, default=COMPACT_EVERY, metavar="BATCHES")
     stream.add_argument("--follow", metavar="INTERVAL", help='keep running, e.g. "1 minute"')
 
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
@@ -136,6 +180,7 @@ def _add_queries(parser: argparse.ArgumentParser) -> None:
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
                 type=_OPTION_TYPES[kind],
+                nargs="*" if get_origin(option.annotation) is Sequence else None,
                 default=option.default,
                 help="default: %(default)s",
             )

@@ -1,11 +1,30 @@
 """Calendar arithmetic on dates and zoneless timestamps, whatever the session's time zone."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class Days:
+    """The days from ``start`` to ``end``, both included. An end that is None is open."""
+
+    start: date | None = None
+    end: date | None = None
+
+    def __post_init__(self):
+        if self.start and self.end and self.start > self.end:
+            raise ValueError(f"the range starts on {self.start}, after its end {self.end}")
+
+    def covers(self, moment: str) -> Column:
+        """Whether a date or timestamp column falls on one of the days."""
+        day = F.col(moment).cast("date")
+        from_start = day >= self.start if self.start else F.lit(True)
+        return from_start & (day <= self.end) if self.end else from_start
+
+
 def month_of(moment: Column | str) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(F.to_date(moment), "month")

@@ -1,5 +1,7 @@
 """Journey paths: marketing touches in time order, joined into one string."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,45 +13,53 @@ MISSING = "MISSING"
 NONE_AS_TEXT = "None"
 
 
+class Labels(NamedTuple):
+    """What a feed calls an untracked and an unreferred visit."""
+
+    missing: str = MISSING
+    direct: str = DIRECT
+
+
 def touches_of(path: Column) -> Column:
     """The touches of a path as an array, empty ones included. A null path is one null touch."""
     # Splitting compiles a pattern for every row, which the many one-touch paths can do without.
     return F.when(path.contains(SEPARATOR), F.split(path, SEPARATOR)).otherwise(F.array(path))
 
 
-def channel_touches(path: Column) -> Column:
+def channel_touches(path: Column, labels: Labels = Labels()) -> Column:
     """The touches of a path other than Direct. Names that merely contain "Direct" stay."""
-    return F.array_remove(touches_of(path), DIRECT)
+    return F.array_remove(touches_of(path), labels.direct)
 
 
-def label_blank(text: Column) -> Column:
+def label_blank(text: Column, labels: Labels = Labels()) -> Column:
     """The text, or MISSING where it is null or empty."""
-    return F.when(text != "", text).otherwise(MISSING)
+    return F.when(text != "", text).otherwise(labels.missing)
 
 
-def label_absent(path: Column) -> Column:
+def label_absent(path: Column, labels: Labels = Labels()) -> Column:
     """The path, or MISSING where the feed recorded none."""
-    return F.when(~path.isin("", NONE_AS_TEXT), path).otherwise(MISSING)
+    return F.when(~path.isin("", NONE_AS_TEXT), path).otherwise(labels.missing)
 
 
-def is_missing(path: Column) -> Column:
+def is_missing(path: Column, labels: Labels = Labels()) -> Column:
     """Whether any part of the journey went untracked."""
-    return label_absent(path).contains(MISSING)
+    return label_absent(path, labels).contains(labels.missing)
 
 
-def is_direct_only(path: Column) -> Column:
+def is_direct_only(path: Column, labels: Labels = Labels()) -> Column:
     """Whether every touch of the journey is Direct."""
-    return F.size(channel_touches(label_absent(path))) == 0
+    return F.size(channel_touches(label_absent(path, labels), labels)) == 0
 
 
-def bypass_label(path: Column) -> Column:
+def bypass_label(path: Column, labels: Labels = Labels()) -> Column:
     """MISSING or Direct for a journey that says nothing about channels; null for any other."""
-    return F.when(is_missing(path), MISSING).when(is_direct_only(path), DIRECT)
+    untracked = F.when(is_missing(path, labels), labels.missing)
+    return untracked.when(is_direct_only(path, labels), labels.direct)
 
 
-def trim_trailing_direct(path: Column) -> Column:
+def trim_trailing_direct(path: Column, labels: Labels = Labels()) -> Column:
     """The path cut after its last touch other than Direct. A Direct-only path stays whole."""
     touches = touches_of(path)
-    from_end = F.array_position(F.transform(F.reverse(touches), lambda t: t != DIRECT), True)
+    from_end = F.array_position(F.transform(F.reverse(touches), lambda t: t != labels.direct), True)
     kept = F.slice(touches, 1, F.size(touches) - from_end + 1)
     return F.when(from_end > 1, F.array_join(kept, SEPARATOR)).otherwise(path)

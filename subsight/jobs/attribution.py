@@ -10,10 +10,11 @@ from datetime import date, timedelta
 from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subsight.functions.dates import month_of
+from subsight.functions.dates import Days, month_of
+from subsight.functions.paths import Labels
 from subsight.operators.attribution import extract, reconciliation
 from subsight.operators.attribution.credit import attribute
 from subsight.operators.attribution.steps import CHANNEL, journey_steps
@@ -35,43 +36,37 @@ MERGE_KEYS = (*extract.DAILY_GROUP, CHANNEL)
 SLICE_KEYS = ("order_date", "region")
 
 
-@dataclass(frozen=True)
-class RunWindow:
-    """The day of a run and the order dates it covers, both ends included."""
+@dataclass(frozen=True, kw_only=True)
+class RunWindow(Days):
+    """The order dates that a run covers, and the day of that run."""
 
     run_date: date
-    start: date
-    end: date
-
-    def __post_init__(self):
-        if self.start > self.end:
-            raise ValueError(f"the window starts on {self.start}, after its end {self.end}")
 
     @classmethod
     def of(cls, run_date: date, start: date | None = None, end: date | None = None) -> Self:
         """The weekly window that ends on ``run_date``; a backfill overrides either end."""
         weekly_start = run_date - timedelta(days=reconciliation.LOOKBACK_DAYS)
-        return cls(run_date, start or weekly_start, end or run_date)
-
-    def covers(self, moment: str) -> Column:
-        """Whether a date or timestamp column falls on one of the window's days."""
-        return F.col(moment).cast("date").between(self.start, self.end)
+        return cls(start or weekly_start, end or run_date, run_date=run_date)
 
 
-def extract_path_counts(shop: Shop) -> DataFrame:
+def extract_path_counts(shop: Shop, days: Days = Days(), labels: Labels = Labels()) -> DataFrame:
     """Conversions and non-conversions per day, region, order type and path."""
-    orders = shop["shop_orders"]
-    regions = extract.person_regions(shop["web_touches"], orders)
+    orders, touches = shop["shop_orders"], shop["web_touches"]
+    open_paths = shop["open_paths"].where(days.covers("last_touch_date"))
+    if days != Days():
+        # A checkout of any date places a person, but only the persons of these days need placing.
+        touches = touches.join(open_paths.select("person_id").distinct(), "person_id", "left_semi")
+    converted = orders.where(days.covers("order_created_date"))
     return extract.path_counts(
-        extract.converting_paths(orders, shop["order_paths"]),
-        extract.non_converting_paths(shop["open_paths"], regions),
+        extract.converting_paths(converted, shop["order_paths"], labels),
+        extract.non_converting_paths(open_paths, extract.person_regions(touches, orders), labels),
     )
 
 
-def daily_credit(counts: DataFrame) -> DataFrame:
+def daily_credit(counts: DataFrame, labels: Labels = Labels()) -> DataFrame:
     """The four credits and the removal effect per day, region, order type and channel."""
-    steps = materialize(journey_steps(counts, extract.DAILY_GROUP), "steps")
-    return attribute(steps, extract.DAILY_GROUP)
+    steps = materialize(journey_steps(counts, extract.DAILY_GROUP, labels=labels), "steps")
+    return attribute(steps, extract.DAILY_GROUP, labels)
 
 
 def as_batch(credit: DataFrame, run_date: date) -> DataFrame:
@@ -85,10 +80,13 @@ class AttributionJob:
     The published table starts as a copy of the shop's ``credit_target``, which is never changed.
     """
 
-    def __init__(self, shop: Shop, output: str, environment: str = "dev"):
+    def __init__(
+        self, shop: Shop, output: str, environment: str = "dev", labels: Labels = Labels()
+    ):
         if environment not in ENVIRONMENTS:
             raise ValueError(f"the environment must be one of {ENVIRONMENTS}, not {environment!r}")
         self.shop = shop
+        self._labels = labels
         self._root = f"{output}/{environment}"
         self._table = PartitionedTable(
             shop.spark, f"{self._root}/daily_attribution", "order_month", month_of("order_date")
@@ -111,8 +109,9 @@ class AttributionJob:
     def prepare(self, window: RunWindow) -> None:
         """Everything before the load: model the window, write its review, and export it."""
         with scratch_scope(self.shop.spark):
-            counts = extract_path_counts(self.shop).where(window.covers("order_date"))
-            batch = materialize(as_batch(daily_credit(counts), window.run_date), "credit")
+            counts = extract_path_counts(self.shop, window, self._labels)
+            credit = daily_credit(counts, self._labels)
+            batch = materialize(as_batch(credit, window.run_date), "credit")
             require_rows(batch, f"the extract from {window.start} to {window.end}")
             self._review(batch, window)
             self.export(batch, window.run_date)
@@ -139,6 +138,12 @@ class AttributionJob:
         """Merge the batch by key, deleting nothing, and return the table as read back."""
         return self._publish(batch, partial(upsert, keys=MERGE_KEYS))
 
+    def published_keys(self) -> DataFrame:
+        """The merge keys of the table as it is now, unaffected by later merges."""
+        if not self._table.exists():
+            return self.shop["credit_target"].select(*MERGE_KEYS)
+        return materialize(self._table.read().select(*MERGE_KEYS), "published-keys")
+
     def _publish(self, batch: DataFrame, combine: Combine) -> DataFrame:
         if not self._table.exists():
             self._table.merge(self.shop["credit_target"], combine)

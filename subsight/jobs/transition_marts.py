@@ -10,13 +10,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subsight.functions.paths import DIRECT
 from subsight.operators.attribution import last_touch
 from subsight.operators.attribution.identity import links_of_buyers
 from subsight.operators.orders import products
 from subsight.operators.orders.flags import FLAGS_SINCE, order_flags
 from subsight.operators.orders.transitions import order_transitions, unpivot_transitions
 from subsight.sources.files import read_note, write_note
-from subsight.sources.scratch import materialize
+from subsight.sources.scratch import materialize, scratch_scope
 from subsight.sources.shop import Shop
 from subsight.sources.tables import rebuild_table
 
@@ -52,7 +53,8 @@ class ClassifiedShop:
     @cached_property
     def _classes(self) -> DataFrame:
         # Stored, so that joins see how small it is.
-        return materialize(products.product_classes(self.shop["order_lines"]), "product-classes")
+        classes = products.product_classes(self.shop["order_lines"])
+        return materialize(classes, "product-classes", scoped=False)
 
 
 class CreditInputs(NamedTuple):
@@ -72,13 +74,19 @@ class TransitionMarts:
     """
 
     def __init__(
-        self, shop: Shop, output: str, since: date = FLAGS_SINCE, run_id: str | None = None
+        self,
+        shop: Shop,
+        output: str,
+        since: date = FLAGS_SINCE,
+        run_id: str | None = None,
+        direct: str = DIRECT,
     ):
         self.shop = shop
         self._classified = ClassifiedShop(shop)
         self._output = output
         self._since = since
-        self._stamp = f"{run_id or uuid4().hex} since {since}"
+        self._direct = direct
+        self._stamp = f"{run_id or uuid4().hex} since {since}, direct {direct!r}"
 
     def rebuild(self, through: str = MART_TABLES[-1]) -> dict[str, DataFrame]:
         """Bring the marts up to this run, stopping after ``through``, and return them by name."""
@@ -90,12 +98,12 @@ class TransitionMarts:
         spark, location = self.shop.spark, f"{self._output}/{name}"
         if read_note(spark, self._stamp_note(name)) == self._stamp:
             return spark.read.parquet(location)
-        rows = self._compute(name)
         # Until the write is through, neither this table nor any later one may pass for finished.
         for stale in map(self._stamp_note, reversed(MART_TABLES[MART_TABLES.index(name) :])):
             if read_note(spark, stale):
                 write_note(spark, stale, "")
-        written = rebuild_table(rows, location)
+        with scratch_scope(spark):
+            written = rebuild_table(self._compute(name), location)
         write_note(spark, self._stamp_note(name), self._stamp)
         log.info("rebuilt %s", location)
         return written
@@ -125,9 +133,11 @@ class TransitionMarts:
                 flags = self.table("order_flags")
                 return order_transitions(flags, self._classified.tagged_actions())
             case "last_non_direct_by_order":
-                return last_touch.last_non_direct_by_order(*self.order_credit_inputs())
+                inputs = self.order_credit_inputs()
+                return last_touch.last_non_direct_by_order(*inputs, self._direct)
             case "last_non_direct_by_action":
-                return last_touch.last_non_direct_by_action(*self.action_credit_inputs())
+                inputs = self.action_credit_inputs()
+                return last_touch.last_non_direct_by_action(*inputs, self._direct)
         raise ValueError(f"the table must be one of {MART_TABLES}, not {name!r}")
 
     def _stamp_note(self, name: str) -> str:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from subsight.functions.dates import month_of
 from subsight.functions.logic import sums, zero_if_tiny
+from subsight.functions.paths import Labels
 from subsight.operators.attribution.markov import markov_transitions, removal_effects
-from subsight.operators.attribution.steps import BYPASS_CHANNELS, CHANNEL, STEP, is_bypass
+from subsight.operators.attribution.steps import CHANNEL, STEP
 from subsight.operators.core.joins import join_groups
 
 MARKOV = "markov_conversions"
@@ -24,7 +25,7 @@ def heuristic_credit(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     """Credit by the first touch, by the last touch, and in equal parts for every touch."""
     converted = F.col("converted")
     return (
-        steps.where(~is_bypass())
+        steps.where(~F.col("is_bypass"))
         .groupBy(*by, F.coalesce(*STEP).alias(CHANNEL))
         .agg(
             _total(F.when(F.isnull("from_channel"), converted)).alias(FIRST_TOUCH),
@@ -44,10 +45,10 @@ def markov_credit(heuristics: DataFrame, effects: DataFrame, by: Sequence[str])
     )
 
 
-def bypass_credit(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+def bypass_credit(steps: DataFrame, by: Sequence[str], labels: Labels = Labels()) -> DataFrame:
     """A MISSING and a Direct row per group, even at zero, for conversions no model explains."""
     rows = []
-    for label in BYPASS_CHANNELS:
+    for label in labels:
         conversions = _total(F.when(F.col("to_channel") == label, F.col("converted")))
         rows.append(
             F.struct(F.lit(label).alias(CHANNEL), *[conversions.alias(name) for name in CREDITS])
@@ -55,7 +56,7 @@ def bypass_credit(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     return steps.where(F.isnull("from_channel")).groupBy(*by).agg(F.inline(F.array(*rows)))
 
 
-def attribute(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+def attribute(steps: DataFrame, by: Sequence[str], labels: Labels = Labels()) -> DataFrame:
     """All four credits and the removal effect per group and channel.
 
     Each credit adds up to the group's conversions. ``steps`` is read several times, so it should be
@@ -64,7 +65,7 @@ def attribute(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     effects = removal_effects(markov_transitions(steps, by), by)
     return (
         markov_credit(heuristic_credit(steps, by), effects, by)
-        .unionByName(bypass_credit(steps, by), allowMissingColumns=True)
+        .unionByName(bypass_credit(steps, by, labels), allowMissingColumns=True)
         .select(*by, CHANNEL, *CREDITS, "removal_effect")
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from subsight.functions import paths
 from subsight.functions.logic import all_present, sums
+from subsight.functions.paths import Labels
 
 # The sales channel that is attributed, and its two campaign order types with their upstream tags.
 SALES_CHANNEL = "DTC"
@@ -18,32 +19,53 @@ DAILY_GROUP = ("order_date", "region", "mta_order_type")
 PATH_ROW = (*DAILY_GROUP, "key_path", "channel_path")
 
 
-def attributed_paths(order_paths: DataFrame) -> DataFrame:
+def attributed_paths(order_paths: DataFrame, labels: Labels = Labels()) -> DataFrame:
     """Each order's paths of the attributed types, once, however often they were loaded."""
     return (
         order_paths.where(F.col("mta_order_type").isin(*ORDER_TYPES))
-        .select("order_id", "mta_order_type", *_both_paths())
+        .select("order_id", "mta_order_type", *_both_paths(labels))
         .dropDuplicates()
     )
 
 
-def converting_paths(orders: DataFrame, order_paths: DataFrame) -> DataFrame:
-    """Distinct converting orders per day, region, order type and path.
-
-    ``order_paths`` may be a stream.
-    """
-    attributed = orders.where(
+def attributed_orders(orders: DataFrame) -> DataFrame:
+    """The day and region of each dated order of the attributed sales channel."""
+    return orders.where(
         (F.col("sales_channel") == SALES_CHANNEL) & F.col("order_created_date").isNotNull()
     ).select(
         "order_id",
         F.col("order_created_date").alias("order_date"),
         F.col("unified_region").alias("region"),
     )
+
+
+def count_conversions(conversions: DataFrame) -> DataFrame:
+    """Count distinct rows of an order and its ``PATH_ROW``."""
+    return conversions.groupBy(*PATH_ROW).agg(F.count("*").alias("converted"))
+
+
+def converting_paths(
+    orders: DataFrame, order_paths: DataFrame, labels: Labels = Labels()
+) -> DataFrame:
+    """Distinct converting orders per day, region, order type and path."""
+    conversions = attributed_paths(order_paths, labels).join(attributed_orders(orders), "order_id")
+    return count_conversions(conversions)
+
+
+def campaign_journeys(campaign_paths: DataFrame, labels: Labels = Labels()) -> DataFrame:
+    """Each distinct journey, path and outcome of the campaign feed, as counts of one."""
+    converted = F.col("is_converted").cast("long")
     return (
-        attributed_paths(order_paths)
-        .join(attributed, "order_id")
-        .groupBy(*PATH_ROW)
-        .agg(F.count("*").alias("converted"))
+        campaign_paths.where(all_present("order_date", "is_converted"))
+        .where(F.col("mta_order_type").isin(*ORDER_TYPES))
+        .select(
+            "journey_id",
+            *DAILY_GROUP,
+            paths.label_absent(F.col("campaign_touchpoints"), labels).alias("key_path"),
+            converted.alias("converted"),
+            (1 - converted).alias("non_converted"),
+        )
+        .distinct()
     )
 
 
@@ -59,12 +81,14 @@ def person_regions(touches: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def non_converting_paths(open_paths: DataFrame, regions: DataFrame) -> DataFrame:
+def non_converting_paths(
+    open_paths: DataFrame, regions: DataFrame, labels: Labels = Labels()
+) -> DataFrame:
     """Distinct persons whose winback journey led to no order, counted in each of their regions."""
     located = regions.where(F.col("region").isNotNull()).select("person_id", "region").distinct()
     return (
         open_paths.where(all_present("person_id", "last_touch_date"))
-        .select("person_id", F.col("last_touch_date").alias("order_date"), *_both_paths())
+        .select("person_id", F.col("last_touch_date").alias("order_date"), *_both_paths(labels))
         .distinct()
         .join(located, "person_id")
         .withColumn("mta_order_type", F.lit(WINBACK))
@@ -95,7 +119,9 @@ def model_paths(
     )
 
 
-def clean_paths(order_paths: DataFrame, open_paths: DataFrame) -> DataFrame:
+def clean_paths(
+    order_paths: DataFrame, open_paths: DataFrame, labels: Labels = Labels()
+) -> DataFrame:
     """Every distinct path of both feeds, with its cleaned form and why it might be set aside."""
     as_fed = F.col("unified_attribution_key_touchpoints").alias("raw_path")
     raw = F.col("raw_path")
@@ -104,9 +130,9 @@ def clean_paths(order_paths: DataFrame, open_paths: DataFrame) -> DataFrame:
         .unionByName(open_paths.select(as_fed))
         .groupBy(raw)
         .agg(
-            paths.trim_trailing_direct(paths.label_absent(raw)).alias("clean_path"),
-            paths.is_missing(raw).alias("is_missing"),
-            paths.is_direct_only(raw).alias("is_direct_only"),
+            paths.trim_trailing_direct(paths.label_absent(raw, labels), labels).alias("clean_path"),
+            paths.is_missing(raw, labels).alias("is_missing"),
+            paths.is_direct_only(raw, labels).alias("is_direct_only"),
             F.count("*").alias("row_count"),
         )
     )
@@ -131,8 +157,8 @@ def skipped_groups(
     )
 
 
-def _both_paths() -> tuple[Column, Column]:
+def _both_paths(labels: Labels) -> tuple[Column, Column]:
     return (
-        paths.label_blank(F.col("unified_attribution_key_touchpoints")).alias("key_path"),
+        paths.label_blank(F.col("unified_attribution_key_touchpoints"), labels).alias("key_path"),
         F.col("marketing_channel_touchpoints").alias("channel_path"),
     )

@@ -14,11 +14,24 @@ from subsight.functions import paths
 from subsight.functions.dates import month_of
 from subsight.functions.logic import all_present, is_true
 from subsight.operators.attribution.steps import total_steps
-from subsight.operators.core.scan import CHUNK, Running, Timeline, running_min, running_sum
+from subsight.operators.core.scan import (
+    CHUNK,
+    Running,
+    Timeline,
+    running_max,
+    running_min,
+    running_sum,
+)
+from subsight.sources.scratch import materialize
 
 # A touch has no order id, so it sorts ahead of a checkout made at the same instant.
 _EVENT_POSITION = ("event_ts", "checkout_order_id", "source")
 
+# In a path, a source that ends in " >" forms a separator with the blank after it. The rest of the
+# real separator then belongs to the next source: "A >" and "B" read as "A" and "> B".
+_OPEN_SEPARATOR = paths.SEPARATOR.rstrip()
+_SEPARATOR_REST = paths.SEPARATOR.lstrip()
+
 
 def collect_paths(touches: DataFrame) -> DataFrame:
     """One row per journey with its path. The open journey has a null order and conversion time.
@@ -101,16 +114,17 @@ def monthly_journey_steps(touches: DataFrame) -> DataFrame:
         F.when(F.col("is_entry"), step(F.lit(None), F.coalesce("bypass", channel), F.lit(1))),
         F.when(F.isnull("bypass") & _is_channel(), step(channel, F.col("next_channel"), times)),
     )
-    walked = judged.select("month", "length", F.inline(steps)).where(all_present("converted"))
-    return total_steps(walked, ["month"])
+    is_bypass = F.col("bypass").isNotNull().alias("is_bypass")
+    walked = judged.select("month", "length", is_bypass, F.inline(steps))
+    return total_steps(walked.where(all_present("converted")), ["month"])
 
 
 def _hops(touches: DataFrame) -> DataFrame:
     """Per journey, how many ``times`` a ``channel`` led to a ``next_channel``, skipping Direct."""
     position = (*_EVENT_POSITION, "part")
     # A source that itself contains the separator stands for several touches, as it would in a path.
-    events = _distinct_events(touches).select(
-        "*", F.posexplode(paths.touches_of(F.col("source"))).alias("part", "channel")
+    events = _events_as_read(touches).select(
+        "*", F.posexplode(paths.touches_of(F.col("text"))).alias("part", "channel")
     )
     is_stop = _is_channel() | F.col("checkout_order_id").isNotNull()
     ahead = {
@@ -129,6 +143,52 @@ def _hops(touches: DataFrame) -> DataFrame:
     )
 
 
+def _events_as_read(touches: DataFrame) -> DataFrame:
+    """The distinct events, each with the ``text`` that its source turns into within a path."""
+    persons = touches.where(F.col("attribution_source_sk").endswith(_OPEN_SEPARATOR))
+    if persons.isEmpty():
+        return _distinct_events(touches).withColumn("text", F.col("source"))
+    persons = materialize(persons.select("person_id").distinct(), "persons")
+    plain, shifted = (
+        _distinct_events(touches.join(persons, "person_id", how)) for how in ("anti", "semi")
+    )
+    return plain.withColumn("text", F.col("source")).unionByName(_carry_separators(shifted))
+
+
+def _carry_separators(events: DataFrame) -> DataFrame:
+    """Add ``text``, handing the rest of each separator on to the next source of the journey.
+
+    Whether a source hands a rest on may be settled by the source alone. If not, it is the same as
+    or the opposite of whether it got one. So it follows from the last settled source and the number
+    of reversals since.
+    """
+
+    def scanned(rows: DataFrame, name: str, summary: Running, backward: bool = False) -> DataFrame:
+        timeline = Timeline.of(materialize(rows, "events"), ["person_id"], _EVENT_POSITION)
+        return timeline.scan({name: summary}, backward).drop(CHUNK)
+
+    def hands_on(text: Column) -> Column:
+        return is_true(F.element_at(paths.touches_of(text), -1).endswith(_OPEN_SEPARATOR))
+
+    source, text = F.col("source"), F.col("text")
+    with_rest = F.concat(F.lit(_SEPARATOR_REST), source)
+    alone, after_rest = hands_on(source), hands_on(with_rest)
+    reversals = F.coalesce("reversals", F.lit(0))
+    settled = F.struct(*_EVENT_POSITION, (reversals + alone.cast("int")).alias("phase"))
+    got_rest = (F.coalesce("last_settled.phase", F.lit(0)) + reversals) % 2 == 1
+    shortened = F.left(text, F.length(text) - len(_OPEN_SEPARATOR))
+
+    rows = scanned(events, "reversals", running_sum((alone & ~after_rest).cast("int")))
+    rows = scanned(rows, "last_settled", running_max(F.when(alone == after_rest, settled)))
+    rows = scanned(rows, "next_event", running_min(F.struct(*_EVENT_POSITION)), backward=True)
+    is_followed = F.col("next_event.source").isNotNull()
+    return (
+        rows.withColumn("text", F.when(got_rest, with_rest).otherwise(source))
+        .withColumn("text", F.when(hands_on(text) & is_followed, shortened).otherwise(text))
+        .select(*events.columns, "text")
+    )
+
+
 def _is_channel() -> Column:
     return is_true(F.col("channel") != paths.DIRECT)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from subsight.functions.dates import midnight
 from subsight.functions.logic import is_true, nulls_last
 from subsight.functions.paths import DIRECT
-from subsight.operators.attribution.windows import ORDER, TOUCH, VENUE, meet
+from subsight.operators.attribution.windows import ORDER, TOUCH, VENUE, DecisionWindows
 from subsight.operators.core.scan import asof_join, running_min
 from subsight.operators.orders.sequence import PRIOR_ORDER
 
@@ -44,14 +44,19 @@ def touch_rank() -> Column:
 
 def credit_orders(transitions: DataFrame, identity: DataFrame, marked: DataFrame) -> DataFrame:
     """Per order with a touch in its window: the transition row and the marked touch that won."""
-    return _winners(transitions, ORDER, "max_action_timestamp", identity, marked)
+    windows = DecisionWindows.of(transitions, "max_action_timestamp", identity)
+    return winning_touches(windows, ORDER, marked)
 
 
 def last_non_direct_by_order(
-    transitions: DataFrame, identity: DataFrame, touches: DataFrame, sources: DataFrame
+    transitions: DataFrame,
+    identity: DataFrame,
+    touches: DataFrame,
+    sources: DataFrame,
+    direct: str = DIRECT,
 ) -> DataFrame:
     """Credit each order to the best touch between the previous order and its last decision."""
-    marked = mark_marketing(touches, sources)
+    marked = mark_marketing(touches, sources, direct)
     return credit_orders(transitions, identity, marked).drop("is_marketing")
 
 
@@ -69,11 +74,16 @@ def order_windows(transitions: DataFrame) -> DataFrame:
 
 
 def last_non_direct_by_action(
-    actions: DataFrame, identity: DataFrame, touches: DataFrame, sources: DataFrame
+    actions: DataFrame,
+    identity: DataFrame,
+    touches: DataFrame,
+    sources: DataFrame,
+    direct: str = DIRECT,
 ) -> DataFrame:
     """Credit each row of ``unpivot_transitions`` to the best touch up to its own decision time."""
-    marked = mark_marketing(touches, sources)
-    return _winners(actions, ACTION, "action_ts", identity, marked).drop("is_marketing")
+    marked = mark_marketing(touches, sources, direct)
+    windows = DecisionWindows.of(actions, "action_ts", identity)
+    return winning_touches(windows, ACTION, marked).drop("is_marketing")
 
 
 def last_non_direct_with_lookback(
@@ -82,10 +92,12 @@ def last_non_direct_with_lookback(
     touches: DataFrame,
     sources: DataFrame,
     lookback: timedelta,
+    direct: str = DIRECT,
 ) -> DataFrame:
     """Credit each action to the best touch at most ``lookback`` old, beside the unlimited one."""
+    windows = DecisionWindows.of(actions, "action_ts", identity)
     both = (
-        _nearest_touches(actions, "action_ts", identity, mark_marketing(touches, sources))
+        _nearest_touches(windows, mark_marketing(touches, sources, direct))
         .groupBy(*ACTION)
         .agg(
             F.min("touch").alias("unlimited"),
@@ -106,14 +118,33 @@ def last_non_direct_with_lookback(
     )
 
 
-def _nearest_touches(
-    decisions: DataFrame, decided_at: str, identity: DataFrame, marked: DataFrame
-) -> DataFrame:
+def winning_touches(windows: DecisionWindows, keys: Sequence[str], marked: DataFrame) -> DataFrame:
+    """Per key with a touch in one of its windows: the decision and the marked touch that won."""
+    # An order can have several rows; if they share the best touch, the placed one is credited.
+    claim = F.struct(
+        "touch",
+        "is_order_pending",
+        *nulls_last("prior_order_id"),
+        F.struct(*windows.rows.drop("window_end").columns).alias("decision"),
+    )
+    return (
+        _nearest_touches(windows, marked)
+        .groupBy(*keys)
+        .agg(F.min(claim).alias("winner"))
+        .select(
+            "winner.decision.*",
+            *[f"winner.touch.{name}" for name in TOUCH],
+            (~F.col("winner.touch.is_fallback")).alias("is_marketing"),
+        )
+    )
+
+
+def _nearest_touches(windows: DecisionWindows, marked: DataFrame) -> DataFrame:
     """Per decision and venue with a touch in the window, the best one as ``touch``.
 
     Only the last marketing touch or the last other touch can win, and one as-of join finds both.
     """
-    meeting = meet(decisions, decided_at, identity, marked)
+    meeting = windows.meet(marked)
     is_marketing = F.col("is_marketing")
     nearest = asof_join(
         meeting.windows,
@@ -125,6 +156,7 @@ def _nearest_touches(
             "last_marketing": running_min(F.when(is_marketing, touch_rank())),
             "last_other": running_min(F.when(~is_marketing, touch_rank())),
         },
+        shaped_like=meeting.sizes,
     )
     return nearest.withColumn("touch", _best_touch()).where(F.col("touch").isNotNull())
 
@@ -137,29 +169,3 @@ def _best_touch(not_before: Column | None = None) -> Column:
         return F.when(inside, touch)
 
     return F.coalesce(if_in_window(F.col("last_marketing")), if_in_window(F.col("last_other")))
-
-
-def _winners(
-    decisions: DataFrame,
-    keys: Sequence[str],
-    decided_at: str,
-    identity: DataFrame,
-    marked: DataFrame,
-) -> DataFrame:
-    # An order can have several rows; if they share the best touch, the placed one is credited.
-    claim = F.struct(
-        "touch",
-        "is_order_pending",
-        *nulls_last("prior_order_id"),
-        F.struct(*decisions.columns).alias("decision"),
-    )
-    return (
-        _nearest_touches(decisions, decided_at, identity, marked)
-        .groupBy(*keys)
-        .agg(F.min(claim).alias("winner"))
-        .select(
-            "winner.decision.*",
-            *[f"winner.touch.{name}" for name in TOUCH],
-            (~F.col("winner.touch.is_fallback")).alias("is_marketing"),
-        )
-    )

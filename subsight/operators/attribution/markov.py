@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from subsight.functions.logic import zero_if_tiny
 from subsight.operators.attribution.chain_solver import expected_visits
-from subsight.operators.attribution.steps import CHANNEL, is_bypass
+from subsight.operators.attribution.steps import CHANNEL
 
 _PROBABILITY_NOISE = 1e-12
 
@@ -29,7 +29,7 @@ def markov_transitions(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     ).otherwise(F.array(edge("channel", converted + lost)))
     leaving = F.sum("weight").over(Window.partitionBy(*by, "from_channel"))
     return (
-        steps.where(~is_bypass())
+        steps.where(~F.col("is_bypass"))
         .select("*", F.inline(edges))
         .where(F.col("weight") > 0)
         .select(

@@ -7,8 +7,8 @@ counts:
 * ``converted``, ``non_converted``: how often journeys of that outcome took the step.
 * ``linear_credit``: the linear rule's credit for the touches that the step leaves from.
 
-An untracked or Direct-only journey is a single step from the start to MISSING or Direct, names that
-no modeled journey contains. The table's size depends on the number of channels, not of journeys.
+An untracked or Direct-only journey is a single step from the start to MISSING or Direct, marked by
+``is_bypass``. The table's size depends on the number of channels, not of journeys.
 """
 
 from collections.abc import Sequence
@@ -17,15 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subsight.functions import paths
-from subsight.functions.logic import is_true, sums
+from subsight.functions.logic import sums
+from subsight.functions.paths import Labels
 
 # The column that names a channel in the results.
 CHANNEL = "unified_attribution_key"
 STEP = ("from_channel", "to_channel")
-BYPASS_CHANNELS = (paths.MISSING, paths.DIRECT)
 
 
-def journey_steps(counts: DataFrame, by: Sequence[str], path: str = "key_path") -> DataFrame:
+def journey_steps(
+    counts: DataFrame, by: Sequence[str], path: str = "key_path", labels: Labels = Labels()
+) -> DataFrame:
     """The step table of paths that come with ``converted`` and ``non_converted`` counts."""
     channels, start = F.col("channels"), F.lit(None).cast("string")
 
@@ -37,14 +39,16 @@ def journey_steps(counts: DataFrame, by: Sequence[str], path: str = "key_path")
         F.array_prepend(channels, start).alias("from_channel"), channels.alias("to_channel")
     )
     steps = (
-        F.when(paths.is_missing(F.col(path)), bypass(paths.MISSING))
-        .when(F.col("length") == 0, bypass(paths.DIRECT))
+        F.when(F.col("is_missing"), bypass(labels.missing))
+        .when(F.col("length") == 0, bypass(labels.direct))
         .otherwise(pairs)
     )
     walked = (
-        counts.withColumn("channels", paths.channel_touches(F.col(path)))
+        counts.withColumn("channels", paths.channel_touches(F.col(path), labels))
         .withColumn("length", F.size(channels))
-        .select(*by, "converted", "non_converted", "length", F.inline(steps))
+        .withColumn("is_missing", paths.is_missing(F.col(path), labels))
+        .withColumn("is_bypass", F.col("is_missing") | (F.col("length") == 0))
+        .select(*by, "converted", "non_converted", "length", "is_bypass", F.inline(steps))
     )
     return total_steps(walked, by)
 
@@ -52,11 +56,6 @@ def journey_steps(counts: DataFrame, by: Sequence[str], path: str = "key_path")
 def total_steps(walked: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sum steps into a step table. Each comes with its counts and its journey's ``length``."""
     share = F.when(F.col("from_channel").isNotNull(), F.col("converted") / F.col("length"))
-    return walked.groupBy(*by, *STEP).agg(
+    return walked.groupBy(*by, *STEP, "is_bypass").agg(
         *sums("converted", "non_converted"), F.sum(share).alias("linear_credit")
     )
-
-
-def is_bypass() -> Column:
-    """Whether a step stands for an untracked or Direct-only journey."""
-    return is_true(F.col("to_channel").isin(*BYPASS_CHANNELS))

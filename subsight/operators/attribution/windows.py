@@ -6,7 +6,8 @@ account has a great many decisions and a shared kiosk a great many touches. So n
 all of one key's decisions to all of its touches.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from subsight.functions.dates import week_of
 from subsight.functions.logic import all_present
 from subsight.operators.attribution.identity import identity_links
-from subsight.operators.core.joins import join_groups
-from subsight.operators.core.scan import asof_join, running_max
+from subsight.operators.core.joins import join_groups, spread_join
+from subsight.operators.core.scan import WEIGHT, asof_join, running_max
 from subsight.sources.scratch import materialize
 
 ORDER = ("customer_id", "order_id")
@@ -26,59 +27,76 @@ VENUE = ("venue_id", "venue_is_customer")
 
 @dataclass(frozen=True)
 class Meeting:
-    """Decisions and touches keyed by ``VENUE``. They share a venue exactly if they are linked."""
+    """Decisions and touches keyed by ``VENUE``. They share a venue exactly if they are linked.
+
+    ``sizes`` bounds the rows of both sides per venue, without computing either.
+    """
 
     windows: DataFrame
     touches: DataFrame
+    sizes: DataFrame
 
 
-def meet(decisions: DataFrame, decided_at: str, identity: DataFrame, touches: DataFrame) -> Meeting:
-    """Bring decisions, whose windows end at ``decided_at``, together with their persons' touches.
+@dataclass(frozen=True)
+class DecisionWindows:
+    """All that can be known about some decisions before any touch is seen.
 
-    For every link the side with fewer rows travels: a customer's decisions are copied to the
-    person, or the person's touches to the customer. A kiosk shared by many customers therefore
-    keeps one copy of its touches, and a house account with many persons one copy of its decisions.
-    Repeated touches, and touches outside the span of all their windows, are dropped on the way.
-    ``decisions`` and ``touches`` are each read twice.
+    ``rows`` are the decisions with their ``window_end``. ``links`` are the identity links of their
+    customers, with the number and the span of the windows. ``period`` admits the touches between
+    the earliest start and the latest end; it is made of literals, so it reaches the file scan.
     """
-    windows = decisions.withColumn("window_end", F.col(decided_at)).where(
-        F.col("customer_id").isNotNull() & (F.col("prior_order_created_ts") < F.col("window_end"))
-    )
-    touches = touches.where(all_present("person_id", "event_occurred_ts"))
-    routes = materialize(_routes(windows, identity_links(identity), touches), "routes")
-
-    customer_venues = routes.select("customer_id", *VENUE).distinct()
-    person_venues = routes.groupBy("person_id", *VENUE).agg(
-        F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end")
-    )
-    # Both joins are plain shuffles, in which adaptive execution splits a hot customer or person.
-    return Meeting(
-        windows=windows.join(customer_venues, "customer_id"),
-        touches=touches.join(person_venues, "person_id")
-        .where(F.col("event_occurred_ts").between(F.col("span_start"), F.col("span_end")))
-        .select(*VENUE, *touches.columns)
-        .distinct(),
-    )
 
-
-def touches_in_window(transitions: DataFrame, identity: DataFrame, touches: DataFrame) -> DataFrame:
-    """Every distinct touch in the window of each order, for tracing how an order was credited.
-
-    Windows meet touches day by day, so a hot person's touches are spread over the calendar and a
-    window is compared only with those of its own days. The result itself can be far larger than the
-    touch log, as a shared kiosk's touches fall into many windows; attribution does not go through
-    it.
-    """
-    meeting = _meet_orders(transitions, identity, touches)
-    start, end = F.col("prior_order_created_ts"), F.col("window_end")
-    touched_at = F.col("event_occurred_ts")
-    return (
-        meeting.windows.withColumn("day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
-        .join(meeting.touches.withColumn("day", F.to_date(touched_at)), [*VENUE, "day"])
-        .where((touched_at > start) & (touched_at <= end))
-        .select(*ORDER, *TOUCH)
-        .distinct()
-    )
+    rows: DataFrame
+    links: DataFrame
+    period: Column
+
+    @classmethod
+    def of(cls, decisions: DataFrame, decided_at: str, identity: DataFrame) -> Self:
+        """The windows that end at ``decided_at``. ``decisions`` is read several times."""
+        start, end = F.col("prior_order_created_ts"), F.col("window_end")
+        rows = decisions.withColumn("window_end", F.col(decided_at)).where(
+            F.col("customer_id").isNotNull() & (start < end)
+        )
+        span = F.min(start).alias("span_start"), F.max(end).alias("span_end")
+        per_customer = rows.groupBy("customer_id").agg(F.count("*").alias("windows"), *span)
+        # As text, the zoneless bounds come back unchanged whatever the local time zone.
+        bounds = rows.agg(*[bound.cast("string") for bound in span]).first()
+        return cls(
+            rows,
+            join_groups(identity_links(identity), per_customer, ["customer_id"]),
+            F.col("event_occurred_ts").between(*[F.lit(b).cast("timestamp_ntz") for b in bounds]),
+        )
+
+    def stored(self) -> Self:
+        """The same, computed once, for meeting one batch of touches after another."""
+        rows, links = materialize(self.rows, "windows"), materialize(self.links, "window-links")
+        return replace(self, rows=rows, links=links)
+
+    def meet(self, touches: DataFrame) -> Meeting:
+        """Bring the windows together with their persons' touches, which are read twice.
+
+        For every link the side with fewer rows travels: a customer's decisions are copied to the
+        person, or the person's touches to the customer. A kiosk shared by many customers therefore
+        keeps one copy of its touches, and a house account with many persons one copy of its
+        decisions. Repeated touches, and those outside the span of their windows, are dropped.
+        """
+        touches = touches.where(all_present("person_id") & self.period)
+        routes = materialize(_routes(self.links, touches), "routes")
+
+        customer_venues = routes.select("customer_id", *VENUE).distinct()
+        person_venues = routes.groupBy("person_id", *VENUE).agg(
+            F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end")
+        )
+        resident, arriving = F.greatest("windows", "touches"), F.least("windows", "touches")
+        # Both joins are plain shuffles, in which adaptive execution splits a hot key.
+        return Meeting(
+            windows=self.rows.join(customer_venues, "customer_id"),
+            touches=touches.join(person_venues, "person_id")
+            .where(F.col("event_occurred_ts").between(F.col("span_start"), F.col("span_end")))
+            .select(*VENUE, *touches.columns)
+            .distinct(),
+            sizes=routes.groupBy(*VENUE).agg((F.max(resident) + F.sum(arriving)).alias(WEIGHT)),
+        )
 
 
 def dedupe_daily_touches(
@@ -87,10 +105,14 @@ def dedupe_daily_touches(
     """Per order, source and event date, the latest touch in the window of the order's transition.
 
     Touches are first reduced to one span per source and date, and windows are matched with the
-    spans of their weeks. A span that ends inside a window supplies its own last touch. Only one
-    that the window's end cuts through needs an as-of join against the touches themselves.
+    spans of their weeks; a kiosk's pairs are made by many tasks. A span that ends inside a window
+    supplies its own last touch. Only one that the window's end cuts through needs an as-of join
+    against the touches themselves.
     """
-    meeting = _meet_orders(transitions, identity, touches)
+    decisions = transitions.select(*ORDER, "prior_order_created_ts", "max_action_timestamp")
+    decided = DecisionWindows.of(decisions, "max_action_timestamp", identity)
+    meeting = decided.meet(touches.select(*TOUCH))
+    windows = materialize(meeting.windows, "windows")
     events = materialize(meeting.touches, "touches")
     source_day = ("attribution_source_sk", "event_occurred_date")
     start, end = F.col("prior_order_created_ts"), F.col("window_end")
@@ -98,18 +120,18 @@ def dedupe_daily_touches(
     # Flipping the bits of the id makes the smallest person the greatest among simultaneous touches.
     recency = F.struct("event_occurred_ts", F.bitwise_not("person_id").alias("tie"), "person_id")
 
-    spans = events.groupBy(*VENUE, week_of("event_occurred_ts").alias("week"), *source_day).agg(
-        F.min("event_occurred_ts").alias("first_ts"), F.max(recency).alias("touch")
-    )
+    by_span = events.groupBy(*VENUE, week_of("event_occurred_ts").alias("week"), *source_day)
+    extent = F.min("event_occurred_ts").alias("first_ts"), F.max(recency).alias("touch")
+    spans = materialize(by_span.agg(*extent), "spans")
 
     def spans_in(week: Column) -> DataFrame:
-        return meeting.windows.withColumn("week", week).join(spans, [*VENUE, "week"])
+        return spread_join(windows.withColumn("week", week), spans, [*VENUE, "week"])
 
     every_week = F.explode(F.sequence(week_of(start), week_of(end), F.expr("interval 7 days")))
     whole = spans_in(every_week).where(touched_at <= end)
     cut = spans_in(week_of(end)).where((F.col("first_ts") <= end) & (end < touched_at))
     before_cut = asof_join(
-        cut.drop("touch"),
+        materialize(cut.drop("touch"), "cut-spans"),
         events,
         [*VENUE, *source_day],
         "window_end",
@@ -125,26 +147,11 @@ def dedupe_daily_touches(
     )
 
 
-def _meet_orders(transitions: DataFrame, identity: DataFrame, touches: DataFrame) -> Meeting:
-    decisions = transitions.select(*ORDER, "prior_order_created_ts", "max_action_timestamp")
-    return meet(decisions, "max_action_timestamp", identity, touches.select(*TOUCH))
-
-
-def _routes(windows: DataFrame, links: DataFrame, touches: DataFrame) -> DataFrame:
-    """Per link that has both decisions and touches: its venue, and the span of its windows."""
-    per_customer = windows.groupBy("customer_id").agg(
-        F.count("*").alias("windows"),
-        F.min("prior_order_created_ts").alias("span_start"),
-        F.max("window_end").alias("span_end"),
-    )
+def _routes(links: DataFrame, touches: DataFrame) -> DataFrame:
+    """The links whose person has touches, each with their number and with its venue."""
     per_person = touches.groupBy("person_id").agg(F.count("*").alias("touches"))
     at_customer = F.col("windows") > F.col("touches")
-    with_windows = join_groups(links, per_customer, ["customer_id"])
-    return join_groups(with_windows, per_person, ["person_id"]).select(
-        "customer_id",
-        "person_id",
-        F.when(at_customer, F.col("customer_id")).otherwise(F.col("person_id")).alias("venue_id"),
-        at_customer.alias("venue_is_customer"),
-        "span_start",
-        "span_end",
+    venue = F.when(at_customer, F.col("customer_id")).otherwise(F.col("person_id"))
+    return join_groups(links, per_person, ["person_id"]).withColumns(
+        {"venue_id": venue, "venue_is_customer": at_customer}
     )

@@ -1,10 +1,12 @@
-"""Joining on grouping keys."""
+"""Joins on keys that may be hot."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_PAIRS_PER_SHARE = 10_000
+
 
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,3 +23,39 @@ def join_groups(
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
+
+
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of many rows to many, in which no task makes all pairs of a key.
+
+    Adaptive execution sizes tasks by their input, so it cannot help where few rows make many pairs.
+    Here the pairs are counted first. The left rows of a key with many are dealt out to neighboring
+    tasks, and its right rows are copied to each of them. Both sides are read twice.
+    """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lefts, rights = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    shares = F.ceil(lefts / _PAIRS_PER_SHARE * rights)
+    heavy = (
+        left.select(*keys, F.lit(True).alias("_is_left"))
+        .unionByName(right.select(*keys, F.lit(False).alias("_is_left")))
+        .groupBy(*keys)
+        .agg(F.least(shares, lefts, F.lit(tasks)).alias("_shares"))
+        .where(F.col("_shares") > 1)
+    )
+
+    def dealt(rows: DataFrame, share: Column) -> DataFrame:
+        task = F.pmod(F.hash(*keys) + F.col("_share"), F.lit(tasks)).cast("int")
+        return (
+            join_groups(rows, heavy, keys, "left")
+            .withColumn("_share", share)
+            .select(*rows.columns, task.alias("_task"))
+            .repartitionById(tasks, "_task")
+        )
+
+    own_shares = F.coalesce("_shares", F.lit(1))
+    one_share = F.pmod(F.xxhash64(*left.columns), own_shares)
+    every_share = F.explode(F.sequence(F.lit(0), own_shares - 1))
+    joined = dealt(left, one_share).join(dealt(right, every_share), ["_task", *keys], how)
+    return joined.drop("_task")

@@ -22,6 +22,8 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 # Numbers the chunks of a hot key in ascending order; null for a key that is scanned in one piece.
 CHUNK = "_chunk"
+# In a frame that only describes the shape of another: how many rows each of its own stands for.
+WEIGHT = "_weight"
 
 # Only the heaviest keys are cut, which bounds both broadcasts below: the hot keys, and the chunk
 # totals (hot keys plus shuffle partitions). Any other key holds under a ten-thousandth of the rows.
@@ -73,10 +75,13 @@ class Timeline:
         """Find the hot keys of ``rows``, in one pass over the key columns, and cut them.
 
         If ``rows`` is costly to compute, ``shaped_like`` can be a cheaper frame with about as many
-        rows per key. Rows that tie on ``order_by`` stay in one chunk, so remove copies first.
+        rows per key, or with their number as ``WEIGHT``; ``rows`` is then computed only once. Rows
+        that tie on ``order_by`` stay in one chunk, so remove copies first.
         """
-        uncut = rows.withColumn(CHUNK, F.lit(None).cast("int"))
         hot = _hot_keys(rows if shaped_like is None else shaped_like, keys)
+        if hot is not None and shaped_like is not None:
+            rows = materialize(rows, "timeline")
+        uncut = rows.withColumn(CHUNK, F.lit(None).cast("int"))
         if hot is None:
             return cls(uncut, keys, order_by, has_hot_keys=False)
         # Written down, so that every reader and every retried task sees the same chunks.
@@ -131,6 +136,7 @@ def asof_join(
     *,
     inclusive: bool = True,
     forward: bool = False,
+    shaped_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each left row summaries of the right rows of its key up to its time.
 
@@ -138,7 +144,8 @@ def asof_join(
     rows at exactly that time count. Null keys match each other; null times match nothing.
 
     Both sides are laid on one timeline and scanned, so the work is the sum of their sizes, where a
-    range join would do their product for every key.
+    range join would do their product for every key. ``shaped_like`` describes both sides together,
+    as for ``Timeline.of``.
     """
     payload = [name for name in left.columns if name not in keys]
     probes = left.select(
@@ -157,7 +164,8 @@ def asof_join(
     stacked = probes.unionByName(events, allowMissingColumns=True).withColumn(
         "_tie", F.hash("_left", *summaries)
     )
-    timeline = Timeline.of(materialize(stacked, "timeline"), keys, ["_time", "_side", "_tie"])
+    shape = stacked if shaped_like is None else shaped_like
+    timeline = Timeline.of(stacked, keys, ["_time", "_side", "_tie"], shape)
     return (
         timeline.scan(_of_columns(summaries), backward=forward)
         .where(F.col("_side") != 0)
@@ -192,14 +200,15 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rate = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
     key_columns = rows.select(*keys)
-    # The size of the whole sample comes first, then the heaviest keys.
+    if WEIGHT not in rows.columns:
+        rate = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
+        rows = key_columns.sample(rate, seed=0).withColumn(WEIGHT, F.lit(1 / rate))
+    # The number of all rows comes first, then the heaviest keys.
     counted = (
-        key_columns.sample(rate, seed=0)
-        .groupingSets([[], list(keys)], *keys)
-        .agg(F.count("*").alias("_rows"), F.grouping_id().alias("_is_total"))
-        .where(F.col("_rows") >= threshold * rate)
+        rows.groupingSets([[], list(keys)], *keys)
+        .agg(F.sum(WEIGHT).alias("_rows"), F.grouping_id().alias("_is_total"))
+        .where(F.col("_rows") >= threshold)
         .orderBy(F.desc("_is_total"), F.desc("_rows"))
         .limit(1 + _MAX_HOT_KEYS)
         .toArrow()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subsight.functions.logic import all_present, any_of, is_true
-from subsight.operators.core.joins import join_groups
+from subsight.operators.core.joins import join_groups, spread_join
 from subsight.operators.core.scan import asof_join, running_max, running_min
 from subsight.operators.orders.products import FAMILIES, order_families
 from subsight.operators.orders.rules import ADDED, MODES, PORTFOLIO_MOVES
@@ -20,17 +20,17 @@ from subsight.operators.orders.sequence import (
     of_prior_order,
     order_sequence,
 )
-from subsight.operators.orders.transitions import (
-    PENDING_ORDER,
-    combine_transitions,
-    pending_transition_times,
-)
+from subsight.operators.orders.transitions import PENDING_ORDER, combine_transitions
 
 # This one pending move is dated by its first edit, and the others by their last.
 DATED_BY_FIRST_EDIT = ("b_crossell_otp",)
 
 _VERBS = tuple(f"{family}_action" for family in FAMILIES)
 _FLAGS = tuple(move.flag for move in PORTFOLIO_MOVES)
+_PENDING_EDIT = ("customer_id", "order_id", "action_created_ts", "order_type", *_VERBS)
+# A pending edit is judged against the customer's orders of this time.
+_ANCHOR = ["customer_id", "prior_order_created_ts"]
+_HOLDS = "holds_{product}"
 
 
 def customer_portfolios(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -107,6 +107,7 @@ def actions_between_orders(sequence: DataFrame, tagged: DataFrame) -> DataFrame:
             {"next_order": running_min(order)},
             inclusive=False,
             forward=True,
+            shaped_like=_customer_ids(tagged, sequence),
         )
         .where(F.col("next_order.prior_order_created_ts") < F.col("action_created_ts"))
         .select(*[f"next_order.{name}" for name in sequence.columns], *edit)
@@ -140,34 +141,44 @@ def portfolio_as_of(portfolios: DataFrame, tagged: DataFrame, strict: bool = Fal
     edit is left out as superseded if the customer has ordered and edited again since, unless
     ``strict``.
     """
-    edit = ("customer_id", "order_id", "action_created_ts", "order_type", *_VERBS)
-    edits = tagged.where("is_order_pending").withColumnRenamed("order_id_adjusted", "order_id")
-    anchor = _anchor_each_edit if strict else _anchor_newest_edits
-    anchored = anchor(edits.select(*edit).distinct(), portfolios)
-    holdings = portfolios.select(
-        "customer_id",
-        F.col("order_id").alias("prior_order_id"),
-        F.col("order_created_ts").alias("prior_order_created_ts"),
-        *[(_has(f) | F.col(f"held_{f}")).alias(f"holds_{f}") for f in FAMILIES],
-    )
-    return anchored.join(holdings, ["customer_id", "prior_order_created_ts"], "left").select(
-        *edit, *PRIOR_ORDER, *[is_true(f"holds_{f}").alias(f"holds_{f}") for f in FAMILIES]
+    edits = _anchored_edits(portfolios, tagged, strict)
+    return spread_join(edits, _holdings(portfolios), _ANCHOR, "left").select(
+        *_PENDING_EDIT, *PRIOR_ORDER, *[is_true(f"holds_{f}").alias(f"holds_{f}") for f in FAMILIES]
     )
 
 
 def pending_cross_sell_flags(as_of: DataFrame) -> DataFrame:
     """Flag each ``portfolio_as_of`` row that adds a family: is it new, while the other is held?"""
-    return as_of.where(any_of(F.col(verb) == ADDED for verb in _VERBS)).select(
+    return as_of.where(_adds_a_family()).select(
         *PENDING_ORDER,
         "action_created_ts",
-        *[move.made_by_edit(had="holds_{product}").alias(move.flag) for move in PORTFOLIO_MOVES],
+        *[move.made_by_edit(_HOLDS).alias(move.flag) for move in PORTFOLIO_MOVES],
     )
 
 
-def pending_cross_sell_times(as_of: DataFrame) -> DataFrame:
-    """Flags and decision times of each pending order to which a family was added."""
-    flagged = pending_cross_sell_flags(as_of)
-    return pending_transition_times(flagged, PORTFOLIO_MOVES, earliest=DATED_BY_FIRST_EDIT)
+def pending_cross_sell_times(
+    portfolios: DataFrame, tagged: DataFrame, strict: bool = False
+) -> DataFrame:
+    """``pending_cross_sell_flags`` rolled up to flags and decision times per pending order.
+
+    The edits are summed up before they meet the orders, so the join makes only result rows.
+    """
+    evidence, flags, times = [], [], []
+    for move in PORTFOLIO_MOVES:
+        pick = F.min if move.name in DATED_BY_FIRST_EDIT else F.max
+        added_at = pick(F.when(move.added(), F.col("action_created_ts")))
+        evidence += [F.bool_or(move.added()).alias(move.flag), added_at.alias(move.time)]
+        made = F.col(move.flag) & move.is_open(_HOLDS)
+        flags.append(made.alias(move.flag))
+        times.append(F.when(made, F.col(move.time)).alias(move.time))
+    return (
+        _anchored_edits(portfolios, tagged, strict)
+        .where(_adds_a_family())
+        .groupBy(*_ANCHOR, "order_id")
+        .agg(*evidence)
+        .join(_holdings(portfolios), _ANCHOR, "left")
+        .select(*PENDING_ORDER, *flags, *times)
+    )
 
 
 def portfolio_cross_sell(
@@ -175,14 +186,14 @@ def portfolio_cross_sell(
 ) -> DataFrame:
     """Cross-sell flags and decision times of edited orders, placed or pending."""
     placed = placed_cross_sell_times(portfolios, tagged, strict)
-    pending = pending_cross_sell_times(portfolio_as_of(portfolios, tagged, strict))
+    pending = pending_cross_sell_times(portfolios, tagged, strict)
     return combine_transitions(placed, pending, PORTFOLIO_MOVES)
 
 
 def cross_sell_alerts(tagged: DataFrame, debuts: DataFrame) -> DataFrame:
     """Each distinct edit that adds to a pending order a family the customer has never held.
 
-    Every edit is judged on its own against ``family_debuts``, so ``tagged`` may be a stream.
+    Every edit is judged on its own against ``family_debuts``, so edits can be taken in batches.
     """
     held = "(first_{product}_ts < action_created_ts) IS TRUE"
     raised = [F.when(move.made_by_edit(held), move.name) for move in PORTFOLIO_MOVES]
@@ -200,6 +211,22 @@ def cross_sell_alerts(tagged: DataFrame, debuts: DataFrame) -> DataFrame:
     )
 
 
+def _holdings(portfolios: DataFrame) -> DataFrame:
+    """Each order as a prior order, with the families held once it was placed."""
+    return portfolios.select(
+        "customer_id",
+        F.col("order_id").alias("prior_order_id"),
+        F.col("order_created_ts").alias("prior_order_created_ts"),
+        *[(_has(f) | F.col(f"held_{f}")).alias(f"holds_{f}") for f in FAMILIES],
+    )
+
+
+def _anchored_edits(portfolios: DataFrame, tagged: DataFrame, strict: bool) -> DataFrame:
+    edits = tagged.where("is_order_pending").withColumnRenamed("order_id_adjusted", "order_id")
+    anchor = _anchor_each_edit if strict else _anchor_newest_edits
+    return anchor(edits.select(*_PENDING_EDIT).distinct(), portfolios)
+
+
 def _anchor_each_edit(edits: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``prior_order_created_ts``, the customer's last order time before the edit."""
     return (
@@ -236,5 +263,13 @@ def _anchor_newest_edits(edits: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def _customer_ids(edits: DataFrame, orders: DataFrame) -> DataFrame:
+    return edits.select("customer_id").union(orders.select("customer_id"))
+
+
+def _adds_a_family() -> Column:
+    return any_of(F.col(verb) == ADDED for verb in _VERBS)
+
+
 def _has(family: str) -> Column:
     return any_of(F.col(f"has_{family}_{mode.name}") for mode in MODES)

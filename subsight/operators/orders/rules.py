@@ -60,6 +60,10 @@ class Move:
         """Whether an edit adds a target, for a customer who ``had`` a source but no target."""
         return self._made(self._adds_target("IS TRUE"), had)
 
+    def is_open(self, had: str) -> Column:
+        """Whether the customer ``had`` a source but no target, so that a target would be a move."""
+        return self._made("TRUE", had)
+
     def added(self) -> Column:
         """Whether a tagged edit adds a target in the move's mode."""
         return F.expr(self._adds_target("IS TRUE"))

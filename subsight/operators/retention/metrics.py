@@ -1,6 +1,6 @@
 """Subscriber stock and flows, aggregated from island months along any of their columns."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,15 @@ from subsight.operators.quality import compare_reports
 
 COUNTS = ("opening", "new_subscribers", "returning_subscribers", "churned", "active")
 FLOWS = ("new_subscribers", "returning_subscribers", "churned", "net_change")
-_MONTHS_IN = {"quarter": 3, "year": 12}
+GRAINS = ("month", "quarter", "year", "all")
+# Each way to slice the metrics, with the columns that it keeps apart.
+SLICES = {
+    "total": (),
+    "region": ("region",),
+    "band": ("tenure_band",),
+    "region_band": ("region", "tenure_band"),
+}
+_MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 
 
 def churn_rate(churned: str = "churned") -> Column:
@@ -71,15 +79,46 @@ def year_over_year(metrics: DataFrame, as_of: date, by: Sequence[str] = ("region
     )
 
 
-def period_rollup(metrics: DataFrame, as_of: date, by: Sequence[str] = ("region",)) -> DataFrame:
-    """Monthly metrics rolled up to quarters, years and all time.
+def metrics_cube(
+    months: DataFrame,
+    as_of: date,
+    grains: Sequence[str] = GRAINS,
+    slices: Sequence[str] = tuple(SLICES),
+) -> DataFrame:
+    """``period_rollup`` for every grain and slice. A column that ``slice_by`` leaves out is null.
+
+    The island months are aggregated once, at the finest cut; all other cuts are sums of that one.
+    """
+    finest = SLICES["region_band"]
+    cuts = [
+        F.struct(
+            F.lit(name).alias("slice_by"),
+            *[F.when(F.lit(key in SLICES[name]), F.col(key)).alias(key) for key in finest],
+        )
+        for name in _chosen(slices, SLICES)
+    ]
+    sliced = subscriber_metrics(months, finest).select(
+        "month", "opening", *FLOWS, "active", F.inline(F.array(*cuts))
+    )
+    return period_rollup(sliced, as_of, ["slice_by", *finest], grains)
+
+
+def period_rollup(
+    metrics: DataFrame,
+    as_of: date,
+    by: Sequence[str] = ("region",),
+    grains: Sequence[str] = GRAINS[1:],
+) -> DataFrame:
+    """Monthly metrics rolled up to some of the ``GRAINS``.
 
     Flows add up, but stocks do not: opening is that of the period's first month and active that of
     its last. The churn rate of a long period can therefore exceed one.
     """
     last_month = month_of(F.lit(as_of))
 
-    def period(grain: str, first: Column, last: Column) -> Column:
+    def period(grain: str) -> Column:
+        first = F.lit(None).cast("date") if grain == "all" else F.trunc("month", grain)
+        last = last_month if grain == "all" else F.add_months(first, _MONTHS_IN[grain] - 1)
         return F.struct(
             F.lit(grain).alias("grain"),
             first.alias("period_start"),
@@ -89,11 +128,7 @@ def period_rollup(metrics: DataFrame, as_of: date, by: Sequence[str] = ("region"
     def stock(measure: str, month: str) -> Column:
         return F.sum(F.when(F.col("month") == F.col(month), F.col(measure)).otherwise(0))
 
-    periods = [
-        period(grain, F.trunc("month", grain), F.add_months(F.trunc("month", grain), length - 1))
-        for grain, length in _MONTHS_IN.items()
-    ]
-    periods.append(period("all", F.lit(None).cast("date"), last_month))
+    periods = map(period, _chosen(grains, GRAINS))
     earliest_month = F.min("month").over(Window.partitionBy("grain"))
     return (
         metrics.select("*", F.inline(F.array(*periods)))
@@ -106,3 +141,9 @@ def period_rollup(metrics: DataFrame, as_of: date, by: Sequence[str] = ("region"
         )
         .withColumn("churn_rate", churn_rate())
     )
+
+
+def _chosen(wanted: Sequence[str], offered: Collection[str]) -> list[str]:
+    if not wanted or not set(wanted) <= set(offered):
+        raise ValueError(f"choose one or more of {', '.join(offered)}, not {list(wanted)}")
+    return [name for name in offered if name in wanted]

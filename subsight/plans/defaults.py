@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from subsight.functions.paths import DIRECT
 from subsight.jobs.transition_marts import TransitionMarts
 from subsight.operators.orders.flags import FLAGS_SINCE
 from subsight.sources.scratch import scratch_folder
@@ -25,8 +26,12 @@ def output_or_scratch(spark: SparkSession, output: str | None = None) -> str:
 
 
 def open_marts(
-    spark: SparkSession, data_dir: str, output: str | None = None, since: date = FLAGS_SINCE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    since: date = FLAGS_SINCE,
+    direct: str = DIRECT,
 ) -> TransitionMarts:
     """A fresh run of the transition marts, which builds only the tables that are asked for."""
     shop = Shop.from_folder(spark, data_dir)
-    return TransitionMarts(shop, output_or_scratch(spark, output), since)
+    return TransitionMarts(shop, output_or_scratch(spark, output), since, direct=direct)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from subsight.operators.quality import profile_columns
-from subsight.sources.schemas import SCHEMAS
+from subsight.sources.schemas import OPTIONAL_TABLES, SCHEMAS
 from subsight.sources.shop import Shop
 
 
 def source_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every table against its declared schema, and count rows, nulls and empty texts."""
+    """Check every required table against its schema, and count rows, nulls and empty texts."""
     shop = Shop.from_folder(spark, data_dir)
-    return profile_columns({table: shop[table] for table in SCHEMAS})
+    return profile_columns({name: shop[name] for name in SCHEMAS if name not in OPTIONAL_TABLES})

@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subsight.functions.paths import DIRECT
 from subsight.jobs.transition_marts import TransitionMarts, mart_summary
 from subsight.operators.attribution import identity, last_touch, touch_reports, windows
 from subsight.plans.defaults import open_marts, output_or_scratch
@@ -12,17 +13,19 @@ from subsight.sources.shop import Shop
 
 
 def last_non_direct_by_order(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, direct_label: str = DIRECT
 ) -> DataFrame:
     """Rebuild the table that credits each order to its last known non-Direct touch."""
-    return open_marts(spark, data_dir, output).table("last_non_direct_by_order")
+    marts = open_marts(spark, data_dir, output, direct=direct_label)
+    return marts.table("last_non_direct_by_order")
 
 
 def last_non_direct_by_action(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, direct_label: str = DIRECT
 ) -> DataFrame:
     """Rebuild the table that credits each single move to the touch before its own decision."""
-    return open_marts(spark, data_dir, output).table("last_non_direct_by_action")
+    marts = open_marts(spark, data_dir, output, direct=direct_label)
+    return marts.table("last_non_direct_by_action")
 
 
 def transition_marts_rebuild(
@@ -56,11 +59,12 @@ def last_touch_any_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_non_direct_with_lookback(
-    spark: SparkSession, data_dir: str, *, lookback_days: int = 30
+    spark: SparkSession, data_dir: str, *, lookback_days: int = 30, direct_label: str = DIRECT
 ) -> DataFrame:
     """Each move's credit when old touches can no longer win, beside its credit without a limit."""
     inputs = open_marts(spark, data_dir).action_credit_inputs()
-    return last_touch.last_non_direct_with_lookback(*inputs, timedelta(days=lookback_days))
+    lookback = timedelta(days=lookback_days)
+    return last_touch.last_non_direct_with_lookback(*inputs, lookback, direct_label)
 
 
 def source_credit_by_action(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """Queries that share conversions among all the channels of a journey."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subsight.functions.dates import month_of
+from subsight.functions.dates import Days, month_of
+from subsight.functions.paths import DIRECT, MISSING, Labels
 from subsight.jobs.attribution import daily_credit, extract_path_counts
+from subsight.jobs.campaigns import rebuild_campaign_credit
 from subsight.operators.attribution import credit, extract, journeys, markov
 from subsight.operators.attribution.extract import DAILY_GROUP
 from subsight.operators.attribution.steps import CHANNEL, journey_steps
 from subsight.operators.quality import require_rows
+from subsight.plans.defaults import output_or_scratch
 from subsight.sources.scratch import materialize
 from subsight.sources.shop import Shop
 
@@ -41,15 +46,27 @@ def non_converting_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.non_converting_paths(open_paths, person_regions(spark, data_dir))
 
 
-def path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def path_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    missing_label: str = MISSING,
+    direct_label: str = DIRECT,
+) -> DataFrame:
     """The attribution extract: conversions beside non-conversions. Fails if there are none."""
-    return require_rows(materialize(_counts(spark, data_dir), "path-counts"), "the path extract")
+    shop, labels = Shop.from_folder(spark, data_dir), Labels(missing_label, direct_label)
+    counts = extract_path_counts(shop, Days(start, end), labels)
+    return require_rows(materialize(counts, "path-counts"), "the path extract")
 
 
-def clean_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_paths(
+    spark: SparkSession, data_dir: str, *, missing_label: str = MISSING, direct_label: str = DIRECT
+) -> DataFrame:
     """Every distinct path, cleaned and marked if it is untracked or Direct-only."""
-    shop = Shop.from_folder(spark, data_dir)
-    return extract.clean_paths(shop["order_paths"], shop["open_paths"])
+    shop, labels = Shop.from_folder(spark, data_dir), Labels(missing_label, direct_label)
+    return extract.clean_paths(shop["order_paths"], shop["open_paths"], labels)
 
 
 def model_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +108,37 @@ def channel_conversion_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     return markov.channel_conversion_chance(edges, ["region"])
 
 
-def daily_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_attribution(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    missing_label: str = MISSING,
+    direct_label: str = DIRECT,
+) -> DataFrame:
     """Each day's conversions shared among channels by all four models."""
-    return daily_credit(_counts(spark, data_dir))
+    shop, labels = Shop.from_folder(spark, data_dir), Labels(missing_label, direct_label)
+    return daily_credit(extract_path_counts(shop, Days(start, end), labels), labels)
+
+
+def campaign_level_attribution(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    missing_label: str = MISSING,
+    direct_label: str = DIRECT,
+) -> DataFrame:
+    """Rebuild the table that shares each day's conversions among single campaigns."""
+    return rebuild_campaign_credit(
+        Shop.from_folder(spark, data_dir),
+        output_or_scratch(spark, output),
+        Days(start, end),
+        Labels(missing_label, direct_label),
+    )
 
 
 def monthly_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subsight.functions.paths import DIRECT
+from subsight.jobs.portfolio_marts import PORTFOLIO_INPUTS, edits_by_family, rebuild_portfolio_marts
 from subsight.jobs.transition_marts import ClassifiedShop
 from subsight.operators.orders import portfolio, products, reports, sequence
+from subsight.plans.defaults import output_or_scratch
 from subsight.sources.scratch import materialize
 from subsight.sources.shop import Shop
 
@@ -28,19 +31,19 @@ def actions_between_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-pending edit, placed in the gap between two consecutive orders of its customer."""
     shop = Shop.from_folder(spark, data_dir)
     orders = sequence.order_sequence(shop["shop_orders"]).select(*sequence.ORDER_AND_PRIOR)
-    return portfolio.actions_between_orders(orders, _tagged(shop))
+    return portfolio.actions_between_orders(orders, edits_by_family(shop))
 
 
 def placed_cross_sell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-sells of placed orders, dated by the edits made since the previous order."""
     shop = Shop.from_folder(spark, data_dir)
-    return portfolio.placed_cross_sell_times(_portfolios(shop), _tagged(shop))
+    return portfolio.placed_cross_sell_times(_portfolios(shop), edits_by_family(shop))
 
 
 def portfolio_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """A customer's newest pending edits, with the latest earlier order and the families held."""
     shop = Shop.from_folder(spark, data_dir)
-    return portfolio.portfolio_as_of(_stored_portfolios(shop), _tagged(shop))
+    return portfolio.portfolio_as_of(_stored_portfolios(shop), edits_by_family(shop))
 
 
 def pending_cross_sell_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,19 +53,33 @@ def pending_cross_sell_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_cross_sell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending orders that add a never-held family while the other is held, with their times."""
-    return portfolio.pending_cross_sell_times(portfolio_as_of(spark, data_dir))
+    shop = Shop.from_folder(spark, data_dir)
+    return portfolio.pending_cross_sell_times(_stored_portfolios(shop), edits_by_family(shop))
 
 
 def portfolio_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-sells against everything bought so far, for placed and pending orders."""
     shop = Shop.from_folder(spark, data_dir)
-    return portfolio.portfolio_cross_sell(_stored_portfolios(shop), _tagged(shop))
+    return portfolio.portfolio_cross_sell(_stored_portfolios(shop), edits_by_family(shop))
 
 
 def portfolio_cross_sell_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-sells always dated by a matching edit, each pending edit judged at its own time."""
     shop = Shop.from_folder(spark, data_dir)
-    return portfolio.portfolio_cross_sell(_stored_portfolios(shop), _tagged(shop), strict=True)
+    edits = edits_by_family(shop)
+    return portfolio.portfolio_cross_sell(_stored_portfolios(shop), edits, strict=True)
+
+
+def portfolio_cross_sell_attribution(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, direct_label: str = DIRECT
+) -> DataFrame:
+    """Rebuild the portfolio tables, and credit each cross-sell to the marketing touch behind it.
+
+    The job reads its inputs by catalog name, so the folder's tables are registered for its length.
+    """
+    with Shop.from_folder(spark, data_dir).as_views(PORTFOLIO_INPUTS) as names:
+        shop = Shop.from_tables(spark, names)
+        return rebuild_portfolio_marts(shop, output_or_scratch(spark, output), direct_label)
 
 
 def cross_sell_definition_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +94,3 @@ def _portfolios(shop: Shop) -> DataFrame:
 
 def _stored_portfolios(shop: Shop) -> DataFrame:
     return materialize(_portfolios(shop), "portfolios")
-
-
-def _tagged(shop: Shop) -> DataFrame:
-    families = materialize(products.product_families(shop["order_lines"]), "product-families")
-    return products.tag_actions(shop["subscription_actions"], families, products.FAMILIES)

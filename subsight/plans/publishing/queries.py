@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subsight.functions.dates import Days
 from subsight.jobs.attribution import (
     MERGE_KEYS,
     SLICE_KEYS,
@@ -89,10 +90,11 @@ def attribution_csv_export(
 def attribution_upsert(
     spark: SparkSession, data_dir: str, *, output: str | None = None, run_date: date = REPORT_DATE
 ) -> DataFrame:
-    """Merge all daily credit by key; each row's outcome is relative to the shop's own table."""
+    """Merge all daily credit by key; each row says what this merge did to it."""
     job = _job(spark, data_dir, output)
     batch = materialize(as_batch(_all_credit(job.shop), run_date), "credit")
-    return upsert_outcomes(job.shop["credit_target"], batch, job.upsert(batch), MERGE_KEYS)
+    before, after = job.published_keys(), job.upsert(batch)
+    return upsert_outcomes(before, batch, after, MERGE_KEYS)
 
 
 def attribution_replace_slices(
@@ -101,7 +103,7 @@ def attribution_replace_slices(
     """Replace every date and region that has credit, and log what that did to each slice."""
     job = _job(spark, data_dir, output)
     batch = materialize(as_batch(_all_credit(job.shop), run_date), "credit")
-    before, after = job.shop["credit_target"], job.replace_slices(batch)
+    before, after = job.published_keys(), job.replace_slices(batch)
     credit_after = F.sum(MARKOV).alias("markov_after")
     return slice_changes(before, batch, after, SLICE_KEYS, MERGE_KEYS, [credit_after])
 
@@ -115,18 +117,32 @@ def attribution_schema_change_merge(
     return job.upsert(materialize(batch, "credit"))
 
 
-def monthly_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_order_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    region: str = reconciliation.REVIEW_REGION,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
     """Raw winback and first family-B orders per month, the yardstick for credit totals."""
-    return reconciliation.monthly_order_counts(Shop.from_folder(spark, data_dir)["shop_orders"])
+    orders = Shop.from_folder(spark, data_dir)["shop_orders"]
+    within = orders.where(Days(start, end).covers("order_created_ts"))
+    return reconciliation.monthly_order_counts(within, region)
 
 
 def reconcile_attribution(
-    spark: SparkSession, data_dir: str, *, region: str = reconciliation.REVIEW_REGION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    region: str = reconciliation.REVIEW_REGION,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """One region's monthly Markov credit against its raw order counts."""
-    shop = Shop.from_folder(spark, data_dir)
-    credit = daily_credit(extract_path_counts(shop).where(F.col("region") == region))
-    order_counts = reconciliation.monthly_order_counts(shop["shop_orders"], region)
+    counts = extract_path_counts(Shop.from_folder(spark, data_dir), Days(start, end))
+    credit = daily_credit(counts.where(F.col("region") == region))
+    order_counts = monthly_order_counts(spark, data_dir, region=region, start=start, end=end)
     return reconciliation.reconcile_attribution(credit, order_counts, region)
 
 
@@ -140,10 +156,15 @@ def reconciliation_gap_causes(
 
 
 def discrepancy_report(
-    spark: SparkSession, data_dir: str, *, region: str = reconciliation.REVIEW_REGION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    region: str = reconciliation.REVIEW_REGION,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """The reconciliation as a review message: a line per month and type, and an overall status."""
-    reconciled = reconcile_attribution(spark, data_dir, region=region)
+    reconciled = reconcile_attribution(spark, data_dir, region=region, start=start, end=end)
     report = reconciliation.discrepancy_report(reconciled)
     return report.select("month", "mta_order_type", "is_flagged", "overall_status", "report_line")
 

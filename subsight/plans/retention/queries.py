@@ -1,20 +1,27 @@
 """Queries on how many subscribers joined, came back, left and stayed."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from subsight.jobs.retention_marts import rebuild_island_months, rebuild_islands
+from subsight.jobs.transition_marts import ClassifiedShop
 from subsight.operators.retention import (
     audits,
     cohorts,
     engagement,
     islands,
     metrics,
+    outcomes,
     subscriptions,
 )
 from subsight.plans.defaults import PREVIOUS_PULL, REPORT_DATE, output_or_scratch
 from subsight.sources.shop import Shop
+from subsight.sources.tables import rebuild_table
+
+# The default slice of a report. Its ``by`` can also be empty, or name "tenure_band".
+_BY_REGION = ("region",)
 
 
 def active_islands(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -36,36 +43,71 @@ def island_months(
 
 
 def subscriber_monthly_metrics(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    as_of: date = REPORT_DATE,
+    by: Sequence[str] = _BY_REGION,
 ) -> DataFrame:
-    """Rebuild both island tables, and report stock, flows and churn by month and region."""
-    return metrics.subscriber_metrics(island_months(spark, data_dir, output=output, as_of=as_of))
+    """Rebuild both island tables, and report stock, flows and churn by month and slice."""
+    months = island_months(spark, data_dir, output=output, as_of=as_of)
+    return metrics.subscriber_metrics(months, by)
 
 
 def tenure_band_churn(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, by: Sequence[str] = _BY_REGION
 ) -> DataFrame:
-    """Monthly churn by region and by how long subscribers had been active."""
-    return metrics.tenure_band_churn(_months(_history(spark, data_dir), as_of))
+    """Monthly churn by slice and by how long subscribers had been active."""
+    return metrics.tenure_band_churn(_months(_history(spark, data_dir), as_of), by)
 
 
-def starter_churn(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
+def starter_churn(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, by: Sequence[str] = _BY_REGION
+) -> DataFrame:
     """How many new and returning subscribers leave within the month they started in."""
-    return metrics.starter_churn(_months(_history(spark, data_dir), as_of))
+    return metrics.starter_churn(_months(_history(spark, data_dir), as_of), by)
 
 
 def subscriber_year_over_year(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, by: Sequence[str] = _BY_REGION
 ) -> DataFrame:
     """Each month's subscriber stock and flows against the same month a year before."""
-    return metrics.year_over_year(_metrics(_history(spark, data_dir), as_of), as_of)
+    return metrics.year_over_year(_metrics(_history(spark, data_dir), as_of, by), as_of, by)
 
 
 def subscriber_period_rollup(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, by: Sequence[str] = _BY_REGION
 ) -> DataFrame:
     """Subscriber metrics by quarter, by year and for all time."""
-    return metrics.period_rollup(_metrics(_history(spark, data_dir), as_of), as_of)
+    return metrics.period_rollup(_metrics(_history(spark, data_dir), as_of, by), as_of, by)
+
+
+def subscriber_metrics_cube(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    as_of: date = REPORT_DATE,
+    grains: Sequence[str] = metrics.GRAINS,
+    slices: Sequence[str] = tuple(metrics.SLICES),
+) -> DataFrame:
+    """Rebuild the table of subscriber stock, flows and churn at every time grain and slice."""
+    cube = metrics.metrics_cube(_months(_history(spark, data_dir), as_of), as_of, grains, slices)
+    return rebuild_table(cube, f"{output_or_scratch(spark, output)}/subscriber_metrics_cube")
+
+
+def churn_after_transition(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = REPORT_DATE,
+    horizon_days: int = outcomes.CHURN_HORIZON_DAYS,
+) -> DataFrame:
+    """Whether subscribers leave more often after a product move than after a plain repeat order."""
+    shop = Shop.from_folder(spark, data_dir)
+    flags, stretches = ClassifiedShop(shop).flags(), islands.active_islands(shop["status_history"])
+    return outcomes.churn_after_transition(flags, stretches, as_of, horizon_days)
 
 
 def subscriber_cohort_retention(
@@ -175,5 +217,5 @@ def _months(history: DataFrame, as_of: date) -> DataFrame:
     return islands.island_months(islands.active_islands(history), as_of)
 
 
-def _metrics(history: DataFrame, as_of: date) -> DataFrame:
-    return metrics.subscriber_metrics(_months(history, as_of))
+def _metrics(history: DataFrame, as_of: date, by: Sequence[str] = _BY_REGION) -> DataFrame:
+    return metrics.subscriber_metrics(_months(history, as_of), by)

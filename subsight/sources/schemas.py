@@ -67,6 +67,14 @@ SCHEMAS: Mapping[str, Mapping[str, str]] = {
         "marketing_channel_touchpoints": "string",
         "loaded_date": "date",
     },
+    "campaign_paths": {
+        "journey_id": "bigint",
+        "order_date": "date",
+        "region": "string",
+        "mta_order_type": "string",
+        "campaign_touchpoints": "string",
+        "is_converted": "boolean",
+    },
     "status_history": {
         "subscription_id": "bigint",
         "customer_id": "bigint",
@@ -89,6 +97,9 @@ SCHEMAS: Mapping[str, Mapping[str, str]] = {
     },
 }
 
+# Feeds that a shop need not have. Each is checked by the one job that reads it.
+OPTIONAL_TABLES = ("campaign_paths",)
+
 
 class SchemaError(ValueError):
     """A table is absent, or its columns are not the expected ones."""

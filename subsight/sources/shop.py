@@ -1,8 +1,10 @@
 """The shop's input tables, each checked against its declared schema when first used."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from typing import Self
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,23 @@ class Shop:
         """Tables registered as ``<namespace>.<table>``; the namespace may include a catalog."""
         return cls(spark, lambda table: spark.table(f"{namespace}.{table}"))
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, names: Mapping[str, str]) -> Self:
+        """Tables under the given catalog names. One that is not listed goes by its own name."""
+        return cls(spark, lambda table: spark.table(names.get(table, table)))
+
+    @contextmanager
+    def as_views(self, tables: Iterable[str]) -> Iterator[dict[str, str]]:
+        """Register tables in the session's catalog for the length of a block; gives their names."""
+        names = {table: f"{table}_{uuid4().hex}" for table in tables}
+        try:
+            for table, name in names.items():
+                self[table].createTempView(name)
+            yield names
+        finally:
+            for name in names.values():
+                self.spark.catalog.dropTempView(name)
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             try:

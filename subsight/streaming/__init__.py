@@ -1,5 +1,6 @@
 """Tables kept current by Structured Streaming.
 
-Rows can be months late and must still count, so no query sets a watermark. Each table ends up equal
-to its batch counterpart whatever the order, batching or repetition of its input.
+Rows can be months late and must still count, so no query sets a watermark. None keeps a state store
+either: what a table must remember is in its change log. Each table ends up equal to its batch
+counterpart whatever the order, batching or repetition of its input.
 """

@@ -14,41 +14,39 @@ from subsight.streaming.live_table import LiveTable
 
 @dataclass(frozen=True)
 class Feed:
-    """The input table that is streamed, and ``connect(shop, stream, location)`` to consume it."""
+    """The input table that is streamed, and ``connect(shop, stream, location, compact_every)``."""
 
     source: str
-    connect: Callable[[Shop, DataFrame, str], LiveTable]
+    connect: Callable[[Shop, DataFrame, str, int], LiveTable]
 
 
-def _daily_touches(_: Shop, touches: DataFrame, location: str) -> LiveTable:
-    return tables.live_daily_touches(touches, location)
+def _daily_touches(_: Shop, stream: DataFrame, location: str, compact_every: int) -> LiveTable:
+    return tables.live_daily_touches(stream, location, compact_every)
 
 
-def _credited_touches(shop: Shop, touches: DataFrame, location: str) -> LiveTable:
+def _credit(shop: Shop, stream: DataFrame, location: str, compact_every: int) -> LiveTable:
     marts = TransitionMarts(shop, scratch_folder(shop.spark, "marts"))
-    transitions = marts.table("order_transitions")
-    return tables.live_credited_touches(
-        touches, transitions, shop["identity_map"], shop["attribution_sources"], location
-    )
+    static = marts.table("order_transitions"), shop["identity_map"], shop["attribution_sources"]
+    return tables.live_credited_touches(stream, *static, location, compact_every)
 
 
-def _cross_sell_alerts(shop: Shop, actions: DataFrame, location: str) -> LiveTable:
+def _alerts(shop: Shop, stream: DataFrame, location: str, compact_every: int) -> LiveTable:
     orders, lines = shop["shop_orders"], shop["order_lines"]
-    return tables.live_cross_sell_alerts(actions, orders, lines, location)
+    return tables.live_cross_sell_alerts(stream, orders, lines, location, compact_every)
 
 
-def _converting_paths(shop: Shop, order_paths: DataFrame, location: str) -> LiveTable:
-    return tables.live_converting_paths(order_paths, shop["shop_orders"], location)
+def _conversions(shop: Shop, stream: DataFrame, location: str, compact_every: int) -> LiveTable:
+    return tables.live_converting_paths(stream, shop["shop_orders"], location, compact_every)
 
 
-def _active_islands(_: Shop, history: DataFrame, location: str) -> LiveTable:
-    return tables.live_islands(history, location)
+def _active_islands(_: Shop, stream: DataFrame, location: str, compact_every: int) -> LiveTable:
+    return tables.live_islands(stream, location, compact_every)
 
 
 FEEDS = {
     "daily_touches": Feed("web_touches", _daily_touches),
-    "credited_touches": Feed("web_touches", _credited_touches),
-    "cross_sell_alerts": Feed("subscription_actions", _cross_sell_alerts),
-    "converting_paths": Feed("order_paths", _converting_paths),
+    "credited_touches": Feed("web_touches", _credit),
+    "cross_sell_alerts": Feed("subscription_actions", _alerts),
+    "converting_paths": Feed("order_paths", _conversions),
     "active_islands": Feed("status_history", _active_islands),
 }

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from subsight.sources.schemas import schema_ddl
 from subsight.sources.scratch import materialize, scratch_scope
-from subsight.sources.tables import Combine, PartitionedTable
 
 FILES_PER_BATCH = 100
 
@@ -16,11 +15,7 @@ FILES_PER_BATCH = 100
 def read_arrivals(
     spark: SparkSession, table: str, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the schema of ``table``.
-
-    Spark does not split a hot key in a stateful query, so ``files_per_batch`` is what bounds the
-    rows that one task can receive.
-    """
+    """The Parquet files that land in ``folder``, as a stream with the schema of ``table``."""
     reader = spark.readStream.schema(schema_ddl(table))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -42,36 +37,23 @@ class LiveTable:
         return self.writer.trigger(processingTime=interval).start()
 
 
-def merged_table(
+def fed_in_batches(
     stream: DataFrame,
-    table: PartitionedTable,
-    combine: Combine,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    location: str,
+    store: Callable[[int, DataFrame], object],
+    read: Callable[[], DataFrame],
 ) -> LiveTable:
-    """Merge every micro-batch into ``table``, after ``prepare`` has given it the table's columns.
+    """Hand every micro-batch to ``store``, with its id, as a table of the stream's own session.
 
-    Spark delivers a batch again if it stopped before recording it as done, so ``combine`` must give
-    the same rows when it sees a batch twice.
+    There the batch has a known size and adaptive execution is on, so a join broadcasts a small
+    batch and splits a hot key in a large one. Spark delivers the last batch again if it stopped
+    before recording it as done.
     """
+    spark = stream.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            store(batch_id, materialize(batch, "arrivals", reader=spark))
 
-    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(stream.sparkSession):
-            # The merge wants adaptive execution, which is off in a stateful batch's own session.
-            changes = materialize(prepare(batch), "changes", reader=stream.sparkSession)
-            table.merge(changes, combine)
-
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.location}/checkpoint")
-        .foreachBatch(merge_batch)
-    )
-    return LiveTable(writer, table.read)
-
-
-def appended_table(stream: DataFrame, location: str) -> LiveTable:
-    """Append a stream's rows to a Parquet table. The file sink's log makes each count once."""
-    data = f"{location}/data"
-    writer = stream.writeStream.format("parquet").options(
-        path=data, checkpointLocation=f"{location}/checkpoint"
-    )
-    return LiveTable(writer, lambda: stream.sparkSession.read.schema(stream.schema).parquet(data))
+    writer = stream.writeStream.option("checkpointLocation", f"{location}/checkpoint")
+    return LiveTable(writer.foreachBatch(handle), read)

@@ -1,58 +1,90 @@
-"""The live tables. Each takes a stream with the columns of an input table, from any source."""
+"""The live tables. Each takes a stream with the columns of an input table, from any source.
 
-from dataclasses import replace
-from functools import partial
+Static inputs are prepared once, when a table is opened. ``compact_every`` is the number of batches,
+or of runs of batches, whose changes are folded into one folder.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subsight.functions.dates import month_of, week_of
-from subsight.functions.logic import all_present
+from subsight.functions.logic import all_present, sums
 from subsight.operators.attribution import extract, last_touch
-from subsight.operators.attribution.windows import ORDER, TOUCH
-from subsight.operators.core.joins import join_groups
-from subsight.operators.core.merge import upsert
+from subsight.operators.attribution.windows import ORDER, TOUCH, DecisionWindows
 from subsight.operators.orders import portfolio, products
-from subsight.operators.retention.islands import active_islands, merge_into_islands
+from subsight.operators.retention.islands import active_windows, merge_into_islands
 from subsight.sources.scratch import materialize
-from subsight.sources.tables import PartitionedTable
-from subsight.streaming.live_table import LiveTable, appended_table, merged_table
+from subsight.streaming.change_log import COMPACT_EVERY, ChangeLog, Fold
+from subsight.streaming.live_table import LiveTable, fed_in_batches
 
 
-def live_daily_touches(touches: DataFrame, location: str, grain: str = "month") -> LiveTable:
-    """Each person's latest touch and number of events per source and day.
+def live_daily_touches(
+    touches: DataFrame, location: str, compact_every: int = COMPACT_EVERY
+) -> LiveTable:
+    """Each person's latest touch and number of events per source and day."""
 
-    A batch rewrites the partitions it has events in, so give a busy site a ``grain`` of ``"day"``.
-    """
-    keys = ("person_id", "attribution_source_sk", "event_occurred_date")
-    latest = (
-        touches.where(all_present("person_id", "event_occurred_ts"))
-        .groupBy(*keys)
-        .agg(
-            F.max("event_occurred_ts").alias("event_occurred_ts"),
-            F.count("*").alias("delivered_rows"),
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("person_id", "attribution_source_sk", "event_occurred_date").agg(
+            F.max("event_occurred_ts").alias("event_occurred_ts"), *sums("delivered_rows")
         )
+
+    events = touches.where(all_present("person_id", "event_occurred_ts")).select(
+        *TOUCH, F.lit(1).alias("delivered_rows")
     )
-    period = {"day": F.to_date, "week": week_of, "month": month_of}[grain]("event_occurred_date")
-    table = PartitionedTable(touches.sparkSession, location, f"event_{grain}", period)
-    return merged_table(latest, table, partial(upsert, keys=keys))
+    return _folded_table(events, location, latest, "event_occurred_date", compact_every)
+
+
+def live_islands(
+    history: DataFrame, location: str, compact_every: int = COMPACT_EVERY
+) -> LiveTable:
+    """Each customer's islands. A late window can extend, precede or join the stored ones."""
+    windows = active_windows(history)
+    return _folded_table(windows, location, merge_into_islands, "customer_id", compact_every)
+
+
+def live_converting_paths(
+    order_paths: DataFrame, orders: DataFrame, location: str, compact_every: int = COMPACT_EVERY
+) -> LiveTable:
+    """Distinct converting orders per day, region, order type and path.
+
+    The conversions themselves are logged beside the counts, so one that comes again adds nothing.
+    """
+
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*extract.PATH_ROW).agg(*sums("converted"))
 
+    spark = orders.sparkSession
+    attributed = materialize(extract.attributed_orders(orders), "attributed-orders")
+    seen = ChangeLog(spark, f"{location}/seen", _as_they_are, "order_date", compact_every)
+    counts = ChangeLog(spark, f"{location}/data", total, "order_date", compact_every)
 
-def live_converting_paths(order_paths: DataFrame, orders: DataFrame, location: str) -> LiveTable:
-    """Distinct converting orders per day, region, order type and path."""
-    table = PartitionedTable(orders.sparkSession, location, "order_month", month_of("order_date"))
-    counts = extract.converting_paths(orders, order_paths)
-    return merged_table(counts, table, partial(upsert, keys=extract.PATH_ROW))
+    def store(batch_id: int, batch: DataFrame) -> None:
+        conversions = extract.attributed_paths(batch).join(attributed, "order_id")
+        new = seen.append_new(batch_id, materialize(conversions, "conversions"))
+        counts.append(batch_id, extract.count_conversions(new))
+
+    return fed_in_batches(order_paths, location, store, counts.read)
 
 
 def live_cross_sell_alerts(
-    actions: DataFrame, orders: DataFrame, lines: DataFrame, location: str
+    actions: DataFrame,
+    orders: DataFrame,
+    lines: DataFrame,
+    location: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> LiveTable:
     """An alert, once, for every edit that adds a never-held family to a pending order."""
     families = materialize(products.product_families(lines), "product-families")
     debuts = materialize(portfolio.family_debuts(orders, lines), "family-debuts")
-    tagged = products.tag_actions(actions, families, products.FAMILIES)
-    return appended_table(portfolio.cross_sell_alerts(tagged, debuts), location)
+    alerts = ChangeLog(
+        actions.sparkSession, f"{location}/data", _as_they_are, "action_created_ts", compact_every
+    )
+
+    def store(batch_id: int, batch: DataFrame) -> None:
+        tagged = products.tag_actions(batch, families, products.FAMILIES)
+        raised = portfolio.cross_sell_alerts(tagged, debuts)
+        alerts.append_new(batch_id, materialize(raised, "alerts"))
+
+    return fed_in_batches(actions, location, store, alerts.read)
 
 
 def live_credited_touches(
@@ -61,43 +93,37 @@ def live_credited_touches(
     identity: DataFrame,
     sources: DataFrame,
     location: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> LiveTable:
-    """The last non-Direct touch of each order. A new touch takes over only if it ranks higher.
+    """The last non-Direct touch of each order. A new touch takes over only if it ranks higher."""
 
-    Orders are filed by the month of their decision, so fresh touches rewrite only recent months.
-    """
-    decided = last_touch.order_windows(transitions).where(all_present("max_action_timestamp"))
-    filed = decided.groupBy(*ORDER).agg(F.max("max_action_timestamp").alias("decided_at"))
-    windows = materialize(join_groups(decided, filed, ORDER), "windows")
+    def best(claims: DataFrame) -> DataFrame:
+        winner = F.min_by(F.struct(*claims.columns), last_touch.touch_rank()).alias("winner")
+        return claims.groupBy(*ORDER).agg(winner).select("winner.*")
 
-    def batch_winners(batch: DataFrame) -> DataFrame:
-        marked = last_touch.mark_marketing(batch, sources)
-        winners = last_touch.credit_orders(windows, identity, marked)
-        return winners.select(*ORDER, *TOUCH, "is_marketing", "decided_at")
+    decisions = last_touch.order_windows(transitions)
+    windows = DecisionWindows.of(decisions, "max_action_timestamp", identity).stored()
+    claims = ChangeLog(touches.sparkSession, f"{location}/data", best, "customer_id", compact_every)
 
-    def keep_better(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        best = F.min_by(F.struct(*stored.columns), last_touch.touch_rank()).alias("best")
-        return stored.unionByName(batch).groupBy(*ORDER).agg(best).select("best.*")
+    def store(batch_id: int, batch: DataFrame) -> None:
+        marked = last_touch.mark_marketing(batch, sources)
+        winners = last_touch.winning_touches(windows, ORDER, marked)
+        claims.append(batch_id, winners.select(*ORDER, *TOUCH, "is_marketing"))
 
-    table = PartitionedTable(
-        touches.sparkSession, location, "decision_month", month_of("decided_at")
+    return fed_in_batches(
+        touches.select(*TOUCH), location, store, lambda: claims.read().drop("is_marketing")
     )
-    live = merged_table(touches, table, keep_better, prepare=batch_winners)
-    return replace(live, read=lambda: table.read().select(*ORDER, *TOUCH))
-
 
-def live_islands(history: DataFrame, location: str, buckets: int = 16) -> LiveTable:
-    """Each customer's islands. A late window can extend, precede or join the stored ones.
 
-    The table is its own state: the islands of the customers in a batch are merged again with the
-    new windows, and replace them. A batch rewrites only the ``buckets`` of its customers.
-    """
+def _folded_table(
+    stream: DataFrame, location: str, fold: Fold, cluster_by: str, compact_every: int
+) -> LiveTable:
+    """The table that is the fold of all rows of the stream."""
+    log = ChangeLog(stream.sparkSession, f"{location}/data", fold, cluster_by, compact_every)
+    return fed_in_batches(
+        stream, location, lambda batch_id, batch: log.append(batch_id, fold(batch)), log.read
+    )
 
-    def merge_again(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        affected = stored.join(batch, "customer_id", "left_semi")
-        others = stored.join(batch, "customer_id", "left_anti")
-        return others.unionByName(merge_into_islands(affected.unionByName(batch)))
 
-    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
-    table = PartitionedTable(history.sparkSession, location, f"bucket_of_{buckets}", bucket)
-    return merged_table(history, table, merge_again, prepare=active_islands)
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
