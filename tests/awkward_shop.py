@@ -51,6 +51,7 @@ class _Maker(random.Random):
             "open_paths": self.rows(300, self.open_path, keep="loaded_date"),
             "status_history": self.rows(300, self.window, keep="loaded_date"),
             "credit_target": self.credit(),
+            "campaign_paths": self.rows(700, self.campaign_path, keep="journey_id"),
         }
 
     def rows(self, count, make, keep=None):
@@ -151,6 +152,16 @@ class _Maker(random.Random):
     def open_path(self):
         return {"person_id": self.skewed(250), "last_touch_date": self.day(), **self.paths()}
 
+    def campaign_path(self):
+        return {
+            "journey_id": self.skewed(300),
+            "order_date": self.choice(MONTHS),
+            "region": self.choice(REGIONS),
+            "mta_order_type": self.choice(["winback", "winback", "first_b", "Winback"]),
+            "campaign_touchpoints": self.paths()["marketing_channel_touchpoints"],
+            "is_converted": self.random() < 0.3,
+        }
+
     def window(self):
         start = self.day()
         return {

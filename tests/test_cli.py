@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from subsight.cli import main
+from subsight.jobs.portfolio_marts import PORTFOLIO_INPUTS
 from subsight.plans.catalog import all_queries
 from tests.helpers import assert_same_rows, expected
 
@@ -47,6 +48,30 @@ def test_stream_catches_up_with_what_has_arrived(run, awkward_dir, tmp_path):
     assert_same_rows(islands, expected(awkward_dir, "active_islands"))
 
 
+def test_portfolio_reads_catalog_tables_under_any_names(shop, awkward_dir, tmp_path):
+    for name in PORTFOLIO_INPUTS:
+        shop[name].createOrReplaceGlobalTempView("clicks" if name == "web_touches" else name)
+    source = "--catalog global_temp --renamed web_touches global_temp.clicks"
+    main(f"portfolio {source} --output {tmp_path}".split())
+    for name in ("customer_portfolios", "portfolio_cross_sell", "portfolio_cross_sell_attribution"):
+        assert_same_rows(stored(tmp_path / name), expected(awkward_dir, name))
+
+
+def test_campaigns_replaces_its_table_with_the_chosen_days(run, tmp_path):
+    run(f"campaigns --output {tmp_path} --end 2024-01-01")
+    run(f"campaigns --output {tmp_path} --start 2025-07-01 --missing-label untracked")
+    credit = stored(tmp_path / "campaign_credit")
+    assert [str(day) for day in credit["order_date"].unique()] == ["2025-07-01"]
+    assert "untracked" in credit["campaign_key"].to_pylist()
+
+
+def test_a_list_of_values_is_one_option(run, tmp_path):
+    run(f"query subscriber_metrics_cube --grains year all --slices total --save {tmp_path}")
+    cube = stored(tmp_path / "subscriber_metrics_cube").to_pylist()
+    cuts = {(row["grain"], row["slice_by"]) for row in cube}
+    assert cuts == {("year", "total"), ("all", "total")}
+
+
 def test_a_query_takes_its_keyword_arguments_as_options(run, tmp_path):
     run(f"query winback_orders --gap-days 400 --save {tmp_path}")
     assert min(stored(tmp_path / "winback_orders")["gap_days"].to_pylist()) >= 400

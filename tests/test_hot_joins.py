@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from subsight.operators.attribution import extract, windows
-from subsight.operators.core.joins import join_groups
-from subsight.operators.orders import products, transitions
+from subsight.operators.core.joins import join_groups, spread_join
+from subsight.operators.orders import portfolio, products, transitions
 from subsight.operators.orders.rules import UPSELLS
 from subsight.sources.scratch import materialize
-from tests.helpers import plan_of
+from tests.helpers import most_rows_in_a_task, plan_of
 
 ROWS = 100_000
 HOT_KEY = f"if(id < {ROWS * 3 // 4}, 0, id)"
@@ -51,7 +51,7 @@ def test_the_touches_of_a_kiosk(rows):
     )
     identity = rows("id as customer_id", "id as person_id")
     touches = rows(f"{HOT_KEY} as person_id", f"{MOMENT} as event_occurred_ts")
-    meeting = windows.meet(decisions, "decided_at", identity, touches)
+    meeting = windows.DecisionWindows.of(decisions, "decided_at", identity).meet(touches)
     assert "skew=true" in final_plan(meeting.touches)
 
 
@@ -97,3 +97,102 @@ def test_a_product_map_is_broadcast_only_while_it_is_small(rows, variants, join)
     )
     classes = materialize(products.product_classes(lines), "classes")
     assert join in final_plan(products.order_baskets(lines, classes))
+
+
+def pending_additions(rows, customer):
+    return rows(
+        f"{customer} as customer_id",
+        "1L as order_id_adjusted",
+        f"{MOMENT} as action_created_ts",
+        "true as is_order_pending",
+        "'Sub' as order_type",
+        "string(null) as a_action",
+        "'added' as b_action",
+    )
+
+
+def tied_orders(spark, count):
+    """One customer's orders of family A, all at one instant."""
+    absent = ("has_a_otp", "has_b_otp", "has_b_sub", "held_a", "held_b")
+    return spark.range(count).selectExpr(
+        "id % 1 as customer_id",
+        "id as order_id",
+        "timestamp_ntz'2023-01-01' as order_created_ts",
+        "true as has_a_sub",
+        *[f"false as {name}" for name in absent],
+    )
+
+
+def test_the_alerts_of_a_customer_with_a_third_of_the_edits(rows, configure):
+    configure({"spark.sql.shuffle.partitions": "64"})
+    edits = pending_additions(rows, "if(id % 3 = 0, 0, id)")
+    debuts = rows("id as customer_id", "timestamp_ntz'2023-01-01' as first_a_ts").withColumn(
+        "first_b_ts", F.lit(None).cast("timestamp_ntz")
+    )
+    assert "skew=true" in final_plan(portfolio.cross_sell_alerts(edits, debuts))
+
+
+def rows_made_by_joins(node):
+    """The output rows of each join in an executed plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return rows_made_by_joins(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return rows_made_by_joins(node.plan())
+    own = [node.metrics().apply("numOutputRows").value()] if "Join" in node.nodeName() else []
+    children = map(node.children().apply, range(node.children().size()))
+    return own + [made for child in children for made in rows_made_by_joins(child)]
+
+
+def test_edits_are_rolled_up_before_they_meet_tied_orders(spark):
+    edits = materialize(pending_additions(spark.range(16_000).selectExpr, "0L"), "edits")
+    orders = materialize(tied_orders(spark, 16_000), "orders")
+    rolled_up = portfolio.pending_cross_sell_times(orders, edits)
+    assert rolled_up.toArrow()["is_b_crossell_sub"].to_pylist() == [True] * 16_000
+    assert max(rows_made_by_joins(rolled_up._jdf.queryExecution().executedPlan())) == 16_000
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+class TestFewRowsThatMakeManyPairs:
+    TASKS = 32
+
+    @pytest.fixture(autouse=True)
+    def usual_thresholds(self, small_thresholds, configure, broadcast_limit):
+        configure(
+            {
+                "spark.sql.shuffle.partitions": str(self.TASKS),
+                "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+            }
+        )
+
+    def test_edits_and_tied_orders(self, spark):
+        edits = materialize(pending_additions(spark.range(1500).selectExpr, "0L"), "edits")
+        orders = materialize(tied_orders(spark, 1500), "orders")
+        most, pairs = most_rows_in_a_task(portfolio.portfolio_as_of(orders, edits))
+        assert pairs == 1500 * 1500 and most <= 2 * pairs / self.TASKS
+
+    def test_the_daily_touches_of_a_kiosk(self, spark, monkeypatch):
+        def record(*arguments):
+            joins.append(spread_join(*arguments))
+            return joins[-1]
+
+        joins = []
+        monkeypatch.setattr(windows, "spread_join", record)
+        orders = spark.range(800).selectExpr(
+            "id as customer_id",
+            "id as order_id",
+            "timestamp_ntz'2023-12-31' as prior_order_created_ts",
+            "timestamp_ntz'2024-02-01' as max_action_timestamp",
+        )
+        touches = spark.range(4200).selectExpr(
+            "id % 1 as person_id",
+            f"{MOMENT} as event_occurred_ts",
+            "date'2024-01-01' as event_occurred_date",
+            "string(id) as attribution_source_sk",
+        )
+        identity = orders.selectExpr("customer_id", "customer_id % 1 as person_id")
+        assert windows.dedupe_daily_touches(orders, identity, touches).count() == 800 * 4200
+        most, pairs = most_rows_in_a_task(joins[0])
+        assert pairs == 800 * 4200 and most <= 2 * pairs / self.TASKS

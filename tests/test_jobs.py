@@ -10,7 +10,8 @@ from subsight.jobs.attribution import AttributionJob, RunWindow, extract_path_co
 from subsight.jobs.transition_marts import MART_TABLES, TransitionMarts
 from subsight.operators.quality import EmptyExtractError
 from subsight.plans.catalog import all_queries
-from subsight.sources.tables import PartitionedTable, rebuild_table
+from subsight.sources import tables
+from subsight.sources.tables import rebuild_table
 from tests.helpers import assert_same_rows, expected, plan_of, values, write_shop
 
 RUN_DATE = date(2025, 6, 30)
@@ -36,10 +37,10 @@ class TestTransitionMarts:
             TransitionMarts(shop, str(tmp_path), run_id="monday").rebuild()
         finished = data_files(tmp_path / MART_TABLES[0]) | data_files(tmp_path / MART_TABLES[1])
 
-        tables = TransitionMarts(shop, str(tmp_path), run_id="monday").rebuild()
+        rebuilt = TransitionMarts(shop, str(tmp_path), run_id="monday").rebuild()
         assert finished <= data_files(tmp_path)
         for name in MART_TABLES:
-            assert_same_rows(tables[name].toArrow(), expected(awkward_dir, name))
+            assert_same_rows(rebuilt[name].toArrow(), expected(awkward_dir, name))
 
     def test_rebuilding_a_table_makes_the_later_ones_unfinished(self, shop, tmp_path):
         TransitionMarts(shop, str(tmp_path), run_id="monday").rebuild("order_transitions")
@@ -58,10 +59,11 @@ class TestAttributionJob:
 
     def test_the_window_reaches_the_file_scans(self, shop, configure):
         configure({"spark.sql.maxMetadataStringLength": "1000"})
-        plan = plan_of(extract_path_counts(shop).where(WEEK.covers("order_date")))
+        plan = plan_of(extract_path_counts(shop, WEEK))
         assert "GreaterThanOrEqual(order_created_date,2025-05-26)" in plan
         assert "GreaterThanOrEqual(last_touch_date,2025-05-26)" in plan
         assert "ReadSchema: struct<person_id:bigint,order_id:bigint>" in plan
+        assert "LeftSemi" in plan
 
     def test_every_run_reviews_exports_and_publishes_the_same(self, shop, awkward_dir, tmp_path):
         job = AttributionJob(shop, str(tmp_path), "prod")
@@ -86,17 +88,15 @@ class TestAttributionJob:
     def test_a_run_stopped_in_its_load_resumes_from_its_export(
         self, shop, awkward_dir, tmp_path, monkeypatch
     ):
-        apply = PartitionedTable._apply
+        swap_in = tables.swap_in
 
-        def stop_halfway_through_the_batch(table, staged):
-            if staged.where(F.col("last_updated") == RUN_DATE).isEmpty():
-                return apply(table, staged)
-            half = staged.where("mta_order_type = 'winback'").write.partitionBy("order_month")
-            half.save(f"{table.location}/data", mode="overwrite", partitionOverwriteMode="dynamic")
-            raise InterruptedError
+        def stop_after_replacing_one_month(*arguments):
+            swap_in(*arguments)
+            if list(tmp_path.rglob("_replaced")):
+                raise InterruptedError
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(PartitionedTable, "_apply", stop_halfway_through_the_batch)
+            patch.setattr(tables, "swap_in", stop_after_replacing_one_month)
             AttributionJob(shop, str(tmp_path)).run(WEEK)
         exported = data_files(tmp_path / "dev" / "exports")
 
@@ -106,8 +106,8 @@ class TestAttributionJob:
 
     def test_a_backfill_in_two_parts_equals_one(self, shop, awkward_dir, tmp_path):
         job = AttributionJob(shop, str(tmp_path))
-        job.run(RunWindow(RUN_DATE, date(2025, 3, 1), date(2025, 3, 14)))
-        published = job.run(RunWindow(RUN_DATE, date(2025, 3, 15), date(2025, 4, 1)))
+        job.run(RunWindow.of(RUN_DATE, date(2025, 3, 1), date(2025, 3, 14)))
+        published = job.run(RunWindow.of(RUN_DATE, date(2025, 3, 15), date(2025, 4, 1)))
         assert_same_rows(published.toArrow(), expected(awkward_dir, "attribution_backfill"))
 
     def test_an_export_replaces_only_that_of_its_own_run_date(self, shop, tmp_path):
@@ -118,6 +118,16 @@ class TestAttributionJob:
         assert [job.read_export(day).count() for day in (date(2025, 6, 23), RUN_DATE)] == [3, 2]
 
 
+def test_a_second_merge_into_one_output_logs_no_insert_and_no_orphan(spark, awkward_dir, tmp_path):
+    def run(name):
+        return all_queries()[name](spark, awkward_dir, output=str(tmp_path))
+
+    assert not run("attribution_replace_slices").where("orphans_removed > 0").isEmpty()
+    again = run("attribution_replace_slices")
+    assert again.where("orphans_removed > 0 OR rows_before != rows_after").isEmpty()
+    assert set(values(run("attribution_upsert"), "outcome")) == {("kept",), ("updated",)}
+
+
 def test_gap_causes_add_up_to_the_reconciliation(spark, awkward_dir):
     causes = all_queries()["reconciliation_gap_causes"](spark, awkward_dir)
     explained = causes.groupBy("month", "mta_order_type").agg(F.sum("diff").alias("diff"))
@@ -137,6 +147,10 @@ class TestEmptyShop:
         "name",
         [
             "portfolio_cross_sell",
+            "portfolio_cross_sell_attribution",
+            "subscriber_metrics_cube",
+            "churn_after_transition",
+            "path_conversion_model",
             "identity_clusters",
             "attribution_from_raw_touches",
             "attribution_upsert",
@@ -154,6 +168,7 @@ class TestEmptyShop:
     def test_summaries_count_zero(self, run, name, rows):
         assert values(run(name), "row_count") == [(0,)] * rows
 
-    def test_the_path_extract_is_refused(self, run):
+    @pytest.mark.parametrize("name", ["path_counts", "campaign_level_attribution"])
+    def test_the_extract_is_refused(self, run, name):
         with pytest.raises(EmptyExtractError):
-            run("path_counts")
+            run(name)

@@ -6,6 +6,7 @@ import pytest
 
 from subsight.operators.attribution import last_touch, windows
 from subsight.operators.attribution.identity import identity_clusters
+from subsight.operators.core.scan import HOT_KEY_SETTING
 from subsight.plans.last_touch import queries
 from subsight.plans.sql_checks import check_sql
 from tests.helpers import frame, run_sql, table, values
@@ -77,15 +78,37 @@ def test_plain_last_touch_breaks_ties_by_source_then_person(spark, decision):
     assert values(credited, "attribution_source_sk", "person_id") == [("B", 2)]
 
 
-def test_a_window_excludes_its_start_and_includes_its_end(spark, decision):
-    identity = links(spark, (7, 1), (7, 1))
-    inside = windows.touches_in_window(decision, identity, touches(spark, JOURNEY * 2))
-    assert values(inside, *CREDIT) == [
-        ("2024-01-03 09:00", "Email"),
-        ("2024-01-03 17:00", "Email"),
-        ("2024-01-08", "Unknown"),
-        ("2024-01-10 12:00", "Direct"),
-    ]
+@pytest.mark.parametrize(
+    ("times", "credited"),
+    [
+        (["01-01 00:00", "01-10 12:00:00.000001"], []),
+        (["01-01 00:00", "01-10 12:00"], [("2024-01-10 12:00", "Email")]),
+    ],
+)
+def test_a_window_excludes_its_start_and_includes_its_end(spark, decision, times, credited):
+    identity, seen = links(spark, (7, 1), (7, 1)), touches(spark, [(t, "Email") for t in times] * 2)
+    assert values(last_touch.last_touch_any_source(decision, identity, seen), *CREDIT) == credited
+
+
+def test_the_label_of_direct_touches_can_be_chosen(spark, decision, sources):
+    credited = last_touch.last_non_direct_by_order(
+        decision, links(spark, (7, 1)), touches(spark, JOURNEY), sources, direct="Email"
+    )
+    assert values(credited, *CREDIT) == [("2024-01-10 12:00", "Direct")]
+
+
+@pytest.mark.parametrize("hot_key_rows", [50_000, 30])
+def test_touch_scans_are_bounded_and_a_timeline_is_written_only_for_a_hot_key(
+    spark, awkward_dir, configure, writes, hot_key_rows
+):
+    configure({HOT_KEY_SETTING: str(hot_key_rows)})
+    queries.last_non_direct_by_order(spark, awkward_dir)
+    scans = [line for _, plan in writes for line in plan.splitlines() if "web_touches" in line]
+    assert len(scans) == 2
+    for scan in scans:
+        assert "GreaterThanOrEqual(event_occurred_ts" in scan
+        assert "LessThanOrEqual(event_occurred_ts" in scan
+    assert any("/timeline-" in location for location, _ in writes) == (hot_key_rows == 30)
 
 
 def test_daily_touches_keep_the_latest_inside_the_window(spark, decision):
@@ -124,11 +147,9 @@ def test_a_house_account_and_a_kiosk_are_never_multiplied_by_their_links(spark):
     seen = [{"person_id": p, "event_occurred_ts": minutes[n]} for n in others for p in (0, n)]
     identity = links(spark, (0, 0), *[(0, n) for n in others], *[(n, 0) for n in others])
 
-    meeting = windows.meet(
-        frame(spark, DECISION, decisions),
-        "max_action_timestamp",
-        identity,
-        table(spark, "web_touches", seen),
+    decided = frame(spark, DECISION, decisions)
+    meeting = windows.DecisionWindows.of(decided, "max_action_timestamp", identity).meet(
+        table(spark, "web_touches", seen)
     )
     assert meeting.windows.count() <= 2 * len(decisions)
     assert meeting.touches.count() <= 2 * len(seen)

@@ -13,8 +13,11 @@ from subsight.functions import paths
 from subsight.operators.attribution import journeys, markov, reconciliation
 from subsight.operators.attribution.chain_solver import STATES_SETTING
 from subsight.operators.attribution.credit import CREDITS, attribute
+from subsight.operators.attribution.extract import campaign_journeys, model_paths
 from subsight.operators.attribution.steps import CHANNEL, journey_steps
-from tests.helpers import CUT_SMALL_KEYS, assert_same_rows, frame, table, values
+from subsight.plans.multi_touch import queries
+from subsight.sources.shop import Shop
+from tests.helpers import CUT_SMALL_KEYS, assert_same_rows, expected, frame, table, values
 
 COUNTS = "region string, key_path string, converted bigint, non_converted bigint"
 
@@ -172,18 +175,57 @@ def test_touches_belong_to_the_next_checkout(spark):
     ]
 
 
-def test_steps_straight_from_touches_equal_those_of_the_collected_paths(shop, configure):
-    configure(CUT_SMALL_KEYS)
-    counts = journeys.collect_paths(shop["web_touches"]).selectExpr(
+def assert_steps_equal_those_of_the_collected_paths(touches):
+    counts = journeys.collect_paths(touches).selectExpr(
         "trunc(coalesce(date(conversion_ts), last_touch_date), 'month') as month",
         "key_path",
         "bigint(order_id is not null) as converted",
         "bigint(order_id is null) as non_converted",
     )
-    assert_same_rows(
-        journeys.monthly_journey_steps(shop["web_touches"]).toArrow(),
-        journey_steps(counts, ["month"]).toArrow(),
-    )
+    straight = journeys.monthly_journey_steps(touches)
+    assert_same_rows(straight.toArrow(), journey_steps(counts, ["month"]).toArrow())
+
+
+def test_steps_straight_from_touches_equal_those_of_the_collected_paths(shop, configure):
+    configure(CUT_SMALL_KEYS)
+    assert_steps_equal_those_of_the_collected_paths(shop["web_touches"])
+
+
+def test_sources_that_hold_part_of_a_separator_are_read_as_in_a_path(spark, configure):
+    configure(CUT_SMALL_KEYS)
+    pick = random.Random(3)
+    sources = ["A >", "> B", ">", "Direct >", "> >", " >", "A > ", "> > >", "B", "Direct"]
+    rows = [
+        {
+            "person_id": max(pick.randrange(-20, 40), 0),
+            "event_occurred_ts": f"2024-01-{pick.randrange(10, 29)}",
+            "attribution_source_sk": pick.choice(sources),
+            "order_id": number if pick.random() < 0.1 else None,
+        }
+        for number in range(500)
+    ]
+    assert_steps_equal_those_of_the_collected_paths(table(spark, "web_touches", rows))
+
+
+def test_campaign_credit_matches_its_sql(spark, awkward_dir):
+    credit = queries.campaign_level_attribution(spark, awkward_dir).toArrow()
+    wanted = expected(awkward_dir, "campaign_level_attribution")
+    assert (credit.schema.names, credit.schema.types) == (wanted.schema.names, wanted.schema.types)
+    assert_same_rows(credit, wanted)
+
+
+def test_a_sale_day_with_over_a_thousand_campaigns(spark, data_root):
+    folder, day = str(data_root / "sf0.01"), date(2025, 6, 14)
+    group = "region = 'NA' AND mta_order_type = 'winback'"
+    credit = queries.campaign_level_attribution(spark, folder, start=day, end=day).where(group)
+    effects = values(credit.dropna(), "removal_effect", "campaign_key")
+    fed = campaign_journeys(Shop.from_folder(spark, folder)["campaign_paths"])
+    modeled = model_paths(fed.where(F.col("order_date") == day).where(group), ["region"]).collect()
+
+    assert len(effects) > 1200
+    overall = conversion_chance(modeled)
+    for effect, campaign in (effects[-1], effects[len(effects) // 2]):
+        assert effect == pytest.approx(1 - conversion_chance(modeled, campaign) / overall, abs=1e-9)
 
 
 class TestReview:

@@ -1,15 +1,19 @@
 """Every query that has a SQL statement must return exactly what DuckDB makes of that statement."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from subsight.operators.core.scan import HOT_KEY_SETTING
 from subsight.plans.catalog import all_queries
 from tests.helpers import assert_same_rows, expected, plan_of
 
-# Sketches and models have no exact result; they have tests of their own.
+# Sketches and models have no exact result, and campaign chains are too wide for the SQL. They have
+# tests of their own.
 WITHOUT_SQL = {
+    "campaign_level_attribution",
     "approx_source_reach",
     "approx_touch_age_quantiles",
     "churn_propensity",
@@ -37,20 +41,31 @@ def folders(data_root, awkward_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The selected queries, run side by side: on small tables each keeps only one core busy."""
+    """The selected queries, run side by side: on small tables each keeps only one core busy.
+
+    Each comes with its final plan and with the plans of all tables that it wrote on the way.
+    """
+    own, write = threading.local(), DataFrameWriter.parquet
+
+    def record(writer, location):
+        own.plans.append(plan_of(writer._df))
+        write(writer, location)
 
     def run(data, name):
+        own.plans = []
         session = spark.newSession()
         for key, value in SETTINGS[data].items():
             session.conf.set(key, value)
         rows = QUERIES[name](session, folders[data])
-        return rows.toArrow(), plan_of(rows)
+        return rows.toArrow(), "".join([*own.plans, plan_of(rows)])
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {(case["data"], case["name"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        pool = ThreadPoolExecutor(max_workers=5)
+        yield {(case["data"], case["name"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -2,15 +2,16 @@
 
 from itertools import count
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from subsight.functions.logic import sums
 from subsight.sources.schemas import SCHEMAS
-from subsight.sources.tables import PartitionedTable
+from subsight.streaming import change_log
 from subsight.streaming.feeds import FEEDS
 from subsight.streaming.live_table import read_arrivals
-from subsight.streaming.tables import live_daily_touches
 from tests.helpers import arrow_table, assert_same_rows, expected, values
 
 
@@ -27,7 +28,7 @@ class Landing:
 
     def open(self):
         stream = read_arrivals(self.shop.spark, self.feed.source, f"{self.folder}/arrivals", 1)
-        return self.feed.connect(self.shop, stream, f"{self.folder}/table")
+        return self.feed.connect(self.shop, stream, f"{self.folder}/table", 2)
 
     def forget_last_commit(self):
         """Leave the checkpoint as a stop just after the last batch was stored would."""
@@ -52,6 +53,50 @@ def test_shuffled_input_with_a_restart_and_a_replayed_batch(shop, awkward_dir, t
     assert_same_rows(landing.open().catch_up().toArrow(), expected(awkward_dir, name))
 
 
+@pytest.mark.parametrize("name", FEEDS)
+def test_a_small_batch_costs_little_and_leaves_no_state(shop, awkward_dir, tmp_path, writes, name):
+    def stored_rows():
+        return {f: pq.read_metadata(f).num_rows for f in (tmp_path / "table").rglob("*.parquet")}
+
+    landing = Landing(shop, name, tmp_path)
+    rows = pq.read_table(f"{awkward_dir}/{FEEDS[name].source}.parquet")
+    landing.deliver(rows[60:])
+    live = landing.open()
+    live.catch_up()
+    before = stored_rows()
+    writes.clear()
+
+    # Only the daily touches count a row that is delivered again.
+    again = rows[:0] if name == "daily_touches" else rows[60:120]
+    landing.deliver(pa.concat_tables([rows[:60], again]))
+    assert_same_rows(live.catch_up().toArrow(), expected(awkward_dir, name))
+    assert before.items() < stored_rows().items()
+    # One touch of a shared person can be a claim on many orders.
+    assert name == "credited_touches" or sum(stored_rows().values()) - sum(before.values()) <= 120
+    assert not list((tmp_path / "table").rglob("state"))
+    for static in ("shop_orders", "order_lines", "identity_map", "order_transitions"):
+        assert not any(static in plan for _, plan in writes)
+
+
+def test_runs_of_batches_are_folded_level_by_level(spark, tmp_path):
+    def total(rows):
+        return rows.groupBy("id").agg(*sums("seen"))
+
+    def append_up_to(log, batch_ids):
+        for batch_id in batch_ids:
+            log.append(batch_id, spark.range(3).selectExpr("id", "1L as seen"))
+
+    append_up_to(change_log.ChangeLog(spark, str(tmp_path), total, "id", 2), [0])
+    log = change_log.ChangeLog(spark, str(tmp_path), total, "id", 2)
+    append_up_to(log, [0, 1, 2, 3, 4, 4, 5, 6])
+    assert values(log.read()) == [(0, 7), (1, 7), (2, 7)]
+    left_by_the_first_run = "0-until-1"
+    folders = [left_by_the_first_run, "0-until-4", "4-until-6", "6-until-7"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == folders
+    with pytest.raises(ValueError, match="another checkpoint"):
+        append_up_to(log, [0])
+
+
 def test_a_failure_inside_a_merge_doubles_no_count(shop, awkward_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
@@ -62,13 +107,13 @@ def test_a_failure_inside_a_merge_doubles_no_count(shop, awkward_dir, tmp_path,
     landing.open().catch_up()
     landing.deliver(rows[500:])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(PartitionedTable, "_apply", stop)
+        patch.setattr(change_log, "write_note", stop)
         landing.open().catch_up()
 
     assert_same_rows(landing.open().catch_up().toArrow(), expected(awkward_dir, "daily_touches"))
 
 
-def test_a_late_touch_rewrites_only_its_own_day_and_keeps_the_newer_time(shop, tmp_path):
+def test_a_late_touch_rewrites_nothing_and_keeps_the_newer_time(shop, tmp_path):
     def touches(*times):
         rows = [
             {"person_id": 1, "event_occurred_ts": time, "event_occurred_date": time[:10]}
@@ -77,18 +122,17 @@ def test_a_late_touch_rewrites_only_its_own_day_and_keeps_the_newer_time(shop, t
         return arrow_table(SCHEMAS["web_touches"], rows)
 
     landing = Landing(shop, "daily_touches", tmp_path)
-    stream = read_arrivals(shop.spark, "web_touches", f"{tmp_path}/arrivals")
-    by_day = live_daily_touches(stream, f"{tmp_path}/table", grain="day")
+    by_day = landing.open()
     landing.deliver(touches("2024-01-01 12:00", "2024-01-02 12:00"))
     by_day.catch_up()
-    other_day = set((tmp_path / "table/data/event_day=2024-01-02").iterdir())
+    earlier_files = set((tmp_path / "table/data").rglob("*.parquet"))
 
     landing.deliver(touches("2024-01-01 08:00"))
     assert values(by_day.catch_up(), "event_occurred_ts", "delivered_rows") == [
         ("2024-01-01 12:00", 2),
         ("2024-01-02 12:00", 1),
     ]
-    assert all(path.exists() for path in other_day)
+    assert earlier_files and all(path.exists() for path in earlier_files)
 
 
 def test_a_late_window_joins_two_islands_and_renumbers_the_next(shop, tmp_path):
