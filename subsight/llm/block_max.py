@@ -25,7 +25,7 @@ class SparseVector(NamedTuple):
 
 
 class BlockMaxIndex:
-    """An inverted index of one or more points, each of which stands for ``copies`` equal vectors."""
+    """An inverted index of one or more points, each standing for ``copies`` equal vectors."""
 
     def __init__(
         self, points: Sequence[SparseVector], copies: np.ndarray, terms: int, block_size: int = 64
@@ -50,7 +50,8 @@ class BlockMaxIndex:
 
         Points that share no term with the query are never returned.
         """
-        term, cells = expand_ranges(self._term_cells[query.terms], self._term_cells[query.terms + 1])
+        first_cell = self._term_cells
+        term, cells = expand_ranges(first_cell[query.terms], first_cell[query.terms + 1])
         block, weight = self._cell_block[cells], query.weights[term]
         bounds = np.bincount(block, weight * self._cell_max[cells], self._blocks)
         by_bound = np.argsort(-bounds, kind="stable")

@@ -2,7 +2,7 @@
 
 Logs hold tool results in the order they arrived. Training data needs each result right after its
 call, and each call after the calls that it depends on. Calls and results are linked by a hash join
-on their id. Only the calls of one message are ever gathered, so a conversation may be of any length.
+on their id. Only the calls of one message are ever gathered, so a conversation can have any length.
 """
 
 from collections.abc import Mapping
@@ -18,6 +18,10 @@ from subsight.operators.core.scan import Timeline, running_sum
 from subsight.session import split_skewed_joins
 from subsight.sources.scratch import keep, materialize, scratch_scope
 
+_OPTIONAL_COLUMNS = {
+    "tool_calls": "array<struct<id: string, name: string, arguments: string>>",
+    "tool_call_id": "string",
+}
 _CALL = ["conv_id", "call_id"]
 _MESSAGE = ["conv_id", "message"]
 
@@ -64,11 +68,8 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema]) -> Da
 
 def _identified(messages: DataFrame) -> DataFrame:
     """The columns that matter, and ``message``: a key that sorts by turn."""
-    absent = {
-        "tool_calls": F.lit(None).cast("array<struct<id: string, name: string, arguments: string>>"),
-        "tool_call_id": F.lit(None).cast("string"),
-    }
-    complete = messages.withColumns({n: c for n, c in absent.items() if n not in messages.columns})
+    absent = _OPTIONAL_COLUMNS.keys() - set(messages.columns)
+    complete = messages.withColumns({n: F.lit(None).cast(_OPTIONAL_COLUMNS[n]) for n in absent})
     calls = F.transform(
         F.array_compact("tool_calls"),
         lambda call: F.struct(*[call[name].alias(name) for name in ("id", "name", "arguments")]),
@@ -115,12 +116,13 @@ def _with_places(messages: DataFrame, links: DataFrame) -> DataFrame:
     """Sort keys: a linked result ``follows`` its call's message, in the ``rank`` of the call."""
     is_linked = F.col("result") == F.col("message")
     is_orphan = F.col("call_id").isNotNull() & F.col("call").isNull()
+    error = F.when(is_orphan, "orphan_result").when(~is_linked, "duplicate_result")
     return join_groups(messages, links, _CALL, "left").select(
         *_MESSAGE,
         "call_id",
         F.when(is_linked, F.col("call.message")).otherwise(F.col("message")).alias("follows"),
         F.when(is_linked, F.col("call.rank")).otherwise(-1).alias("rank"),
-        F.when(is_orphan, "orphan_result").when(~is_linked, "duplicate_result").alias("result_error"),
+        error.alias("result_error"),
     )
 
 
@@ -162,7 +164,9 @@ def _serialize(*columns: str) -> Column:
     return serialize(*columns)
 
 
-def _message_json(role: str | None, text: str | None, call_id: str | None, calls: str | None) -> str:
+def _message_json(
+    role: str | None, text: str | None, call_id: str | None, calls: str | None
+) -> str:
     members = {"content": canonical_json(text), "role": canonical_json(role)}
     if call_id is not None:
         members["tool_call_id"] = canonical_json(call_id)

@@ -13,7 +13,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Per tree and node: the ``feature`` and value to ``split`` at, and a leaf's ``path`` length."""
+    """Per tree and node: the ``feature`` and value to ``split`` at, and a leaf's ``path``."""
 
     feature: np.ndarray
     split: np.ndarray

@@ -52,7 +52,8 @@ def long_factors(block: ReferenceBlock, sequences: np.ndarray, least: int) -> np
 
     def match(owners: np.ndarray, places: np.ndarray) -> np.ndarray:
         lengths = block.longest_match(places)
-        found.append(np.array([owners, places - block.starts[owners], lengths])[:, lengths >= least])
+        factors = np.array([owners, places - block.starts[owners], lengths])
+        found.append(factors[:, lengths >= least])
         return lengths
 
     places, previous = block.starts[sequences], np.zeros(len(sequences), np.int64)

@@ -29,7 +29,8 @@ class Recipe:
     The sources share ``volume`` times the corpus's words by weight. None gives more than
     ``max_passes`` times its own words; the excess is shared again by weight. A source whose weight
     is null or not positive gives nothing. With ``whole_documents`` a source stops at the document
-    border nearest to its target; otherwise its last document is cut to meet the target.
+    border nearest to its target; otherwise its last document is cut to meet the target. The result
+    has shards of about ``shard_words``, but no fewer than ``least_shards``.
     """
 
     weight: Column
@@ -38,6 +39,7 @@ class Recipe:
     whole_documents: bool = False
     block_words: int = 2048
     shard_words: int = 10_000_000
+    least_shards: int = 16
     seed: int = 0
 
 
@@ -60,7 +62,8 @@ class Mix:
         taken = self.picks.groupBy("key").agg(
             F.sum("taken").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
         )
-        return join_groups(self.documents.join(taken, "key", "left"), self.sources, ["source"]).select(
+        documents = self.documents.join(taken, "key", "left")
+        return join_groups(documents, self.sources, ["source"]).select(
             "key.doc_id",
             "size",
             "source_size",
@@ -199,7 +202,8 @@ def _deal_blocks(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """The ``shard`` and the ``block_slot`` of every ``source`` and ``block``."""
     (words,) = sources.agg(F.sum("target")).first()
     quotas = sources.where("blocks > 0").select("source", "blocks")
-    ranges = split_quotas(quotas, parts_for(words, recipe.shard_words), recipe.seed)
+    shards = max(recipe.least_shards, parts_for(words, recipe.shard_words))
+    ranges = split_quotas(quotas, shards, recipe.seed)
     ranges = join_groups(ranges, quotas.withColumnRenamed("blocks", "quota"), ["source"])
 
     draws = F.sequence("first", F.col("first") + F.col("blocks") - 1)

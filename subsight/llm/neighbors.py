@@ -21,7 +21,7 @@ _BLOCK_FIELDS = ("vec_ids", "vectors", *bit_codes.Codes._fields)
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A ``table`` with one row of packed ids, vectors and codes per ``dimensions`` and ``block``."""
+    """A ``table`` of packed ids, vectors and codes: one row per ``dimensions`` and block."""
 
     table: DataFrame
     blocks: int

@@ -1,6 +1,6 @@
 """Packing documents into training sequences that are full and cost about the same to train on.
 
-With attention masked at document borders, a piece of n tokens costs ``linear * n + quadratic * n²``.
+With attention masked at document borders, n tokens cost ``linear * n + quadratic * n²``.
 Sequences of equal length can therefore differ much in cost, and the dearest one holds up a training
 step. Pieces are dealt into pools of bounded size. A pool opens as few sequences as can hold it, and
 gives its pieces, longest first, each to the cheapest sequence that still has room.
@@ -119,7 +119,7 @@ def balance(lengths: Sequence[int], capacity: int, cost: AttentionCost) -> Itera
     used, costs = [0] * count, [0.0] * count
     waiting = [(-length, piece, 0) for piece, length in enumerate(lengths)]
     heapq.heapify(waiting)
-    # A sequence is too full for the current piece, and then queued by its load, or else by its cost.
+    # Sequences too full for the current piece are queued by load, and the others by cost.
     too_full = [(0, sequence) for sequence in range(count)]
     with_room: list[tuple[float, int]] = []
 

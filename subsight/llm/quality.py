@@ -94,7 +94,9 @@ def judge_quality(
     return fit_quality_model(statistics, labels, rules).judge(statistics)
 
 
-def drop_junk(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def drop_junk(
+    docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()
+) -> DataFrame:
     """The rows that ``judge_quality`` keeps. Their texts are read twice and never shuffled."""
     statistics = _stored_statistics(docs)
     model = fit_quality_model(statistics, labels, rules)
@@ -106,9 +108,9 @@ def drop_junk(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityR
 def rule_statistics(text: Column | str) -> Column:
     """The struct ``statistics`` of a text.
 
-    ``word_chars`` counts the code points in words. ``n_dup_lines`` counts the lines with a word that
-    equal an earlier line. ``n_repeat_words`` counts the words inside any run of three that the text
-    has twice or more.
+    ``word_chars`` counts the code points in words. ``n_dup_lines`` counts the lines with a word
+    that equal an earlier line. ``n_repeat_words`` counts the words inside any run of three that the
+    text has twice or more.
     """
 
     @F.arrow_udf(", ".join(f"{name} long" for name in STATISTICS))
@@ -120,8 +122,10 @@ def rule_statistics(text: Column | str) -> Column:
     return count.asNondeterministic()(text).alias("statistics")
 
 
-def fit_quality_model(statistics: DataFrame, labels: DataFrame, rules: QualityRules) -> QualityModel:
-    """Grow the forest on documents that pass the base rules, and calibrate it on all their labels."""
+def fit_quality_model(
+    statistics: DataFrame, labels: DataFrame, rules: QualityRules
+) -> QualityModel:
+    """Grow the forest on documents that pass the base rules; calibrate it on all their labels."""
     passing = statistics.where(~rules.base_failed())
     sample = (
         passing.orderBy(F.xxhash64(F.lit(rules.seed), "doc_id", *STATISTICS))

@@ -22,7 +22,8 @@ def shuffle_into_shards(
     """The rows with ``shard`` and ``slot`` (gapless from 0), which replace columns of those names.
 
     The shards' row counts are at most one apart. The same rows, seed and bucket size give the same
-    result however the input is partitioned. A task needs about six times ``bucket_bytes`` of memory.
+    result however the input is partitioned. A task needs about six times ``bucket_bytes`` of
+    memory.
 
     Every row is kept whatever it holds, nulls and very long texts included. Repeated rows are
     placed independently of each other. With fewer rows than shards, some shards are empty.

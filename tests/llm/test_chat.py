@@ -60,7 +60,8 @@ def test_calls_are_ordered_by_dependency_and_results_follow_them(spark):
     ]
     assert [row.json for row in found[:3]] == [
         '{"content":"Rain \\"here\\"?\\n☂","role":"user"}',
-        '{"content":null,"role":"assistant","tool_calls":[{"arguments":{},"id":"l","name":"locate"},'
+        '{"content":null,"role":"assistant","tool_calls":['
+        '{"arguments":{},"id":"l","name":"locate"},'
         '{"arguments":{"city":{"$result":"l"},"days":2},"id":"w","name":"weather"}]}',
         '{"content":"Oslo","role":"tool","tool_call_id":"l"}',
     ]
@@ -139,10 +140,8 @@ def test_a_schema_that_cannot_be_enforced_is_refused():
 
 @given(st.lists(st.sets(st.integers(0, 5), max_size=2), min_size=6, max_size=6))
 def test_a_call_follows_all_it_needs_or_is_marked_as_cyclic(needs):
-    listed = [
-        {"id": str(n), "name": "locate", "arguments": json.dumps([{"$result": str(m)} for m in own])}
-        for n, own in enumerate(needs)
-    ]
+    arguments = [json.dumps([{"$result": str(other)} for other in own]) for own in needs]
+    listed = [{"id": str(n), "name": "locate", "arguments": own} for n, own in enumerate(arguments)]
     done = set()
     for call in prepare_calls(listed, TOOLS):
         assert call.errors == ([] if needs[int(call.call_id)] <= done else ["dependency_cycle"])

@@ -38,7 +38,8 @@ def assert_meets_targets(found, rows):
         (doc_id, len(words_of(text))) for doc_id, text, _ in set(rows)
     )
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert dict(taken) == pytest.approx(targets, abs=0.501)
@@ -67,9 +68,10 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 def test_shards_follow_the_weights_and_reruns_agree(spark):
     rng = random.Random(4)
     sources = rng.choices(["web", "books", "spam"], [6, 3, 1], k=1500)
-    docs = documents(spark, [(n, prose(rng, rng.randrange(1, 20)), s) for n, s in enumerate(sources)])
+    rows = [(n, prose(rng, rng.randrange(1, 20)), source) for n, source in enumerate(sources)]
+    docs = documents(spark, rows)
     weight = named_weights({"web": 1, "books": 1})
-    recipe = Recipe(weight, whole_documents=True, block_words=20, shard_words=3100)
+    recipe = Recipe(weight, whole_documents=True, block_words=20, shard_words=3100, least_shards=1)
     picks = plan_mix(docs, recipe).picks.collect()
     assert in_order(picks) == in_order(plan_mix(docs.repartition(7), recipe).picks.collect())
 
@@ -99,7 +101,9 @@ def test_the_tree_tiles_every_quota_with_hypergeometric_counts(spark):
     assert variance == pytest.approx(133.3 * 0.225 * 0.775, rel=0.25)
 
 
-@pytest.mark.parametrize(("good", "bad", "draws"), [(5, 7, 6), (300, 20, 310), (4, 0, 2), (0, 0, 0)])
+@pytest.mark.parametrize(
+    ("good", "bad", "draws"), [(5, 7, 6), (300, 20, 310), (4, 0, 2), (0, 0, 0)]
+)
 def test_draws_follow_the_hypergeometric_law(spark, good, bad, draws):
     urn = [F.lit(number).cast("long") for number in (good, bad, draws)]
     seen = dict(spark.range(8000).groupBy(hypergeometric(*urn, F.col("id"))).count().collect())

@@ -24,8 +24,9 @@ def recall(found, matrix, query_ids, k):
         best = [row for row in np.argsort(-scores, kind="stable") if row != query][:k]
         own = sorted((r for r in found if r.query_id == query), key=lambda r: (-r.score, r.vec_id))
         assert [row.rank for row in own] == list(range(1, k + 1))
-        assert [row.score for row in own] == pytest.approx(scores[[r.vec_id for r in own]], rel=1e-12)
-        hits += len({row.vec_id for row in own} & set(best))
+        ids = [row.vec_id for row in own]
+        assert [row.score for row in own] == pytest.approx(scores[ids], rel=1e-12)
+        hits += len(set(ids) & set(best))
     return hits / (k * len(query_ids))
 
 
@@ -44,7 +45,8 @@ def test_recall_across_many_blocks_with_clusters_copies_and_uneven_norms(spark):
     matrix[::3] = matrix[0] * 3
     table = vectors(spark, enumerate(matrix.tolist()))
     index = build_index(table, block_values=30_000)
-    found = nearest_neighbors(index, table.where("vec_id % 25 = 0"), 10, block_values=2000).collect()
+    queries = table.where("vec_id % 25 = 0")
+    found = nearest_neighbors(index, queries, 10, block_values=2000).collect()
     assert index.blocks == 5
     assert recall(found, matrix, range(0, 1500, 25), 10) >= 0.98
 
@@ -74,7 +76,8 @@ def test_odd_rows_and_ties(spark):
 
 def test_estimates_are_unbiased_and_have_the_stated_error():
     rng = np.random.default_rng(8)
-    matrix, query = rng.normal(1, 1, (5000, 96)) * rng.lognormal(0, 1, (5000, 1)), rng.normal(size=96)
+    matrix = rng.normal(1, 1, (5000, 96)) * rng.lognormal(0, 1, (5000, 1))
+    query = rng.normal(size=96)
     rotation = bit_codes.random_rotation(96, seed=0)
     codes = bit_codes.encode(matrix, rotation)
     assert codes.bits.shape == (5000, 16)

@@ -41,7 +41,8 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark, tokenizer, encod
     packed = pack_documents(documents(spark, odd_rows()), tokenizer, capacity=128, pool_bytes=2**16)
     pieces = packed.collect()
     sequence_lengths(pieces, 128)
-    sequences = {row.sequence_id: row for row in assemble_sequences(packed, 128, pad_id=7).collect()}
+    assembled = assemble_sequences(packed, 128, pad_id=7)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
     found = Counter()
     for piece in pieces:
         sequence = sequences[piece.sequence_id]
@@ -60,7 +61,8 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark, tokenizer, encod
 def test_partitioning_does_not_change_the_packing(spark, tokenizer):
     rng = random.Random(2)
     docs = documents(spark, numbered([prose(rng, rng.choice([5, 30])) for _ in range(100)] * 2))
-    one, other = (pack_documents(d, tokenizer, 256, pool_bytes=2**14) for d in (docs, docs.repartition(5)))
+    layouts = docs, docs.repartition(5)
+    one, other = (pack_documents(rows, tokenizer, 256, pool_bytes=2**14) for rows in layouts)
     assert in_order(one.collect()) == in_order(other.collect())
 
 
@@ -70,7 +72,8 @@ def test_each_piece_goes_to_the_cheapest_sequence_with_room(lengths):
     cost, count = AttentionCost(1, 0.5), -(-sum(lengths) // 20)
     used, costs, left = [0] * count, [0.0] * count, list(lengths)
     for piece, skip, length, sequence, offset in balance(lengths, 20, cost):
-        assert (left[piece], skip, offset) == (max(left), lengths[piece] - max(left), used[sequence])
+        assert left[piece] == max(left)
+        assert (skip, offset) == (lengths[piece] - left[piece], used[sequence])
         with_room = [(costs[s], s) for s in range(count) if used[s] + left[piece] <= 20]
         if with_room:
             assert (sequence, length) == (min(with_room)[1], left[piece])

@@ -52,10 +52,11 @@ def test_every_decision_takes_effect(spark, sample_dir, encode):
     ],
 )
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, tmp_path, name, among_kept, dropped):
-    labels = spark.createDataFrame([(6, 1, None), (4, None, 0)], "doc_id long, quality int, toxic int")
+    labels = spark.createDataFrame([(6, 1), (4, None)], "doc_id long, quality int")
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     stage = dict(corpus_pipeline.STAGES)[name]
-    ids = {row.doc_id for row in stage(spark, documents(spark, odd_rows()), str(tmp_path)).collect()}
+    kept = stage(spark, documents(spark, odd_rows()), str(tmp_path))
+    ids = {row.doc_id for row in kept.collect()}
     assert among_kept <= ids
     assert not dropped & ids
     assert stage(spark, documents(spark, []), str(tmp_path)).isEmpty()

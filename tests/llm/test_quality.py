@@ -10,7 +10,7 @@ from subsight.llm.quality import drop_junk, judge_quality
 from subsight.llm.queries import quality_verdicts, read_table
 from tests.llm.corpus import documents, in_order, odd_rows, prose, words_of
 
-BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 LABELS = "doc_id long, quality int"
 
 
@@ -19,7 +19,7 @@ def base_rules(doc_id, text, _):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     triples = list(zip(words, words[1:], words[2:], strict=False))
     seen = Counter(triples)
-    repeated = {i + step for i, triple in enumerate(triples) if seen[triple] > 1 for step in range(3)}
+    repeated = {i + step for i, own in enumerate(triples) if seen[own] > 1 for step in range(3)}
     return (
         doc_id,
         len(words),
@@ -33,7 +33,8 @@ def base_rules(doc_id, text, _):
 
 def test_the_sample_corpus_matches_plain_counting(spark, sample_dir, sample_rows):
     verdicts = quality_verdicts(spark, sample_dir)
-    assert in_order(verdicts.select(*BASE).collect()) == in_order(base_rules(*r) for r in sample_rows)
+    wanted = in_order(base_rules(*row) for row in sample_rows)
+    assert in_order(verdicts.select(*BASE).collect()) == wanted
     assert verdicts.where("base_failed AND kept").isEmpty()
 
 

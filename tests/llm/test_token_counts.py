@@ -46,7 +46,8 @@ def test_attribution_matches_a_loop_over_characters(tokenizer, rule):
     rng = random.Random(1)
     for _ in range(200):
         text = prose(rng, 12) + " understanding 🙂日本"
-        bounds = [sorted(rng.choices(range(-2, len(text) + 3), k=2)) for _ in range(rng.randrange(12))]
+        places = range(-2, len(text) + 3)
+        bounds = [sorted(rng.choices(places, k=2)) for _ in range(rng.randrange(12))]
         bounds = [(start, min(end, start + rng.choice([1, 3, 50]))) for start, end in bounds]
         by_start = sorted(range(len(bounds)), key=lambda section: bounds[section][0])
         owner = [
@@ -73,7 +74,7 @@ def test_lines_add_up_to_the_whole_document(spark, sample_dir, sample_rows, enco
     ("rule", "counts"), [("first", (1, 1)), ("last", (0, 2)), ("largest_overlap", (0, 2))]
 )
 def test_the_rule_decides_on_a_token_across_two_fields(spark, tokenizer, rule, counts):
-    fields = spark.createDataFrame([(1, "He", "llo world")], "doc_id long, title string, body string")
+    fields = spark.createDataFrame([(1, "He", "llo world")], ["doc_id", "title", "body"])
     text, sections = join_fields(["title", "body"], separator="")
     found = tokens_by_section(fields.withColumn("text", text), sections, tokenizer, rule)
     assert found.select("name", "start", "end", "n_tokens").collect() == [
@@ -85,8 +86,9 @@ def test_the_rule_decides_on_a_token_across_two_fields(spark, tokenizer, rule, c
 def test_tokens_outside_all_sections_get_a_row(spark, tokenizer):
     rows = [(1, "a b c", [("x", 0, 1), None, ("y", None, 5)]), (2, "a b", None)]
     docs = spark.createDataFrame(rows, f"doc_id long, text string, parts {SECTIONS_TYPE}")
-    found = tokens_by_section(docs, F.col("parts"), tokenizer).select("doc_id", "section", "n_tokens")
-    assert in_order(found.collect()) == [(1, 0, 1), (1, 1, 0), (1, 2, 0), (1, None, 2), (2, None, 2)]
+    found = tokens_by_section(docs, F.col("parts"), tokenizer)
+    counts = in_order(found.select("doc_id", "section", "n_tokens").collect())
+    assert counts == [(1, 0, 1), (1, 1, 0), (1, 2, 0), (1, None, 2), (2, None, 2)]
 
 
 def test_odd_rows(spark, tokenizer, encode):
