@@ -22,7 +22,7 @@ from subsight.llm.arrays import sorted_distinct, text_portions
 from subsight.llm.columns import document_key, whole_row
 from subsight.llm.linking import connect_similar
 from subsight.llm.pigeonhole import ListLengths, index_signatures, probe_signatures
-from subsight.llm.repeats import repeated_features
+from subsight.llm.repeats import repeated_features, tags_of
 from subsight.llm.words import Words, window_hashes
 from subsight.operators.core.joins import join_groups
 from subsight.session import split_skewed_joins
@@ -90,12 +90,10 @@ def _representatives(
         raise ValueError("percent must be from 1 to 100, and shingle_words positive")
     split_skewed_joins(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
-        described = docs.select(document_key(), _describe(shingle_words, with_elements=False))
-        profiles = materialize(described.select("document", "set.size", "set.digest"), "profiles")
-        originals = materialize(
-            profiles.where("size > 0").groupBy("digest", "size").agg(_earliest("document")),
-            "originals",
-        )
+        described = docs.select(document_key(), _profile(shingle_words))
+        profiles = materialize(described.select("document", "profile.*"), "profiles")
+        equal_sets = profiles.where("size > 0").groupBy("digest", "size", "n_tags")
+        originals = materialize(equal_sets.agg(_earliest("document")), "originals")
         sets = materialize(_linkable_sets(docs, originals, shingle_words, percent), "sets")
         roots = connect_similar(_candidate_cells(sets, percent), sets, percent, slice_elements)
 
@@ -117,20 +115,24 @@ def _earliest(name: str) -> Column:
     return F.min(F.struct(F.isnull("document.doc_id"), "document"))["document"].alias(name)
 
 
-def _describe(shingle_words: int, with_elements: bool) -> Column:
-    """The text's shingle ``set``: its ``size``, a 128-bit ``digest`` and, if asked, ``elements``."""
+def _profile(shingle_words: int) -> Column:
+    """The ``size`` of the text's set, its number of distinct tags, and a 128-bit ``digest``."""
 
-    @F.arrow_udf("struct<size: long, digest: binary, elements: binary>")
-    def describe(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("size long, n_tags long, digest binary")
+    def profile(texts: pa.Array) -> pa.Array:
         described = [
-            (len(found), xxhash.xxh3_128_digest(found), found.tobytes() if with_elements else None)
-            for _, portion in text_portions(texts)
-            for found in shingle_sets(portion, shingle_words)
+            (len(found), len(sorted_distinct(tags_of(found))), xxhash.xxh3_128_digest(found))
+            for found in _sets_of(texts, shingle_words)
         ]
-        fields = {"size": pa.int64(), "digest": pa.binary(), "elements": pa.binary()}
+        fields = {"size": pa.int64(), "n_tags": pa.int64(), "digest": pa.binary()}
         return pa.array(described, pa.struct(fields))
 
-    return describe("text").alias("set")
+    return profile("text").alias("profile")
+
+
+def _sets_of(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+    for _, portion in text_portions(texts):
+        yield from shingle_sets(portion, shingle_words)
 
 
 def _linkable_sets(
@@ -145,27 +147,26 @@ def _linkable_sets(
         found = shingle_sets(texts, shingle_words)
         return np.repeat(np.arange(len(found)), list(map(len, found))), np.concatenate(found)
 
+    @F.arrow_udf("binary")
+    def elements(texts: pa.Array) -> pa.Array:
+        return pa.array([found.tobytes() for found in _sets_of(texts, shingle_words)])
+
     (total,) = originals.agg(F.sum("size")).first()
-    shared = (
-        repeated_features(docs, shingles, total)
-        .groupBy("text_hash")
-        .agg(F.sum(F.size("tags")).alias("shared"))
-    )
-    linkable = (
+    shared = repeated_features(docs, shingles, total).select("text_hash", F.size("tags").alias("n"))
+    own = F.col("n_tags") - F.col("n")
+    own_percent = F.floor(100 * own / F.col("size"))
+    node = F.shiftleft(own_percent, 56) + F.monotonically_increasing_id()
+    linkable = materialize(
         originals.join(shared, F.col("document.text_hash") == F.col("text_hash"))
-        .where(100 * F.col("shared") >= percent * F.col("size"))
-        .select("document", F.expr("greatest(100 - 100 * shared DIV size, 0)").alias("own_percent"))
+        .where(100 * own <= (100 - percent) * F.col("size"))
+        .select(node.alias("node"), "document", "digest", "size"),
+        "linkable",
     )
     return (
         docs.select(document_key(), "text")
-        .join(materialize(linkable, "linkable"), "document")
+        .join(linkable, "document")
         .dropDuplicates(["document"])
-        .select("document", "own_percent", _describe(shingle_words, with_elements=True))
-        .select(
-            (F.shiftleft("own_percent", 56) + F.monotonically_increasing_id()).alias("node"),
-            "document",
-            "set.*",
-        )
+        .select(*linkable.columns, elements("text").alias("elements"))
     )
 
 

@@ -3,7 +3,7 @@
 Most features are unique, so they cross the shuffle in the smallest form that will do: packed in
 blocks, 32 bits each plus the bits that their bucket implies. A feature that repeats within one
 portion of text is settled there and sent on only once, so a feature of every document cannot
-overload a bucket.
+overload a bucket. The repeats travel back to their texts in blocks too.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,21 +27,23 @@ _BLOCK_SCHEMA = "bucket int, settled boolean, tags binary, text_hashes binary"
 
 
 def repeated_features(docs: DataFrame, features: Features, expected_features: float) -> DataFrame:
-    """Rows of ``text_hash`` and ``tags``: features that a text has twice or shares with another.
+    """Per ``text_hash``, the distinct ``tags`` of features that it has twice or shares with others.
 
     Copies of a text count as one text. No repeat is missed, but one unique feature in about two
-    thousand is listed too, and a tag may be listed several times. ``expected_features`` only sizes
-    the buckets.
+    thousand is listed too. ``expected_features`` only sizes the buckets.
     """
     buckets = parts_for(expected_features, _FEATURES_PER_BUCKET)
     # The sort makes a retried task cut the same portions, and so send the same blocks.
-    blocks = (
+    by_feature = (
         docs.select(F.xxhash64("text").alias("text_hash"), "text")
         .sortWithinPartitions("text_hash")
         .mapInArrow(partial(_scatter, features=features, buckets=buckets), _BLOCK_SCHEMA)
     )
-    return one_task_each(blocks, "bucket", buckets).applyInArrow(
-        _find_repeats, "text_hash long, tags array<int>"
+    by_text = one_task_each(by_feature, "bucket", buckets).applyInArrow(
+        lambda blocks: _find_repeats(blocks, buckets), _BLOCK_SCHEMA
+    )
+    return one_task_each(by_text, "bucket", buckets).applyInArrow(
+        _gather, "text_hash long, tags array<int>"
     )
 
 
@@ -57,46 +59,61 @@ def _scatter(
         for rows, texts in text_portions(batch["text"]):
             distinct, first_rows = np.unique(batch["text_hash"][rows].to_numpy(), return_index=True)
             text_numbers, hashes = features([texts[row] for row in first_rows])
-            if len(hashes):
-                yield _pack_blocks(hashes, distinct[text_numbers], buckets)
-
-
-def _pack_blocks(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
-    settled = is_repeated(hashes)
-    blocks = [(int(owners[0]) % buckets, True, hashes[settled], owners[settled])]
-
-    announced = sorted_distinct(hashes[settled])
-    hashes = np.concatenate([hashes[~settled], announced])
-    owners = np.concatenate([owners[~settled], np.full(len(announced), _SEVERAL_TEXTS)])
-    bucket = ((hashes >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    for members in np.split(order, runs_of(bucket[order])[0][1:]):
-        blocks.append((int(bucket[members[0]]), False, hashes[members], owners[members]))
-
-    numbers, flags, block_hashes, block_owners = zip(*blocks, strict=True)
+            owners, settled = distinct[text_numbers], is_repeated(hashes)
+
+            anywhere = (hashes[settled] ^ owners[settled].view(np.uint64)) % buckets
+            yield _blocks(anywhere, tags_of(hashes[settled]), owners[settled], settled=True)
+            announced = sorted_distinct(hashes[settled])
+            hashes = np.concatenate([hashes[~settled], announced])
+            owners = np.concatenate([owners[~settled], np.full(len(announced), _SEVERAL_TEXTS)])
+            yield _blocks((hashes >> 32) % buckets, tags_of(hashes), owners, settled=False)
+
+
+def _blocks(
+    bucket: np.ndarray, tags: np.ndarray, owners: np.ndarray, settled: bool
+) -> pa.RecordBatch:
+    """One row per bucket, with its entries in the order given."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    starts, _ = runs_of(bucket[order])
+    members = np.split(order, starts)[1:]
     return pa.record_batch(
         {
-            "bucket": pa.array(numbers, pa.int32()),
-            "settled": flags,
-            "tags": [tags_of(block).tobytes() for block in block_hashes],
-            "text_hashes": [block.tobytes() for block in block_owners],
+            "bucket": bucket[order[starts]].astype(np.int32),
+            "settled": np.full(len(starts), settled),
+            "tags": pa.array([tags[own].tobytes() for own in members], pa.binary()),
+            "text_hashes": pa.array([owners[own].tobytes() for own in members], pa.binary()),
         }
     )
 
 
-def _find_repeats(blocks: pa.Table) -> pa.Table:
+def _entries(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return unpack(blocks["tags"], np.int32), unpack(blocks["text_hashes"], np.int64)
+
+
+def _find_repeats(blocks: pa.Table, buckets: int) -> pa.Table:
     is_settled = blocks["settled"].to_numpy()
-    settled, others = blocks.filter(is_settled), blocks.filter(~is_settled)
-    tags, owners = unpack(others["tags"], np.int32), unpack(others["text_hashes"], np.int64)
+    tags, owners = _entries(blocks.filter(~is_settled))
     order = np.argsort(tags)
     tags, owners = tags[order], owners[order]
     starts, lengths = runs_of(tags)
     is_mixed = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
     shared = np.repeat(is_mixed, lengths) & (owners != _SEVERAL_TEXTS)
 
-    tags = np.concatenate([tags[shared], unpack(settled["tags"], np.int32)])
-    owners = np.concatenate([owners[shared], unpack(settled["text_hashes"], np.int64)])
-    order = np.argsort(owners)
-    starts, _ = runs_of(owners[order])
-    listed = pa.ListArray.from_arrays(np.append(starts, len(order)), tags[order])
-    return pa.table({"text_hash": owners[order[starts]], "tags": listed})
+    settled_tags, settled_owners = _entries(blocks.filter(is_settled))
+    tags, owners = _distinct_by_owner(
+        np.concatenate([tags[shared], settled_tags]), np.concatenate([owners[shared], settled_owners])
+    )
+    return pa.table(_blocks(owners % buckets, tags, owners, settled=True))
+
+
+def _gather(blocks: pa.Table) -> pa.Table:
+    tags, owners = _distinct_by_owner(*_entries(blocks))
+    starts, _ = runs_of(owners)
+    listed = pa.ListArray.from_arrays(np.append(starts, len(tags)), tags)
+    return pa.table({"text_hash": owners[starts], "tags": listed})
+
+
+def _distinct_by_owner(tags: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, numbers = np.unique(owners, return_inverse=True)
+    pairs = sorted_distinct(numbers << 32 | tags.view(np.uint32))
+    return tags_of(pairs), distinct[pairs >> 32]

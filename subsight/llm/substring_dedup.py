@@ -186,13 +186,7 @@ def _shared_stretches(
 
     # A stretch starts about three times per window, and a word has about six bytes.
     expected = (total_bytes or 0) / (2 * window_words)
-    shared = (
-        repeated_features(docs, anchors, expected)
-        .select("text_hash", F.explode("tags").alias("tag"))
-        .distinct()
-        .groupBy("text_hash")
-        .agg(F.collect_list("tag").alias("tags"))
-    )
+    shared = repeated_features(docs, anchors, expected)
     originals = texts.groupBy("digest").agg(F.min("document").alias("document"))
     marked = originals.join(shared, F.col("document.text_hash") == F.col("text_hash"))
     rows = docs.select(document_key(), "text").join(marked.select("document", "tags"), "document")
