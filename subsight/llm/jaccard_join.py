@@ -34,7 +34,7 @@ _COSTED_LISTS = 100_000
 
 
 def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, slice_elements: int = 2**17
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, slice_elements: int = 2**19
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
@@ -55,7 +55,7 @@ def similarity_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, slice_elements: int = 2**17
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, slice_elements: int = 2**19
 ) -> DataFrame:
     """Keep one row, that with the smallest id, of each of the ``similarity_classes``."""
     chosen = _representatives(docs, shingle_words, percent, slice_elements).where(

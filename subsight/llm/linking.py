@@ -1,23 +1,28 @@
 """Verifying candidate sets exactly and connecting the similar ones, without listing pairs.
 
 Candidates come in cells: a ``probes`` member may be similar to any ``listed`` member of its cell.
-A cell is cut into tiles of bounded size, and a tile returns only a spanning forest of its links.
-A large cell is nearly always one family of copies, so its probes first meet only one slice of the
-listed members. The other tiles are then made only for members that this left unconnected.
+Sets are verified in tiles of bounded size, and a tile returns only a spanning forest of its links.
+
+The first pass ships every set once, to its *family*: the first cell that it probes. That connects
+nearly all of a group of copies, however large. The second pass verifies all candidates that are
+still in different components, so no link is lost.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subsight.llm.arrays import expand_ranges, offsets_of, unpack
+from subsight.llm.arrays import unpack
 from subsight.operators.core.components import component_roots
 from subsight.operators.core.joins import join_groups
 from subsight.sources.scratch import materialize
 
 # Counted for every set on top of its size, so that a slice of tiny sets is bounded too.
-_SET_OVERHEAD = 128
+_SET_OVERHEAD = 256
+# About this many members of a family join all its slices, to tie them to each other.
+_WITNESSES = 8
 
 
 def connect_similar(
@@ -26,120 +31,147 @@ def connect_similar(
     """Map each ``node`` to ``root``, the smallest node that links reach. Roots have no row.
 
     ``members`` has ``cell``, ``node``, ``size``, ``probes`` and ``listed``; a cell is named after a
-    listed member. ``sets`` has ``node``, ``size`` and ``elements``. Both are read several times.
+    listed member. ``sets`` has ``node`` and ``elements``. Both are read several times.
     """
-    members = materialize(_with_slices(members, slice_elements), "sliced-cells")
-    in_first_slice = (_slice("listed") == 0) | (F.col("node") == F.col("cell"))
-    first_round = members.withColumns(
-        {"listed": F.col("listed") & in_first_slice, "listed_slices": F.lit(1)}
+    families = materialize(
+        members.where("probes").groupBy("node", "size").agg(F.min("cell").alias("family")),
+        "families",
     )
-    roots = _roots(_verify(first_round.withColumn("root", F.col("node")), sets, percent))
+    first_links = _verify(_family_tiles(families, slice_elements), sets, percent)
+    roots = component_roots(first_links, "node", "root")
 
-    unfinished = members.where(F.col("listed_slices") > 1).drop("probes_slices", "listed_slices")
-    if unfinished.isEmpty():
-        return roots
-    second_round = _with_slices(_across_components(unfinished, roots), slice_elements)
-    return _roots(roots.unionByName(_verify(second_round, sets, percent)))
+    undecided = materialize(_undecided(members, families, roots), "undecided")
+    more_links = _verify(_remaining_tiles(undecided, slice_elements), sets, percent)
+    return component_roots(roots.unionByName(more_links), "node", "root")
 
 
-def _roots(links: DataFrame) -> DataFrame:
-    return component_roots(links, "node", "root")
+def _slices(included: Column, slice_elements: int) -> Column:
+    """An aggregate: how many slices the included sets need."""
+    load = F.sum(F.when(included, F.col("size") + _SET_OVERHEAD))
+    return F.least(F.ceil(load / slice_elements), F.count_if(included))
 
 
-def _with_slices(members: DataFrame, slice_elements: int) -> DataFrame:
-    """Add the number of slices that each side of the member's cell needs."""
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(count))
 
-    def slices(side: str) -> Column:
-        load = F.sum(F.when(F.col(side), F.col("size") + _SET_OVERHEAD))
-        return F.least(F.ceil(load / slice_elements), F.count_if(side)).alias(f"{side}_slices")
 
-    cells = members.groupBy("cell").agg(slices("probes"), slices("listed"))
-    return join_groups(members, cells.where("probes_slices > 0 AND listed_slices > 0"), ["cell"])
+def _family_tiles(families: DataFrame, slice_elements: int) -> DataFrame:
+    """A tile for each slice of a family. The set that names the family is in all of them."""
+    sizes = families.groupBy("family").agg(
+        _slices(F.lit(True), slice_elements).alias("slices"), F.count("*").alias("count")
+    )
+    heads = sizes.withColumn("node", F.col("family"))
+    others = join_groups(families.where("node != family"), sizes, ["family"]).drop("size")
+    is_everywhere = (F.col("node") == F.col("family")) | (_one_of("count") < _WITNESSES)
+    own = F.when(is_everywhere, F.sequence(F.lit(0), F.col("slices") - 1))
+    return (
+        heads.unionByName(others)
+        .withColumn("slice", F.explode(own.otherwise(F.array(_one_of("slices")))))
+        .select(F.struct("family", "slice").alias("tile"), "node", F.col("node").alias("root"))
+        .withColumns({"is_row": F.lit(True), "is_column": F.lit(True)})
+    )
 
 
-def _slice(side: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(f"{side}_slices"))
+def _undecided(members: DataFrame, families: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of cells that still hold several components, pooled by the cell's family."""
+    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = (
+        rooted.groupBy("cell")
+        .agg((F.min("root") != F.max("root")).alias("is_mixed"))
+        .where("is_mixed")
+        .join(families.select(F.col("node").alias("cell"), "family"), "cell", "left")
+        .select("cell", F.coalesce("family", "cell").alias("pool"))
+    )
+    return (
+        join_groups(rooted, mixed, ["cell"])
+        .groupBy("pool", "node", "size", "root")
+        .agg(F.bool_or("probes").alias("probes"), F.bool_or("listed").alias("listed"))
+    )
 
 
-def _across_components(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Two cells for each cell, which leave out the pairs within its largest component.
+def _remaining_tiles(undecided: DataFrame, slice_elements: int) -> DataFrame:
+    """Tiles for all candidates of a pool except those within its largest component.
 
-    One holds the stray probes with everything listed, the other the remaining probes with the
-    listed strays.
+    They make two grids. One has the stray probes as rows; the other has the remaining probes as
+    rows and the remaining strays as columns.
     """
-    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     largest = (
-        rooted.groupBy("cell", "root")
+        undecided.groupBy("pool", "root")
         .count()
-        .groupBy("cell")
+        .groupBy("pool")
         .agg(F.max(F.struct("count", "root"))["root"].alias("main_root"))
     )
-    is_stray, of_strays = F.col("root") != F.col("main_root"), F.col("of_strays")
-    halves = (
-        join_groups(rooted, largest, ["cell"])
-        .withColumn("of_strays", F.explode(F.lit([True, False])))
-        .select(
-            F.struct("cell", "of_strays").alias("cell"),
-            "node",
-            "size",
-            "root",
-            (F.col("probes") & (is_stray == of_strays)).alias("probes"),
-            (F.col("listed") & (is_stray | of_strays)).alias("listed"),
-        )
+    is_stray, probes = F.col("root") != F.col("main_root"), F.col("probes")
+    is_column = F.when(F.col("first"), F.col("listed") | ~is_stray).otherwise(is_stray & ~probes)
+    placed = materialize(
+        join_groups(undecided, largest, ["pool"])
+        .withColumn("first", F.explode(F.lit([True, False])))
+        .withColumns({"is_row": probes & (is_stray == F.col("first")), "is_column": is_column})
+        .where("is_row OR is_column"),
+        "grids",
     )
-    return materialize(halves.where("probes OR listed"), "stray-cells")
-
-
-def _verify(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of ``node`` and ``root`` that span the similar pairs of every tile."""
-    rows, columns = F.col("probes_slices"), F.col("listed_slices")
-    row, column = _slice("probes"), _slice("listed")
-    no_tiles = F.array().cast("array<long>")
-    along_row = F.sequence(row * columns, (row + 1) * columns - 1)
-    down_column = F.sequence(column, rows * columns - 1, columns)
-    own_tiles = F.array_union(
-        F.when(F.col("probes"), along_row).otherwise(no_tiles),
-        F.when(F.col("listed"), down_column).otherwise(no_tiles),
+    grids = placed.groupBy("pool", "first").agg(
+        _slices(F.col("is_row"), slice_elements).alias("rows"),
+        _slices(F.col("is_column"), slice_elements).alias("columns"),
+    )
+
+    rows, columns, nowhere = F.col("rows"), F.col("columns"), F.array().cast("array<long>")
+    along_row = F.sequence(_one_of("rows") * columns, (_one_of("rows") + 1) * columns - 1)
+    down_column = F.sequence(_one_of("columns"), rows * columns - 1, columns)
+    places = F.array_union(
+        F.when(F.col("is_row"), along_row).otherwise(nowhere),
+        F.when(F.col("is_column"), down_column).otherwise(nowhere),
     )
-    member = F.struct("root", "size", "probes", "listed", "elements")
-    tiles = (
-        members.join(sets.select("node", "elements"), "node")
-        .select("cell", F.explode(own_tiles).alias("tile"), member.alias("member"))
-        .repartition("cell", "tile")
-        .groupBy("cell", "tile")
-        .agg(F.collect_list("member").alias("members"))
+    return (
+        join_groups(placed, grids.where((rows > 0) & (columns > 0)), ["pool", "first"])
+        .withColumn("place", F.explode(places))
+        .withColumn("tile", F.struct("pool", "first", "place"))
     )
 
+
+def _verify(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of ``node`` and ``root`` that span the similar pairs of a row and a column in a tile."""
+
     @F.arrow_udf("array<struct<node: long, root: long>>")
     def span(batch: pa.Array) -> pa.Array:
         forests = [_spanning_links(tile.values, percent) for tile in batch]
         return pa.array(forests, pa.list_(pa.struct({"node": pa.int64(), "root": pa.int64()})))
 
-    return tiles.select(F.inline(span("members")))
+    return (
+        tiles.join(sets.select("node", "elements"), "node")
+        .repartition("tile")
+        .groupBy("tile")
+        .agg(F.collect_list(F.struct("root", "is_row", "is_column", "elements")).alias("members"))
+        .select(F.inline(span("members")))
+    )
 
 
 def _spanning_links(members: pa.StructArray, percent: int) -> list[tuple[int, int]]:
-    """Compare each probe with the listed sets of a fitting size that it is not yet connected to."""
+    """Compare each row with the columns that it is not yet connected to."""
     *facts, elements = members.flatten()
-    known_roots, sizes, probes, listed = (fact.to_numpy(zero_copy_only=False) for fact in facts)
-    universe, numbered = np.unique(unpack(elements, np.uint64), return_inverse=True)
-    bounds = offsets_of(sizes)
-    in_probe = np.zeros(len(universe), np.int32)
-
+    known_roots, is_row, is_column = (fact.to_numpy(zero_copy_only=False) for fact in facts)
+    sizes, bits = _bitmaps(elements)
     roots = known_roots.copy()
-    for probe in np.flatnonzero(probes):
-        fits = (sizes <= sizes[probe]) & (100 * sizes >= percent * sizes[probe])
-        others = np.flatnonzero(listed & fits & (roots != roots[probe]))
-        if not len(others):
-            continue
-        own = numbered[bounds[probe] : bounds[probe + 1]]
-        theirs = numbered[expand_ranges(bounds[others], bounds[others + 1])[1]]
-        in_probe[own] = 1
-        common = np.add.reduceat(in_probe[theirs], offsets_of(sizes[others])[:-1], dtype=np.int64)
-        in_probe[own] = 0
-        similar = others[100 * common >= percent * (sizes[probe] + sizes[others] - common)]
-        joined = np.append(roots[similar], roots[probe])
-        roots[np.isin(roots, joined)] = joined.min()
-
+    for row in np.flatnonzero(is_row):
+        others = np.flatnonzero(is_column & (roots != roots[row]))
+        common = np.bitwise_count(bits[others] & bits[row]).sum(axis=1, dtype=np.int64)
+        similar = others[100 * common >= percent * (sizes[row] + sizes[others] - common)]
+        if len(similar):
+            joined = np.append(roots[similar], roots[row])
+            roots[np.isin(roots, joined)] = joined.min()
     moved = roots != known_roots
     return list(set(zip(known_roots[moved].tolist(), roots[moved].tolist(), strict=True)))
+
+
+def _bitmaps(elements: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's size, and a bit for each element that it could share with another of the sets."""
+    sizes = pc.binary_length(elements).to_numpy().astype(np.int64) // 8
+    _, number, holders = np.unique(
+        unpack(elements, np.uint64), return_inverse=True, return_counts=True
+    )
+    is_shared = (holders > 1)[number]
+    bit = (np.cumsum(holders > 1) - 1)[number[is_shared]].astype(np.uint64)
+    owner = np.repeat(np.arange(len(sizes)), sizes)[is_shared]
+    bits = np.zeros((len(sizes), np.count_nonzero(holders > 1) // 64 + 1), np.uint64)
+    np.add.at(bits, (owner, bit // 64), 1 << bit % 64)
+    return sizes, bits
