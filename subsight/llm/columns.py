@@ -40,6 +40,11 @@ def parts_for(total: float | None, per_part: float) -> int:
     return max(1, math.ceil((total or 0) / per_part))
 
 
+def broadcast_if_few(stored: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """A stored table of short rows, marked for broadcast only if its row count allows that."""
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
 def one_task_each(rows: DataFrame, part: str, parts: int) -> GroupedData:
     """Group by an int column from 0 to ``parts - 1``, giving every group a task of its own."""
     return rows.repartitionById(parts, part).groupBy(part)

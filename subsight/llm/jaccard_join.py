@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subsight.llm.arrays import sorted_distinct, text_portions
-from subsight.llm.columns import document_key, whole_row
+from subsight.llm.columns import broadcast_if_few, document_key, whole_row
 from subsight.llm.linking import connect_similar
 from subsight.llm.pigeonhole import ListLengths, index_signatures, probe_signatures
 from subsight.llm.repeats import repeated_features, tags_of
@@ -164,7 +164,7 @@ def _linkable_sets(
     )
     return (
         docs.select(document_key(), "text")
-        .join(linkable, "document")
+        .join(broadcast_if_few(linkable), "document")
         .dropDuplicates(["document"])
         .select(*linkable.columns, elements("text").alias("elements"))
     )
