@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# About the widest stage that Spark schedules well. Beyond it a task takes several parts in turn.
+_MOST_TASKS = 100_000
 
 
 def word_count(text: Column | str) -> Column:
@@ -45,6 +47,6 @@ def broadcast_if_few(stored: DataFrame, most_rows: int = 500_000) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= most_rows else stored
 
 
-def one_task_each(rows: DataFrame, part: str, parts: int) -> GroupedData:
-    """Group by an int column from 0 to ``parts - 1``, giving every group a task of its own."""
-    return rows.repartitionById(parts, part).groupBy(part)
+def evenly_grouped(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """Group by an int column from 0 to ``parts - 1``, giving every task equally many groups."""
+    return rows.repartitionById(min(parts, _MOST_TASKS), part).groupBy(part)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subsight.llm.arrays import expand_ranges, text_portions
-from subsight.llm.columns import one_task_each
+from subsight.llm.columns import evenly_grouped
 from subsight.llm.scatter import scatter_rows
 from subsight.llm.tokenizer import Tokenizer
 
@@ -79,7 +79,7 @@ def pack_documents(
         return _pack_pool(pool, tokenizer, capacity, end_id, cost)
 
     return (
-        one_task_each(pools.rows.select("bucket", "row.*"), "bucket", pools.buckets)
+        evenly_grouped(pools.rows.select("bucket", "row.*"), "bucket", pools.buckets)
         .applyInArrow(pack, schema)
         .withColumn("cost", cost.of(F.col("length")))
     )

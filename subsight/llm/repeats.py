@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subsight.llm.arrays import is_repeated, runs_of, sorted_distinct, text_portions, unpack
-from subsight.llm.columns import one_task_each, parts_for
+from subsight.llm.columns import evenly_grouped, parts_for
 
 # Given some texts, returns for each of their features the number of its text and its 64-bit hash.
 Features = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
@@ -39,10 +39,10 @@ def repeated_features(docs: DataFrame, features: Features, expected_features: fl
         .sortWithinPartitions("text_hash")
         .mapInArrow(partial(_scatter, features=features, buckets=buckets), _BLOCK_SCHEMA)
     )
-    by_text = one_task_each(by_feature, "bucket", buckets).applyInArrow(
+    by_text = evenly_grouped(by_feature, "bucket", buckets).applyInArrow(
         lambda blocks: _find_repeats(blocks, buckets), _BLOCK_SCHEMA
     )
-    return one_task_each(by_text, "bucket", buckets).applyInArrow(
+    return evenly_grouped(by_text, "bucket", buckets).applyInArrow(
         _gather, "text_hash long, tags array<int>"
     )
 
@@ -100,9 +100,8 @@ def _find_repeats(blocks: pa.Table, buckets: int) -> pa.Table:
     shared = np.repeat(is_mixed, lengths) & (owners != _SEVERAL_TEXTS)
 
     settled_tags, settled_owners = _entries(blocks.filter(is_settled))
-    tags, owners = _distinct_by_owner(
-        np.concatenate([tags[shared], settled_tags]), np.concatenate([owners[shared], settled_owners])
-    )
+    tags, owners = np.append(tags[shared], settled_tags), np.append(owners[shared], settled_owners)
+    tags, owners = _distinct_by_owner(tags, owners)
     return pa.table(_blocks(owners % buckets, tags, owners, settled=True))
 
 

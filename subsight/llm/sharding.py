@@ -9,7 +9,6 @@ Memory", 1998), and that order is cut into shards of equal length.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subsight.llm.columns import one_task_each
 from subsight.llm.scatter import scatter_rows
 
 # The table of bucket offsets has two numbers per bucket. With more rows it is joined by a shuffle.
@@ -22,8 +21,9 @@ def shuffle_into_shards(
     """The rows with ``shard`` and ``slot`` (gapless from 0), which replace columns of those names.
 
     The shards' row counts are at most one apart. The same rows, seed and bucket size give the same
-    result however the input is partitioned. A task needs about six times ``bucket_bytes`` of
-    memory.
+    result however the input is partitioned. Each bucket is a task that needs about six times
+    ``bucket_bytes`` of memory; for tables of many terabytes, raise it as far as the executors
+    allow.
 
     Every row is kept whatever it holds, nulls and very long texts included. Repeated rows are
     placed independently of each other. With fewer rows than shards, some shards are empty.
@@ -41,7 +41,8 @@ def shuffle_into_shards(
     # bucket per partition and a fixed order to start from make it repeatable.
     loaded = F.array_sort(F.collect_list(F.struct("draw", "row")), _by_draw)
     placed = (
-        one_task_each(scattered.rows, "bucket", scattered.buckets)
+        scattered.rows.repartitionById(scattered.buckets, "bucket")
+        .groupBy("bucket")
         .agg(loaded.alias("records"))
         .select("bucket", F.posexplode(F.shuffle("records", seed)).alias("place", "record"))
         .join(offsets, "bucket")

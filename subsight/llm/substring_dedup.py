@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subsight.llm.arrays import is_repeated, scramble, text_portions
-from subsight.llm.columns import document_key, fingerprint, one_task_each, parts_for, whole_row
+from subsight.llm.columns import document_key, fingerprint, evenly_grouped, parts_for, whole_row
 from subsight.llm.lempel_ziv import ReferenceBlock, long_factors
 from subsight.llm.repeats import repeated_features, tags_of
 from subsight.llm.words import Words, window_hashes
@@ -52,13 +52,13 @@ def remove_repeated_passages(
     block_stretches: int = 10_000,
     anchor_stretches: int = 2_000,
 ) -> DataFrame:
-    """Cut from ``text`` each word inside a run of ``window_words`` words that also occurs elsewhere.
+    """Cut from ``text`` each word in a run of ``window_words`` words that also occurs elsewhere.
 
     Every occurrence goes, within one document too, and all runs are judged on the input. Words are
     compared unchanged; white space does not count, and stays as it was outside the cuts. Adds or
-    replaces ``n_words`` (before), ``n_removed`` and ``spans``: the cuts, as ``start`` and ``length``
-    in words. A block holds about ``block_stretches`` stretches, and at most ``anchor_stretches`` of
-    one anchor; neither changes the result.
+    replaces ``n_words`` (before), ``n_removed`` and ``spans``: the cuts, as ``start`` and
+    ``length`` in words. A block holds about ``block_stretches`` stretches, and at most
+    ``anchor_stretches`` of one anchor; neither changes the result.
 
     Every row is returned. A null, empty or short text comes back as it is, and a long one is taken
     whole. A repeated row is a second occurrence. Ids may be null. An empty table stays empty.
@@ -114,12 +114,8 @@ def _factors(
     docs: DataFrame, window_words: int, block_stretches: int, anchor_stretches: int
 ) -> DataFrame:
     """The long factors of all documents. That of a whole text has a null ``length``."""
-    texts = materialize(
-        docs.select(
-            document_key(), fingerprint("text").alias("digest"), F.octet_length("text").alias("size")
-        ),
-        "texts",
-    )
+    digest, size = fingerprint("text").alias("digest"), F.octet_length("text").alias("size")
+    texts = materialize(docs.select(document_key(), digest, size), "texts")
     (total_bytes,) = texts.agg(F.sum("size")).first()
     stretches = materialize(_shared_stretches(docs, texts, total_bytes, window_words), "stretches")
     # Document and start matter only for a stretch that occurs once.
@@ -142,7 +138,7 @@ def _factors(
     in_blocks = reference.join(crowded, "anchor", "left_anti").withColumn(
         "block", F.pmod("anchor", F.lit(blocks)).cast("int")
     )
-    parsed = one_task_each(in_blocks, "block", blocks).applyInArrow(
+    parsed = evenly_grouped(in_blocks, "block", blocks).applyInArrow(
         lambda block: _parse_block(block, window_words), reference.select(*_FACTOR).schema
     )
     windows = _single_windows(reference.join(crowded, "anchor", "left_semi"), window_words)
