@@ -18,7 +18,10 @@ from subsight.operators.core.joins import join_groups
 from subsight.sources.scratch import keep, materialize, scratch_scope, supersede
 
 STATES_SETTING = "spark.subsight.statesPerTask"
-DEFAULT_STATES_PER_TASK = 1024
+# Solving a chain takes four matrices, or about half a gigabyte at this size.
+DEFAULT_STATES_PER_TASK = 4096
+# A tile is one row of a table, so it stays at 8 MB however much a task can hold.
+_LARGEST_TILE = 1024
 
 cloudpickle.register_pickle_by_value(chain_math)
 
@@ -33,8 +36,8 @@ def expected_visits(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     if channels_overall + FIRST_CHANNEL <= limit:
         return _solve_in_tasks(edges, by)
 
-    # An elimination step holds four tiles at a time, as much as the largest chain solved whole.
-    size = limit // 2
+    # An elimination step holds four tiles at a time, no more than the largest chain solved whole.
+    size = min(limit // 2, _LARGEST_TILE)
     wide = materialize(
         edges.groupBy(*by)
         .agg((F.count_distinct("to_channel") + FIRST_CHANNEL).alias("states"))

@@ -214,7 +214,9 @@ def test_campaign_credit_matches_its_sql(spark, awkward_dir):
     assert_same_rows(credit, wanted)
 
 
-def test_a_sale_day_with_over_a_thousand_campaigns(spark, data_root):
+@pytest.mark.parametrize("states_per_task", ["4096", "1024"])
+def test_a_sale_day_with_over_a_thousand_campaigns(spark, data_root, configure, states_per_task):
+    configure({STATES_SETTING: states_per_task})
     folder, day = str(data_root / "sf0.01"), date(2025, 6, 14)
     group = "region = 'NA' AND mta_order_type = 'winback'"
     credit = queries.campaign_level_attribution(spark, folder, start=day, end=day).where(group)
