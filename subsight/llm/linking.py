@@ -130,7 +130,7 @@ def _remaining_tiles(undecided: DataFrame, slice_elements: int) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of ``node`` and ``root`` that span the similar pairs of a row and a column in a tile."""
+    """Links of ``node`` and ``root`` that span each tile's similar rows and columns."""
 
     @F.arrow_udf("array<struct<node: long, root: long>>")
     def span(batch: pa.Array) -> pa.Array:

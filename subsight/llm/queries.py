@@ -9,11 +9,12 @@ from subsight.llm.mixing import Recipe, plan_mix, repeating_weights
 from subsight.llm.neighbors import build_index, nearest_neighbors
 from subsight.llm.packing import pack_documents
 from subsight.llm.quality import judge_quality
-from subsight.llm.sharding import shuffle_into_shards
+from subsight.llm.sharding import write_shards
 from subsight.llm.substring_dedup import remove_repeated_passages
 from subsight.llm.token_counts import line_sections, tokens_by_section
 from subsight.llm.tokenizer import Tokenizer
 from subsight.llm.toxicity import score_toxicity
+from subsight.sources.scratch import scratch_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,10 +94,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in 16 shuffled shards of equal row counts."""
+def shard_assignment(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write 16 shuffled shards of equal row counts; returns each document's place, as read back."""
+    docs = read_table(spark, folder, "documents")
     text = F.coalesce("text", F.lit(""))
-    return shuffle_into_shards(read_table(spark, folder, "documents"), shards=16).select(
+    return write_shards(docs, output or scratch_folder(spark, "shards"), shards=16).select(
         "doc_id",
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),

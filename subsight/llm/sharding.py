@@ -56,13 +56,14 @@ def shuffle_into_shards(
 
 def write_shards(
     rows: DataFrame, location: str, shards: int, seed: int = 0, bucket_bytes: int = 16 << 20
-) -> None:
-    """Write ``shuffle_into_shards`` to a new Parquet table with a folder per shard.
+) -> DataFrame:
+    """Write ``shuffle_into_shards`` to a new table with a folder per shard, and read that back.
 
     A shard's files, taken in the order of their names, hold its rows in the order of their slots.
     """
     shuffled = shuffle_into_shards(rows, shards, seed, bucket_bytes)
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(location)
+    return rows.sparkSession.read.schema(shuffled.schema).parquet(location)
 
 
 def _by_draw(left: Column, right: Column) -> Column:

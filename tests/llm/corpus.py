@@ -80,3 +80,8 @@ def documents(spark, rows):
 def in_order(rows):
     """Tuples sorted with nulls last, for comparing as bags."""
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
+
+
+def assert_no_python(writes):
+    """None of the written tables was computed by anything but DataFrame functions."""
+    assert writes and not any(re.search("Python|Arrow|Pandas|RDD", plan) for _, plan in writes)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from subsight.llm.mixing import Recipe, named_weights, plan_mix
 from subsight.llm.queries import source_mix, training_recipe
 from subsight.llm.splitting_tree import hypergeometric, split_quotas
-from tests.llm.corpus import documents, in_order, odd_rows, prose, words_of
+from tests.llm.corpus import assert_no_python, documents, in_order, odd_rows, prose, words_of
 
 
 def targets_by_resharing(sizes):
@@ -45,8 +45,9 @@ def assert_meets_targets(found, rows):
     assert dict(taken) == pytest.approx(targets, abs=0.501)
 
 
-def test_the_sample_corpus_meets_its_targets(spark, sample_dir, sample_rows):
+def test_the_sample_corpus_meets_its_targets_without_python(spark, sample_dir, sample_rows, writes):
     assert_meets_targets(source_mix(spark, sample_dir).collect(), sample_rows)
+    assert_no_python(writes)
 
 
 def test_odd_rows_meet_their_targets_and_give_that_many_words(spark):

@@ -1,5 +1,6 @@
 """The external shuffle as a round trip, and the randomness of its order."""
 
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -9,8 +10,7 @@ from pyspark.sql import functions as F
 from subsight.llm.queries import shard_assignment
 from subsight.llm.scatter import scatter_rows
 from subsight.llm.sharding import shuffle_into_shards, write_shards
-from tests.helpers import plan_of
-from tests.llm.corpus import documents, in_order, odd_rows
+from tests.llm.corpus import assert_no_python, documents, in_order, odd_rows
 
 
 def assert_even_and_gapless(rows, shards):
@@ -20,14 +20,14 @@ def assert_even_and_gapless(rows, shards):
     assert sorted((row.shard, row.slot) for row in rows) == places
 
 
-def test_the_sample_corpus_fills_sixteen_even_shards_without_python(spark, sample_dir, sample_rows):
-    assigned = shard_assignment(spark, sample_dir)
-    rows = assigned.collect()
+def test_the_sample_corpus_fills_even_shards_without_python(spark, sample_dir, sample_rows, writes):
+    rows = shard_assignment(spark, sample_dir).collect()
     assert_even_and_gapless(rows, 16)
-    assert {row.doc_id: row.size for row in rows} == {
-        doc_id: len(text.encode()) + 1 for doc_id, text, _ in sample_rows
+    encoded = {doc_id: text.encode() for doc_id, text, _ in sample_rows}
+    assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == {
+        doc_id: (len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded.items()
     }
-    assert not any(word in plan_of(assigned) for word in ("Python", "Arrow", "Pandas", "RDD"))
+    assert_no_python(writes)
 
 
 def test_the_order_is_random_and_depends_only_on_rows_and_seed(spark):
@@ -43,13 +43,13 @@ def test_the_order_is_random_and_depends_only_on_rows_and_seed(spark):
     assert abs(np.mean(np.diff(ids) > 0) - 0.5) < 0.02
 
 
-def test_odd_rows_survive_with_all_their_columns(spark):
+def test_odd_rows_survive_with_all_their_columns(spark, tmp_path):
     docs = documents(spark, odd_rows()).withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
-    shuffled = shuffle_into_shards(docs, 16)
+    shuffled = write_shards(docs, str(tmp_path / "odd"), 16)
     assert_even_and_gapless(shuffled.collect(), 16)
     others = [*(name for name in docs.columns if name not in ("shard", "slot", "tags")), "tags.id"]
     assert in_order(shuffled.select(*others).collect()) == in_order(docs.select(*others).collect())
-    assert shuffle_into_shards(documents(spark, []), 4).isEmpty()
+    assert write_shards(documents(spark, []), str(tmp_path / "empty"), 4).isEmpty()
 
 
 def test_copies_of_one_row_are_spread_over_the_buckets(spark):
