@@ -52,7 +52,7 @@ def subscriber_metrics(months: DataFrame, by: Sequence[str] = ("region",)) -> Da
 
 def tenure_band_churn(months: DataFrame, by: Sequence[str] = ("region",)) -> DataFrame:
     """Monthly churn, cut by how long subscribers had been active when the month began."""
-    cut = (*by, "tenure_band")
+    cut = list(dict.fromkeys([*by, "tenure_band"]))
     return subscriber_metrics(months, cut).select("month", *cut, "opening", "churned", "churn_rate")
 
 

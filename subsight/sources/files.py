@@ -1,7 +1,7 @@
 """Folders and the small notes kept beside tables, on any file system that Spark can reach.
 
-Nothing that was published is ever deleted here. A folder that is replaced moves to a ``_replaced``
-folder, from where its owner can restore it or let it expire.
+A folder that is replaced is not deleted. It moves to a ``_replaced`` folder, from where its owner
+can restore it or let it expire.
 """
 
 from collections.abc import Iterator
@@ -63,17 +63,30 @@ def swap_in(spark: SparkSession, finished: str, location: str, archive: str) ->
 
 
 @contextmanager
-def replacing(spark: SparkSession, location: str) -> Iterator[str]:
-    """Gives a new folder to write to, which replaces ``location`` if the block succeeds."""
-    file_system, path = resolve(spark, location)
-    parent, name = file_system.makeQualified(path).getParent().toString(), path.getName()
-    draft = f"{parent}/_draft-{name}-{uuid4().hex}"
+def new_draft(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Gives a new, hidden folder to write to, which is removed again if the block fails."""
+    draft = f"{parent}/_draft-{uuid4().hex}"
     try:
         yield draft
     except BaseException:
-        file_system.delete(resolve(spark, draft)[1], True)
+        remove_own(spark, draft)
         raise
-    swap_in(spark, draft, location, f"{parent}/{REPLACED}/{name}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, location: str) -> Iterator[str]:
+    """Gives a new folder to write to, which replaces ``location`` if the block succeeds."""
+    file_system, path = resolve(spark, location)
+    parent = file_system.makeQualified(path).getParent().toString()
+    with new_draft(spark, parent) as draft:
+        yield draft
+    swap_in(spark, draft, location, f"{parent}/{REPLACED}/{path.getName()}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    file_system, path = resolve(spark, folder)
+    file_system.delete(path, True)
 
 
 def _move(spark: SparkSession, origin: str, destination: str) -> None:

@@ -15,7 +15,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from subsight.session import overridden
-from subsight.sources.files import resolve
+from subsight.sources.files import remove_own, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,7 +55,7 @@ def materialize(
 def release(*tables: DataFrame) -> None:
     """Free tables that ``materialize`` returned. They cannot be read afterwards."""
     for table in tables:
-        _remove(table.sparkSession, _locations.pop(table))
+        remove_own(table.sparkSession, _locations.pop(table))
 
 
 def supersede(table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
@@ -75,7 +75,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _open_scopes.reset(token)
         for location in made:
-            _remove(spark, location)
+            remove_own(spark, location)
 
 
 def keep(table: DataFrame) -> DataFrame:
@@ -87,11 +87,6 @@ def keep(table: DataFrame) -> DataFrame:
     return table
 
 
-def _remove(spark: SparkSession, location: str) -> None:
-    file_system, path = resolve(spark, location)
-    file_system.delete(path, True)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

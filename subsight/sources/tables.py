@@ -7,7 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from subsight.sources.files import REPLACED, read_note, replacing, subfolders, swap_in, write_note
+from subsight.sources.files import (
+    REPLACED,
+    new_draft,
+    read_note,
+    remove_own,
+    replacing,
+    subfolders,
+    swap_in,
+    write_note,
+)
 from subsight.sources.schemas import SchemaError
 
 # Given a table's stored rows and a batch, returns the rows to store instead.
@@ -27,9 +36,9 @@ def rebuild_table(rows: DataFrame, location: str) -> DataFrame:
 class PartitionedTable:
     """A Parquet table with one writer, in which a merge rewrites only the partitions it touches.
 
-    Plain Parquet has no transactions. So a merge writes the new partitions to ``<location>/staged``
-    and then moves their folders into ``<location>/data``. If it is stopped while moving, the next
-    use of the table finishes the move, and no row is lost or doubled.
+    Plain Parquet has no transactions. So a merge writes the new partitions to a draft folder and
+    then moves them into ``<location>/data``. If it is stopped while moving, the next use of the
+    table finishes the move, and no row is lost or doubled.
 
     ``partition_by`` computes a row's partition, stored under ``partition_name``. It must take few
     values, such as months, and agree on rows that a merge is to match.
@@ -41,8 +50,7 @@ class PartitionedTable:
         self.location = location
         self._spark = spark
         self._data = f"{location}/data"
-        self._staged = f"{location}/staged"
-        # Holds the new schema while staged partitions wait to be moved in.
+        # Names the draft and the new schema while partitions wait to be moved in.
         self._pending_note = f"{location}/_pending.json"
         self._schema_note = f"{location}/_schema.json"
         self._partition_name = partition_name
@@ -50,7 +58,7 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether anything, even an empty batch, has been merged into the table."""
-        self._finish_stopped_merge()
+        self._move_pending_partitions()
         return bool(read_note(self._spark, self._schema_note))
 
     def read(self) -> DataFrame:
@@ -81,20 +89,21 @@ class PartitionedTable:
     def _write_partitions(self, rows: DataFrame) -> None:
         labelled = rows.withColumn(self._partition_name, self._partition)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = labelled.hint("rebalance", self._partition_name).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static")
-        writer.partitionBy(self._partition_name).parquet(self._staged)
-        write_note(self._spark, self._pending_note, labelled.schema.json())
-        self._apply(labelled.schema.json())
-
-    def _finish_stopped_merge(self) -> None:
-        if schema := read_note(self._spark, self._pending_note):
-            self._apply(schema)
-
-    def _apply(self, schema: str) -> None:
+        rebalanced = labelled.hint("rebalance", self._partition_name)
+        with new_draft(self._spark, self.location) as draft:
+            rebalanced.write.partitionBy(self._partition_name).parquet(draft)
+        write_note(self._spark, self._pending_note, json.dumps([draft, labelled.schema.json()]))
+        self._move_pending_partitions()
+        remove_own(self._spark, draft)
+
+    def _move_pending_partitions(self) -> None:
+        pending = read_note(self._spark, self._pending_note)
+        if not pending:
+            return
+        draft, schema = json.loads(pending)
         write_note(self._spark, f"{self._data}/_SUCCESS", "")
-        for name in subfolders(self._spark, self._staged):
+        for name in subfolders(self._spark, draft):
             archive = f"{self.location}/{REPLACED}/{name}"
-            swap_in(self._spark, f"{self._staged}/{name}", f"{self._data}/{name}", archive)
+            swap_in(self._spark, f"{draft}/{name}", f"{self._data}/{name}", archive)
         write_note(self._spark, self._schema_note, schema)
         write_note(self._spark, self._pending_note, "")

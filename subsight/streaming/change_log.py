@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subsight.operators.core.joins import join_groups
-from subsight.sources.files import exists, resolve, subfolders, write_note
+from subsight.sources.files import remove_own, replacing, subfolders
 
 # Reduces changes to one row per key. It must accept its own results, mixed with other changes.
 Fold = Callable[[DataFrame], DataFrame]
@@ -85,25 +85,22 @@ class ChangeLog:
         clustered = rows.repartitionByRange(self._cluster_by, F.hash(*rows.columns))
         self._write(range(folded[0].start, batches_done), clustered)
         for run in self._written.intersection(folded):
-            file_system, path = resolve(self._spark, self._folder(run))
-            file_system.delete(path, True)
+            remove_own(self._spark, self._folder(run))
             self._written.remove(run)
 
     def _current_runs(self) -> list[range]:
-        """The complete runs of batches that no longer run contains, oldest first."""
-        names = subfolders(self._spark, self._location)
+        """The runs of batches that are not part of a longer one, oldest first."""
+        names = [name for name in subfolders(self._spark, self._location) if name[0] != "_"]
         found = [range(*map(int, name.split("-until-"))) for name in names]
         runs: list[range] = []
         for run in sorted(found, key=lambda run: (run.start, -run.stop)):
-            is_new = not runs or run.start >= runs[-1].stop
-            if is_new and exists(self._spark, f"{self._folder(run)}/_complete"):
+            if not runs or run.start >= runs[-1].stop:
                 runs.append(run)
         return runs
 
     def _write(self, run: range, rows: DataFrame) -> None:
-        folder = self._folder(run)
-        rows.sortWithinPartitions(self._cluster_by).write.mode("overwrite").parquet(folder)
-        write_note(self._spark, f"{folder}/_complete", "")
+        with replacing(self._spark, self._folder(run)) as draft:
+            rows.sortWithinPartitions(self._cluster_by).write.parquet(draft)
         self._written.add(run)
 
     def _rows(self, runs: list[range]) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from subsight.functions.logic import sums
+from subsight.sources import files
 from subsight.sources.schemas import SCHEMAS
 from subsight.streaming import change_log
 from subsight.streaming.feeds import FEEDS
@@ -107,7 +108,7 @@ def test_a_failure_inside_a_merge_doubles_no_count(shop, awkward_dir, tmp_path,
     landing.open().catch_up()
     landing.deliver(rows[500:])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(change_log, "write_note", stop)
+        patch.setattr(files, "swap_in", stop)
         landing.open().catch_up()
 
     assert_same_rows(landing.open().catch_up().toArrow(), expected(awkward_dir, "daily_touches"))
