@@ -136,7 +136,8 @@ def _calls_per_message(calls: DataFrame, links: DataFrame) -> DataFrame:
     linked = join_groups(calls, links, _CALL, "left").select(
         *_MESSAGE,
         F.struct("rank", "json").alias("ranked"),
-        F.array_append("errors", link_error).alias("errors"),
+        # Not array_append: in compiled code it can append an earlier row's text in place of a null.
+        F.concat("errors", F.array(link_error)).alias("errors"),
     )
     needs = calls.select(*_MESSAGE, F.explode("needs").alias("call_id"))
     is_met = F.coalesce(F.col("call.message.turn") < F.col("message.turn"), F.lit(False))

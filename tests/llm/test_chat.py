@@ -94,6 +94,13 @@ def test_faults_of_linking_are_listed_and_nothing_is_dropped(spark):
     assert formatted(spark, []) == []
 
 
+def test_a_fault_is_reported_only_in_its_own_conversation(spark):
+    rows = [calling(conv_id, 0, ("c", "locate", "{}")) for conv_id in range(300)]
+    rows += [result(conv_id, 1, "c") for conv_id in range(300) if conv_id % 10]
+    faulty = {row.conv_id: row.errors for row in formatted(spark, rows) if row.errors}
+    assert faulty == dict.fromkeys(range(0, 300, 10), ["missing_result"])
+
+
 def test_a_very_long_conversation_is_ordered_in_chunks(spark, configure):
     configure(CUT_SMALL_KEYS)
     rows = [calling(1, n, (f"c{n}", "locate", "{}")) for n in range(200)]
