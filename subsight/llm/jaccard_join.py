@@ -1,7 +1,8 @@
 """Near duplicates by an exact Jaccard self-join on word shingles.
 
 1. Documents with the same shingle set become one set.
-2. A set that shares too few shingles with the whole rest of the corpus can have no partner.
+2. The shingles that a set shares with the whole rest of the corpus bound the size of its partners,
+   its *reach*. For most sets no size is left.
 3. The other sets are indexed and probed by pigeonhole signatures, which miss no similar pair.
 4. Candidates are verified on their whole sets, and the links are closed into components.
 
@@ -9,7 +10,6 @@ A shingle is represented by its 64-bit hash.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -156,10 +156,11 @@ def _linkable_sets(
     own = F.col("n_tags") - F.col("n")
     own_percent = F.floor(100 * own / F.col("size"))
     node = F.shiftleft(own_percent, 56) + F.monotonically_increasing_id()
+    reach = F.floor((F.col("size") - own) * (100 + percent) / percent) - F.col("size")
     linkable = materialize(
         originals.join(shared, F.col("document.text_hash") == F.col("text_hash"))
         .where(100 * own <= (100 - percent) * F.col("size"))
-        .select(node.alias("node"), "document", "digest", "size"),
+        .select(node.alias("node"), "document", "digest", "size", reach.alias("reach")),
         "linkable",
     )
     return (
@@ -173,17 +174,26 @@ def _linkable_sets(
 def _candidate_cells(sets: DataFrame, percent: int) -> DataFrame:
     """The members of every probed list and the sets that probe it, under the list's first member.
 
-    Two similar sets meet in many lists, but mostly under one first member, and so in one cell.
+    Two similar sets meet in many lists, but mostly under one first member, and so in one cell. The
+    larger of the two probes, so a set whose reach is below its own size need not be indexed.
     """
     with scratch_scope(sets.sparkSession):
-        index = _signatures(sets, partial(index_signatures, percent=percent))
+        index = _signatures(
+            sets.where("reach >= size"), "size", lambda own, _: index_signatures(own, percent)
+        )
+        described = F.count("*").alias("length"), F.min("size").alias("smallest")
         lists = materialize(
-            index.groupBy("signature").agg(F.count("*").alias("length"), F.min("node").alias("cell")),
-            "lists",
+            index.groupBy("signature").agg(F.min("node").alias("cell"), *described), "lists"
+        )
+        costs = _costs(lists)
+        probes = _signatures(
+            sets, "reach", lambda own, reach: probe_signatures(own, percent, costs, reach)
         )
-        probes = _signatures(sets, partial(probe_signatures, percent=percent, lists=_costs(lists)))
         hits = materialize(
-            probes.join(lists, "signature").where("length > 1 OR cell != node"), "hits"
+            probes.join(lists, "signature")
+            .where("smallest <= reach AND (length > 1 OR cell != node)")
+            .select("signature", "cell", "node"),
+            "hits",
         )
         listed = join_groups(index, hits.select("signature", "cell").distinct(), ["signature"])
         members = (
@@ -201,12 +211,19 @@ def _costs(lists: DataFrame) -> ListLengths:
     return ListLengths(found["signature"].to_numpy(), found["length"].to_numpy())
 
 
-def _signatures(sets: DataFrame, sign: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _signatures(
+    sets: DataFrame, bound: str, sign: Callable[[np.ndarray, int], np.ndarray]
+) -> DataFrame:
+    """A row for each signature of each set, with the set's ``node`` and its column ``bound``."""
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, packed in text_portions(batch["elements"]):
-                signed = [sign(np.frombuffer(elements, np.uint64)) for elements in packed]
-                nodes = np.repeat(batch["node"][rows].to_numpy(), list(map(len, signed)))
-                yield pa.record_batch({"signature": np.concatenate(signed), "node": nodes})
-
-    return sets.select("node", "elements").mapInArrow(emit, "signature long, node long")
+                elements = [np.frombuffer(own, np.uint64) for own in packed]
+                signed = list(map(sign, elements, batch[bound][rows].to_pylist()))
+                owner = np.repeat(np.arange(rows.start, rows.stop), list(map(len, signed)))
+                labels = batch.select(["node", bound]).take(owner)
+                yield labels.append_column("signature", pa.array(np.concatenate(signed)))
+
+    schema = f"node long, {bound} long, signature long"
+    return sets.select("node", bound, "elements").mapInArrow(emit, schema)

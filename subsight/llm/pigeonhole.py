@@ -59,13 +59,15 @@ def index_signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate([whole, ~less_one])
 
 
-def probe_signatures(elements: np.ndarray, percent: int, lists: ListLengths) -> np.ndarray:
-    """Lists among which every similar set of at most this size appears."""
+def probe_signatures(
+    elements: np.ndarray, percent: int, lists: ListLengths, reach: int
+) -> np.ndarray:
+    """Lists among which every similar set appears that is no larger than this one or ``reach``."""
     size = len(elements)
-    smallest_partner = -(-size * percent // 100)
+    smallest, largest = -(-size * percent // 100), min(size, reach)
     chosen = []
-    for band in {band_of(size, percent), band_of(smallest_partner, percent)}:
-        differences = (size + min(size, band.largest)) * (100 - percent) // (100 + percent)
+    for band in {band_of(smallest, percent), band_of(largest, percent)}:
+        differences = (size + min(largest, band.largest)) * (100 - percent) // (100 + percent)
         whole, less_one, segment = _segment(elements, band)
         # Every lookup costs one, plus the entries that it finds.
         exact_cost = 1 + lists.of(whole)

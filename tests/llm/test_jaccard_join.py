@@ -101,7 +101,8 @@ def test_sets_at_the_threshold_share_a_signature_under_any_costs(common, percent
     indexed = np.unique(pigeonhole.index_signatures(smaller, percent))
     # Making the partner's lists dear steers the allocation away from them as far as it can go.
     costs = pigeonhole.ListLengths(indexed, rng.integers(100, 1000, len(indexed)))
-    assert np.isin(pigeonhole.probe_signatures(larger, percent, costs), indexed).any()
+    for reach in (len(smaller), 2 * len(larger)):
+        assert np.isin(pigeonhole.probe_signatures(larger, percent, costs, reach), indexed).any()
 
 
 def test_a_long_list_is_traded_for_a_deletion_neighborhood():
