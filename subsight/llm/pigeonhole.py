@@ -72,6 +72,9 @@ def probe_signatures(
         # Every lookup costs one, plus the entries that it finds.
         exact_cost = 1 + lists.of(whole)
         near_cost = 1 + lists.of(~whole) + np.bincount(segment, 1 + lists.of(less_one), len(whole))
+        # Whatever is listed under an empty subset is there by accident, so that is the last resort.
+        filled = np.bincount(segment, minlength=len(whole))
+        exact_cost, near_cost = exact_cost + _accidents(filled), near_cost + _accidents(filled - 1)
         weights = allocate(exact_cost, near_cost, differences + 1)
         chosen += [whole[weights >= 1], ~whole[weights == 2], less_one[weights[segment] == 2]]
     return np.concatenate(chosen)
@@ -84,6 +87,11 @@ def allocate(exact_cost: np.ndarray, near_cost: np.ndarray, total: int) -> np.nd
     return np.bincount(cheapest % len(exact_cost), minlength=len(exact_cost))
 
 
+def _accidents(subset_sizes: np.ndarray) -> np.ndarray:
+    """A cost for the unrelated sets that a subset of each size may find."""
+    return np.where(subset_sizes > 0, 1 / subset_sizes.clip(min=1), np.inf)
+
+
 def _segment(elements: np.ndarray, band: Band) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each segment's signature; per element, that of its segment without it, and its segment."""
     segment = (elements % band.segments).astype(np.int64)
