@@ -147,9 +147,10 @@ def _factors(
     whole_texts = _occurring_twice(texts.withColumn("copies", F.lit(1))).withColumns(
         {"start": F.lit(0), "length": F.lit(None)}
     )
+    factors = materialize(parsed, "parsed-factors")
     for whole in (whole_windows, whole_stretches, whole_texts):
-        parsed = parsed.unionByName(whole.select(*_FACTOR))
-    return parsed
+        factors = factors.unionByName(whole.select(*_FACTOR))
+    return factors
 
 
 def _occurring_twice(rows: DataFrame) -> DataFrame:
