@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subsight.llm.arrays import is_repeated, scramble, text_portions
-from subsight.llm.columns import whole_row
 from subsight.llm.isolation_forest import IsolationForest
 from subsight.llm.words import WHITE_SPACE, Words, window_hashes
 from subsight.sources.scratch import materialize, release
@@ -28,6 +27,7 @@ _COUNTED_BYTES = {
 }
 STATISTICS = ("n_words", *_COUNTED_BYTES, "n_dup_lines", "n_repeat_words")
 
+_BASE_COUNTS = ("n_words", "n_repeat_words")
 # What the forest sees. These are ratios, so that a document is not odd merely for its length.
 _FEATURES = (
     ("word_chars", "n_words"),
@@ -57,10 +57,9 @@ class QualityRules:
     clean_loss_cost: float = 2.0
     seed: int = 0
 
-    def base_failed(self) -> Column:
-        """Whether a row of ``STATISTICS`` breaks a base rule."""
-        is_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
-        return (F.col("n_words") < self.min_words) | is_repetitive
+    def base_failed(self, words, repeat_words):
+        """Whether texts with these counts break a base rule; for columns or arrays."""
+        return (words < self.min_words) | (100 * repeat_words > self.max_repeat_percent * words)
 
 
 @dataclass(frozen=True)
@@ -74,9 +73,21 @@ class QualityModel:
     def judge(self, statistics: DataFrame) -> DataFrame:
         """Add ``base_failed``, ``anomaly_score`` and ``kept`` to rows of ``STATISTICS``."""
         return statistics.withColumns(
-            {"base_failed": self.rules.base_failed(), "anomaly_score": _score(self.forest)}
+            {"base_failed": _base_failed(self.rules), "anomaly_score": _score(self.forest)}
         ).withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < self.threshold))
 
+    def keeps(self, text: Column | str) -> Column:
+        """The verdict ``kept`` of ``judge``, straight from a text and in a single Python step."""
+
+        @F.arrow_udf("boolean")
+        def verdicts(texts: pa.Array) -> pa.Array:
+            statistics = _statistics_of(texts)
+            counts = (statistics.field(name).to_numpy() for name in _BASE_COUNTS)
+            is_usual = self.forest.score(_features(statistics)) < self.threshold
+            return pa.array(is_usual & ~self.rules.base_failed(*counts))
+
+        return verdicts(text)
+
 
 def judge_quality(
     docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()
@@ -101,8 +112,7 @@ def drop_junk(
     statistics = _stored_statistics(docs)
     model = fit_quality_model(statistics, labels, rules)
     release(statistics)
-    counted = docs.select(whole_row(docs), rule_statistics("text")).select("row", "statistics.*")
-    return model.judge(counted).where("kept").select("row.*")
+    return docs.where(model.keeps("text"))
 
 
 def rule_statistics(text: Column | str) -> Column:
@@ -115,18 +125,16 @@ def rule_statistics(text: Column | str) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} long" for name in STATISTICS))
     def count(texts: pa.Array) -> pa.Array:
-        counted = [_count(portion) for _, portion in text_portions(texts)]
-        return pa.StructArray.from_arrays(list(np.concatenate(counted, axis=1)), STATISTICS)
+        return _statistics_of(texts)
 
-    # Marked so that Spark does not count again for a filter on the result.
-    return count.asNondeterministic()(text).alias("statistics")
+    return count(text).alias("statistics")
 
 
 def fit_quality_model(
     statistics: DataFrame, labels: DataFrame, rules: QualityRules
 ) -> QualityModel:
     """Grow the forest on documents that pass the base rules; calibrate it on all their labels."""
-    passing = statistics.where(~rules.base_failed())
+    passing = statistics.where(~_base_failed(rules))
     sample = (
         passing.orderBy(F.xxhash64(F.lit(rules.seed), "doc_id", *STATISTICS))
         .limit(rules.trees * rules.rows_per_tree)
@@ -166,6 +174,10 @@ def _stored_statistics(docs: DataFrame) -> DataFrame:
     return materialize(counted, "rule-statistics")
 
 
+def _base_failed(rules: QualityRules) -> Column:
+    return rules.base_failed(*map(F.col, _BASE_COUNTS))
+
+
 def _score(forest: IsolationForest) -> Column:
     @F.arrow_udf("double")
     def score(statistics: pa.Array) -> pa.Array:
@@ -179,6 +191,11 @@ def _features(statistics: pa.StructArray) -> np.ndarray:
     return np.column_stack([count[part] / count[whole].clip(min=1) for part, whole in _FEATURES])
 
 
+def _statistics_of(texts: pa.Array) -> pa.StructArray:
+    counted = [_count(portion) for _, portion in text_portions(texts)]
+    return pa.StructArray.from_arrays(list(np.concatenate(counted, axis=1)), STATISTICS)
+
+
 def _count(texts: list[bytes]) -> np.ndarray:
     """One row per statistic and one column per text."""
     words = Words.of(texts)
