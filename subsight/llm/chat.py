@@ -3,9 +3,11 @@
 Logs hold tool results in the order they arrived. Training data needs each result right after its
 call, and each call after the calls that it depends on. Calls and results are linked by a hash join
 on their id. Only the calls of one message are ever gathered, so a conversation can have any length.
+Linking and ordering work on keys alone; texts and arguments are shuffled once, at the end.
 """
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,22 +49,19 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema]) -> Da
     split_skewed_joins(messages.sparkSession)
     rows = _identified(messages)
     with scratch_scope(messages.sparkSession):
-        slim = materialize(rows.drop("role", "text").distinct(), "messages")
-        calls = materialize(_checked_calls(slim, tools), "calls")
-        links = materialize(_link(calls, slim), "links")
-        placed = _with_places(slim, links)
-        placed = join_groups(placed, _calls_per_message(calls, links), _MESSAGE, "left")
-        timeline = Timeline.of(materialize(placed, "placed"), ["conv_id"], ["follows", "rank"])
-        ordered = keep(materialize(timeline.scan({"earlier": running_sum(F.lit(1))}), "ordered"))
-
-    errors = F.concat(F.coalesce("call_errors", F.array()), F.array("result_error"))
-    return join_groups(rows.drop("tool_calls", "call_id").distinct(), ordered, _MESSAGE).select(
-        "conv_id",
-        F.coalesce("earlier", F.lit(0)).alias("position"),
-        "message.turn",
-        "role",
-        _serialize("role", "text", "call_id", "calls_json").alias("json"),
-        F.array_sort(F.array_distinct(F.array_compact(errors))).alias("errors"),
+        keys = materialize(rows.select(*_MESSAGE, "call_id").distinct(), "messages")
+        calls = keep(materialize(_checked_calls(rows, tools), "calls"))
+        links = keep(materialize(_link(calls, keys), "links"))
+        placed = materialize(_with_places(keys, links), "placed")
+        timeline = Timeline.of(placed, ["conv_id"], ["follows", "rank"])
+        ordered = timeline.scan({"earlier": running_sum(F.lit(1))})
+        ordered = keep(materialize(ordered.select(*_MESSAGE, "earlier", "errors"), "ordered"))
+
+    return _assemble(
+        rows.drop("tool_calls"),
+        calls.select(*_MESSAGE, F.struct("rank", "json").alias("ranked_call"), "errors"),
+        _link_errors(calls, links),
+        ordered,
     )
 
 
@@ -119,25 +118,23 @@ def _with_places(messages: DataFrame, links: DataFrame) -> DataFrame:
     error = F.when(is_orphan, "orphan_result").when(~is_linked, "duplicate_result")
     return join_groups(messages, links, _CALL, "left").select(
         *_MESSAGE,
-        "call_id",
         F.when(is_linked, F.col("call.message")).otherwise(F.col("message")).alias("follows"),
         F.when(is_linked, F.col("call.rank")).otherwise(-1).alias("rank"),
-        error.alias("result_error"),
+        F.array(error).alias("errors"),
     )
 
 
-def _calls_per_message(calls: DataFrame, links: DataFrame) -> DataFrame:
-    """Each calling message's ``calls_json`` in order, and all ``call_errors``."""
-    link_error = (
+def _link_errors(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """A row with ``errors`` for each call or dependency that did not link."""
+    error = (
         F.when(F.col("call_id").isNull(), "missing_id")
         .when(F.col("call") != F.struct("message", "rank"), "duplicate_id")
         .when(F.col("result").isNull(), "missing_result")
     )
-    linked = join_groups(calls, links, _CALL, "left").select(
-        *_MESSAGE,
-        F.struct("rank", "json").alias("ranked"),
-        # Not array_append: in compiled code it can append an earlier row's text in place of a null.
-        F.concat("errors", F.array(link_error)).alias("errors"),
+    unlinked = (
+        join_groups(calls, links, _CALL, "left")
+        .where(error.isNotNull())
+        .select(*_MESSAGE, F.array(error).alias("errors"))
     )
     needs = calls.select(*_MESSAGE, F.explode("needs").alias("call_id"))
     is_met = F.coalesce(F.col("call.message.turn") < F.col("message.turn"), F.lit(False))
@@ -146,12 +143,27 @@ def _calls_per_message(calls: DataFrame, links: DataFrame) -> DataFrame:
         .where(~is_met)
         .select(*_MESSAGE, F.lit(["unmet_dependency"]).alias("errors"))
     )
+    return unlinked.unionByName(unmet)
+
+
+def _assemble(*parts: DataFrame) -> DataFrame:
+    """Merge what the parts know of each message, repeated rows included, and serialize it."""
+    in_order = F.sort_array(F.collect_set("ranked_call"))["json"]
     return (
-        linked.unionByName(unmet, allowMissingColumns=True)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy(*_MESSAGE)
         .agg(
-            F.array_join(F.sort_array(F.collect_list("ranked"))["json"], ",").alias("calls_json"),
-            F.flatten(F.collect_set("errors")).alias("call_errors"),
+            *[F.max(name).alias(name) for name in ("earlier", "role", "text", "call_id")],
+            F.when(F.count("ranked_call") > 0, F.array_join(in_order, ",")).alias("calls_json"),
+            F.array_compact(F.flatten(F.collect_set("errors"))).alias("errors"),
+        )
+        .select(
+            "conv_id",
+            F.coalesce("earlier", F.lit(0)).alias("position"),
+            "message.turn",
+            "role",
+            _serialize("role", "text", "call_id", "calls_json").alias("json"),
+            F.array_sort(F.array_distinct("errors")).alias("errors"),
         )
     )
 
