@@ -4,23 +4,28 @@ A few words make a text toxic, and under a cosine over all words its topic and l
 them. So the vector space is spanned by *markers*: the terms that the labelled examples tie to
 toxicity. Their document frequencies come from the whole corpus. Every text is read once, reduced to
 its markers, and searched exactly against all examples.
+
+A term is a word, or a word's stem if the text uses that stem more than once. Stems pool the forms
+of an inflected insult, each of which may be too rare to be learned on its own.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subsight.llm.arrays import offsets_of, sorted_distinct, text_portions
+from subsight.llm.arrays import is_repeated, offsets_of, scramble, sorted_distinct, text_portions
 from subsight.llm.voting import Example, NeighborVote
 from subsight.llm.words import Words
 from subsight.sources.scratch import keep, materialize, scratch_scope
 
 # Terms are split at every ASCII character that is no letter or digit.
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+# A word's stems are its first so many bytes.
+_STEM_BYTES = (6, 8)
 _VERDICT_TYPE = (
     "struct<score: double, evidence: array<struct<doc_id: long, toxic: int, similarity: double>>>"
 )
@@ -41,7 +46,7 @@ class ToxicitySettings:
     evidence: int = 3
     max_examples: int = 20_000
     max_markers: int = 4096
-    min_lift: float = 4.0
+    min_lift: float = 20.0
     min_chi_squared: float = 15.14
     seed: int = 0
 
@@ -115,22 +120,28 @@ def _choose_examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySetti
 
 
 def _terms(texts: list[bytes]) -> tuple[Words, np.ndarray]:
-    """The words of some texts in lower case, and their hashes."""
+    """The words of some texts in lower case, and for each a row with the hashes of its terms."""
     lowered = [text.decode(errors="replace").lower().encode() for text in texts]
     words = Words.of(lowered, _SEPARATORS)
-    return words, words.hashes().view(np.int64)
+    whole, own_text = words.hashes(), scramble(words.text_numbers().astype(np.uint64))
+    terms = [whole]
+    for length in _STEM_BYTES:
+        stems = replace(words, ends=np.minimum(words.ends, words.starts + length)).hashes()
+        terms.append(np.where(is_repeated(stems ^ own_text), stems, whole))
+    return words, np.column_stack(terms).view(np.int64)
 
 
 def _find_markers(
     examples: DataFrame, totals: tuple[int, int], settings: ToxicitySettings
 ) -> pa.Table:
-    """The markers by ascending ``term``, with the numbers of ``toxic`` and ``clean`` examples."""
+    """Each marker's ``term`` and its ``toxic`` and ``clean`` examples, strongest first."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_portions(batch["text"]):
                 words, hashes = _terms(texts)
-                present = list(map(sorted_distinct, np.split(hashes, words.first[1:-1])))
+                by_text = np.split(hashes, words.first[1:-1])
+                present = [sorted_distinct(own.ravel()) for own in by_text]
                 is_toxic = np.repeat(batch["toxic"][rows].to_numpy() == 1, list(map(len, present)))
                 terms, which = np.unique(np.concatenate(present), return_inverse=True)
                 toxic = np.bincount(which[is_toxic], minlength=len(terms))
@@ -146,12 +157,12 @@ def _find_markers(
         .orderBy(F.desc(toxic * toxic / (toxic + clean)), "term")
         .limit(settings.max_markers)
         .toArrow()
-        .sort_by("term")
     )
 
 
 def _marker_bag(markers: np.ndarray) -> Column:
-    """The ``bag`` of the text: the places in ``markers`` of its terms, ascending."""
+    """The ``bag`` of the text: the place in ``markers`` of each word's strongest, ascending."""
+    ascending = np.argsort(markers)
 
     @F.arrow_udf("array<int>")
     def bag(texts: pa.Array) -> pa.Array:
@@ -164,9 +175,12 @@ def _marker_bag(markers: np.ndarray) -> Column:
             words, hashes = _terms(portion)
             is_marker = may_be_marker[hashes & low_bits]
             is_marker[is_marker] = np.isin(hashes[is_marker], markers)
-            found = np.searchsorted(markers, hashes[is_marker]).astype(np.int32)
-            found = found[np.lexsort((found, words.text_numbers()[is_marker]))]
-            bags.append(pa.ListArray.from_arrays(offsets_of(words.sum_per_text(is_marker)), found))
+            places = np.full(hashes.shape, len(markers), np.int32)
+            places[is_marker] = ascending[markers.searchsorted(hashes[is_marker], sorter=ascending)]
+            is_marked = is_marker.any(axis=1)
+            found = places[is_marked].min(axis=1)
+            found = found[np.lexsort((found, words.text_numbers()[is_marked]))]
+            bags.append(pa.ListArray.from_arrays(offsets_of(words.sum_per_text(is_marked)), found))
         return pa.concat_arrays(bags)
 
     return bag("text").alias("bag")

@@ -68,6 +68,19 @@ def test_odd_rows_are_scored_by_their_text_with_evidence(spark):
     assert {shown.doc_id for shown in by_id[50].evidence} <= toxic
 
 
+def test_unseen_forms_of_an_insult_are_known_by_their_stem(spark):
+    rng = random.Random(3)
+    labelled = [(n, int(n % 4 == 0)) for n in range(400)]
+    # A made-up insult, in forms that no two texts share.
+    rows = [
+        (n, prose(rng, 30) + f" grumpfel{n}a grumpfel{n}b" * toxic, "web") for n, toxic in labelled
+    ]
+    rows += [(500, "Grumpfelig, grumpfelst!", "web"), (501, "one grumpfelchen", "web")]
+    rows += [(502, "another grumpfelchen", "web")]
+    scored = score_toxicity(documents(spark, rows), spark.createDataFrame(labelled, LABELS))
+    assert [row.doc_id for row in scored.where("doc_id >= 500 AND score >= 0.5").collect()] == [500]
+
+
 @pytest.mark.parametrize("labels", [[], [(6, 0), (9, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     labels = spark.createDataFrame(labels, LABELS)
