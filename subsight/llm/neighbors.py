@@ -139,8 +139,8 @@ def _search_tile(
     )
     vectors = unpack(block["vectors"], np.float64).reshape(len(ids), -1)
     rotation = bit_codes.random_rotation(queries.shape[1], seed)
-    # A query's own vectors may be among those found, so as many more are asked for.
-    wanted = k + int(np.unique(ids, return_counts=True)[1].max())
+    # An id can have several vectors. This many always hold k ids besides that of the query.
+    wanted = int(np.sort(np.unique(ids, return_counts=True)[1])[-(k + 1) :].sum())
     found = bit_codes.search(codes, vectors, queries, rotation, wanted, confidence)
     rows, scores = (np.concatenate(part) for part in zip(*found, strict=True))
     askers = np.repeat(query_ids, len(rows) // len(query_ids))

@@ -74,6 +74,13 @@ def test_odd_rows_and_ties(spark):
     assert nearest_neighbors(build_index(vectors(spark, [])), table, 20).isEmpty()
 
 
+def test_ids_with_several_vectors_do_not_crowd_out_other_ids(spark):
+    rows = [(vec_id, [100.0 - vec_id, float(twin)]) for vec_id in range(30) for twin in range(3)]
+    index = build_index(vectors(spark, rows))
+    found = nearest_neighbors(index, vectors(spark, [(0, [1.0, 0.0])]), 10)
+    assert [row.vec_id for row in found.orderBy("rank").collect()] == list(range(1, 11))
+
+
 def test_estimates_are_unbiased_and_have_the_stated_error():
     rng = np.random.default_rng(8)
     matrix = rng.normal(1, 1, (5000, 96)) * rng.lognormal(0, 1, (5000, 1))
