@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subsight.llm.arrays import is_repeated, scramble, text_portions
-from subsight.llm.columns import document_key, fingerprint, evenly_grouped, parts_for, whole_row
+from subsight.llm.columns import document_key, evenly_grouped, fingerprint, parts_for, whole_row
 from subsight.llm.lempel_ziv import ReferenceBlock, long_factors
 from subsight.llm.repeats import repeated_features, tags_of
 from subsight.llm.words import Words, window_hashes
