@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_QUERIES_AT_ONCE = 64
+
 
 class Codes(NamedTuple):
     """Per vector: packed sign ``bits``, the ``scale`` of its estimates and their ``error``."""
@@ -43,6 +45,7 @@ def search(
     codes: Codes,
     vectors: np.ndarray,
     queries: np.ndarray,
+    floors: np.ndarray,
     rotation: np.ndarray,
     k: int,
     confidence: float,
@@ -51,15 +54,18 @@ def search(
 
     The k best estimates are scored exactly, which gives a floor. Any other vector is scored only if
     its estimate plus ``confidence`` standard errors reaches that floor. Ties go to the earlier row.
+    Where a query's entry in ``floors`` is higher, it is used instead, and the rows returned below
+    it need not be the best.
     """
     decoded = (2.0 * np.unpackbits(codes.bits, axis=1) - 1) * codes.scale[:, None]
     k = min(k, len(vectors))
     found = []
-    for group in np.array_split(queries, -(-len(queries) // 64)):
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        group, known = (part[start : start + _QUERIES_AT_ONCE] for part in (queries, floors))
         estimates = group @ rotation @ decoded.T + (group @ codes.centroid)[:, None]
-        for query, estimate in zip(group, estimates, strict=True):
+        for query, known_floor, estimate in zip(group, known, estimates, strict=True):
             promising = estimate >= np.partition(estimate, -k)[-k]
-            floor = np.partition(_exact(vectors[promising], query), -k)[-k]
+            floor = max(known_floor, np.partition(_exact(vectors[promising], query), -k)[-k])
             ceiling = estimate + confidence * np.sqrt(query @ query) * codes.error
             rows = np.flatnonzero(promising | (ceiling >= floor))
             scores = _exact(vectors[rows], query)

@@ -1,9 +1,14 @@
 """Approximate nearest neighbors by inner product, over blocks of one-bit codes.
 
 The index is a table of blocks of bounded size. Queries are cut into blocks too, and each task
-searches one block of queries in one block of the index. Only k rows per query leave a task.
+searches one block of queries in one block of the index.
+
+The index is searched in growing *waves*. A query's k-th best score so far is its *floor* in the
+next wave, where only vectors that beat it leave a task. So the rows merged for a query grow with
+the logarithm of the index's size, and ever fewer vectors are scored exactly.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,9 +19,10 @@ from pyspark.sql import functions as F
 from subsight.llm import bit_codes
 from subsight.llm.arrays import unpack
 from subsight.llm.columns import parts_for
-from subsight.sources.scratch import materialize
+from subsight.sources.scratch import keep, materialize, scratch_scope
 
 _BLOCK_FIELDS = ("vec_ids", "vectors", *bit_codes.Codes._fields)
+_FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,7 @@ def build_index(vectors: DataFrame, seed: int = 0, block_values: int = 2**20) ->
     blocks = _blocks_for(usable, block_values)
 
     def encode(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        ids, matrix = _by_id(rows)
+        ids, matrix = _ids_and_vectors(rows.sort_by("vec_id"))
         codes = bit_codes.encode(matrix, bit_codes.random_rotation(matrix.shape[1], seed))
         packed = [[part.tobytes()] for part in (ids, matrix, *codes)]
         labels = [pa.array([part]) for part in key]
@@ -60,36 +66,59 @@ def nearest_neighbors(
     k: int,
     confidence: float = 2.5,
     block_values: int = 2**17,
+    wave_growth: int = 16,
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     The score is the exact inner product in double precision; ties go to the smaller id. A true
-    neighbor is missed only if its estimate is over ``confidence`` standard errors too low.
+    neighbor is missed only if its estimate is over ``confidence`` standard errors too low. Each
+    wave makes the searched part of the index ``wave_growth`` times as large.
 
     Queries have the columns of the indexed rows, and take part under the same conditions. A query
     meets the vectors of its own length that have another id; if these are fewer than ``k``, all are
     returned. An id with several vectors is scored by its best. Empty tables give no rows.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    usable = _usable(queries)
-    query_blocks, blocks, seed = _blocks_for(usable, block_values), index.blocks, index.seed
+    if k < 1 or wave_growth < 2:
+        raise ValueError("k must be positive, and wave_growth at least 2")
+    spark, usable = queries.sparkSession, _usable(queries)
+    query_blocks, seed = _blocks_for(usable, block_values), index.seed
 
     def search(asking: pa.Table, block: pa.Table) -> pa.Table:
         return _search_tile(asking, block, seed, k, confidence)
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    def every(first: int, last: int) -> Column:
+        return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
     tile = ["dimensions", "query_block", "block"]
     asking = usable.distinct().withColumn("query_block", _block(query_blocks))
-    offered = index.table.withColumn("query_block", every(query_blocks))
-    found = (
-        asking.withColumn("block", every(blocks))
-        .groupBy(*tile)
-        .cogroup(offered.groupBy(*tile))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
+    offered = index.table.withColumn("query_block", every(0, query_blocks - 1))
+    # A limit of zero tells the optimizer that the first wave has no floors to join.
+    best = spark.createDataFrame([], f"{_FOUND_SCHEMA}, rank int").limit(0)
+    with scratch_scope(spark):
+        for wave in _waves(index.blocks, wave_growth):
+            floors = best.where(F.col("rank") == k).selectExpr(
+                "query_id AS vec_id", "score AS floor", "vec_id AS floor_id"
+            )
+            found = (
+                asking.join(floors, "vec_id", "left")
+                .withColumn("block", every(*wave))
+                .groupBy(*tile)
+                .cogroup(offered.where(F.col("block").between(*wave)).groupBy(*tile))
+                .applyInArrow(search, _FOUND_SCHEMA)
+            )
+            best = materialize(_best_of(found.unionByName(best.drop("rank")), k), "neighbors")
+        return keep(best)
+
+
+def _waves(blocks: int, growth: int) -> Iterator[tuple[int, int]]:
+    """The first and the last block of each wave."""
+    start, stop = 0, growth
+    while start < blocks:
+        yield start, min(stop, blocks) - 1
+        start, stop = stop, stop * growth
+
+
+def _best_of(found: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.repartition("query_id")
@@ -117,8 +146,7 @@ def _block(blocks: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int")
 
 
-def _by_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
+def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     values = rows["embedding"].combine_chunks().flatten().to_numpy()
     return rows["vec_id"].to_numpy(), values.astype(np.float64).reshape(rows.num_rows, -1)
 
@@ -129,7 +157,9 @@ def _search_tile(
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
     if not asking.num_rows or not block.num_rows:
         return schema.empty_table()
-    query_ids, queries = _by_id(asking)
+    query_ids, queries = _ids_and_vectors(asking)
+    floors = asking["floor"].fill_null(-np.inf).to_numpy()
+    floor_ids = asking["floor_id"].fill_null(0).to_numpy()
     ids = unpack(block["vec_ids"], np.int64)
     codes = bit_codes.Codes(
         unpack(block["centroid"], np.float64),
@@ -141,7 +171,9 @@ def _search_tile(
     rotation = bit_codes.random_rotation(queries.shape[1], seed)
     # An id can have several vectors. This many always hold k ids besides that of the query.
     wanted = int(np.sort(np.unique(ids, return_counts=True)[1])[-(k + 1) :].sum())
-    found = bit_codes.search(codes, vectors, queries, rotation, wanted, confidence)
+    found = bit_codes.search(codes, vectors, queries, floors, rotation, wanted, confidence)
     rows, scores = (np.concatenate(part) for part in zip(*found, strict=True))
-    askers = np.repeat(query_ids, len(rows) // len(query_ids))
-    return pa.table([askers, ids[rows], scores], schema=schema).filter(askers != ids[rows])
+    asker, found_ids = np.repeat(np.arange(len(queries)), len(rows) // len(queries)), ids[rows]
+    wins = np.where(scores == floors[asker], found_ids < floor_ids[asker], scores > floors[asker])
+    table = pa.table([query_ids[asker], found_ids, scores], schema=schema)
+    return table.filter(wins & (found_ids != query_ids[asker]))

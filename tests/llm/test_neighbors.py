@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from subsight.llm import bit_codes
+from subsight.llm import bit_codes, neighbors
 from subsight.llm.neighbors import build_index, nearest_neighbors
 from subsight.llm.queries import nearest_embeddings
 
@@ -51,6 +51,26 @@ def test_recall_across_many_blocks_with_clusters_copies_and_uneven_norms(spark):
     assert recall(found, matrix, range(0, 1500, 25), 10) >= 0.98
 
 
+def test_later_waves_merge_few_rows_and_break_ties_by_id(spark, monkeypatch):
+    matrix = np.random.default_rng(9).normal(size=(2000, 64))
+    matrix[::3] = matrix[0]
+    merged, best_of = [], neighbors._best_of
+
+    def counting(found, k):
+        merged.append(found.count())
+        return best_of(found, k)
+
+    monkeypatch.setattr(neighbors, "_best_of", counting)
+    table = vectors(spark, enumerate(matrix.tolist()))
+    index = build_index(table, block_values=4800)
+    found = nearest_neighbors(index, table.where("vec_id % 50 = 0"), 10, wave_growth=3).collect()
+    assert (index.blocks, len(merged)) == (27, 3)
+    assert recall(found, matrix, range(0, 2000, 50), 10) >= 0.98
+    assert sorted(row.vec_id for row in found if row.query_id == 0) == list(range(3, 33, 3))
+    # Without floors, the 18 blocks of the last wave would each send 10 rows for all 40 queries.
+    assert merged[-1] < 4 * 10 * 40
+
+
 def test_odd_rows_and_ties(spark):
     rows = [
         (1, [1.0, 0.0]),
