@@ -27,11 +27,15 @@ _FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A ``table`` of packed ids, vectors and codes: one row per ``dimensions`` and block."""
+    """A ``table`` of packed ids, vectors and codes: one row per ``dimensions`` and block.
+
+    The vectors are packed as ``component_type``: single precision if they came in it, else double.
+    """
 
     table: DataFrame
     blocks: int
     seed: int
+    component_type: type
 
 
 def build_index(vectors: DataFrame, seed: int = 0, block_values: int = 2**20) -> VectorIndex:
@@ -42,11 +46,13 @@ def build_index(vectors: DataFrame, seed: int = 0, block_values: int = 2**20) ->
     """
     usable = _usable(vectors)
     blocks = _blocks_for(usable, block_values)
+    is_single = dict(usable.dtypes)["embedding"] == "array<float>"
+    component_type = np.float32 if is_single else np.float64
 
     def encode(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         ids, matrix = _ids_and_vectors(rows.sort_by("vec_id"))
         codes = bit_codes.encode(matrix, bit_codes.random_rotation(matrix.shape[1], seed))
-        packed = [[part.tobytes()] for part in (ids, matrix, *codes)]
+        packed = [[part.tobytes()] for part in (ids, matrix.astype(component_type), *codes)]
         labels = [pa.array([part]) for part in key]
         return pa.table([*labels, *packed], ["dimensions", "block", *_BLOCK_FIELDS])
 
@@ -57,7 +63,7 @@ def build_index(vectors: DataFrame, seed: int = 0, block_values: int = 2**20) ->
         .groupBy("dimensions", "block")
         .applyInArrow(encode, schema)
     )
-    return VectorIndex(materialize(table, "vector-index"), blocks, seed)
+    return VectorIndex(materialize(table, "vector-index"), blocks, seed, component_type)
 
 
 def nearest_neighbors(
@@ -81,10 +87,11 @@ def nearest_neighbors(
     if k < 1 or wave_growth < 2:
         raise ValueError("k must be positive, and wave_growth at least 2")
     spark, usable = queries.sparkSession, _usable(queries)
-    query_blocks, seed = _blocks_for(usable, block_values), index.seed
+    query_blocks = _blocks_for(usable, block_values)
+    seed, component_type = index.seed, index.component_type
 
     def search(asking: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_tile(asking, block, seed, k, confidence)
+        return _search_tile(asking, block, component_type, seed, k, confidence)
 
     def every(first: int, last: int) -> Column:
         return F.explode(F.sequence(F.lit(first), F.lit(last)))
@@ -152,7 +159,7 @@ def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _search_tile(
-    asking: pa.Table, block: pa.Table, seed: int, k: int, confidence: float
+    asking: pa.Table, block: pa.Table, component_type: type, seed: int, k: int, confidence: float
 ) -> pa.Table:
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
     if not asking.num_rows or not block.num_rows:
@@ -167,7 +174,7 @@ def _search_tile(
         unpack(block["scale"], np.float64),
         unpack(block["error"], np.float64),
     )
-    vectors = unpack(block["vectors"], np.float64).reshape(len(ids), -1)
+    vectors = unpack(block["vectors"], component_type).astype(np.float64).reshape(len(ids), -1)
     rotation = bit_codes.random_rotation(queries.shape[1], seed)
     # An id can have several vectors. This many always hold k ids besides that of the query.
     wanted = int(np.sort(np.unique(ids, return_counts=True)[1])[-(k + 1) :].sum())

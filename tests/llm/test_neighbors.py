@@ -71,6 +71,16 @@ def test_later_waves_merge_few_rows_and_break_ties_by_id(spark, monkeypatch):
     assert merged[-1] < 4 * 10 * 40
 
 
+@pytest.mark.parametrize(("component", "stored"), [("float", np.float32), ("double", np.float64)])
+def test_vectors_are_stored_in_their_own_precision(spark, component, stored):
+    rows = [(1, [1.0, 0.0]), (2, [0.1, 0.7])]
+    table = spark.createDataFrame(rows, f"vec_id long, embedding array<{component}>")
+    index = build_index(table)
+    assert len(index.table.first().vectors) == np.zeros(4, stored).nbytes
+    (nearest,) = nearest_neighbors(index, table.where("vec_id = 1"), 1).collect()
+    assert nearest.score == float(stored(0.1))
+
+
 def test_odd_rows_and_ties(spark):
     rows = [
         (1, [1.0, 0.0]),
