@@ -70,11 +70,20 @@ def parse_json(text: str) -> Any:
 
 
 def check_schema(schema: Schema) -> None:
-    """Refuse a schema with a keyword that ``violations`` would not enforce."""
+    """Refuse a schema with a keyword, type or limit that ``violations`` could not enforce."""
     if isinstance(schema, bool):
         return
     if unknown := schema.keys() - _KEYWORDS - _ANNOTATIONS:
         raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
+    if unknown := set(_allowed_types(schema)) - _JSON_TYPES.keys():
+        raise ValueError(f"unsupported schema types: {', '.join(sorted(map(str, unknown)))}")
+    for keyword, limit in schema.items():
+        if keyword.startswith(("min", "max")) and not _is_a(limit, "number"):
+            raise ValueError(f"the schema's {keyword} is not a number")
+    try:
+        re.compile(schema.get("pattern", ""))
+    except re.error as error:
+        raise ValueError(f"the schema's pattern is malformed: {error}") from error
     nested = [schema.get("items", True), schema.get("additionalProperties", True)]
     for inner in [*nested, *schema.get("properties", {}).values()]:
         check_schema(inner)
@@ -89,10 +98,9 @@ def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
         yield f"{path}: not allowed"
     if isinstance(schema, bool) or _is_reference(value):
         return
-    kinds = schema.get("type", list(_JSON_TYPES))
-    if not any(_is_a(value, kind) for kind in ([kinds] if isinstance(kinds, str) else kinds)):
+    if not any(_is_a(value, kind) for kind in _allowed_types(schema)):
         yield f"{path}: type"
-    if "enum" in schema and canonical_json(value) not in map(canonical_json, schema["enum"]):
+    if "enum" in schema and canonical_json(value) not in map(_as_argument, schema["enum"]):
         yield f"{path}: enum"
     for keyword, (kind, holds) in _LIMITS.items():
         if keyword in schema and _is_a(value, kind) and not holds(value, schema[keyword]):
@@ -167,5 +175,15 @@ def _is_reference(value: Any) -> bool:
     return is_single and isinstance(value.get(RESULT_REFERENCE), str)
 
 
+def _allowed_types(schema: Mapping[str, Any]) -> list[str]:
+    kinds = schema.get("type", list(_JSON_TYPES))
+    return [kinds] if isinstance(kinds, str) else kinds
+
+
+def _as_argument(option: Any) -> str:
+    """The canonical JSON that a schema's value would have as an argument, where 1.0 is 1."""
+    return canonical_json(parse_json(json.dumps(option)))
+
+
 def _is_a(value: Any, kind: str) -> bool:
     return type(value) in _JSON_TYPES[kind]
