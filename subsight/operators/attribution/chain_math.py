@@ -24,6 +24,12 @@ FIRST_CHANNEL = 2
 # over all channels, and N[start, conversion].
 VISIT_FIELDS = ("from_start", "from_itself", "to_conversion", "to_channels", "overall_conversion")
 
+# A square part of a chain's matrix, which has ``tiles`` of them per side. The cells are doubles.
+TILE = "chain long, tiles long, row long, column long, cells binary"
+
+# States that are eliminated together when a whole matrix is inverted.
+_PANEL = 256
+
 
 def solve_chains(chains: pa.Array) -> pa.Array:
     """Turn each chain's list of edges into its list of channels with their ``VISIT_FIELDS``.
@@ -46,7 +52,7 @@ def solve_chains(chains: pa.Array) -> pa.Array:
         system = np.identity(len(present))
         np.subtract.at(system, (rows, columns), onward[first:end] / leaving[rows])
         channels.append(present[FIRST_CHANNEL:] - FIRST_CHANNEL)
-        figures.append(_read_visits(np.linalg.inv(system)))
+        figures.append(_read_visits(_invert_in_place(system)))
 
     solved = pa.StructArray.from_arrays(
         [names.take(np.concatenate(channels)), *np.concatenate(figures, axis=1)],
@@ -55,32 +61,69 @@ def solve_chains(chains: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, channels)]), solved)
 
 
-def divide_tiles(pivots: pa.Array, tiles: pa.Array) -> pa.Array:
-    """Per row, pivot^-1 x tile. A null tile is the identity."""
-    return _pack(
-        np.linalg.solve(pivot, np.identity(len(pivot)) if tile is None else tile)
-        for pivot, tile in zip(_unpack(pivots), _unpack(tiles), strict=True)
-    )
-
+def fill_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tiles of I - Q from their ``size`` and their ``entries`` (cell, probability), row by row."""
+    for tile in _records(batches):
+        cells = np.identity(tile["size"].as_py()) * (tile["row"] == tile["column"])
+        if tile["entries"].is_valid:
+            cell, probability = tile["entries"].values.flatten()
+            cells.flat[cell.to_numpy()] -= probability.to_numpy()
+        yield _with_cells(tile, cells)
 
-def subtract_products(tiles: pa.Array, lefts: pa.Array, rights: pa.Array) -> pa.Array:
-    """Per row, tile - left x right. A null tile is zero."""
-    return _pack(
-        (0 if tile is None else tile) - left @ right
-        for tile, left, right in zip(_unpack(tiles), _unpack(lefts), _unpack(rights), strict=True)
-    )
 
+def eliminate_tiles(batches: Iterable[pa.RecordBatch], pivot: int) -> Iterator[pa.RecordBatch]:
+    """One elimination step on blocks of tiles. Only a block's part of the pivot row is held.
 
-def fill_tiles(entries: pa.Array, on_diagonal: pa.Array, sizes: pa.Array) -> pa.Array:
-    """Per row, a dense tile of I - Q from its list of (cell, probability), cells counted by row."""
-    tiles = []
-    for listed, diagonal, size in zip(entries, on_diagonal.tolist(), sizes.tolist(), strict=True):
-        tile = np.identity(size) * diagonal
-        if listed.is_valid:
-            cell, probability = listed.values.flatten()
-            tile.flat[cell.to_numpy()] -= probability.to_numpy()
-        tiles.append(tile)
-    return _pack(tiles)
+    A block comes row by row, with the pivot row and the pivot column first. Tiles that it has only
+    ``borrowed`` from other blocks are not returned.
+    """
+    for tile in _records(batches):
+        row, column, cells = tile["row"].as_py(), tile["column"].as_py(), _cells(tile)
+        # The pivot column is overwritten by the matching column of the inverse.
+        if row == column == pivot:
+            pivot_row = {pivot: np.linalg.inv(cells)}
+        elif row == pivot:
+            pivot_row[column] = pivot_row[pivot] @ cells
+        elif column == pivot:
+            left, cells = cells, 0
+        if not tile["borrowed"].as_py():
+            right = pivot_row[column]
+            yield _with_cells(tile, right if row == pivot else cells - left @ right)
+
+
+def read_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per tile of N and ``state``, what it adds to the first four ``VISIT_FIELDS``."""
+    for tile in _records(batches):
+        visits = _cells(tile)
+        size = len(visits)
+        origins, targets = (tile[end].as_py() * size + np.arange(size) for end in ("row", "column"))
+        # The start's row is filed under the state that it leads to, every other row under its own.
+        figures = np.zeros((4, 2 * size))
+        figures[0, :size] = visits[origins == START].sum(axis=0)
+        figures[1:, size:] = (
+            visits.diagonal() * (origins == targets),
+            visits[:, targets == CONVERSION].sum(axis=1),
+            visits.sum(axis=1, where=targets >= FIRST_CHANNEL),
+        )
+        yield pa.record_batch(
+            [pa.repeat(tile["chain"], 2 * size), np.concatenate([targets, origins]), *figures],
+            ["chain", "state", *VISIT_FIELDS[:4]],
+        )
+
+
+def _invert_in_place(matrix: np.ndarray) -> np.ndarray:
+    """Block Gauss-Jordan elimination, where ``np.linalg.inv`` would take three more matrices."""
+    panels = [slice(first, first + _PANEL) for first in range(0, len(matrix), _PANEL)]
+    for pivot in panels:
+        corner = np.linalg.inv(matrix[pivot, pivot])
+        matrix[pivot] = corner @ matrix[pivot]
+        matrix[pivot, pivot] = corner
+        for rows in panels:
+            if rows != pivot:
+                change = matrix[rows, pivot] @ matrix[pivot]
+                matrix[rows, pivot] = 0
+                matrix[rows] -= change
+    return matrix
 
 
 def _numbered(channels: pa.Array, names: pa.Array, null_state: int) -> np.ndarray:
@@ -100,10 +143,16 @@ def _read_visits(visits: np.ndarray) -> np.ndarray:
     )
 
 
-def _unpack(tiles: pa.Array) -> Iterator[np.ndarray | None]:
-    for tile in tiles:
-        yield tile.values.to_numpy().reshape(math.isqrt(len(tile)), -1) if tile.is_valid else None
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    for batch in batches:
+        yield from batch.to_struct_array()
+
+
+def _cells(tile: pa.StructScalar) -> np.ndarray:
+    cells = np.frombuffer(tile["cells"].as_buffer())
+    return cells.reshape(math.isqrt(len(cells)), -1)
 
 
-def _pack(tiles: Iterable[np.ndarray]) -> pa.Array:
-    return pa.array([tile.ravel() for tile in tiles], pa.list_(pa.float64()))
+def _with_cells(tile: pa.StructScalar, cells: np.ndarray) -> pa.RecordBatch:
+    place = {name: [tile[name].as_py()] for name in ("chain", "tiles", "row", "column")}
+    return pa.record_batch({**place, "cells": [cells.tobytes()]})

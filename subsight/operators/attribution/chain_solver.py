@@ -4,24 +4,45 @@ Almost every chain has at most a few hundred channels, and is solved inside one
 edges. A chain with more than ``spark.subsight.statesPerTask`` states never meets in one task: its
 matrix is cut into square tiles and inverted by block Gauss-Jordan elimination, one distributed step
 per tile on the diagonal. I - Q is an M-matrix, so elimination needs no pivoting.
+
+A task updates one block of tiles, which pass through it one at a time, so its memory does not
+depend on the width of the chain. Wide chains are taken in waves that just occupy all cores, so the
+scratch space does not depend on their number.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subsight.functions.logic import sums
 from subsight.operators.attribution import chain_math
 from subsight.operators.attribution.chain_math import CONVERSION, FIRST_CHANNEL, START, VISIT_FIELDS
 from subsight.operators.core.joins import join_groups
-from subsight.sources.scratch import keep, materialize, scratch_scope, supersede
+from subsight.session import overridden
+from subsight.sources.scratch import materialize, release, supersede
 
 STATES_SETTING = "spark.subsight.statesPerTask"
-# Solving a chain takes four matrices, or about half a gigabyte at this size.
+# Solving a chain takes little more than its matrix, which is 134 MB at this size.
 DEFAULT_STATES_PER_TASK = 4096
 # A tile is one row of a table, so it stays at 8 MB however much a task can hold.
 _LARGEST_TILE = 1024
+# Tiles per side of a block. With those it borrows from the pivot row and column, a task gets 16.
+_BLOCK_SIDE = 3
+# Parquet and Arrow buffer rows by the hundreds or thousands, which for tiles would be gigabytes.
+_ONE_TILE_AT_A_TIME = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
+    "parquet.block.size": str(2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    # These would only make further copies of the cells.
+    "spark.sql.parquet.compression.codec": "uncompressed",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled#cells": "false",
+}
 
 cloudpickle.register_pickle_by_value(chain_math)
 
@@ -36,21 +57,11 @@ def expected_visits(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     if channels_overall + FIRST_CHANNEL <= limit:
         return _solve_in_tasks(edges, by)
 
-    # An elimination step holds four tiles at a time, no more than the largest chain solved whole.
-    size = min(limit // 2, _LARGEST_TILE)
-    wide = materialize(
-        edges.groupBy(*by)
-        .agg((F.count_distinct("to_channel") + FIRST_CHANNEL).alias("states"))
-        .where(F.col("states") > limit)
-        .select(*by, F.ceil(F.col("states") / size).alias("tiles")),
-        "wide-chains",
-    )
+    wide = materialize(_wide_chains(edges, by, limit), "wide-chains")
     narrow = _solve_in_tasks(join_groups(edges, wide, by, "left_anti"), by)
-    (most_tiles,) = wide.agg(F.max("tiles")).first()
-    if most_tiles is None:
+    if wide.isEmpty():
         return narrow
-    wide_edges = join_groups(edges.where(~_is_lost()), wide, by, "left_semi")
-    return narrow.unionByName(_solve_in_tiles(wide_edges, wide, by, size, most_tiles))
+    return narrow.unionByName(_solve_in_tiles(edges, wide, by))
 
 
 def _is_lost() -> Column:
@@ -65,95 +76,104 @@ def _solve_in_tasks(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     return chains.select(*by, F.inline(solve("chain")))
 
 
-def _solve_in_tiles(
-    edges: DataFrame, wide: DataFrame, by: Sequence[str], size: int, most_tiles: int
-) -> DataFrame:
-    in_name_order = Window.partitionBy(*by).orderBy("channel")
+def _wide_chains(edges: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+    """The chains of over ``limit`` states, each with its ``tiles`` per side and their ``size``.
+
+    Blocks are numbered through all chains, and a ``chain`` goes by the number of its first.
+    """
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    return (
+        edges.groupBy(*by)
+        .agg((F.count_distinct("to_channel") + FIRST_CHANNEL).alias("states"))
+        .where(F.col("states") > limit)
+        .withColumn("tiles", F.ceil(F.col("states") / min(limit // 2, _LARGEST_TILE)))
+        .withColumn("size", F.ceil(F.col("states") / F.col("tiles")))
+        .withColumn("blocks", _blocks_per_side() * _blocks_per_side())
+        .withColumn("chain", F.sum("blocks").over(Window.orderBy(*by)) - F.col("blocks"))
+        .withColumn("wave", F.floor(F.col("chain") / cores))
+    )
+
+
+def _blocks_per_side() -> Column:
+    return F.ceil(F.col("tiles") / _BLOCK_SIDE)
+
+
+def _solve_in_tiles(edges: DataFrame, wide: DataFrame, by: Sequence[str]) -> DataFrame:
+    edges = join_groups(edges.where(~_is_lost()), wide.select(*by, "chain", "size"), by)
+    in_name_order = Window.partitionBy("chain").orderBy("channel")
     states = materialize(
         edges.where(F.col("to_channel").isNotNull())
-        .select(*by, F.col("to_channel").alias("channel"))
+        .select(*by, "chain", F.col("to_channel").alias("channel"))
         .distinct()
         .withColumn("state", F.row_number().over(in_name_order) - 1 + FIRST_CHANNEL),
         "states",
     )
-    tiles = materialize(_cut_into_tiles(edges, states, wide, by, size), "tiles")
-    for pivot in range(most_tiles):
-        with scratch_scope(edges.sparkSession):
-            tiles = keep(supersede(tiles, _eliminate(tiles, by, pivot), "tiles"))
-    return _read_visits(tiles, states, by, size)
+    sparse = materialize(_cut_into_tiles(edges, states.drop(*by), wide.drop(*by)), "entries")
+    waves = wide.groupBy("wave").agg(F.max("tiles"), F.sum("blocks")).collect()
+    with overridden(edges.sparkSession, _ONE_TILE_AT_A_TIME):
+        solved = [
+            _solve_wave(sparse.where(F.col("wave") == wave), pivots, blocks)
+            for wave, pivots, blocks in waves
+        ]
+    release(sparse)
+
+    per_state = reduce(DataFrame.unionByName, solved)
+    overall = per_state.where(F.col("state") == CONVERSION).select(
+        "chain", F.col("from_start").alias("overall_conversion")
+    )
+    per_channel = states.join(per_state, ["chain", "state"])
+    return per_channel.join(overall, "chain").select(*by, "channel", *VISIT_FIELDS)
 
 
-def _cut_into_tiles(
-    edges: DataFrame, states: DataFrame, wide: DataFrame, by: Sequence[str], size: int
-) -> DataFrame:
-    """I - Q of each chain as dense ``cells`` per tile ``row`` and ``column``, padded with I."""
+def _cut_into_tiles(edges: DataFrame, states: DataFrame, wide: DataFrame) -> DataFrame:
+    """Q of each chain as a list of ``entries`` per tile ``row`` and ``column``, null if empty."""
     for end in ("from", "to"):
         named = states.withColumnsRenamed({"channel": f"{end}_channel", "state": f"{end}_state"})
-        edges = join_groups(edges, named, [*by, f"{end}_channel"], "left")
+        edges = join_groups(edges, named, ["chain", f"{end}_channel"], "left")
     origin = F.coalesce("from_state", F.lit(START))
     target = F.coalesce("to_state", F.lit(CONVERSION))
+    size = F.col("size")
     cell = origin % size * size + target % size
     entries = edges.groupBy(
-        *by, F.floor(origin / size).alias("row"), F.floor(target / size).alias("column")
+        "chain", F.floor(origin / size).alias("row"), F.floor(target / size).alias("column")
     ).agg(F.collect_list(F.struct(cell.alias("cell"), "probability")).alias("entries"))
 
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     grid = wide.withColumn("row", every_tile).withColumn("column", every_tile)
-    fill = F.arrow_udf(chain_math.fill_tiles, "array<double>")
-    return (
-        join_groups(grid, entries, [*by, "row", "column"], "left")
-        .withColumn("cells", fill("entries", F.col("row") == F.col("column"), F.lit(size)))
-        .drop("entries")
-    )
+    return grid.join(entries, ["chain", "row", "column"], "left")
+
 
+def _solve_wave(sparse: DataFrame, pivots: int, blocks: int) -> DataFrame:
+    """Invert I - Q of some chains, padded with I, and store the visits per chain and state."""
+    dense = sparse.repartition(blocks).mapInArrow(chain_math.fill_tiles, chain_math.TILE)
+    tiles = materialize(dense, "tiles")
+    for pivot in range(pivots):
+        tiles = supersede(tiles, _eliminate(tiles, pivot, blocks), "tiles")
+    fields = VISIT_FIELDS[:4]
+    figures = ", ".join(f"{name} double" for name in fields)
+    parts = tiles.mapInArrow(chain_math.read_tiles, f"chain long, state long, {figures}")
+    return supersede(tiles, parts.groupBy("chain", "state").agg(*sums(*fields)), "visits")
 
-def _eliminate(tiles: DataFrame, by: Sequence[str], pivot: int) -> DataFrame:
+
+def _eliminate(tiles: DataFrame, pivot: int, blocks: int) -> DataFrame:
     """One step of in-place inversion. Chains with too few tiles are finished and pass through."""
-    divide = F.arrow_udf(chain_math.divide_tiles, "array<double>")
-    subtract = F.arrow_udf(chain_math.subtract_products, "array<double>")
-    in_row, in_column, cells = F.col("row") == pivot, F.col("column") == pivot, F.col("cells")
-    # The pivot column is overwritten by the matching column of the inverse, which starts out as I.
-    own = F.when(~in_column, cells)
-
-    corner = tiles.where(in_row & in_column).select(*by, cells.alias("corner"))
-    pivot_row = materialize(
-        join_groups(tiles.where(in_row), corner, by)
-        .withColumn("cells", divide("corner", own))
-        .drop("corner"),
-        "pivot-row",
-    )
-    left = tiles.where(in_column).select(*by, "row", cells.alias("left"))
-    right = pivot_row.select(*by, "column", cells.alias("right"))
-    other_rows = (
-        join_groups(join_groups(tiles.where(~in_row), left, [*by, "row"]), right, [*by, "column"])
-        .withColumn("cells", subtract(own, "left", "right"))
-        .drop("left", "right")
-    )
-    return pivot_row.unionByName(other_rows).unionByName(tiles.where(F.col("tiles") <= pivot))
-
-
-def _read_visits(inverse: DataFrame, states: DataFrame, by: Sequence[str], size: int) -> DataFrame:
-    cells = inverse.select(*by, "row", "column", F.posexplode("cells").alias("cell", "visits"))
-    origin = F.col("row") * size + F.floor(F.col("cell") / size)
-    target = F.col("column") * size + F.col("cell") % size
-
-    def visits_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("visits")))
-
-    # The start's row is filed under the state that it leads to, every other row under its own.
-    at_start = origin == START
-    per_state = supersede(
-        inverse,
-        cells.groupBy(*by, F.when(at_start, target).otherwise(origin).alias("state")).agg(
-            visits_where(at_start).alias("from_start"),
-            visits_where(origin == target).alias("from_itself"),
-            visits_where(target == CONVERSION).alias("to_conversion"),
-            visits_where(~at_start & (target >= FIRST_CHANNEL)).alias("to_channels"),
-        ),
-        "visits",
-    )
-    overall = per_state.where(F.col("state") == CONVERSION).select(
-        *by, F.col("from_start").alias("overall_conversion")
+
+    def own(side: str) -> Column:
+        return F.floor(F.col(side) / _BLOCK_SIDE)
+
+    def needed_by(side: str) -> Column:
+        every_block = F.sequence(F.lit(0), _blocks_per_side() - 1)
+        return F.explode(F.when(F.col(side) == pivot, every_block).otherwise(F.array(own(side))))
+
+    down, across = F.col("block_row"), F.col("block_column")
+    return (
+        tiles.where(F.col("tiles") > pivot)
+        .withColumn("block_row", needed_by("row"))
+        .withColumn("block_column", needed_by("column"))
+        .withColumn("block", (F.col("chain") + down * _blocks_per_side() + across).cast("int"))
+        .withColumn("borrowed", (down != own("row")) | (across != own("column")))
+        .repartitionById(blocks, "block")
+        .sortWithinPartitions("block", F.col("row") != pivot, "row", F.col("column") != pivot)
+        .mapInArrow(partial(chain_math.eliminate_tiles, pivot=pivot), chain_math.TILE)
+        .unionByName(tiles.where(F.col("tiles") <= pivot))
     )
-    per_channel = join_groups(states, per_state, [*by, "state"])
-    return join_groups(per_channel, overall, by).select(*by, "channel", *VISIT_FIELDS)

@@ -1,16 +1,20 @@
 """Path cleaning and the four attribution models, against hand-worked and brute-force results."""
 
 import random
+import tracemalloc
 from collections import Counter
 from datetime import date
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from subsight.functions import paths
-from subsight.operators.attribution import journeys, markov, reconciliation
+from subsight.operators.attribution import chain_math, journeys, markov, reconciliation
 from subsight.operators.attribution.chain_solver import STATES_SETTING
 from subsight.operators.attribution.credit import CREDITS, attribute
 from subsight.operators.attribution.extract import campaign_journeys, model_paths
@@ -146,6 +150,47 @@ def test_chances_in_a_chain_with_a_loop(spark, configure, states_per_task):
     assert [row[2:] for row in chances] == [pytest.approx((1, 0.5, 2)), pytest.approx((0.5, 1, 1))]
 
 
+def test_a_chain_in_one_task_takes_little_more_memory_than_its_matrix(spark):
+    def solve(chains):
+        # A worker's first call also imports modules, which must not count.
+        chain_math.solve_chains(chains)
+        tracemalloc.start()
+        try:
+            return chain_math.solve_chains(chains).flatten(), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    names = [f"{number:04}" for number in range(2000)]
+    edges = [(*step, 1, False) for step in pairwise([None, *names, *names, None])]
+    edge = {"origin": pa.string(), "target": pa.string(), "weight": pa.int64(), "lost": pa.bool_()}
+    chains = pa.array([edges], pa.list_(pa.struct(edge)))
+    [(solved, peak)] = spark.sparkContext.parallelize([chains], 1).map(solve).collect()
+    assert solved.field("from_itself").to_pylist() == pytest.approx([2] * len(names))
+    assert peak < 1.5 * 8 * len(names) ** 2
+
+
+def test_wide_chains_are_buffered_one_tile_at_a_time(spark, configure, monkeypatch):
+    def record(writer, location):
+        write(writer, location)
+        if "/tiles-" in location:
+            files = ds.dataset(location).get_fragments()
+            buffered.extend(group.num_rows for file in files for group in file.row_groups)
+
+    pick, counts = random.Random(3), []
+    for region, width in {None: 1700, "EU": 1200, "NA": 5}.items():
+        touches = pick.sample([str(number) for number in range(width)] * 4, 4 * width)
+        counts += [(region, " > ".join(touches[n::10]), n % 3, 1) for n in range(10)]
+    edges = markov.markov_transitions(steps_of(spark, counts), ["region"])
+    in_tasks = markov.channel_conversion_chance(edges, ["region"]).toArrow()
+
+    buffered, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    configure({STATES_SETTING: "1024"})
+    assert_same_rows(markov.channel_conversion_chance(edges, ["region"]).toArrow(), in_tasks)
+    assert set(buffered) == {1}
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") != "1"
+
+
 def test_touches_belong_to_the_next_checkout(spark):
     events = [
         ("01-01", "b", None),
