@@ -16,7 +16,7 @@ from subsight.functions.dates import week_of
 from subsight.functions.logic import all_present
 from subsight.operators.attribution.identity import identity_links
 from subsight.operators.core.joins import join_groups, spread_join
-from subsight.operators.core.scan import WEIGHT, asof_join, running_max
+from subsight.operators.core.scan import WEIGHT, asof_join, running_max, sliced_join
 from subsight.sources.scratch import materialize
 
 ORDER = ("customer_id", "order_id")
@@ -87,11 +87,11 @@ class DecisionWindows:
         person_venues = routes.groupBy("person_id", *VENUE).agg(
             F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end")
         )
+        per_person = routes.select("person_id", F.col("touches").alias(WEIGHT)).distinct()
         resident, arriving = F.greatest("windows", "touches"), F.least("windows", "touches")
-        # Both joins are plain shuffles, in which adaptive execution splits a hot key.
         return Meeting(
             windows=self.rows.join(customer_venues, "customer_id"),
-            touches=touches.join(person_venues, "person_id")
+            touches=sliced_join(touches, person_venues, ["person_id"], per_person)
             .where(F.col("event_occurred_ts").between(F.col("span_start"), F.col("span_end")))
             .select(*VENUE, *touches.columns)
             .distinct(),

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subsight.operators.core.joins import join_groups
@@ -25,7 +25,7 @@ CHUNK = "_chunk"
 # In a frame that only describes the shape of another: how many rows each of its own stands for.
 WEIGHT = "_weight"
 
-# Only the heaviest keys are cut, which bounds both broadcasts below: the hot keys, and the chunk
+# Only the heaviest keys are cut, which bounds all broadcasts below: the hot keys, and the chunk
 # totals (hot keys plus shuffle partitions). Any other key holds under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_AT_THRESHOLD = 32
@@ -176,6 +176,33 @@ def asof_join(
     )
 
 
+def sliced_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], sizes: DataFrame
+) -> DataFrame:
+    """An inner join to a table with few rows per key, in which no task sorts a hot key whole.
+
+    Adaptive execution splits a partition only once it is hundreds of megabytes when compressed, and
+    several times the median. Here a hot key's rows are dealt by their hash into slices of about
+    ``HOT_KEY_SETTING`` rows, and its rows of ``table`` are copied to each slice. ``sizes`` has one
+    row per key, with its number of ``rows`` as ``WEIGHT``; it has no bearing on the result.
+    """
+    spark = rows.sparkSession
+    slices = F.ceil(F.col(WEIGHT) / _hot_key_rows(spark))
+    sliced = sizes.select(*keys, slices.alias("_slices")).where(F.col("_slices") > 1)
+    heaviest = sliced.orderBy(F.desc("_slices")).limit(_MAX_HOT_KEYS).toArrow()
+    if not heaviest.num_rows:
+        return rows.join(table, list(keys))
+    hot = F.broadcast(spark.createDataFrame(heaviest, sliced.schema))
+
+    def dealt(side: DataFrame, to_slice: Column) -> DataFrame:
+        return side.join(hot, list(keys), "left").withColumn("_slice", to_slice).drop("_slices")
+
+    own_slices = F.coalesce("_slices", F.lit(1))
+    one_slice = F.pmod(F.xxhash64(*rows.columns), own_slices)
+    every_slice = F.explode(F.sequence(F.lit(0), own_slices - 1))
+    return dealt(rows, one_slice).join(dealt(table, every_slice), [*keys, "_slice"]).drop("_slice")
+
+
 def _of_columns(summaries: Mapping[str, Running]) -> dict[str, Running]:
     """The same summaries, over values that are already stored under the summaries' names."""
     return {name: replace(summary, value=F.col(name)) for name, summary in summaries.items()}
@@ -195,10 +222,14 @@ def _summarize(
     )
 
 
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that need cutting, or None if there are none."""
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = _hot_key_rows(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_columns = rows.select(*keys)
     if WEIGHT not in rows.columns:

@@ -14,11 +14,13 @@ from subsight.operators.core.joins import join_groups
 from subsight.operators.core.merge import replace_slices, upsert
 from subsight.operators.core.scan import (
     CHUNK,
+    WEIGHT,
     Timeline,
     asof_join,
     running_max,
     running_min,
     running_sum,
+    sliced_join,
 )
 from subsight.sources.schemas import SchemaError
 from tests.helpers import CUT_SMALL_KEYS, frame, values
@@ -105,6 +107,15 @@ def test_asof_join_equals_a_range_join(spark, configure, inclusive, forward):
     assert values(joined, "id", *SUMMARIES) == wanted
 
 
+@pytest.mark.parametrize("sizes", [[], [(0, 150), (None, 80), (1, 999), (2, 1)]])
+def test_sliced_join_equals_a_plain_join_whatever_the_sizes(spark, configure, sizes):
+    configure(CUT_SMALL_KEYS)
+    rows = frame(spark, "id int, key int, time int, amount int", random_rows(4, 300) * 2)
+    labels = frame(spark, "key int, label int", [(0, 1), (0, 1), (0, 2), (None, 3), (1, 4), (7, 5)])
+    joined = sliced_join(rows, labels, ["key"], frame(spark, f"key int, {WEIGHT} bigint", sizes))
+    assert values(joined) == values(rows.join(labels, "key"))
+
+
 def test_join_groups_matches_nulls_and_keeps_one_copy_of_the_keys(spark):
     left = frame(spark, "key int, a int", [(None, 1), (0, 2)])
     right = frame(spark, "key int, b int", [(None, 3), (5, 4)])

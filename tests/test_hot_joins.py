@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from subsight.operators.attribution import extract, windows
 from subsight.operators.core.joins import join_groups, spread_join
+from subsight.operators.core.scan import HOT_KEY_SETTING
 from subsight.operators.orders import portfolio, products, transitions
 from subsight.operators.orders.rules import UPSELLS
 from subsight.sources.scratch import materialize
@@ -55,6 +56,40 @@ def test_the_touches_of_a_kiosk(rows):
     assert "skew=true" in final_plan(meeting.touches)
 
 
+def test_no_task_joins_all_touches_of_a_kiosk_below_the_skew_threshold(rows, configure):
+    configure(
+        {
+            HOT_KEY_SETTING: "1000",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        }
+    )
+    decisions = rows(
+        "id as customer_id",
+        "timestamp_ntz'2023-01-01' as prior_order_created_ts",
+        "timestamp_ntz'2025-01-01' as decided_at",
+    )
+    identity = rows("id as customer_id", "id as person_id")
+    touches = rows(f"{HOT_KEY} as person_id", f"{MOMENT} as event_occurred_ts")
+    decided = windows.DecisionWindows.of(decisions, "decided_at", identity)
+    met = decided.meet(touches.union(touches)).touches
+    assert met.toArrow().num_rows == ROWS
+    sizes = max(shuffled_bytes(met._jdf.queryExecution().executedPlan()), key=sum)
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
+def shuffled_bytes(node):
+    """The size of every partition, for each shuffle in an executed plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(node.executedPlan())
+    if node.nodeName() == "ShuffleQueryStage":
+        return [list(node.mapStats().get().bytesByPartitionId()), *shuffled_bytes(node.plan())]
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(node.plan())
+    children = map(node.children().apply, range(node.children().size()))
+    return [sizes for child in children for sizes in shuffled_bytes(child)]
+
+
 def test_the_open_paths_of_a_kiosk(rows):
     open_paths = rows(
         f"{HOT_KEY} as person_id",
